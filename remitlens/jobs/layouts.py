@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from remitlens.functions.times import payment_date, time_literal
 from remitlens.operators.frames import constant_frame
 from remitlens.operators.ranking import first_rows
-from remitlens.plans.cohorts import CURRENCY, amount_order
+from remitlens.plans.cohorts import BY_AMOUNT, CURRENCY
 from remitlens.schema import PAYER, PAYMENTS
 from remitlens.sources.tables import StoredTable, sorted_across_files
 
@@ -86,4 +86,5 @@ class AmountLayout(StoredTable):
 
     def largest(self, limit: int) -> DataFrame:
         """Each currency's `limit` largest payments, with their `amount_rank`."""
-        return first_rows(self.read(), CURRENCY, amount_order(), limit, "amount_rank")
+        first = first_rows(self.read(), CURRENCY, BY_AMOUNT.order, limit, "amount_rank")
+        return first.withColumn("amount_rank", F.col("amount_rank").cast("int"))

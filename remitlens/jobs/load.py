@@ -34,6 +34,21 @@ class QuarantineTable(StoredTable):
     schema = {**LINES, "reason": "string"}
 
 
+class AuditTable(StoredTable):
+    """What each chunk held, whether it was committed, and its file's rows written up to it."""
+
+    schema = {
+        "file_name": "string",
+        "chunk_no": "bigint",
+        "first_line_no": "bigint",
+        "last_line_no": "bigint",
+        "line_count": "bigint",
+        "invalid_count": "bigint",
+        "status": "string",
+        "rows_written": "bigint",
+    }
+
+
 class Delivery:
     """The headed CSV files of a folder, or those in `names`, with their 11 fields bound by position."""
 
@@ -116,18 +131,16 @@ def resume_partial_load(raw: DataFrame, target: PaymentStore) -> ResumedLoad:
 
     `raw` has a `row_id` that gives its order, and the 11 fields as text. A rerun appends nothing.
     """
-    cleaned = scratch.save(
-        clean_payments(raw, keep=["row_id"]), rows_read=F.count("*"), valid=F.count_if("is_valid")
-    )
+    cleaned = scratch.save(clean_payments(raw, keep=["row_id"]), valid=F.count_if("is_valid"))
     delivered = cleaned.rows.where("is_valid").drop("is_valid")
-    missing = scratch.save(missing_payments(delivered, target.read()), count=F.count("*"))
+    missing = scratch.save(missing_payments(delivered, target.read()))
     appended = scratch.materialize(with_new_ids(missing.rows, ["row_id"], target.highest_id() + 1))
     target.append(appended)
     result = ResumedLoad(
         appended.select("row_id", "transaction_id", *FIELDS),
-        appended_count=missing.figures["count"],
-        stored_count=cleaned.figures["valid"] - missing.figures["count"],
-        invalid_count=cleaned.figures["rows_read"] - cleaned.figures["valid"],
+        appended_count=missing.row_count,
+        stored_count=cleaned.figures["valid"] - missing.row_count,
+        invalid_count=cleaned.row_count - cleaned.figures["valid"],
     )
     _log.info(
         "Appended %d rows; skipped %d as already stored and %d as invalid",

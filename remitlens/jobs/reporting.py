@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from remitlens.defaults import CUTOFF, TILES
 from remitlens.jobs.load import Delivery, load_with_quarantine
-from remitlens.jobs.summary import SummaryTable, build_summary, tail_sensitivity
+from remitlens.jobs.summary import build_summary, tail_sensitivity
 from remitlens.jobs.warehouse import Warehouse
 from remitlens.plans import cohorts, reports
 from remitlens.plans.currencies import currency_summary
@@ -31,20 +31,15 @@ def files_to_report(
     load_with_quarantine(delivery, facts, warehouse.quarantine())
     reconcile(delivery.files, delivery.valid, facts.read(), strict=True)
     build_summary(facts.read(), summary, cutoff, rebuild=True)
-    return export_analyses(facts.read(), summary, warehouse, tiles)
+    return export_analyses(warehouse, tiles)
 
 
-def export_analyses(
-    payments: DataFrame,
-    summary: SummaryTable,
-    warehouse: Warehouse,
-    tiles: int = TILES,
-    max_id: int | None = None,
-) -> DataFrame:
+def export_analyses(warehouse: Warehouse, tiles: int = TILES, max_id: int | None = None) -> DataFrame:
     """Export the currency summary and the three comparisons, and return the comparisons.
 
     With `max_id`, large payments are compared within that development sample.
     """
+    payments, summary = warehouse.payments(), warehouse.summary()
     export_report(currency_summary(payments), warehouse.export_folder("currency_summary"))
     ranked = payments if max_id is None else cohorts.development_sample(payments, max_id)
     results = {

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from remitlens.defaults import SAMPLE_SIZE
 from remitlens.errors import DataCheckError
-from remitlens.operators.ranking import RANK, top_rows, with_rank
+from remitlens.operators.ranking import first_rows, with_rank
 from remitlens.plans.cleaning import is_data_line
 from remitlens.schema import FIELDS, LINE_PLACE
 from remitlens.sources.delivery import read_lines
@@ -29,8 +29,8 @@ _log = logging.getLogger(__name__)
 
 def first_data_lines(lines: DataFrame, size: int) -> DataFrame:
     """The first `size` data lines in file order, with their `position`."""
-    first = top_rows(lines.where(is_data_line()), [], list(LINE_PLACE), lambda _: F.lit(size))
-    return first.select(F.col(RANK).alias("position"), "line_text")
+    first = first_rows(lines.where(is_data_line()), [], list(LINE_PLACE), size, "position")
+    return first.select("position", "line_text")
 
 
 def require_row_count(rows: DataFrame, expected: int) -> DataFrame:

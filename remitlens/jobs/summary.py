@@ -11,7 +11,7 @@ from remitlens.errors import TableStateError
 from remitlens.operators.joins import join_null_safe
 from remitlens.operators.ranking import first_rows
 from remitlens.plans import account_days, cohorts, estimates
-from remitlens.schema import ACCOUNT_DAY, ACCOUNT_DAYS
+from remitlens.schema import ACCOUNT_DAY, ACCOUNT_DAYS, PAYER
 from remitlens.sources.catalog import register
 from remitlens.sources.tables import StoredTable, sorted_across_files
 
@@ -19,7 +19,8 @@ from remitlens.sources.tables import StoredTable, sorted_across_files
 class SummaryTable(StoredTable):
     """Account-days with a folder per date, busiest first, and the cutoff that they were built with.
 
-    With `name`, the current version is also a table of that name in the catalog.
+    With `name`, the current version is also a table of that name in the catalog. The
+    summary remembers its name, so later changes reach the catalog too.
     """
 
     # The count of labels tells a sum of 0 from no labels when payments are taken away again.
@@ -28,7 +29,7 @@ class SummaryTable(StoredTable):
 
     def __init__(self, spark: SparkSession, path: str, name: str | None = None):
         super().__init__(spark, path)
-        self.name = name
+        self.name = name or self.properties.get("name")
 
     @property
     def cutoff(self) -> date | None:
@@ -38,7 +39,7 @@ class SummaryTable(StoredTable):
         return self.properties["cutoff"] and date.fromisoformat(self.properties["cutoff"])
 
     def arrange(self, rows: DataFrame) -> DataFrame:
-        return sorted_across_files(rows, "transaction_date", *cohorts.frequency_order())
+        return sorted_across_files(rows, "transaction_date", F.desc("daily_transaction_count"), *PAYER)
 
     def add_once(self, days: DataFrame, source: str) -> None:
         """Add account-days, rewriting only their dates, unless `source` has been added before."""
@@ -49,10 +50,11 @@ class SummaryTable(StoredTable):
     def busiest(self, limit: int) -> DataFrame:
         """Each date's `limit` busiest account-days, with their `frequency_rank`."""
         days = self.read().select(*ACCOUNT_DAYS)
-        return first_rows(days, cohorts.DATE, cohorts.frequency_order(), limit, "frequency_rank")
+        first = first_rows(days, cohorts.DATE, cohorts.BY_FREQUENCY.order, limit, "frequency_rank")
+        return first.withColumn("frequency_rank", F.col("frequency_rank").cast("int"))
 
     def _store(self, rows: DataFrame, kept: list[str], properties: dict[str, Any]) -> None:
-        super()._store(rows, kept, properties)
+        super()._store(rows, kept, {**properties, "name": self.name})
         if self.name:
             register(self, self.name, cutoff=str(self.cutoff or "none"))
 

@@ -2,13 +2,18 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from remitlens.errors import TableStateError
 from remitlens.jobs.layouts import AmountLayout, SenderLayout, TimeLayout
-from remitlens.jobs.load import QuarantineTable
+from remitlens.jobs.load import AuditTable, QuarantineTable
 from remitlens.jobs.summary import AccountSketchTable, SummaryTable
+from remitlens.schema import PAYMENTS
+from remitlens.sources.datasets import FACT_TABLE
+from remitlens.sources.filesystem import Location
 from remitlens.sources.scratch import new_folder
 from remitlens.sources.tables import FactTable
+from remitlens.sources.versions import VersionedFolder
 
 
 @dataclass(frozen=True)
@@ -31,7 +36,16 @@ class Warehouse:
         return self.path(f"exports/{name}")
 
     def facts(self) -> FactTable:
-        return FactTable(self.spark, self.path("transactions"))
+        return FactTable(self.spark, self.path(FACT_TABLE))
+
+    def payments(self) -> DataFrame:
+        """The loaded payments. A warehouse without a fact table is an error, not an empty result."""
+        if not (facts := self.facts()).exists:
+            raise TableStateError(f"nothing has been loaded into {self.root}")
+        return facts.read().select(*PAYMENTS)
+
+    def load_audit(self) -> AuditTable:
+        return AuditTable(self.spark, self.path("load_audit"))
 
     def quarantine(self) -> QuarantineTable:
         return QuarantineTable(self.spark, self.path("quarantine"))
@@ -51,3 +65,12 @@ class Warehouse:
 
     def by_currency_amount(self) -> AmountLayout:
         return AmountLayout(self.spark, self.path("by_currency_amount"))
+
+    def unused_folders(self) -> list[str]:
+        """Superseded, failed and still running writes, for a retention policy to remove by age."""
+        return [
+            path
+            for parent in (self.root, self.path("exports"))
+            for name in Location(self.spark, parent).names()
+            for path in VersionedFolder(self.spark, f"{parent}/{name}").unused()
+        ]

@@ -20,18 +20,17 @@ def page_rank(vertices: DataFrame, edges: DataFrame, iterations: int, damping: f
         "src", "dst", (F.col("weight") / F.col("total")).alias("share")
     )
     nothing_passed = vertices.select("vertex", F.lit(0.0).alias("passed"))
-    figures = {"vertices": F.count("*"), "passed": F.sum("passed")}
 
     def scores(state: scratch.Saved) -> DataFrame:
-        count, passed = state.figures["vertices"], state.figures["passed"]
+        count, passed = state.row_count, state.figures["passed"]
         even_share = (1 - damping * passed) / count if count else 0.0
         return state.rows.select("vertex", (even_share + damping * F.col("passed")).alias("score"))
 
-    state = scratch.save(nothing_passed, **figures)
+    state = scratch.save(nothing_passed, passed=F.sum("passed"))
     with Adjacency(scratch.materialize(shares)) as adjacency:
         for _ in range(iterations):
             sent = adjacency.send(scores(state))
             passed = sent.select("vertex", (F.col("score") * F.col("share")).alias("passed"))
             received = passed.unionByName(nothing_passed).groupBy("vertex").agg(*sums("passed"))
-            state = state.replace(received, **figures)
+            state = state.replace(received, passed=F.sum("passed"))
     return scores(state)

@@ -35,6 +35,11 @@ def union_all(*frames: DataFrame) -> DataFrame:
     return reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), frames)
 
 
+def in_report_order(report: DataFrame, *order: Column | str) -> DataFrame:
+    """Sort a result of a fixed few rows, without the sampling and shuffle of a parallel sort."""
+    return report.coalesce(1).orderBy(*order)
+
+
 def sums(*names: str) -> list[Column]:
     """The sum of each column under its own name."""
     return [F.sum(name).alias(name) for name in names]

@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 
 from remitlens.functions.arithmetic import ceil_quotient
 from remitlens.operators.joins import as_lookup
+from remitlens.operators.slicing import rows_per_task
 
-SHARD_EDGES_SETTING = "spark.remitlens.graphs.edgesPerShard"
-_SHARD_EDGES_DEFAULT = "1000000"
 # The low bits of a vertex id tell apart keys whose hashes agree in the others.
 _COLLISION_BITS = 10
 
@@ -46,7 +45,7 @@ class Adjacency:
     """
 
     def __init__(self, edges: DataFrame):
-        limit = int(edges.sparkSession.conf.get(SHARD_EDGES_SETTING, _SHARD_EDGES_DEFAULT))
+        limit = rows_per_task(edges.sparkSession)
         shards = edges.groupBy("src").agg(ceil_quotient(F.count("*"), limit).alias("_shards"))
         hubs = as_lookup(shards.where(F.col("_shards") > 1))
         self._hubs = None if hubs.isEmpty() else hubs

@@ -12,16 +12,17 @@ BROADCAST_MAX_BYTES = 32 * 1024 * 1024
 
 
 def as_lookup(rows: DataFrame) -> DataFrame:
-    """Compute the smaller side of a join once, and broadcast it only if it measures small.
+    """Compute the smaller side of a join once, and broadcast it only if it measures small."""
+    return broadcast_if_small(scratch.save(rows))
 
-    A larger one is joined by a plain shuffle of both sides, which is the shape in which adaptive
+
+def broadcast_if_small(saved: scratch.Saved) -> DataFrame:
+    """The saved rows, marked for broadcast if both their number and their bytes allow it.
+
+    Larger ones are joined by a plain shuffle of both sides, which is the shape in which adaptive
     execution splits a hot key over many tasks.
     """
-    saved = scratch.save(rows, row_count=F.count("*"))
-    is_small = (
-        saved.figures["row_count"] <= BROADCAST_MAX_ROWS
-        and saved.folder.size() <= BROADCAST_MAX_BYTES
-    )
+    is_small = saved.row_count <= BROADCAST_MAX_ROWS and saved.folder.size() <= BROADCAST_MAX_BYTES
     return F.broadcast(saved.rows) if is_small else saved.rows
 
 

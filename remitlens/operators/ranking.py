@@ -1,13 +1,12 @@
-"""Exact ranks, tiles and top shares within groups of any size."""
+"""Exact ranks and tiles within groups of any size."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from remitlens.functions.arithmetic import ceil_quotient, or_zero, whole_quotient
-from remitlens.operators.joins import as_lookup, join_null_safe
-from remitlens.operators.slicing import SLICE, Order, Slices, cut_into_slices
+from remitlens.operators.slicing import Order, Slices, cut_into_slices
 
 RANK = "rank"
 GROUP_SIZE = "group_size"
@@ -51,94 +50,33 @@ def with_tile(
 ) -> DataFrame:
     """Add `name`, the value of NTILE(tiles) over the group."""
     slices = cut_into_slices(rows, group, order)
-    ranked = _rank(slices.attach(slices.rows, _slice_places(slices)), slices.within())
+    in_slice = slices.within()
+    counted = slices.rows.withColumns(
+        {RANK: F.row_number().over(in_slice), GROUP_SIZE: F.count("*").over(_whole(in_slice))}
+    )
+    ranked = slices.attach(counted, _slice_places(slices)).withColumns(
+        {RANK: or_zero(_ROWS_BEFORE) + F.col(RANK), GROUP_SIZE: F.coalesce(_GROUP_ROWS, GROUP_SIZE)}
+    )
     return ranked.select(*rows.columns, tile_of(F.col(RANK), F.col(GROUP_SIZE), tiles).alias(name))
 
 
-def top_rows(
-    rows: DataFrame, group: Sequence[str], order: Order, quota: Callable[[Column], Column]
-) -> DataFrame:
-    """The first `quota(group size)` rows of each group, with their `rank` and `group_size`.
-
-    Slices that start beyond the quota are left behind before the shuffle.
-    """
-    slices = cut_into_slices(rows, group, order)
-    placed = slices.attach(slices.rows, _slice_places(slices))
-    in_reach = F.isnull(_GROUP_ROWS) | (F.col(_ROWS_BEFORE) < quota(F.col(_GROUP_ROWS)))
-    ranked = _rank(placed.where(in_reach), slices.within())
-    chosen = ranked.where(F.col(RANK) <= quota(F.col(GROUP_SIZE)))
-    return chosen.select(*rows.columns, RANK, GROUP_SIZE)
-
-
 def first_rows(
     rows: DataFrame, group: Sequence[str], order: Order, limit: int, name: str
 ) -> DataFrame:
     """The first `limit` rows of each group, with their place as `name`.
 
-    Spark applies a small limit in every task before the shuffle, so that needs no slices.
-    """
-    if limit > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        first = top_rows(rows, group, order, lambda _: F.lit(limit))
-        return first.select(*rows.columns, F.col(RANK).cast("int").alias(name))
-    place = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
-    return rows.withColumn(name, place).where(F.col(name) <= limit)
-
-
-def top_tile(rows: DataFrame, group: Sequence[str], order: Order, tiles: int) -> DataFrame:
-    """The rows of each group's first tile, with their `rank` and `group_size`."""
-    return top_rows(rows, group, order, lambda size: top_tile_size(size, tiles))
-
-
-def top_tile_edge(rows: DataFrame, group: Sequence[str], order: Order, tiles: int) -> DataFrame:
-    """The last row of each group's first tile."""
-    is_last = F.col(RANK) == top_tile_size(F.col(GROUP_SIZE), tiles)
-    return top_tile(rows, group, order, tiles).where(is_last)
-
-
-def with_top_tile_flag(
-    rows: DataFrame, group: Sequence[str], order: Order, tiles: int, name: str
-) -> DataFrame:
-    """Add `name`, whether a row is in its group's first tile, by comparing it with the edge row."""
-    sort_key = F.struct(*order)
-    edges = top_tile_edge(rows, group, order, tiles).select(*group, sort_key.alias("_edge"))
-    compared = join_null_safe(rows, as_lookup(edges), group)
-    return compared.select(*rows.columns, (sort_key <= F.col("_edge")).alias(name))
-
-
-def sum_by_band(
-    rows: DataFrame,
-    group: Sequence[str],
-    order: Order,
-    band: Callable[[Column, Column], Column],
-    measures: Mapping[str, Column],
-) -> DataFrame:
-    """Sum `measures` per group and `band(rank, group size)`, without ranking most rows.
-
-    A band is a stretch of consecutive ranks, such as a tile. A slice that lies within one band is
-    summed where it is read; only slices that hold the edge of a band are shuffled row by row.
-    Returns the group's columns, `band` and the measures.
+    Spark applies a small limit in every task before the shuffle. For a larger one, the slices that
+    start beyond it are left behind.
     """
+    small_limit = int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))
+    if limit <= small_limit:
+        place = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+        first = rows.withColumn(name, place).where(F.col(name) <= limit)
+        return first.withColumn(name, F.col(name).cast("bigint"))
     slices = cut_into_slices(rows, group, order)
-    before, size = F.col(_ROWS_BEFORE), F.col(_GROUP_ROWS)
-    in_one_band = band(before + 1, size).eqNullSafe(band(before + F.col(_SLICE_ROWS), size))
-    places = _slice_places(slices).withColumn("_in_one_band", in_one_band)
-
-    own_key = F.when(F.col("_in_one_band"), None).otherwise(F.struct(*slices.order))
-    sums = (F.sum(measure).alias(name) for name, measure in measures.items())
-    pieces = (
-        slices.attach(slices.rows, places)
-        .groupBy(SLICE, *group, _ROWS_BEFORE, _GROUP_ROWS, own_key.alias("_piece"))
-        .agg(F.count("*").alias("_piece_rows"), *sums)
-    )
-
-    in_slice = Window.partitionBy(SLICE, *group).orderBy("_piece")
-    last_rank = or_zero(before) + F.sum("_piece_rows").over(in_slice)
-    group_size = F.coalesce(size, F.sum("_piece_rows").over(_whole(in_slice)))
-    return (
-        pieces.withColumns({RANK: last_rank, GROUP_SIZE: group_size})
-        .groupBy(*group, band(F.col(RANK), F.col(GROUP_SIZE)).alias("band"))
-        .agg(*(F.sum(name).alias(name) for name in measures))
-    )
+    in_reach = slices.attach(slices.rows, _slice_places(slices)).where(or_zero(_ROWS_BEFORE) < limit)
+    place = or_zero(_ROWS_BEFORE) + F.row_number().over(slices.within())
+    return in_reach.select(*rows.columns, place.alias(name)).where(F.col(name) <= limit)
 
 
 def _whole(window: WindowSpec) -> WindowSpec:
@@ -154,12 +92,3 @@ def _slice_places(slices: Slices) -> DataFrame:
             _GROUP_ROWS: F.sum(_SLICE_ROWS).over(_whole(slices.across())),
         }
     )
-
-
-def _rank(placed: DataFrame, in_slice: WindowSpec) -> DataFrame:
-    return placed.withColumns(
-        {
-            RANK: or_zero(_ROWS_BEFORE) + F.row_number().over(in_slice),
-            GROUP_SIZE: F.coalesce(_GROUP_ROWS, F.count("*").over(_whole(in_slice))),
-        }
-    )

@@ -29,14 +29,14 @@ def strong_components(edges: DataFrame) -> DataFrame:
     """
     found = [empty_frame(edges.sparkSession, {"vertex": "bigint", "component": "bigint"})]
     proper = edges.select("src", "dst").where(F.col("src") != F.col("dst"))
-    remaining = _trim(scratch.save(proper, edges=F.count("*")))
-    while remaining.figures["edges"]:
+    remaining = _trim(scratch.save(proper))
+    while remaining.row_count:
         extremes = scratch.materialize(_lowest_both_ways(remaining.rows))
         is_settled = F.col("lowest.ancestor") == F.col("lowest.descendant")
         found.append(extremes.where(is_settled).select("vertex", F.col("lowest.ancestor").alias("component")))
         unsettled = at_both_ends(remaining.rows, extremes.where(~is_settled), ["lowest"])
         kept = unsettled.where(F.col("src_lowest") == F.col("dst_lowest")).select("src", "dst")
-        remaining = _trim(remaining.replace(kept, edges=F.count("*")))
+        remaining = _trim(remaining.replace(kept))
     return union_all(*found)
 
 
@@ -108,11 +108,11 @@ def _lowest_both_ways(edges: DataFrame) -> DataFrame:
 
 def _trim(remaining: scratch.Saved) -> scratch.Saved:
     """Drop edges that are on no cycle because nothing leads to them or on from them."""
-    while before := remaining.figures["edges"]:
+    while before := remaining.row_count:
         edges = remaining.rows
         passable = edges.select(F.col("src").alias("vertex")).distinct().intersect(edges.select("dst").distinct())
         inner = at_both_ends(edges, scratch.materialize(passable), [])
-        remaining = remaining.replace(inner, edges=F.count("*"))
-        if remaining.figures["edges"] > _WORTH_TRIMMING * before:
+        remaining = remaining.replace(inner)
+        if remaining.row_count > _WORTH_TRIMMING * before:
             break
     return remaining

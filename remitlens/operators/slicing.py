@@ -14,7 +14,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -28,20 +28,21 @@ SLICE = "_slice"
 _KEY = "_sort_key"
 _GROUP_HASH = "_group_hash"
 
-# Inputs of at most this many rows aren't cut: sorting them takes less time than sampling them.
-UNCUT_ROWS_SETTING = "spark.remitlens.slicing.maxUncutRows"
-_UNCUT_ROWS_DEFAULT = "100000"
+# The most rows of one key that a task should have to handle.
+ROWS_PER_TASK_SETTING = "spark.remitlens.rowsPerTask"
+_ROWS_PER_TASK_DEFAULT = "1000000"
 
-_ROWS_PER_SLICE = 1_000_000
-_SAMPLES_PER_SLICE = 16
+# An input of up to this share of a task's rows isn't cut: sorting it costs less than sampling it.
+_UNCUT_SHARE = 0.01
+_SAMPLES_PER_SLICE = 20
 # There are 2 ** depth slices. The upper limit bounds the sample, the cut points and the totals.
-_MIN_DEPTH = 7
+_MIN_DEPTH = 4
 _MAX_DEPTH = 16
 
 
-def falling(number: str) -> list[Column]:
-    """The sort keys that put a numeric column's highest value first and its nulls last."""
-    return [F.isnull(number), -F.col(number)]
+def rows_per_task(spark: SparkSession) -> int:
+    """The size from which the rows of one key are spread over several tasks."""
+    return int(spark.conf.get(ROWS_PER_TASK_SETTING, _ROWS_PER_TASK_DEFAULT))
 
 
 @dataclass(frozen=True)
@@ -102,10 +103,13 @@ def cut_into_slices(rows: DataFrame, group: Sequence[str], order: Order) -> Slic
 
 def _sample_cut_points(keys: DataFrame) -> list[str]:
     """Evenly spaced sort keys as JSON, in order: 2 ** depth - 1, or none for a small input."""
-    row_count = keys.count()
-    if row_count <= int(keys.sparkSession.conf.get(UNCUT_ROWS_SETTING, _UNCUT_ROWS_DEFAULT)):
+    spark, row_count = keys.sparkSession, keys.count()
+    full_tasks = row_count / rows_per_task(spark)
+    if full_tasks <= _UNCUT_SHARE:
         return []
-    depth = math.ceil(math.log2(row_count / _ROWS_PER_SLICE))
+    # Slices are hashed to tasks, so it takes a few per core to keep all cores busy.
+    for_all_cores = min(4 * spark.sparkContext.defaultParallelism, full_tasks / _UNCUT_SHARE / 2)
+    depth = math.ceil(math.log2(max(full_tasks, for_all_cores)))
     slice_count = 2 ** min(max(depth, _MIN_DEPTH), _MAX_DEPTH)
     fraction = min(1.0, slice_count * _SAMPLES_PER_SLICE / row_count)
     sample = keys.sample(fraction, seed=0).agg(F.sort_array(F.collect_list(_KEY)).alias("keys"))

@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 
 from remitlens.defaults import CUTOFF, SAMPLE_SIZE, TILES
 from remitlens.functions.times import in_main_period, payment_date
-from remitlens.operators import ranking
-from remitlens.operators.frames import one_row_each, sums
-from remitlens.operators.slicing import Order, falling
+from remitlens.operators import selection
+from remitlens.operators.frames import in_report_order, one_row_each, sums
+from remitlens.operators.ranking import GROUP_SIZE, RANK, top_tile_size, with_tile
+from remitlens.operators.selection import Ranking, sum_by_band
 from remitlens.plans import tallies
 from remitlens.plans.tallies import TALLIES
 from remitlens.schema import PAYEE, PAYER
@@ -30,15 +31,8 @@ BASELINE = "other"
 CURRENCY = ["payment_currency"]
 DATE = ["transaction_date"]
 
-
-def amount_order(amount: str = "amount_paid") -> Order:
-    """Largest first, missing amounts last, ties to the lower id."""
-    return [*falling(amount), "transaction_id"]
-
-
-def frequency_order() -> Order:
-    """Busiest first, ties to the lower bank and then account."""
-    return [-F.col("daily_transaction_count"), *PAYER]
+BY_AMOUNT = Ranking(CURRENCY, "amount_paid", ["transaction_id"])
+BY_FREQUENCY = Ranking(DATE, "daily_transaction_count", PAYER)
 
 
 def cohort_name(is_top: Column, top_name: str) -> Column:
@@ -48,7 +42,7 @@ def cohort_name(is_top: Column, top_name: str) -> Column:
 
 def cohort_band(top_name: str, tiles: int) -> Callable[[Column, Column], Column]:
     """The cohort of a rank in a group of a given size."""
-    return lambda rank, size: cohort_name(rank <= ranking.top_tile_size(size, tiles), top_name)
+    return lambda rank, size: cohort_name(rank <= top_tile_size(size, tiles), top_name)
 
 
 def development_sample(payments: DataFrame, max_id: int = SAMPLE_SIZE) -> DataFrame:
@@ -58,82 +52,67 @@ def development_sample(payments: DataFrame, max_id: int = SAMPLE_SIZE) -> DataFr
 
 def amount_tiles(payments: DataFrame, tiles: int = TILES) -> DataFrame:
     """Add `amount_group`, each payment's tile by amount within its currency."""
-    return ranking.with_tile(payments, CURRENCY, amount_order(), tiles, "amount_group")
+    return with_tile(payments, CURRENCY, BY_AMOUNT.order, tiles, "amount_group")
 
 
 def frequency_tiles(days: DataFrame, tiles: int = TILES) -> DataFrame:
     """Add `frequency_group`, each account-day's tile by payment count within its date."""
-    return ranking.with_tile(days, DATE, frequency_order(), tiles, "frequency_group")
+    return with_tile(days, DATE, BY_FREQUENCY.order, tiles, "frequency_group")
 
 
 def large_payments(payments: DataFrame, tiles: int = TILES) -> DataFrame:
     """Each currency's top tile, with every payment's place and the size of its currency."""
-    names = {ranking.RANK: "amount_rank", ranking.GROUP_SIZE: "currency_count"}
-    return ranking.top_tile(payments, CURRENCY, amount_order(), tiles).withColumnsRenamed(names)
+    names = {RANK: "amount_rank", GROUP_SIZE: "currency_count"}
+    return selection.top_tile(payments, BY_AMOUNT, tiles).withColumnsRenamed(names)
 
 
 def large_thresholds(payments: DataFrame, tiles: int = TILES) -> DataFrame:
     """Per known currency, the `threshold`: the lowest amount in the top tile of its amounts."""
     known = payments.select("transaction_id", *CURRENCY, "amount_paid").dropna()
-    edges = ranking.top_tile_edge(known, CURRENCY, amount_order(), tiles)
+    edges = selection.top_tile_edge(known, BY_AMOUNT, tiles)
     return edges.select(*CURRENCY, F.col("amount_paid").alias("threshold"))
 
 
 def high_frequency_days(days: DataFrame, tiles: int = TILES) -> DataFrame:
     """The account-days in their date's top tile."""
-    return ranking.top_tile(days, DATE, frequency_order(), tiles).select(*days.columns)
+    return selection.top_tile(days, BY_FREQUENCY, tiles).select(*days.columns)
 
 
 def with_amount_type(payments: DataFrame, tiles: int = TILES) -> DataFrame:
     """Add `amount_type`, each payment's cohort."""
-    flagged = ranking.with_top_tile_flag(payments, CURRENCY, amount_order(), tiles, "amount_type")
+    flagged = selection.with_top_tile_flag(payments, BY_AMOUNT, tiles, "amount_type")
     return flagged.withColumn("amount_type", cohort_name(F.col("amount_type"), LARGE))
 
 
 def with_frequency_type(days: DataFrame, tiles: int = TILES) -> DataFrame:
     """Add `frequency_type`, each account-day's cohort."""
-    flagged = ranking.with_top_tile_flag(days, DATE, frequency_order(), tiles, "frequency_type")
+    flagged = selection.with_top_tile_flag(days, BY_FREQUENCY, tiles, "frequency_type")
     return flagged.withColumn("frequency_type", cohort_name(F.col("frequency_type"), HIGH_FREQUENCY))
 
 
 def amount_cohorts(payments: DataFrame, tiles: int = TILES) -> DataFrame:
     """Tallies per `amount_type`, pooled over currencies."""
-    bands = ranking.sum_by_band(
-        payments, CURRENCY, amount_order(), cohort_band(LARGE, tiles), tallies.of_payment()
-    )
-    return bands.groupBy(F.col("band").alias("amount_type")).agg(*sums(*TALLIES))
+    bands = sum_by_band(payments, BY_AMOUNT, cohort_band(LARGE, tiles), tallies.of_payment())
+    return bands.withColumnRenamed("band", "amount_type")
 
 
-def daily_cohorts(days: DataFrame, tiles: int = TILES) -> DataFrame:
-    """Tallies per date and `frequency_type`. Dates are ranked apart, so any of them can be pooled."""
-    bands = ranking.sum_by_band(
-        days, DATE, frequency_order(), cohort_band(HIGH_FREQUENCY, tiles), tallies.of_account_day()
-    )
+def frequency_cohorts(days: DataFrame, tiles: int = TILES, per: Sequence[str] = ()) -> DataFrame:
+    """Tallies per `frequency_type`, pooled over dates unless `per` names `transaction_date`."""
+    band = cohort_band(HIGH_FREQUENCY, tiles)
+    bands = sum_by_band(days, BY_FREQUENCY, band, tallies.of_account_day(), per)
     return bands.withColumnRenamed("band", "frequency_type")
 
 
 def large_transaction_risk(payments: DataFrame, tiles: int = TILES) -> DataFrame:
     """The label rate of each currency's largest payments beside that of the rest."""
-    return (
-        amount_cohorts(payments, tiles)
-        .select("amount_type", "transaction_count", "laundering_count", tallies.rate_per_label())
-        .orderBy("amount_type")
-    )
+    rated = amount_cohorts(payments, tiles).select("*", tallies.rate_per_label())
+    return in_report_order(rated.drop("label_count"), "amount_type")
 
 
 def high_frequency_risk(days: DataFrame, tiles: int = TILES, per: Sequence[str] = ()) -> DataFrame:
-    """The label rate of each date's busiest accounts beside that of the rest.
-
-    Dates are pooled, unless `per` names `transaction_date`.
-    """
-    counts = ("account_day_count", "transaction_count", "laundering_count")
-    return (
-        daily_cohorts(days, tiles)
-        .groupBy(*per, "frequency_type")
-        .agg(*sums(*counts))
-        .select("*", tallies.rate_per_payment())
-        .orderBy(*per, "frequency_type")
-    )
+    """The label rate of each date's busiest accounts beside that of the rest."""
+    rated = frequency_cohorts(days, tiles, per).select("*", tallies.rate_per_payment())
+    return in_report_order(rated.drop("label_count"), *per, "frequency_type")
 
 
 def joint_cohorts(payments: DataFrame, cutoff: date = CUTOFF, tiles: int = TILES) -> DataFrame:
@@ -153,9 +132,7 @@ def joint_cohorts(payments: DataFrame, cutoff: date = CUTOFF, tiles: int = TILES
         *(F.sum(value).alias(name) for name, value in parts.items()),
     )
     measures = {name: F.col(name) for name in parts}
-    bands = ranking.sum_by_band(
-        materialize(days), DATE, frequency_order(), cohort_band(HIGH_FREQUENCY, tiles), measures
-    )
+    bands = sum_by_band(materialize(days), BY_FREQUENCY, cohort_band(HIGH_FREQUENCY, tiles), measures)
     cells = (
         {"amount_type": F.lit(kind), **{name: f"{kind}_{name}" for name in TALLIES}}
         for kind in (LARGE, BASELINE)
@@ -191,15 +168,11 @@ def counterparty_fan_risk(payments: DataFrame, cutoff: date = CUTOFF, tiles: int
         .groupBy("direction", *DATE, "bank", "account")
         .agg(F.count("*").alias("width"), *sums(*tallies.DAILY_TALLIES))
     )
-    bands = ranking.sum_by_band(
-        materialize(fans),
-        ["direction", *DATE],
-        [-F.col("width"), "bank", "account"],
-        cohort_band("wide", tiles),
-        tallies.of_account_day(),
-    )
+    by_width = Ranking(["direction", *DATE], "width", ["bank", "account"])
+    band = cohort_band("wide", tiles)
     return (
-        bands.groupBy("direction", F.col("band").alias("cohort"))
-        .agg(*sums("account_day_count", "transaction_count", "laundering_count"))
+        sum_by_band(materialize(fans), by_width, band, tallies.of_account_day(), per=["direction"])
+        .withColumnRenamed("band", "cohort")
         .select("*", tallies.rate_per_payment())
+        .drop("label_count")
     )

@@ -8,8 +8,8 @@ from remitlens.functions.arithmetic import or_zero, percent, rounded_quotient
 from remitlens.functions.times import payment_date
 from remitlens.operators.frames import one_row_each, sums
 from remitlens.operators.joins import as_lookup
-from remitlens.operators.ranking import sum_by_band
 from remitlens.operators.running import as_of_join
+from remitlens.operators.selection import Ranking, sum_by_band
 from remitlens.plans import cohorts, tallies
 from remitlens.schema import AMOUNT, COLLATION
 from remitlens.sources.scratch import materialize
@@ -84,10 +84,10 @@ def converted_large_risk(payments: DataFrame, quotes: DataFrame, tiles: int = TI
     )
     bands = sum_by_band(
         materialize(converted),
-        ["unconverted"],
-        cohorts.amount_order("base_amount"),
+        Ranking(["unconverted"], "base_amount", ["transaction_id"]),
         cohorts.cohort_band(cohorts.LARGE, tiles),
         tallies.of_payment(),
+        per=["unconverted"],
     )
     amount_type = F.when(F.col("unconverted"), "unconverted").otherwise(F.col("band"))
     return (

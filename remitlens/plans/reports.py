@@ -14,7 +14,7 @@ from remitlens.functions.times import payment_period
 from remitlens.operators.frames import constant_frame, sums, union_all
 from remitlens.plans import cohorts, tallies
 from remitlens.plans.account_days import fresh_summary
-from remitlens.plans.cohorts import BASELINE, HIGH_FREQUENCY, LARGE
+from remitlens.plans.cohorts import BASELINE, DATE, HIGH_FREQUENCY, LARGE
 from remitlens.plans.tallies import RATE_COLUMNS, TALLIES
 
 
@@ -57,7 +57,7 @@ def comparisons(payments: DataFrame, cutoff: date = CUTOFF, tiles: int = TILES)
     )
     pools = F.when(F.col("transaction_date") < cutoff, F.lit(["high_frequency", "tail_sensitivity"]))
     by_frequency = (
-        cohorts.daily_cohorts(fresh_summary(payments), tiles)
+        cohorts.frequency_cohorts(fresh_summary(payments), tiles, per=DATE)
         .withColumn("analysis", F.explode(pools.otherwise(F.lit(["tail_sensitivity"]))))
         .groupBy("analysis", F.col("frequency_type").alias("cohort"))
         .agg(*sums(*TALLIES))
@@ -100,7 +100,7 @@ def risk_report(compared: DataFrame) -> DataFrame:
         F.when(F.col("analysis") == name, rate_label(rate, analysis.label_places))
         for name, analysis in ANALYSES.items()
     )
-    return compared.select(
+    return compared.repartition(1).select(
         "analysis",
         "cohort",
         *RATE_COLUMNS,
@@ -135,7 +135,7 @@ def period_comparison(days: DataFrame, cutoff: date = CUTOFF, tiles: int = TILES
         return rate_pct(F.sum(hits), F.sum(total))
 
     return (
-        cohorts.daily_cohorts(days, tiles)
+        cohorts.frequency_cohorts(days, tiles, per=DATE)
         .groupBy("frequency_type", cohort_position("frequency_type"))
         .agg(
             rate(F.col("transaction_date") < cutoff).alias("main_rate_pct"),

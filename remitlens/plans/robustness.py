@@ -1,16 +1,18 @@
 """Does a finding survive another threshold, cutoff or tie-break, and does it hold over time?"""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from remitlens.defaults import TILES
 from remitlens.functions.arithmetic import ceil_quotient, lift, or_zero, rate_pct
-from remitlens.operators import ranking
 from remitlens.operators.frames import constant_frame, sums, union_all
+from remitlens.operators.ranking import tile_of, top_tile_size
+from remitlens.operators.selection import sum_by_band
 from remitlens.plans import cohorts, tallies
-from remitlens.plans.cohorts import BASELINE, CURRENCY, DATE
+from remitlens.plans.cohorts import BASELINE, BY_AMOUNT, BY_FREQUENCY, DATE
 from remitlens.schema import PAYER
 
 TOP_PERCENTS = (1, 2, 5, 10, 25, 50)
@@ -18,19 +20,12 @@ TOP_PERCENTS = (1, 2, 5, 10, 25, 50)
 
 def amount_risk_curve(payments: DataFrame, tiles: int = TILES) -> DataFrame:
     """The label rate of every amount tile, and the share of all labels in the tiles up to it."""
-    bands = ranking.sum_by_band(
-        payments,
-        CURRENCY,
-        cohorts.amount_order(),
-        lambda rank, size: ranking.tile_of(rank, size, tiles),
-        tallies.of_payment(),
-    )
+    bands = sum_by_band(payments, BY_AMOUNT, partial(tile_of, tiles=tiles), tallies.of_payment())
     # These windows see one row per tile.
     caught = F.sum("laundering_count").over(Window.orderBy("amount_group"))
     labels = F.sum("laundering_count").over(Window.partitionBy())
     return (
-        bands.groupBy(F.col("band").alias("amount_group"))
-        .agg(*sums(*tallies.TALLIES))
+        bands.withColumnRenamed("band", "amount_group")
         .withColumn("laundering_count", or_zero("laundering_count"))
         .select("*", tallies.rate_per_label(), rate_pct(caught, labels).alias("captured_pct"))
         .drop("label_count")
@@ -44,9 +39,7 @@ def frequency_threshold_sweep(days: DataFrame, percents: Sequence[int] = TOP_PER
     def narrowest_share(rank: Column, size: Column) -> Column:
         return F.coalesce(*(F.when(rank <= ceil_quotient(size * pct, 100), pct) for pct in percents))
 
-    bands = ranking.sum_by_band(
-        days, DATE, cohorts.frequency_order(), narrowest_share, tallies.of_account_day()
-    )
+    bands = sum_by_band(days, BY_FREQUENCY, narrowest_share, tallies.of_account_day())
     per_share = union_all(
         bands.withColumn("top_pct", F.explode(F.lit(percents))),
         constant_frame(days.sparkSession, top_pct=percents),
@@ -62,7 +55,7 @@ def cutoff_sweep(days: DataFrame, tiles: int = TILES) -> DataFrame:
     # This window sees one row per date.
     to_date = Window.orderBy("last_date")
     pooled = (
-        cohorts.daily_cohorts(days, tiles)
+        cohorts.frequency_cohorts(days, tiles, per=DATE)
         .groupBy(F.col("transaction_date").alias("last_date"))
         .agg(*sums("transaction_count"), *(total.alias(name) for name, total in counts.items()))
         .withColumns({name: F.sum(name).over(to_date) for name in ("transaction_count", *counts)})
@@ -90,7 +83,7 @@ def tie_break_bounds(days: DataFrame, tiles: int = TILES) -> DataFrame:
 
     at_edge = payments == F.col("edge_count")
     return (
-        histogram.withColumn("top_size", ranking.top_tile_size(F.sum(members).over(day), tiles))
+        histogram.withColumn("top_size", top_tile_size(F.sum(members).over(day), tiles))
         .withColumns({"low": places_taken(labels.asc()), "high": places_taken(labels.desc())})
         .withColumn("edge_count", F.min(F.when(F.col("low") > 0, payments)).over(day))
         .groupBy(*DATE, "top_size", "edge_count")

@@ -69,7 +69,9 @@ def register(table: StoredTable, name: str, **properties: str) -> None:
     A name that stands for other data is refused.
     """
     spark, target, root = table.spark, _identifier(name), str(table.folder.root)
-    column = table.partition_column
+    column, (database, _, _) = table.partition_column, name.rpartition(".")
+    if database:
+        create_database(spark, database)
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {target} ({ddl(table.schema)}) USING parquet"
         f" PARTITIONED BY ({column}) LOCATION {_literal(root)}"

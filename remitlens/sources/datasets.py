@@ -3,6 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from remitlens import schema
+from remitlens.sources.filesystem import Location
+from remitlens.sources.tables import FactTable
+
+FACT_TABLE = "transactions"
 
 TABLES = {
     "bank_transactions": schema.PAYMENTS,
@@ -20,7 +24,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_payments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the payments."""
+    """Read the payments: the fact table if the folder is a warehouse, else `bank_transactions`."""
+    if Location(spark, f"{data_dir}/{FACT_TABLE}").exists():
+        return FactTable(spark, f"{data_dir}/{FACT_TABLE}").read().select(*schema.PAYMENTS)
     return read_table(spark, data_dir, "bank_transactions")
 
 

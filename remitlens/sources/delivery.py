@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from remitlens.operators.joins import as_lookup
 from remitlens.schema import LINE_PLACE
-from remitlens.sources.filesystem import Location
+from remitlens.sources.filesystem import Location, literal_path
 from remitlens.sources.scratch import materialize
 
 _SPLIT = ["_path", "_split_start"]
@@ -37,7 +37,7 @@ def read_lines(
     """
     root = str(Location(spark, folder))
     paths = [root] if names is None else [f"{root}/{name}" for name in names]
-    text = spark.read.text(list(map(_literally, paths)), lineSep="\n", recursiveFileLookup=True)
+    text = spark.read.text(list(map(literal_path, paths)), lineSep="\n", recursiveFileLookup=True)
     line = F.col("value")
     scanned = text.select(
         F.col("_metadata.file_path").alias("_path"),
@@ -80,11 +80,6 @@ def _first_part(entry: Location) -> str:
     return next(name for name in visible if (entry / name).size() > 0)
 
 
-def _literally(path: str) -> str:
-    """A path that Spark won't take for a pattern."""
-    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
-
-
 def _line_number_shifts(placed: DataFrame, root: str) -> DataFrame:
     """Per split, its `file_name` and what to add to a line's place to get its number."""
     depth = re.sub(_SCHEME_AND_HOST, "", root).rstrip("/").count("/")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from remitlens.sources.filesystem import literal_path
 from remitlens.sources.versions import publish, published_path
 
 # Quotes are doubled rather than escaped with a backslash, and outer spaces belong to the text.
@@ -32,4 +33,4 @@ def read_export(spark: SparkSession, folder: str, schema: StructType | None = No
     """Read an export, or any headed CSV file. Without `schema`, types are found from the content."""
     reader = spark.read.options(**_DIALECT, multiLine=True, mode="FAILFAST")
     reader = reader.schema(schema) if schema else reader.option("inferSchema", True)
-    return reader.csv(published_path(spark, folder))
+    return reader.csv(literal_path(published_path(spark, folder)))

@@ -1,10 +1,16 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
+import re
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
 
+def literal_path(path: str) -> str:
+    """A path that Spark's readers won't take for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 class Location:
     """A file or folder, reached with the session's Hadoop configuration."""
 

@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from remitlens.sources.filesystem import TemporaryFolder
 
@@ -55,6 +56,7 @@ class Saved:
     """A written result, with the figures that were taken while writing it."""
 
     rows: DataFrame
+    row_count: int
     figures: dict[str, Any]
     folder: TemporaryFolder
 
@@ -72,9 +74,10 @@ def save(rows: DataFrame, **figures: Column) -> Saved:
     path = f"{folder}/rows"
     observation = Observation()
     named = [figure.alias(name) for name, figure in figures.items()]
-    (rows.observe(observation, *named) if named else rows).write.parquet(path)
+    rows.observe(observation, F.count("*").alias("_rows"), *named).write.parquet(path)
+    taken = observation.get
     written = spark.read.schema(rows.schema).parquet(path)
-    return Saved(written, observation.get if named else {}, folder)
+    return Saved(written, taken.pop("_rows"), taken, folder)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

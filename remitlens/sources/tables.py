@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from remitlens.operators.frames import empty_frame
 from remitlens.schema import LINE_PLACE, PAYMENTS, Schema, ddl
+from remitlens.sources.filesystem import literal_path
 from remitlens.sources.versions import WRITE_ID, VersionedFolder
 
 # The folder name that Spark gives to a null partition value.
@@ -66,7 +67,7 @@ class StoredTable:
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows, or those of some partitions; the others' files aren't even listed."""
         paths = [
-            f"{self.folder.root}/{folder}"
+            literal_path(f"{self.folder.root}/{folder}")
             for folder in self.folder.live
             if partitions is None or partition_of(folder) in partitions
         ]

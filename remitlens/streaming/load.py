@@ -9,33 +9,18 @@ from pyspark.sql.streaming import StreamingQuery
 
 from remitlens.defaults import CHUNK_SIZE
 from remitlens.functions.arithmetic import ceil_quotient
-from remitlens.jobs.load import Delivery
+from remitlens.jobs.load import AuditTable, Delivery
 from remitlens.operators.joins import as_lookup
 from remitlens.operators.ranking import with_rank
 from remitlens.operators.running import sum_so_far, with_running
 from remitlens.sources import scratch
 from remitlens.sources.delivery import arrived_names, stream_arrivals
-from remitlens.sources.tables import FactTable, StoredTable
+from remitlens.sources.tables import FactTable
 from remitlens.streaming.batches import Position, for_each_batch
 
 _CHUNK = ["file_name", "chunk_no"]
 
 
-class AuditTable(StoredTable):
-    """What each chunk held, whether it was committed, and its file's rows written up to it."""
-
-    schema = {
-        "file_name": "string",
-        "chunk_no": "bigint",
-        "first_line_no": "bigint",
-        "last_line_no": "bigint",
-        "line_count": "bigint",
-        "invalid_count": "bigint",
-        "status": "string",
-        "rows_written": "bigint",
-    }
-
-
 def load_incremental(
     spark: SparkSession,
     input_folder: str,
