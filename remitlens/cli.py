@@ -14,7 +14,7 @@ from remitlens.jobs import corrections, reporting
 from remitlens.jobs.analytics_layer import build_analytics_layer
 from remitlens.jobs.load import Delivery, load_batch, load_with_quarantine, reconcile_load
 from remitlens.jobs.sample import write_sample
-from remitlens.jobs.summary import refresh_summary
+from remitlens.jobs.summary import refresh_summary, sync_summary
 from remitlens.jobs.warehouse import Warehouse
 from remitlens.plans.cleaning import as_delivered_text
 from remitlens.plans.profiles import label_distribution, load_profile
@@ -76,7 +76,8 @@ def reconcile(spark: SparkSession, source: str, warehouse: str, strict: bool) ->
 def build(spark: SparkSession, warehouse: str, cutoff: date, database: str | None) -> None:
     """Build the account-day summary and the layouts from the fact table."""
     tables = Warehouse(spark, warehouse, database)
-    _show(build_analytics_layer(tables.payments(), tables, cutoff))
+    fact_version = tables.facts().folder.version
+    _show(build_analytics_layer(tables.payments(), tables, cutoff, fact_version))
 
 
 def refresh(spark: SparkSession, source: str, warehouse: str, name: str) -> None:
@@ -92,6 +93,12 @@ def correct(spark: SparkSession, changes: str, warehouse: str, name: str) -> Non
     _show(corrections.correct(tables.facts(), tables.summary(), spark.read.parquet(changes), name))
 
 
+def sync(spark: SparkSession, warehouse: str) -> None:
+    """Rebuild the dates of the summary that no longer match the fact table."""
+    tables = Warehouse(spark, warehouse)
+    _show(sync_summary(tables.summary(), tables.payments()).where("is_stale"))
+
+
 def analyse(spark: SparkSession, warehouse: str, tiles: int, max_id: int | None) -> None:
     """Export the currency summary, the three comparisons and the risk report."""
     tables = Warehouse(spark, warehouse)
@@ -144,6 +151,7 @@ _COMMANDS = (
     build,
     refresh,
     correct,
+    sync,
     analyse,
     report,
     export,

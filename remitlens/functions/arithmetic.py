@@ -1,5 +1,6 @@
 """Exact decimal arithmetic for counts, rates and money."""
 
+from collections.abc import Collection
 from decimal import Decimal
 
 from pyspark.sql import Column
@@ -22,7 +23,7 @@ def ceil_quotient(dividend: Column, divisor: Column | int) -> Column:
 def rounded_quotient(dividend: Column, divisor: Column, places: int) -> Column:
     """Divide and round once to at most five places, halves away from zero; null for a zero divisor.
 
-    Spark's decimal division itself rounds, and rounding that result again can be off by one in the
+    Spark's decimal quotient is already rounded, and rounding it again can be off by one in the
     last place. So the dividend is first cut to a value that divides exactly to one extra place.
     """
     step = divisor * F.lit(Decimal(1).scaleb(-places - 1))
@@ -52,3 +53,20 @@ def rate_label(rate: Column, places: int) -> Column:
 def or_zero(value: Column | str) -> Column:
     """The value, or 0 in place of null."""
     return F.coalesce(value, F.lit(0))
+
+
+def checksum(columns: Collection[str], weight: Column) -> Column:
+    """An aggregate that depends only on the total `weight` of each combination of `columns`."""
+    # The hash skips nulls, so it has to be told where they are.
+    row_hash = F.xxhash64(*columns, *map(F.isnull, columns))
+    return or_zero(F.sum(row_hash * weight.cast("decimal(15,0)")))
+
+
+def word_of(number: Column) -> Column:
+    """Which 64-bit word of a bitmap holds a whole number."""
+    return F.shiftright(number, 6)
+
+
+def bit_of(number: Column) -> Column:
+    """A word in which only the number's own bit is set."""
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(number, 64).cast("int"))

@@ -1,6 +1,6 @@
 """Build everything that analyses read, after a load, and prove that it is complete."""
 
-from collections.abc import Iterable
+from collections.abc import Collection, Mapping
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -8,22 +8,28 @@ from pyspark.sql import functions as F
 
 from remitlens.defaults import CUTOFF
 from remitlens.errors import DataCheckError
-from remitlens.functions.arithmetic import or_zero
+from remitlens.functions.arithmetic import checksum, or_zero
 from remitlens.functions.times import in_main_period, payment_date
 from remitlens.jobs.summary import build_summary
 from remitlens.jobs.warehouse import Warehouse
 from remitlens.operators.frames import one_row_each, union_all
 from remitlens.schema import ACCOUNT_DAY
 from remitlens.sources.scratch import materialize
+from remitlens.sources.tables import StoredTable
 
 _SUMMARY_PATH = "by_daily_frequency"
 
 
-def build_analytics_layer(payments: DataFrame, warehouse: Warehouse, cutoff: date = CUTOFF) -> DataFrame:
+def build_analytics_layer(
+    payments: DataFrame, warehouse: Warehouse, cutoff: date = CUTOFF, fact_version: int | None = None
+) -> DataFrame:
     """Store the three layouts and the summary, and return a row of figures for each access path.
 
     Each table is replaced in one commit, so a rerun after a stop leaves one complete layer. A table
     whose counts or checksum differ from those of `payments` raises DataCheckError.
+
+    `fact_version` is the version of the warehouse's fact table that `payments` were read from.
+    Analyses use the layouts for as long as that version is the newest.
     """
     layouts = {
         "by_time": warehouse.by_time(),
@@ -32,35 +38,52 @@ def build_analytics_layer(payments: DataFrame, warehouse: Warehouse, cutoff: dat
     }
     summary = warehouse.summary()
     for layout in layouts.values():
-        layout.store(payments)
+        layout.replace(payments, fact_version=fact_version)
     build_summary(payments, summary, cutoff, rebuild=True)
 
-    label, in_main = F.col("is_laundering"), in_main_period(cutoff)
-    expected = {path: _figures(path, table.schema, F.lit(1), label) for path, table in layouts.items()}
-    stored = dict(expected)
-    expected[_SUMMARY_PATH] = _figures(
-        _SUMMARY_PATH, ACCOUNT_DAY, F.when(in_main, 1), F.when(in_main, label)
-    )
-    stored[_SUMMARY_PATH] = _figures(
+    measured = materialize(_measure(layouts, summary))
+    expected = _expect(layouts, payments, cutoff)
+    if differing := set(measured.drop("row_count").collect()) - set(expected.collect()):
+        paths = ", ".join(sorted(row.access_path for row in differing))
+        raise DataCheckError(f"these access paths don't match the fact table: {paths}")
+    return measured.select("access_path", "row_count", "transaction_count", "laundering_count")
+
+
+def _measure(layouts: Mapping[str, StoredTable], summary: StoredTable) -> DataFrame:
+    """The figures of what each table holds."""
+    figures = _layout_figures(layouts)
+    figures[_SUMMARY_PATH] = _figures(
         _SUMMARY_PATH, ACCOUNT_DAY, F.col("daily_transaction_count"), F.col("daily_laundering_count")
     )
-    measures = (
-        table.read().select(one_row_each({**stored[path], "row_count": F.count("*")}))
+    rows = (
+        table.read().select(one_row_each({**figures[path], "row_count": F.count("*")}))
         for path, table in {**layouts, _SUMMARY_PATH: summary}.items()
     )
-    measured = materialize(union_all(*measures))
-    source = payments.withColumn("transaction_date", payment_date()).select(one_row_each(*expected.values()))
-    if differing := set(measured.drop("row_count").collect()) - set(source.collect()):
-        paths = ", ".join(sorted(row.access_path for row in differing))
-        raise DataCheckError(f"these access paths don't match the fact table: {paths}")
-    return measured.select("access_path", "row_count", "transaction_count", "laundering_count")
+    return union_all(*rows)
+
+
+def _expect(layouts: Mapping[str, StoredTable], payments: DataFrame, cutoff: date) -> DataFrame:
+    """The figures that each table should have, from one pass over the payments."""
+    figures, in_main = _layout_figures(layouts), in_main_period(cutoff)
+    figures[_SUMMARY_PATH] = _figures(
+        _SUMMARY_PATH, ACCOUNT_DAY, F.when(in_main, 1), F.when(in_main, F.col("is_laundering"))
+    )
+    dated = payments.withColumn("transaction_date", payment_date())
+    return dated.select(one_row_each(*figures.values()))
+
+
+def _layout_figures(layouts: Mapping[str, StoredTable]) -> dict[str, dict[str, Column]]:
+    one, label = F.lit(1), F.col("is_laundering")
+    return {path: _figures(path, table.schema, one, label) for path, table in layouts.items()}
 
 
-def _figures(path: str, columns: Iterable[str], payments: Column, labels: Column) -> dict[str, Column]:
+def _figures(
+    path: str, columns: Collection[str], payments: Column, labels: Column
+) -> dict[str, Column]:
     """Aggregates over rows that each stand for so many `payments` with the same `columns`."""
     return {
         "access_path": F.lit(path),
         "transaction_count": or_zero(F.sum(payments)),
         "laundering_count": F.sum(labels),
-        "checksum": F.sum(F.hash(*columns) * payments.cast("decimal(17,0)")),
+        "checksum": checksum(columns, payments),
     }

@@ -24,8 +24,8 @@ class TimeLayout(StoredTable):
     schema = {**PAYMENTS, "transaction_date": "date"}
     partition_column = "transaction_date"
 
-    def store(self, payments: DataFrame) -> None:
-        self.replace(payments.withColumn("transaction_date", payment_date()))
+    def complete(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("transaction_date", payment_date())
 
     def arrange(self, rows: DataFrame) -> DataFrame:
         return sorted_across_files(rows, "transaction_date", "transaction_time", "transaction_id")
@@ -50,9 +50,6 @@ class SenderLayout(StoredTable):
     partition_type = "int"
     buckets = 32
 
-    def store(self, payments: DataFrame) -> None:
-        self.replace(payments)
-
     def partition_value(self) -> Column:
         return F.pmod(F.hash(*PAYER), self.buckets)
 
@@ -74,9 +71,6 @@ class AmountLayout(StoredTable):
         for name in ("transaction_id", "payment_currency", "amount_paid", "is_laundering")
     }
 
-    def store(self, payments: DataFrame) -> None:
-        self.replace(payments)
-
     def arrange(self, rows: DataFrame) -> DataFrame:
         return sorted_across_files(rows, *CURRENCY, F.desc("amount_paid"), "transaction_id")
 

@@ -110,15 +110,10 @@ def load_with_quarantine(delivery: Delivery, facts: FactTable, quarantine: Quara
     Each table takes a file's lines in one commit, and skips files that it already has by name. So a
     rerun repeats nothing, and finishes a load that stopped between the two.
     """
-    for table, lines in ((quarantine, delivery.invalid), (facts, delivery.valid)):
-        if table.exists:
-            held = as_lookup(table.read().select("file_name").distinct())
-            lines = lines.join(held, "file_name", "left_anti")
-            if lines.isEmpty():
-                continue
-        if table is facts:
-            lines = with_new_ids(lines, FILE_ORDER, facts.highest_id() + 1)
-        table.append(lines)
+    if (invalid := _still_to_store(delivery.invalid, quarantine)) is not None:
+        quarantine.append(invalid)
+    if (valid := _still_to_store(delivery.valid, facts)) is not None:
+        facts.append(with_new_ids(valid, FILE_ORDER, facts.highest_id() + 1))
 
 
 def reconcile_load(delivery: Delivery, facts: FactTable, strict: bool = False) -> DataFrame:
@@ -149,3 +144,12 @@ def resume_partial_load(raw: DataFrame, target: PaymentStore) -> ResumedLoad:
         result.invalid_count,
     )
     return result
+
+
+def _still_to_store(lines: DataFrame, table: StoredTable) -> DataFrame | None:
+    """The lines of the files that a table lacks, or None if it needs no new version."""
+    if not table.exists:
+        return lines
+    held = as_lookup(table.read().select("file_name").distinct())
+    new = lines.join(held, "file_name", "left_anti")
+    return None if new.isEmpty() else new

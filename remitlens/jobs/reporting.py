@@ -39,13 +39,14 @@ def export_analyses(warehouse: Warehouse, tiles: int = TILES, max_id: int | None
 
     With `max_id`, large payments are compared within that development sample.
     """
-    payments, summary = warehouse.payments(), warehouse.summary()
-    export_report(currency_summary(payments), warehouse.export_folder("currency_summary"))
-    ranked = payments if max_id is None else cohorts.development_sample(payments, max_id)
+    amounts, summary = warehouse.amounts(), warehouse.summary()
+    tail = warehouse.payments_since(summary.cutoff)
+    export_report(currency_summary(amounts), warehouse.export_folder("currency_summary"))
+    ranked = amounts if max_id is None else cohorts.development_sample(amounts, max_id)
     results = {
         "large_transaction": cohorts.large_transaction_risk(ranked, tiles),
         "high_frequency": cohorts.high_frequency_risk(summary.read(), tiles),
-        "tail_sensitivity": tail_sensitivity(summary, payments, tiles),
+        "tail_sensitivity": tail_sensitivity(summary, tail, tiles),
     }
     return reports.stack(
         {name: export_report(rows, warehouse.export_folder(name)) for name, rows in results.items()}

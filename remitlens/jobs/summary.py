@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 
 from remitlens.defaults import CUTOFF, TILES
 from remitlens.errors import TableStateError
+from remitlens.functions.times import payment_date
 from remitlens.operators.joins import join_null_safe
 from remitlens.operators.ranking import first_rows
-from remitlens.plans import account_days, cohorts, estimates
+from remitlens.plans import account_days, cohorts
 from remitlens.schema import ACCOUNT_DAY, ACCOUNT_DAYS, PAYER
-from remitlens.sources.catalog import register
+from remitlens.sources.catalog import claim_name, point_name_at
+from remitlens.sources.scratch import materialize
 from remitlens.sources.tables import StoredTable, sorted_across_files
 
 
@@ -54,9 +56,11 @@ class SummaryTable(StoredTable):
         return first.withColumn("frequency_rank", F.col("frequency_rank").cast("int"))
 
     def _store(self, rows: DataFrame, kept: list[str], properties: dict[str, Any]) -> None:
+        if self.name:
+            claim_name(self, self.name)
         super()._store(rows, kept, {**properties, "name": self.name})
         if self.name:
-            register(self, self.name, cutoff=str(self.cutoff or "none"))
+            point_name_at(self, self.name, cutoff=str(self.cutoff or "none"))
 
 
 class AccountSketchTable(StoredTable):
@@ -64,9 +68,6 @@ class AccountSketchTable(StoredTable):
 
     schema = {"transaction_date": "date", "transaction_count": "bigint", "accounts": "binary"}
 
-    def store(self, payments: DataFrame) -> None:
-        self.replace(estimates.daily_account_sketches(payments))
-
 
 def build_summary(
     payments: DataFrame, summary: SummaryTable, cutoff: date | None = CUTOFF, rebuild: bool = False
@@ -75,7 +76,7 @@ def build_summary(
     if summary.exists and not rebuild:
         raise TableStateError(f"{summary.folder.root} holds a summary; ask for a rebuild to replace it")
     days = account_days.summarise(payments, cutoff)
-    summary.replace(days, cutoff=cutoff and cutoff.isoformat(), merged=[])
+    summary.replace(days, cutoff=cutoff and cutoff.isoformat())
 
 
 def refresh_summary(summary: SummaryTable, new_payments: DataFrame, delivery_name: str) -> DataFrame:
@@ -92,6 +93,19 @@ def refresh_summary(summary: SummaryTable, new_payments: DataFrame, delivery_nam
     return merged.select(*ACCOUNT_DAYS, action.alias("merge_action"))
 
 
+def sync_summary(summary: SummaryTable, payments: DataFrame) -> DataFrame:
+    """Find the dates on which the summary no longer matches the payments, and rebuild only those.
+
+    Use it when the fact table has changed in ways that no log records. Returns each date's payments
+    as they were stored and as they are now, and whether it was stale.
+    """
+    drift = materialize(account_days.drift(summary.read(), payments, summary.cutoff))
+    if stale := summary.partitions_of(drift.where("is_stale")):
+        on_stale_date = payment_date().isin(*map(date.fromisoformat, stale))
+        summary.replace(account_days.summarise(payments.where(on_stale_date)), stale)
+    return drift
+
+
 def tail_sensitivity(summary: SummaryTable, payments: DataFrame, tiles: int = TILES) -> DataFrame:
     """The high-frequency comparison over all dates: the stored days, and those from its cutoff on."""
     days = summary.read()

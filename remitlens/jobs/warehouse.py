@@ -1,10 +1,12 @@
 """The standard tables and exports under one root folder."""
 
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from remitlens.errors import TableStateError
+from remitlens.functions.times import in_tail_period
 from remitlens.jobs.layouts import AmountLayout, SenderLayout, TimeLayout
 from remitlens.jobs.load import AuditTable, QuarantineTable
 from remitlens.jobs.summary import AccountSketchTable, SummaryTable
@@ -12,7 +14,7 @@ from remitlens.schema import PAYMENTS
 from remitlens.sources.datasets import FACT_TABLE
 from remitlens.sources.filesystem import Location
 from remitlens.sources.scratch import new_folder
-from remitlens.sources.tables import FactTable
+from remitlens.sources.tables import FactTable, StoredTable
 from remitlens.sources.versions import VersionedFolder
 
 
@@ -66,6 +68,17 @@ class Warehouse:
     def by_currency_amount(self) -> AmountLayout:
         return AmountLayout(self.spark, self.path("by_currency_amount"))
 
+    def amounts(self) -> DataFrame:
+        """The columns that amount analyses need, from the amount layout if it is current."""
+        layout = self.by_currency_amount()
+        return layout.read() if self._is_current(layout) else self.payments().select(*layout.schema)
+
+    def payments_since(self, start: date | None) -> DataFrame:
+        """The payments from a date on, from the time layout if it is current."""
+        if self._is_current(layout := self.by_time()):
+            return layout.between(start, None).select(*PAYMENTS)
+        return self.payments().where(in_tail_period(start or date.min))
+
     def unused_folders(self) -> list[str]:
         """Superseded, failed and still running writes, for a retention policy to remove by age."""
         return [
@@ -74,3 +87,6 @@ class Warehouse:
             for name in Location(self.spark, parent).names()
             for path in VersionedFolder(self.spark, f"{parent}/{name}").unused()
         ]
+
+    def _is_current(self, layout: StoredTable) -> bool:
+        return layout.properties.get("fact_version") == self.facts().folder.version

@@ -48,7 +48,7 @@ def _move_vertices(graph: DataFrame, sweeps: int) -> DataFrame:
     # An edge carries the strength of the vertex that it leads to, which weighs the offer it brings.
     edges = graph.where(F.col("src") != F.col("dst")).join(strengths.rows.toDF("dst", "strength"), "dst")
     state = scratch.save(strengths.rows.withColumn("community", F.col("vertex")))
-    with Adjacency(edges) as adjacency:
+    with Adjacency(scratch.materialize(edges)) as adjacency:
         for sweep in range(sweeps):
             chosen = _choose_communities(adjacency, state.rows, strengths.figures["total"] or 1, sweep)
             state = state.replace(chosen, restless=F.avg(F.col("is_restless").cast("int")))

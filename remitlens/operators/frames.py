@@ -1,6 +1,6 @@
 """Small helpers for shaping DataFrames."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,13 +21,9 @@ def constant_frame(spark: SparkSession, **columns: Sequence) -> DataFrame:
     return spark.range(1, numPartitions=1).select(one_row_each(*rows))
 
 
-def one_row_each(*variants: dict[str, Column | str]) -> Column:
+def one_row_each(*variants: Mapping[str, Column | str]) -> Column:
     """A generator that turns every input row into one row per variant, in a single scan."""
-    structs = (
-        F.struct(*(_column(value).alias(name) for name, value in variant.items()))
-        for variant in variants
-    )
-    return F.inline(F.array(*structs))
+    return F.inline(F.array(*(F.struct(*named(variant)) for variant in variants)))
 
 
 def union_all(*frames: DataFrame) -> DataFrame:
@@ -40,6 +36,11 @@ def in_report_order(report: DataFrame, *order: Column | str) -> DataFrame:
     return report.coalesce(1).orderBy(*order)
 
 
+def named(columns: Mapping[str, Column | str]) -> list[Column]:
+    """Each column under the name that it has in the mapping."""
+    return [_column(value).alias(name) for name, value in columns.items()]
+
+
 def sums(*names: str) -> list[Column]:
     """The sum of each column under its own name."""
     return [F.sum(name).alias(name) for name in names]

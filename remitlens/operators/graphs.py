@@ -8,9 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from remitlens.functions.arithmetic import ceil_quotient
-from remitlens.operators.joins import as_lookup
-from remitlens.operators.slicing import rows_per_task
+from remitlens.operators.skew import hot_keys, task_limit
 
 # The low bits of a vertex id tell apart keys whose hashes agree in the others.
 _COLLISION_BITS = 10
@@ -45,16 +43,16 @@ class Adjacency:
     """
 
     def __init__(self, edges: DataFrame):
-        limit = rows_per_task(edges.sparkSession)
-        shards = edges.groupBy("src").agg(ceil_quotient(F.count("*"), limit).alias("_shards"))
-        hubs = as_lookup(shards.where(F.col("_shards") > 1))
-        self._hubs = None if hubs.isEmpty() else hubs
+        edge_count = edges.count()
+        most_tasks = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        tasks = min(edge_count // task_limit(edges.sparkSession, edge_count) + 1, most_tasks)
+        self._hubs = hot_keys(edges, ["src"], edge_count)
         self._key = ["src"]
         if self._hubs is not None:
             self._key.append("_shard")
-            shard = F.pmod(F.xxhash64(*edges.columns), "_shards")
-            edges = self._with_shard_count(edges).withColumn("_shard", shard).drop("_shards")
-        self._edges = edges.repartition(*self._key).sortWithinPartitions(*self._key)
+            shard = F.pmod(F.xxhash64(*edges.columns), "shards")
+            edges = self._with_shard_count(edges).withColumn("_shard", shard).drop("shards")
+        self._edges = edges.repartition(tasks, *self._key).sortWithinPartitions(*self._key)
 
     def __enter__(self) -> "Adjacency":
         self._edges.persist()
@@ -67,9 +65,9 @@ class Adjacency:
         """A row per edge out of `values`, with the columns of both; `vertex` is where it arrives."""
         senders = values.withColumnRenamed("vertex", "src")
         if self._hubs is not None:
-            every_shard = F.explode(F.sequence(F.lit(0), F.col("_shards") - 1))
-            senders = self._with_shard_count(senders).withColumn("_shard", every_shard).drop("_shards")
+            every_shard = F.explode(F.sequence(F.lit(0), F.col("shards") - 1))
+            senders = self._with_shard_count(senders).withColumn("_shard", every_shard).drop("shards")
         return self._edges.join(senders, self._key).drop(*self._key).withColumnRenamed("dst", "vertex")
 
     def _with_shard_count(self, rows: DataFrame) -> DataFrame:
-        return rows.join(self._hubs, "src", "left").fillna({"_shards": 1})
+        return rows.join(self._hubs, "src", "left").fillna({"shards": 1})

@@ -5,16 +5,19 @@ tells which ranks each level covers. The second scan ranks only the levels that
 one that holds the edge of the top 1%. If ties make such a level huge, it is ranked in slices.
 """
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from remitlens.functions.arithmetic import or_zero
 from remitlens.operators.frames import sums
 from remitlens.operators.joins import as_lookup, broadcast_if_small, join_null_safe
 from remitlens.operators.ranking import GROUP_SIZE, RANK, top_tile_size, with_rank
-from remitlens.operators.slicing import Order, rows_per_task
+from remitlens.operators.skew import task_limit
+from remitlens.operators.slicing import Order, hashed_window
 from remitlens.sources import scratch
 
 _LEVEL = "_level"
@@ -36,7 +39,9 @@ class Ranking:
 
     @property
     def order(self) -> Order:
-        return [F.isnull(self.measure), -F.col(self.measure), *self.key]
+        """Ascending sort keys. A double settles most comparisons faster than a long decimal."""
+        roughly = F.coalesce(-F.col(self.measure).cast("double"), F.lit(math.inf))
+        return [roughly, -F.col(self.measure), *self.key]
 
     @property
     def level(self) -> Column:
@@ -111,13 +116,14 @@ def _rank_some_levels(
         .agg(F.count("*").alias("_members"), *level_sums)
         .withColumns(ranks)
         .withColumn(_IS_RANKED, wanted),
-        largest=F.max(F.when(F.col(_IS_RANKED), members).otherwise(0)),
+        largest=or_zero(F.max(F.when(F.col(_IS_RANKED), members))),
+        total=or_zero(F.sum(members)),
     )
 
     chosen = broadcast_if_small(histogram).where(_IS_RANKED).select(*cell, _FIRST_RANK, GROUP_SIZE)
     members_of_chosen = join_null_safe(levelled, chosen, cell)
-    if (histogram.figures["largest"] or 0) <= rows_per_task(rows.sparkSession):
-        in_level = Window.partitionBy(*cell).orderBy(*ranking.order)
+    if histogram.figures["largest"] <= task_limit(rows.sparkSession, histogram.figures["total"]):
+        in_level = hashed_window(*cell).orderBy(*ranking.order)
         numbered = members_of_chosen.withColumn(RANK, F.row_number().over(in_level))
     else:
         numbered = with_rank(scratch.materialize(members_of_chosen), cell, ranking.order, RANK)

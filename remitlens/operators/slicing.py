@@ -14,11 +14,12 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from remitlens.operators.joins import join_null_safe
+from remitlens.operators.skew import task_limit
 
 # Sort keys, each ascending with nulls first. Rows that tie on all of them share a slice, so the
 # last key should be unique.
@@ -28,21 +29,14 @@ SLICE = "_slice"
 _KEY = "_sort_key"
 _GROUP_HASH = "_group_hash"
 
-# The most rows of one key that a task should have to handle.
-ROWS_PER_TASK_SETTING = "spark.remitlens.rowsPerTask"
-_ROWS_PER_TASK_DEFAULT = "1000000"
-
-# An input of up to this share of a task's rows isn't cut: sorting it costs less than sampling it.
-_UNCUT_SHARE = 0.01
 _SAMPLES_PER_SLICE = 20
-# There are 2 ** depth slices. The upper limit bounds the sample, the cut points and the totals.
-_MIN_DEPTH = 4
+# There are 2 ** depth slices. This limit bounds the sample, the cut points and the totals.
 _MAX_DEPTH = 16
 
 
-def rows_per_task(spark: SparkSession) -> int:
-    """The size from which the rows of one key are spread over several tasks."""
-    return int(spark.conf.get(ROWS_PER_TASK_SETTING, _ROWS_PER_TASK_DEFAULT))
+def hashed_window(*partition: str) -> WindowSpec:
+    """A window partition led by its own hash, so that its sort mostly compares numbers, not text."""
+    return Window.partitionBy(F.xxhash64(*partition), *partition)
 
 
 @dataclass(frozen=True)
@@ -57,7 +51,7 @@ class Slices:
     def within(self, reverse: bool = False) -> WindowSpec:
         """A window over the rows of one group in one slice."""
         order = [key.desc() for key in self.order] if reverse else self.order
-        return Window.partitionBy(SLICE, *self.group).orderBy(*order)
+        return hashed_window(SLICE, *self.group).orderBy(*order)
 
     def across(self, reverse: bool = False) -> WindowSpec:
         """A window over one group's rows in `totals`."""
@@ -103,14 +97,12 @@ def cut_into_slices(rows: DataFrame, group: Sequence[str], order: Order) -> Slic
 
 def _sample_cut_points(keys: DataFrame) -> list[str]:
     """Evenly spaced sort keys as JSON, in order: 2 ** depth - 1, or none for a small input."""
-    spark, row_count = keys.sparkSession, keys.count()
-    full_tasks = row_count / rows_per_task(spark)
-    if full_tasks <= _UNCUT_SHARE:
+    row_count = keys.count()
+    full_tasks = row_count / task_limit(keys.sparkSession, row_count)
+    if full_tasks <= 1:
         return []
-    # Slices are hashed to tasks, so it takes a few per core to keep all cores busy.
-    for_all_cores = min(4 * spark.sparkContext.defaultParallelism, full_tasks / _UNCUT_SHARE / 2)
-    depth = math.ceil(math.log2(max(full_tasks, for_all_cores)))
-    slice_count = 2 ** min(max(depth, _MIN_DEPTH), _MAX_DEPTH)
+    # Slices are hashed to tasks and some land together, so each is about half a task.
+    slice_count = 2 ** min(round(math.log2(full_tasks)) + 1, _MAX_DEPTH)
     fraction = min(1.0, slice_count * _SAMPLES_PER_SLICE / row_count)
     sample = keys.sample(fraction, seed=0).agg(F.sort_array(F.collect_list(_KEY)).alias("keys"))
     cut_points = F.transform(

@@ -2,20 +2,20 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from remitlens.functions.arithmetic import checksum, or_zero
 from remitlens.functions.times import in_main_period, in_tail_period, payment_date
 from remitlens.operators.frames import sums
-from remitlens.plans.tallies import DAILY_TALLIES, count_payments
+from remitlens.plans.tallies import DAILY_TALLIES, TALLIES, count_payments, of_account_day, of_payment
 from remitlens.schema import ACCOUNT_DAY, ACCOUNT_DAYS, COLLATION, PAYER
 from remitlens.sources.scratch import materialize
 
 
 def summarise(payments: DataFrame, cutoff: date | None = None) -> DataFrame:
     """One row per account-day before `cutoff`, or of all dates. Payments without a time have none."""
-    covered = in_main_period(cutoff) if cutoff else F.isnotnull("transaction_time")
-    return payments.where(covered).groupBy(payment_date(), *PAYER).agg(*count_payments("daily_"))
+    return _covered(payments, cutoff).groupBy(payment_date(), *PAYER).agg(*count_payments("daily_"))
 
 
 def fresh_summary(payments: DataFrame, cutoff: date | None = None) -> DataFrame:
@@ -54,3 +54,32 @@ def add(days: DataFrame, more: DataFrame) -> DataFrame:
     return total.where(F.col("daily_transaction_count") > 0).withColumn(
         "daily_laundering_count", label_sum
     )
+
+
+def drift(days: DataFrame, payments: DataFrame, cutoff: date | None) -> DataFrame:
+    """Per date, the payments in a summary and in fact, and whether any account-day differs.
+
+    Checksums that are linear in the tallies come out the same for payments as for their summary, so
+    the payments needn't be grouped by account to be compared with it.
+    """
+
+    def per_date(rows: DataFrame, tallies: dict[str, Column], side: str) -> DataFrame:
+        return rows.groupBy("transaction_date").agg(
+            F.sum(tallies["transaction_count"]).alias(f"{side}_count"),
+            F.array(*(checksum(PAYER, tallies[name]) for name in TALLIES)).alias(side),
+        )
+
+    dated = _covered(payments, cutoff).withColumn("transaction_date", payment_date())
+    return (
+        per_date(days, of_account_day(), "stored")
+        .join(per_date(dated, of_payment(), "actual"), "transaction_date", "full")
+        .select(
+            "transaction_date",
+            *(or_zero(name).alias(name) for name in ("stored_count", "actual_count")),
+            (~F.col("stored").eqNullSafe(F.col("actual"))).alias("is_stale"),
+        )
+    )
+
+
+def _covered(payments: DataFrame, cutoff: date | None) -> DataFrame:
+    return payments.where(in_main_period(cutoff) if cutoff else F.isnotnull("transaction_time"))

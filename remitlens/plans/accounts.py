@@ -1,5 +1,6 @@
 """How accounts behave over time. One account may hold a large share of all payments."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -8,14 +9,18 @@ from pyspark.sql import functions as F
 from remitlens.functions.arithmetic import or_zero
 from remitlens.functions.fields import is_labelled, is_self_payment
 from remitlens.functions.times import epoch_micros, micros, minutes_between, payment_date
-from remitlens.operators.frames import one_row_each
-from remitlens.operators.joins import join_null_safe
+from remitlens.operators.frames import named, one_row_each, sums
+from remitlens.operators.joins import as_lookup, join_null_safe
 from remitlens.operators.ranking import with_rank
 from remitlens.operators.running import as_of_join
-from remitlens.schema import PAYEE, PAYER
+from remitlens.operators.skew import hot_keys
+from remitlens.schema import ACCOUNT, PAYEE, PAYER
 
 _HOUR = timedelta(hours=1)
 _DAY = timedelta(days=1)
+_STRETCH_DAYS = 2
+_MOMENT = (*PAYER, "transaction_time", "payment_currency")
+_VELOCITY = ("count_1h", "count_24h", "amount_24h")
 
 
 def with_payment_no(payments: DataFrame) -> DataFrame:
@@ -27,7 +32,7 @@ def account_profile(payments: DataFrame) -> DataFrame:
     """Each account's activity, counterparties, labels and time span, as payer and as payee."""
 
     def side(own: tuple[str, str], other: tuple[str, str], is_payer: bool) -> dict:
-        names = ("bank", "account", "other_bank", "other_account", "is_payer")
+        names = (*ACCOUNT, "other_bank", "other_account", "is_payer")
         return dict(zip(names, (*own, *other, F.lit(is_payer))))
 
     is_payer, to_self = F.col("is_payer"), F.col("to_self")
@@ -36,9 +41,9 @@ def account_profile(payments: DataFrame) -> DataFrame:
         "is_laundering",
         is_self_payment().alias("to_self"),
         one_row_each(side(PAYER, PAYEE, True), side(PAYEE, PAYER, False)),
-    ).dropna(subset=["bank", "account"])
+    ).dropna(subset=ACCOUNT)
     other_bank = F.when(~to_self, F.col("other_bank"))
-    return sides.groupBy("bank", "account").agg(
+    return sides.groupBy(*ACCOUNT).agg(
         F.count_if(is_payer).alias("sent_count"),
         F.count_if(~is_payer).alias("received_count"),
         F.count_distinct(other_bank, "other_account").alias("counterparty_count"),
@@ -50,36 +55,20 @@ def account_profile(payments: DataFrame) -> DataFrame:
 
 
 def rolling_velocity(payments: DataFrame) -> DataFrame:
-    """At every payment, its payer's payments in the last hour and day, and the day's sum paid.
-
-    Payments of one payer, time and currency are first merged into one moment. The windows then see
-    one payer's moments of one day and the day before, so the clock bounds their size.
-    """
-    known = payments.dropna(subset=["transaction_time", *PAYER])
-    moment = [*PAYER, "transaction_time", "payment_currency"]
-    moments = (
-        known.groupBy(*moment)
-        .agg(
-            F.count("*").alias("payments"),
-            F.count("amount_paid").alias("amounts"),
-            F.sum("amount_paid").alias("paid"),
-        )
-        .withColumns({"day": F.unix_date(payment_date()), "at": epoch_micros(F.col("transaction_time"))})
-        .withColumn("seen_from_day", F.explode(F.array("day", F.col("day") + 1)))
+    """At every payment, its payer's payments in the last hour and day, and the day's sum paid."""
+    known = payments.dropna(subset=["transaction_time", *PAYER]).select(
+        "transaction_id",
+        *_MOMENT,
+        F.lit(1).alias("payments"),
+        F.isnotnull("amount_paid").cast("int").alias("amounts"),
+        F.col("amount_paid").alias("paid"),
     )
-    payer = Window.partitionBy(*PAYER, "seen_from_day").orderBy("at")
-    currency = Window.partitionBy(*PAYER, "seen_from_day", "payment_currency").orderBy("at")
-    figures = {
-        "count_1h": _trailing_sum("payments", payer, _HOUR),
-        "count_24h": _trailing_sum("payments", payer, _DAY),
-        "amount_24h": F.when(
-            _trailing_sum("amounts", currency, _DAY) > 0,
-            _trailing_sum("paid", currency, _DAY).cast("decimal(30,2)"),
-        ),
-    }
-    measured = moments.withColumns(figures).where(F.col("seen_from_day") == F.col("day"))
-    joined = join_null_safe(known, measured.select(*moment, *figures), moment)
-    return joined.select("transaction_id", *figures)
+    if (hot := hot_keys(known, PAYER, payments.count())) is None:
+        measured = _with_velocity(known, PAYER)
+    else:
+        quiet, busy = (known.join(hot, list(PAYER), how) for how in ("left_anti", "left_semi"))
+        measured = _with_velocity(quiet, PAYER).unionByName(_with_velocity_in_stretches(busy))
+    return measured.select("transaction_id", *_VELOCITY)
 
 
 def pass_through_payments(
@@ -116,6 +105,38 @@ def pass_through_payments(
     )
 
 
+def _with_velocity(rows: DataFrame, timeline: Sequence[str]) -> DataFrame:
+    # Both windows start with the same keys, so they share one shuffle.
+    keys, clock = [F.col("_hash"), *timeline], epoch_micros(F.col("transaction_time"))
+    payer = Window.partitionBy(*keys).orderBy("_clock")
+    currency = Window.partitionBy(*keys, "payment_currency").orderBy("_clock")
+    paid = _trailing_sum("paid", currency, _DAY).cast("decimal(30,2)")
+    figures = (
+        _trailing_sum("payments", payer, _HOUR),
+        _trailing_sum("payments", payer, _DAY),
+        F.when(_trailing_sum("amounts", currency, _DAY) > 0, paid),
+    )
+    keyed = rows.withColumns({"_hash": F.xxhash64(*timeline), "_clock": clock})
+    return keyed.select(*rows.columns, *named(dict(zip(_VELOCITY, figures))))
+
+
+def _with_velocity_in_stretches(rows: DataFrame) -> DataFrame:
+    """The same for payers that are too busy for one task.
+
+    Their payments of one time and currency are merged into a moment. A window then sees the moments
+    of a few days and of the day before, so the clock bounds its size.
+    """
+    day = F.unix_date(payment_date())
+    own, tomorrows = (F.floor((day + ahead) / _STRETCH_DAYS) for ahead in (0, 1))
+    moments = (
+        rows.groupBy(*_MOMENT)
+        .agg(*sums("payments", "amounts", "paid"))
+        .withColumn("stretch", F.explode(F.sequence(own, tomorrows)))
+    )
+    measured = _with_velocity(moments, [*PAYER, "stretch"]).where(F.col("stretch") == own)
+    return join_null_safe(rows, as_lookup(measured.select(*_MOMENT, *_VELOCITY)), _MOMENT)
+
+
 def _trailing_sum(name: str, timeline: WindowSpec, span: timedelta) -> Column:
     """A difference of two running sums, since Spark adds up a sliding frame anew for every row."""
     so_far = F.sum(name).over(timeline.rangeBetween(Window.unboundedPreceding, Window.currentRow))

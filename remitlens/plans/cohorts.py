@@ -14,9 +14,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from remitlens.defaults import CUTOFF, SAMPLE_SIZE, TILES
+from remitlens.functions.fields import is_labelled, is_self_payment
 from remitlens.functions.times import in_main_period, payment_date
 from remitlens.operators import selection
 from remitlens.operators.frames import in_report_order, one_row_each, sums
+from remitlens.operators.joins import as_lookup
 from remitlens.operators.ranking import GROUP_SIZE, RANK, top_tile_size, with_tile
 from remitlens.operators.selection import Ranking, sum_by_band
 from remitlens.plans import tallies
@@ -73,6 +75,26 @@ def large_thresholds(payments: DataFrame, tiles: int = TILES) -> DataFrame:
     return edges.select(*CURRENCY, F.col("amount_paid").alias("threshold"))
 
 
+def split_large_payments(payments: DataFrame, tiles: int = TILES) -> DataFrame:
+    """Where a payer sends one payee a large sum in a day, in parts that are each not large.
+
+    These are the sums that a rule on single amounts can't see.
+    """
+    amount, threshold = F.col("amount_paid"), F.col("threshold")
+    return (
+        payments.dropna(subset=["transaction_time", *PAYER, *PAYEE])
+        .join(as_lookup(large_thresholds(payments, tiles)), CURRENCY)
+        .where(~is_self_payment() & (amount > 0) & (amount < threshold))
+        .groupBy(payment_date(), *PAYER, *PAYEE, *CURRENCY, threshold)
+        .agg(
+            F.count("*").alias("transaction_count"),
+            F.sum(amount).alias("total_amount"),
+            F.count_if(is_labelled()).alias("labelled_count"),
+        )
+        .where(F.col("total_amount") >= threshold)
+    )
+
+
 def high_frequency_days(days: DataFrame, tiles: int = TILES) -> DataFrame:
     """The account-days in their date's top tile."""
     return selection.top_tile(days, BY_FREQUENCY, tiles).select(*days.columns)

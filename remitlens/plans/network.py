@@ -14,11 +14,9 @@ from remitlens.operators.frames import one_row_each, sums
 from remitlens.operators.graphs import at_both_ends, with_vertex_ids
 from remitlens.operators.joins import as_lookup
 from remitlens.operators.triangles import directed_triangles
-from remitlens.schema import PAYEE, PAYER
+from remitlens.schema import ACCOUNT, PAYEE, PAYER
 from remitlens.sources.scratch import materialize
 
-ACCOUNT = ("bank", "account")
-
 
 class PaymentGraph:
     """The payments between known accounts, merged into links between numbered vertices.

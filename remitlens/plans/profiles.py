@@ -2,16 +2,18 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from remitlens.defaults import CUTOFF
-from remitlens.functions.arithmetic import or_zero
+from remitlens.defaults import CUTOFF, SAMPLE_SIZE
+from remitlens.functions.arithmetic import bit_of, or_zero, rate_pct, word_of
 from remitlens.functions.times import minutes_between, payment_date, payment_period
 from remitlens.operators.frames import constant_frame, union_all
+from remitlens.operators.joins import as_lookup
 from remitlens.operators.running import max_before, max_so_far, sum_so_far, with_running
 from remitlens.plans.tallies import count_payments
-from remitlens.schema import FIELDS, TEXT_LIMITS
+from remitlens.schema import COLLATION, FIELDS, TEXT_LIMITS
+from remitlens.sources.scratch import materialize
 
 
 def load_profile(payments: DataFrame) -> DataFrame:
@@ -88,21 +90,85 @@ def column_profile(payments: DataFrame) -> DataFrame:
     )
 
 
+def spelling_variants(payments: DataFrame) -> DataFrame:
+    """Text values that differ from a more common one only in case, accents or outer spaces.
+
+    They are what an exact comparison keeps apart, and so show whether collation changes a result.
+    """
+    spellings = materialize(
+        payments.unpivot([], list(TEXT_LIMITS), "column_name", "spelling")
+        .dropna()
+        .groupBy("column_name", "spelling")
+        .agg(F.count("*").alias("transaction_count"))
+    )
+    alike = spellings.withColumn("word", F.collate(F.trim("spelling"), COLLATION))
+    commonest = F.min(F.struct((-F.col("transaction_count")).alias("rarity"), "spelling"))
+    usual = (
+        alike.groupBy("column_name", "word")
+        .agg(commonest["spelling"].alias("usual_spelling"), F.count("*").alias("spellings"))
+        .where(F.col("spellings") > 1)
+    )
+    return (
+        alike.join(as_lookup(usual), ["column_name", "word"])
+        .where(F.col("spelling") != F.col("usual_spelling"))
+        .select("column_name", "spelling", "usual_spelling", "transaction_count")
+    )
+
+
+def sample_coverage(payments: DataFrame, max_id: int = SAMPLE_SIZE) -> DataFrame:
+    """Per date, how much of it the development sample holds, and the label rate inside and outside.
+
+    The sample is the first rows loaded and not a random one, so its findings may not carry over.
+    """
+    in_sample, label = F.col("transaction_id") <= max_id, F.col("is_laundering")
+
+    def label_rate(covered: Column) -> Column:
+        return rate_pct(F.sum(F.when(covered, label)), F.count(F.when(covered, label)))
+
+    return payments.groupBy(payment_date()).agg(
+        F.count("*").alias("transaction_count"),
+        F.count_if(in_sample).alias("sample_count"),
+        rate_pct(F.count_if(in_sample), F.count("*")).alias("coverage_pct"),
+        label_rate(in_sample).alias("sample_rate_pct"),
+        label_rate(~in_sample).alias("other_rate_pct"),
+    )
+
+
 def id_gaps(payments: DataFrame) -> DataFrame:
-    """The id ranges missing between stored ids, and how many rows come before each."""
-    neighbours = with_running(
-        payments.select(F.col("transaction_id").alias("next_id")),
+    """The id ranges missing between stored ids, and how many rows come before each.
+
+    Ids are packed 64 to a word before the shuffle. A gap ends at each set bit that follows a clear
+    one, and starts at the highest set bit below that, which may lie in an earlier word.
+    """
+    row_id, bits, base = F.col("transaction_id"), F.col("bits"), F.col("word") * 64
+    words = payments.groupBy(word_of(row_id).alias("word")).agg(F.bit_or(bit_of(row_id)).alias("bits"))
+
+    def highest_id(some_bits: Column) -> Column:
+        return F.when(some_bits != 0, base + (F.length(F.bin(some_bits)) - 1))
+
+    placed = with_running(
+        materialize(words),
         [],
-        ["next_id"],
-        previous_id=max_before(F.col("next_id")),
-        rows_so_far=sum_so_far(F.lit(1)),
+        ["word"],
+        id_before_word=max_before(highest_id(bits)),
+        rows_so_far=sum_so_far(F.bit_count(bits)),
+    )
+    run_starts = bits.bitwiseAND(F.bitwise_not(F.shiftleft(bits, 1)))
+    every_place = F.sequence(F.lit(0), F.length(F.bin(run_starts)) - 1)
+    place = F.col("place")
+    from_place = bits.bitwiseAND(F.call_function("shiftleft", F.lit(-1).cast("bigint"), place))
+    previous_id = F.coalesce(highest_id(bits.bitwiseXOR(from_place)), "id_before_word")
+    return (
+        placed.withColumn("place", F.explode(every_place))
+        .where(F.bit_get(run_starts, place) == 1)
+        .select(
+            previous_id.alias("previous_id"),
+            (base + place).alias("next_id"),
+            (base + place - previous_id - 1).alias("missing_count"),
+            (F.col("rows_so_far") - F.bit_count(from_place)).alias("rows_before"),
+        )
+        .where(F.col("missing_count") > 0)
     )
-    return neighbours.select(
-        "previous_id",
-        "next_id",
-        (F.col("next_id") - F.col("previous_id") - 1).alias("missing_count"),
-        (F.col("rows_so_far") - 1).alias("rows_before"),
-    ).where(F.col("missing_count") > 0)
 
 
 def late_payments(payments: DataFrame) -> DataFrame:

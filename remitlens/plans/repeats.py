@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from remitlens.functions.arithmetic import or_zero
+from remitlens.operators.frames import named
 from remitlens.operators.joins import as_lookup
 from remitlens.operators.ranking import with_rank
 from remitlens.operators.running import max_before, with_running
@@ -22,7 +23,7 @@ def duplicate_payments(payments: DataFrame) -> DataFrame:
         "last_id": F.max("transaction_id"),
         "copy_count": F.count("*"),
     }
-    copies = payments.groupBy(*FIELDS).agg(*(value.alias(name) for name, value in figures.items()))
+    copies = payments.groupBy(*FIELDS).agg(*named(figures))
     return copies.where(F.col("copy_count") > 1).select(*figures, *FIELDS)
 
 
@@ -83,10 +84,11 @@ def missing_payments(delivered: DataFrame, stored: DataFrame) -> DataFrame:
 
     If a payment is stored m times, its m copies with the lowest `row_id` are taken to be those.
     """
-    # Stored payments at times that the delivery doesn't have are dropped before the shuffle.
-    times = as_lookup(delivered.select("transaction_time").distinct())
+    # Most stored payments are ruled out by their hash alone; the others are compared in full.
+    payment_hash = F.xxhash64(*FIELDS)
+    hashes = as_lookup(delivered.select(payment_hash.alias("delivered_hash")).distinct())
     held = (
-        stored.join(times, "transaction_time", "left_semi")
+        stored.join(hashes, payment_hash == F.col("delivered_hash"), "left_semi")
         .groupBy(*FIELDS)
         .agg(F.count("*").alias("stored_copies"))
     )

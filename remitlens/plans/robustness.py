@@ -1,19 +1,23 @@
 """Does a finding survive another threshold, cutoff or tie-break, and does it hold over time?"""
 
 from collections.abc import Sequence
+from datetime import date
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from remitlens.defaults import TILES
+from remitlens.defaults import CUTOFF, TILES
 from remitlens.functions.arithmetic import ceil_quotient, lift, or_zero, rate_pct
-from remitlens.operators.frames import constant_frame, sums, union_all
+from remitlens.functions.times import in_main_period, payment_date
+from remitlens.operators.frames import constant_frame, named, sums, union_all
+from remitlens.operators.joins import as_lookup, join_null_safe
 from remitlens.operators.ranking import tile_of, top_tile_size
 from remitlens.operators.selection import sum_by_band
 from remitlens.plans import cohorts, tallies
 from remitlens.plans.cohorts import BASELINE, BY_AMOUNT, BY_FREQUENCY, DATE
-from remitlens.schema import PAYER
+from remitlens.schema import ACCOUNT_DAY, PAYER
+from remitlens.sources.scratch import materialize
 
 TOP_PERCENTS = (1, 2, 5, 10, 25, 50)
 
@@ -96,6 +100,25 @@ def tie_break_bounds(days: DataFrame, tiles: int = TILES) -> DataFrame:
     )
 
 
+def frequency_risk_by_format(
+    payments: DataFrame, cutoff: date = CUTOFF, tiles: int = TILES
+) -> DataFrame:
+    """The high-frequency comparison within each payment format.
+
+    If busy accounts merely favour a risky format, the pooled lift vanishes within the formats.
+    """
+    parts = materialize(
+        payments.where(in_main_period(cutoff))
+        .groupBy(payment_date(), *PAYER, "payment_format")
+        .agg(*tallies.count_payments())
+    )
+    days = parts.groupBy(*ACCOUNT_DAY).agg(F.sum("transaction_count").alias("daily_transaction_count"))
+    top = cohorts.high_frequency_days(materialize(days), tiles)
+    counts = _cohort_sums(F.isnotnull("daily_transaction_count"))
+    marked = join_null_safe(parts, as_lookup(top), ACCOUNT_DAY, "left")
+    return _with_rates_and_lift(marked.groupBy("payment_format").agg(*named(counts)).fillna(0))
+
+
 def next_day_risk(days: DataFrame, tiles: int = TILES) -> DataFrame:
     """Label rates by the account's cohort on the day before: is high frequency an early warning?"""
     history = _account_history()

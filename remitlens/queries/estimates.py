@@ -20,7 +20,7 @@ def approx_large_transaction_risk(spark: SparkSession, data_dir: str) -> DataFra
 def approx_active_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Paying accounts per day and to date, to within 5%, from stored daily sketches."""
     sketches = Warehouse.temporary(spark).account_sketches()
-    sketches.store(read_payments(spark, data_dir))
+    sketches.replace(estimates.daily_account_sketches(read_payments(spark, data_dir)))
     return estimates.active_accounts(sketches.read())
 
 

@@ -122,7 +122,7 @@ FROM {sql.CLEANED_RAW} WHERE is_valid"""
 def main_period_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The payments before the cutoff, read from the time layout without touching later days."""
     layout = Warehouse.temporary(spark).by_time()
-    layout.store(read_payments(spark, data_dir))
+    layout.replace(read_payments(spark, data_dir))
     return layout.between(None, CUTOFF)
 
 
@@ -132,7 +132,7 @@ MAIN_PERIOD_PAYMENTS_SQL = f"SELECT *, {sql.DAY} FROM bank_transactions WHERE {s
 def tail_period_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The payments from the cutoff on, read from the time layout without touching earlier days."""
     layout = Warehouse.temporary(spark).by_time()
-    layout.store(read_payments(spark, data_dir))
+    layout.replace(read_payments(spark, data_dir))
     return layout.between(CUTOFF, None)
 
 

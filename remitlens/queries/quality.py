@@ -175,3 +175,36 @@ WITH repeats AS (
 runs AS (SELECT *, id - row_number() OVER (PARTITION BY id_offset ORDER BY id) AS run FROM repeats)
 SELECT min(id) AS first_id, max(id) AS last_id, count(*) AS row_count, id_offset
 FROM runs GROUP BY id_offset, run HAVING count(*) >= 5"""
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rare spellings of banks, accounts, currencies and formats, beside the usual ones."""
+    return profiles.spelling_variants(read_payments(spark, data_dir))
+
+
+SPELLING_VARIANTS_SQL = f"""
+WITH spellings AS (
+    SELECT column_name, spelling, count(*) AS transaction_count
+    FROM bank_transactions UNPIVOT (spelling FOR column_name IN ({", ".join(TEXT_LIMITS)}))
+    GROUP BY ALL)
+SELECT column_name, spelling, first(spelling) OVER (
+    PARTITION BY column_name, lower(strip_accents(trim(spelling, ' ')))
+    ORDER BY transaction_count DESC, spelling) AS usual_spelling, transaction_count
+FROM spellings QUALIFY spelling <> usual_spelling"""
+
+
+def sample_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each date the development sample covers, and whether its label rate is typical."""
+    return profiles.sample_coverage(read_payments(spark, data_dir))
+
+
+SAMPLE_COVERAGE_SQL = f"""
+WITH split AS (
+    SELECT {sql.DAY}, transaction_id <= 1000000 AS in_sample,
+           if(in_sample, is_laundering, NULL) AS inside, if(in_sample, NULL, is_laundering) AS outside
+    FROM bank_transactions)
+SELECT transaction_date, count(*) AS transaction_count, count(*) FILTER (in_sample) AS sample_count,
+       {sql.rate("sample_count", "transaction_count")} AS coverage_pct,
+       {sql.rate("sum(inside)", "count(inside)")} AS sample_rate_pct,
+       {sql.rate("sum(outside)", "count(outside)")} AS other_rate_pct
+FROM split GROUP BY 1"""

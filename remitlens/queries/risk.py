@@ -91,10 +91,7 @@ def joint_cohort_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 JOINT_COHORT_RISK_SQL = f"""
 SELECT amount_type, frequency_type, {sql.COUNTS},
        {sql.rate("sum(is_laundering)", "count(*)")} AS laundering_rate_pct
-FROM {sql.typed_amounts(sql.IS_MAIN)} p JOIN {sql.typed_days(sql.IS_MAIN)} d
-  ON p.transaction_time::DATE = d.transaction_date
- AND p.from_bank IS NOT DISTINCT FROM d.from_bank
- AND p.from_account IS NOT DISTINCT FROM d.from_account
+FROM {sql.typed_amounts(sql.IS_MAIN)} p JOIN {sql.typed_days(sql.IS_MAIN)} d ON {sql.IS_OWN_DAY}
 GROUP BY 1, 2"""
 
 
@@ -121,6 +118,20 @@ tiled AS (
 SELECT direction, if(tile = 1, 'wide', 'other') AS cohort, {sql.POOLED} FROM tiled GROUP BY 1, 2"""
 
 
+def split_large_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Same-day payments to one payee that are each below the top 1% but together reach it."""
+    return cohorts.split_large_payments(read_payments(spark, data_dir))
+
+
+SPLIT_LARGE_PAYMENTS_SQL = f"""
+SELECT {sql.DAY}, from_bank, from_account, to_bank, to_account, payment_currency, threshold,
+       count(*) AS transaction_count, sum(amount_paid)::DECIMAL(30, 2) AS total_amount,
+       count(*) FILTER (is_laundering = 1) AS labelled_count
+FROM bank_transactions JOIN {sql.THRESHOLDS} USING (payment_currency)
+WHERE {sql.HAS_TIME} AND {sql.IS_TRANSFER} AND amount_paid > 0 AND amount_paid < threshold
+GROUP BY ALL HAVING sum(amount_paid) >= threshold"""
+
+
 def risk_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each of the three analyses, the top cohort's rate as a multiple of the baseline's."""
     return reports.risk_lift(reports.comparisons(read_payments(spark, data_dir)))

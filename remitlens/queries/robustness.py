@@ -34,6 +34,11 @@ def frequency_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return robustness.frequency_threshold_sweep(fresh_summary(read_payments(spark, data_dir), CUTOFF))
 
 
+_COHORT_COUNTS = """
+    coalesce(sum(payments) FILTER (is_top), 0)::BIGINT AS top_count,
+    coalesce(sum(labels) FILTER (is_top), 0)::BIGINT AS top_laundering_count,
+    coalesce(sum(payments) FILTER (NOT is_top), 0)::BIGINT AS other_count,
+    coalesce(sum(labels) FILTER (NOT is_top), 0)::BIGINT AS other_laundering_count"""
 _BOTH_RATES = f"""{sql.rate("top_laundering_count", "top_count")} AS top_rate_pct,
     {sql.rate("other_laundering_count", "other_count")} AS other_rate_pct"""
 
@@ -47,11 +52,7 @@ split AS (
     SELECT *, place <= (n * top_pct + 99) // 100 AS is_top
     FROM (SELECT unnest([1, 2, 5, 10, 25, 50]) AS top_pct) LEFT JOIN ranked ON true),
 counts AS (
-    SELECT top_pct,
-           coalesce(sum(payments) FILTER (is_top), 0)::BIGINT AS top_count,
-           coalesce(sum(labels) FILTER (is_top), 0)::BIGINT AS top_laundering_count,
-           coalesce(sum(payments) FILTER (NOT is_top), 0)::BIGINT AS other_count,
-           coalesce(sum(labels) FILTER (NOT is_top), 0)::BIGINT AS other_laundering_count
+    SELECT top_pct, {_COHORT_COUNTS}
     FROM split GROUP BY 1)
 SELECT *, {sql.LIFT} FROM (SELECT *, {_BOTH_RATES} FROM counts)"""
 
@@ -128,3 +129,16 @@ SELECT from_bank, from_account, min(transaction_date) AS first_date,
        sum(daily_transaction_count)::BIGINT AS transaction_count,
        sum(daily_laundering_count)::BIGINT AS laundering_count
 FROM top GROUP BY from_bank, from_account, streak"""
+
+
+def frequency_risk_by_format(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The high-frequency comparison within each payment format, to expose confounding."""
+    return robustness.frequency_risk_by_format(read_payments(spark, data_dir))
+
+
+FREQUENCY_RISK_BY_FORMAT_SQL = f"""
+WITH split AS (
+    SELECT payment_format, 1 AS payments, is_laundering AS labels, frequency_type <> 'other' AS is_top
+    FROM bank_transactions p JOIN {sql.typed_days(sql.IS_MAIN)} d ON {sql.IS_OWN_DAY}),
+counts AS (SELECT payment_format, {_COHORT_COUNTS} FROM split GROUP BY 1)
+SELECT *, {sql.LIFT} FROM (SELECT *, {_BOTH_RATES} FROM counts)"""

@@ -10,6 +10,9 @@ HAS_TIME = "transaction_time IS NOT NULL"
 HAS_PAYER = "from_bank IS NOT NULL AND from_account IS NOT NULL"
 HAS_ACCOUNTS = f"{HAS_PAYER} AND to_bank IS NOT NULL AND to_account IS NOT NULL"
 IS_TRANSFER = f"{HAS_ACCOUNTS} AND (from_bank <> to_bank OR from_account <> to_account)"
+IS_OWN_DAY = """p.transaction_time::DATE = d.transaction_date
+    AND p.from_bank IS NOT DISTINCT FROM d.from_bank
+    AND p.from_account IS NOT DISTINCT FROM d.from_account"""
 FITS = " AND ".join(f"coalesce(length({name}), 0) <= {most}" for name, most in TEXT_LIMITS.items())
 DAY = "transaction_time::DATE AS transaction_date"
 PERIOD = f"CASE WHEN {IS_MAIN} THEN 'main' WHEN {IS_TAIL} THEN 'tail' END"
@@ -123,6 +126,9 @@ PARSED_LINES = f"""(
     FROM (SELECT file_name, line_no, line_text, is_well_formed, {_TYPED_FIELDS}
           FROM {SPLIT_LINES}))"""
 VALID_LINES = f"(SELECT file_name, line_no, {FIELD_LIST} FROM {PARSED_LINES} WHERE reason IS NULL)"
+THRESHOLDS = f"""(
+    SELECT payment_currency, min(amount_paid) AS threshold
+    FROM {typed_amounts("amount_paid IS NOT NULL")} WHERE amount_type = 'large' GROUP BY 1)"""
 WINNING_CHANGES = f"""(
     SELECT transaction_id, change_id, changed_at, is_deleted, {FIELD_LIST} FROM transaction_changes
     QUALIFY row_number() OVER (

@@ -110,7 +110,7 @@ GROUP BY 1, lower(strip_accents(p.from_bank)), lower(strip_accents(p.from_accoun
 def layout_by_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the payments by day and time, and return them with their date and period."""
     layout = Warehouse.temporary(spark).by_time()
-    layout.store(read_payments(spark, data_dir))
+    layout.replace(read_payments(spark, data_dir))
     return layout.read().select("*", payment_period(CUTOFF))
 
 
@@ -120,7 +120,7 @@ LAYOUT_BY_TIME_SQL = f"SELECT *, {sql.DAY}, {sql.PERIOD} AS period FROM bank_tra
 def layout_by_sender(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the payments by payer and time, and return them numbered within their payer."""
     layout = Warehouse.temporary(spark).by_sender()
-    layout.store(read_payments(spark, data_dir))
+    layout.replace(read_payments(spark, data_dir))
     return with_payment_no(layout.read())
 
 
@@ -133,7 +133,7 @@ FROM bank_transactions"""
 def layout_by_currency_amount(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the payments by currency and falling amount, and fetch each currency's 100 largest."""
     layout = Warehouse.temporary(spark).by_currency_amount()
-    layout.store(read_payments(spark, data_dir))
+    layout.replace(read_payments(spark, data_dir))
     return layout.largest(_ROWS_FETCHED_PER_GROUP)
 
 

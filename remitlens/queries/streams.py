@@ -57,11 +57,8 @@ def stream_large_payment_alerts(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 STREAM_LARGE_PAYMENT_ALERTS_SQL = f"""
-WITH thresholds AS (
-    SELECT payment_currency, min(amount_paid) AS threshold
-    FROM {sql.typed_amounts("amount_paid IS NOT NULL")} WHERE amount_type = 'large' GROUP BY 1)
 SELECT row_id, transaction_time, from_bank, from_account, payment_currency, amount_paid, threshold
-FROM {sql.CLEANED_RAW} JOIN thresholds USING (payment_currency)
+FROM {sql.CLEANED_RAW} JOIN {sql.THRESHOLDS} USING (payment_currency)
 WHERE is_valid AND amount_paid >= threshold"""
 
 

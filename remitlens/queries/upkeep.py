@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from remitlens.jobs import corrections, load
-from remitlens.jobs.summary import SummaryTable, build_summary, refresh_summary
+from remitlens.jobs.summary import SummaryTable, build_summary, refresh_summary, sync_summary
 from remitlens.jobs.warehouse import Warehouse
+from remitlens.plans.changes import corrected, latest_changes
 from remitlens.plans.cleaning import valid_lines
 from remitlens.queries import sql_parts as sql
 from remitlens.schema import PAYMENTS
@@ -76,6 +77,27 @@ HAVING old_transaction_count <> new_transaction_count
     OR old_laundering_count IS DISTINCT FROM new_laundering_count"""
 
 
+def summary_sync(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find and rebuild the summary's stale dates after the payments were corrected without it."""
+    winners = latest_changes(read_table(spark, data_dir, "transaction_changes"))
+    payments = corrected(read_payments(spark, data_dir), winners)
+    return sync_summary(_stored_summary(spark, data_dir), payments)
+
+
+SUMMARY_SYNC_SQL = f"""
+WITH days AS (
+    SELECT {sql.DAY}, from_bank, from_account, count(*) FILTER (side < 0) AS stored,
+           count(*) FILTER (side > 0) AS actual, sum(side * is_laundering) AS label_change,
+           sum(side) FILTER (is_laundering IS NOT NULL) AS label_count_change
+    FROM (SELECT *, -1 AS side FROM bank_transactions
+          UNION ALL BY NAME SELECT *, 1 AS side FROM ({APPLY_CHANGES_SQL}))
+    WHERE {sql.IS_MAIN} GROUP BY 1, 2, 3)
+SELECT transaction_date, sum(stored)::BIGINT AS stored_count, sum(actual)::BIGINT AS actual_count,
+       count(*) FILTER (stored <> actual OR label_change <> 0 OR label_count_change <> 0) > 0
+       AS is_stale
+FROM days GROUP BY 1"""
+
+
 def _stored_facts(spark: SparkSession, data_dir: str) -> FactTable:
     facts = Warehouse.temporary(spark).facts()
     facts.append(read_payments(spark, data_dir))

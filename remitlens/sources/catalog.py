@@ -63,33 +63,36 @@ class CatalogTable:
         return self.read().select(one_row_each(*columns))
 
 
-def register(table: StoredTable, name: str, **properties: str) -> None:
-    """Make `name` an external table over the current version of a table with a folder per partition.
-
-    A name that stands for other data is refused.
-    """
+def claim_name(table: StoredTable, name: str) -> None:
+    """Make `name` an external table in `table`'s folder. A name in other use is refused."""
     spark, target, root = table.spark, _identifier(name), str(table.folder.root)
-    column, (database, _, _) = table.partition_column, name.rpartition(".")
-    if database:
+    if database := name.rpartition(".")[0]:
         create_database(spark, database)
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {target} ({ddl(table.schema)}) USING parquet"
-        f" PARTITIONED BY ({column}) LOCATION {_literal(root)}"
+        f" PARTITIONED BY ({table.partition_column}) LOCATION {_literal(root)}"
         f" TBLPROPERTIES ({_literal(_FOLDER_PROPERTY)} = {_literal(root)})"
     )
     if dict(spark.sql(f"SHOW TBLPROPERTIES {target}").collect()).get(_FOLDER_PROPERTY) != root:
         raise TableStateError(f"{name} already names a table other than {root}")
 
+
+def point_name_at(table: StoredTable, name: str, **properties: str) -> None:
+    """Point a claimed name at the current version of a table with one folder per partition."""
+
+    def alter(change: str) -> None:
+        table.spark.sql(f"ALTER TABLE {_identifier(name)} {change}")
+
     def partition(folder: str) -> str:
-        return f"PARTITION ({column} = {_literal(partition_of(folder))})"
+        return f"PARTITION ({table.partition_column} = {_literal(partition_of(folder))})"
 
     # Dropping an external table's partitions only forgets where they are.
-    if known := [partition(row.partition) for row in spark.sql(f"SHOW PARTITIONS {target}").collect()]:
-        spark.sql(f"ALTER TABLE {target} DROP {', '.join(known)}")
-    if live := [f"{partition(f)} LOCATION {_literal(f'{root}/{f}')}" for f in table.folder.live]:
-        spark.sql(f"ALTER TABLE {target} ADD {' '.join(live)}")
+    if known := table.spark.sql(f"SHOW PARTITIONS {_identifier(name)}").collect():
+        alter("DROP " + ", ".join(partition(row.partition) for row in known))
+    if live := [f"{table.folder.root}/{folder}" for folder in table.folder.live]:
+        alter("ADD " + " ".join(f"{partition(path)} LOCATION {_literal(path)}" for path in live))
     for key, value in properties.items():
-        spark.sql(f"ALTER TABLE {target} SET TBLPROPERTIES ({_literal(key)} = {_literal(value)})")
+        alter(f"SET TBLPROPERTIES ({_literal(key)} = {_literal(value)})")
 
 
 def _identifier(name: str) -> str:

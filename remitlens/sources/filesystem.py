@@ -16,7 +16,7 @@ class Location:
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
-        given = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+        given = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
         self._system = given.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self._path = self._system.makeQualified(given)
 

@@ -39,6 +39,10 @@ class StoredTable:
         self.spark = spark
         self.folder = VersionedFolder(spark, path)
 
+    def complete(self, rows: DataFrame) -> DataFrame:
+        """Add any columns of the schema that writers may leave out."""
+        return rows
+
     def partition_value(self) -> Column:
         """A row's partition. Override it where the partition column is derived."""
         return F.col(self.partition_column)
@@ -104,13 +108,11 @@ class StoredTable:
         touched = self.partitions_of(changes)
         self.replace(combine(self.read(touched), changes), touched, **properties)
 
-    def _conform(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*(F.col(name).cast(kind) for name, kind in self.schema.items()))
-
     def _write(self, rows: DataFrame) -> list[str]:
         subfolder = self.folder.new_subfolder()
         target = self.folder.root / subfolder
-        rows = self._conform(rows)
+        columns = (F.col(name).cast(data_type) for name, data_type in self.schema.items())
+        rows = self.complete(rows).select(*columns)
         if not self.partition_column:
             self.arrange(rows).write.parquet(str(target))
             return [subfolder]
@@ -169,9 +171,9 @@ class FactTable(IdBlockTable):
         # Ids rise in load order, so rows reach the writer already grouped by block.
         return rows
 
-    def _conform(self, rows: DataFrame) -> DataFrame:
+    def complete(self, rows: DataFrame) -> DataFrame:
         unknown = {name: F.lit(None) for name in self.origin if name not in rows.columns}
-        return super()._conform(rows.withColumns(unknown))
+        return rows.withColumns(unknown)
 
     def _store(self, rows: DataFrame, kept: list[str], properties: dict[str, Any]) -> None:
         seen = Observation()

@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from remitlens.jobs.warehouse import Warehouse
-from remitlens.operators.slicing import ROWS_PER_TASK_SETTING
+from remitlens.operators.skew import ROWS_PER_TASK_SETTING
 from remitlens.session import build_session
 from tests import odd_tables
 

@@ -7,7 +7,7 @@ from remitlens.errors import DataCheckError, TableStateError
 from remitlens.plans.reports import pick_cohorts
 from remitlens.sources.exports import read_export
 from remitlens.sources.versions import published_path
-from tests.builders import deliver, rows_of
+from tests.builders import deliver, payment, payments, rows_of
 
 # Made-up payments: banks 001 and 1 differ, one payment comes twice, and two are in the tail.
 TEN_LINES = """\
@@ -34,6 +34,8 @@ def test_from_a_file_to_the_risk_report(warehouse, tmp_path, capsys):
     main(["load", *source, *target])
     main(["run", *source, *target])
     main(["reconcile", *source, *target, "--strict"])
+    main(["build", *target])
+    assert all("/by_currency_amount/" in path for path in warehouse.amounts().inputFiles())
     main(["analyse", *target, "--max-id", "1000000"])
     assert exported_lines(warehouse, "currency_summary")[1:] == [
         "Mark,5,1340.00,268.00,900.00,50.00",
@@ -55,7 +57,10 @@ def test_from_a_file_to_the_risk_report(warehouse, tmp_path, capsys):
     assert "2022-09-01 00:08:00|2022-09-17 15:28:00" in capsys.readouterr().out
     main(["unused", *target])
     superseded = capsys.readouterr().out.splitlines()
-    assert len(superseded) == 4 and all("/exports/" in path for path in superseded)
+    assert len(superseded) == 5 and all("write_id=v1-" in path for path in superseded)
+
+    warehouse.facts().append(payments(warehouse.spark, payment(11)))
+    assert warehouse.amounts().count() == warehouse.payments_since(None).count() == 11
 
 
 def test_a_mistyped_warehouse_is_an_error(warehouse):

@@ -22,7 +22,7 @@ def layer(spark, tmp_path_factory):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.enabled", False)
     warehouse = Warehouse(session, str(tmp_path_factory.mktemp("layer")))
-    warehouse.by_time().store(payments(session, payment(-1, "left by a stopped run")))
+    warehouse.by_time().replace(payments(session, payment(-1, "left by a stopped run")))
     build_analytics_layer(payments(session, *ROWS), warehouse)
     return warehouse
 

@@ -23,8 +23,7 @@ def test_the_odds_model_is_at_the_optimum_of_the_penalised_likelihood(outcome):
     statement = f"""
         SELECT 1, (amount_type = 'large')::INT, (frequency_type <> 'other')::INT, is_laundering
         FROM {sql.typed_amounts(sql.IS_MAIN)} p JOIN {sql.typed_days(sql.IS_MAIN)} d
-          ON (p.transaction_time::DATE, p.from_bank, p.from_account)
-             IS NOT DISTINCT FROM (d.transaction_date, d.from_bank, d.from_account)
+          ON {sql.IS_OWN_DAY}
         WHERE is_laundering IN (0, 1)"""
     *inputs, labels = (column.to_numpy() for column in run_sql(statement, outcome.data_dir).columns)
     terms, factors, counts = zip(*outcome.rows)

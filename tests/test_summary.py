@@ -6,7 +6,7 @@ import pytest
 
 from remitlens.errors import TableStateError
 from remitlens.jobs import corrections
-from remitlens.jobs.summary import SummaryTable, build_summary, refresh_summary, tail_sensitivity
+from remitlens.jobs.summary import SummaryTable, build_summary, refresh_summary, sync_summary, tail_sensitivity
 from remitlens.plans.account_days import summarise
 from remitlens.schema import CHANGES
 from tests.builders import at, frame, payment, payments, rows_of, stopping
@@ -69,3 +69,18 @@ def test_corrections_reach_both_tables_after_a_stop_between_them(spark, warehous
     assert rows_of(warehouse.facts().read(), "transaction_id", "change_id") == [(2, None), (3, 1)]
     rebuilt = summarise(warehouse.payments(), summary.cutoff)
     assert rows_of(warehouse.summary().read(), *COLUMNS) == rows_of(rebuilt, *COLUMNS)
+
+
+def test_a_sync_rebuilds_only_the_dates_that_differ_even_in_equal_totals(spark, warehouse):
+    summary, same = warehouse.summary(), payment(1)
+    build_summary(payments(spark, same, payment(2, time=at(2)), payment(3, time=at(3))), summary)
+    first_day = summary.folder.live[0]
+    now = payments(spark, same, payment(2, "other payer", time=at(2)), payment(4, time=at(4)))
+    assert [row[1:] for row in rows_of(sync_summary(summary, now))] == [
+        (1, 1, False),
+        (1, 1, True),
+        (1, 0, True),
+        (0, 1, True),
+    ]
+    assert rows_of(summary.read(), *COLUMNS) == rows_of(summarise(now), *COLUMNS)
+    assert first_day in summary.folder.live
