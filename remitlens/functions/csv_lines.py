@@ -18,7 +18,7 @@ def is_blank(line: Column) -> Column:
 
 
 def split_line(line: Column, width: int) -> Column:
-    """The fields of a line, still in their quotes; null unless it has exactly `width` sound ones."""
+    """A line's fields, still in their quotes; null unless it has exactly `width` sound ones."""
     separators = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(",")))
     plain = F.when(separators == width - 1, F.split(line, ","))
     quoted = F.when(
@@ -31,4 +31,5 @@ def split_line(line: Column, width: int) -> Column:
 def unquote(field: Column) -> Column:
     """The text of one field from `split_line`."""
     inside = F.substring(field, 2, F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)
+    single_quotes = F.replace(inside, F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), single_quotes).otherwise(field)

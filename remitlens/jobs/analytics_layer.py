@@ -21,7 +21,10 @@ _SUMMARY_PATH = "by_daily_frequency"
 
 
 def build_analytics_layer(
-    payments: DataFrame, warehouse: Warehouse, cutoff: date = CUTOFF, fact_version: int | None = None
+    payments: DataFrame,
+    warehouse: Warehouse,
+    cutoff: date = CUTOFF,
+    fact_version: int | None = None,
 ) -> DataFrame:
     """Store the three layouts and the summary, and return a row of figures for each access path.
 
@@ -53,7 +56,9 @@ def _measure(layouts: Mapping[str, StoredTable], summary: StoredTable) -> DataFr
     """The figures of what each table holds."""
     figures = _layout_figures(layouts)
     figures[_SUMMARY_PATH] = _figures(
-        _SUMMARY_PATH, ACCOUNT_DAY, F.col("daily_transaction_count"), F.col("daily_laundering_count")
+        _SUMMARY_PATH, ACCOUNT_DAY, F.col("daily_transaction_count"), F.col(
+            "daily_laundering_count"
+        )
     )
     rows = (
         table.read().select(one_row_each({**figures[path], "row_count": F.count("*")}))

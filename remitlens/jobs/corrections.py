@@ -15,7 +15,7 @@ from remitlens.sources.tables import FactTable
 
 
 def apply_changes(facts: FactTable, changes: DataFrame) -> None:
-    """Merge each payment's winning change into the table, in one commit. Twice is the same as once."""
+    """Merge each payment's winning change into the table in one commit. A rerun is harmless."""
     facts.merge(materialize(latest_changes(changes)), corrected)
 
 
@@ -24,8 +24,8 @@ def correct_summary(
 ) -> DataFrame:
     """Make the summary of `payments` that of the corrected payments, once per `log_name`.
 
-    The old rows are subtracted and the new ones added, so only changed payments are grouped. Returns
-    the account-days whose figures this run changed.
+    The old rows are subtracted and the new ones added, so only changed payments are grouped.
+    Returns the account-days whose figures this run changed.
     """
     winners = materialize(latest_changes(changes))
     taken_away = negated(summarise(old_rows(payments, winners), summary.cutoff))
@@ -36,7 +36,9 @@ def correct_summary(
     return _changed_days(before, summary.read(dates), difference.select(*ACCOUNT_DAY).distinct())
 
 
-def correct(facts: FactTable, summary: SummaryTable, changes: DataFrame, log_name: str) -> DataFrame:
+def correct(
+    facts: FactTable, summary: SummaryTable, changes: DataFrame, log_name: str
+) -> DataFrame:
     """Correct both tables, and return the account-days that changed.
 
     The summary goes first because it needs the old rows; a rerun after a stop finishes the rest.
@@ -47,7 +49,9 @@ def correct(facts: FactTable, summary: SummaryTable, changes: DataFrame, log_nam
 
 
 def _changed_days(before: DataFrame, after: DataFrame, touched: DataFrame) -> DataFrame:
-    sides = union_all(before.withColumn("side", F.lit("old")), after.withColumn("side", F.lit("new")))
+    sides = union_all(
+        before.withColumn("side", F.lit("old")), after.withColumn("side", F.lit("new"))
+    )
     figures = []
     for side in ("old", "new"):
         count, labels = (

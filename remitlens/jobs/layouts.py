@@ -1,7 +1,7 @@
 """Copies of the payments arranged for one way of reading them, which is what an index is for.
 
-Each is sorted across files by ranges, not hashed into a file per key, so that a busy day, account or
-currency is written and read by many tasks.
+Each is sorted across files by ranges, not hashed into a file per key, so that a busy day, account
+or currency is written and read by many tasks.
 """
 
 from datetime import date, datetime
@@ -36,7 +36,9 @@ class TimeLayout(StoredTable):
         rows = self.read().where(day.isNotNull())
         # Spark prunes folders only by a condition on the date itself.
         if start is not None:
-            rows = rows.where((time >= time_literal(start)) & (day >= time_literal(start).cast("date")))
+            rows = rows.where(
+                (time >= time_literal(start)) & (day >= time_literal(start).cast("date"))
+            )
         if end is not None:
             rows = rows.where((time < time_literal(end)) & (day < time_literal(end)))
         return rows
@@ -54,11 +56,15 @@ class SenderLayout(StoredTable):
         return F.pmod(F.hash(*PAYER), self.buckets)
 
     def arrange(self, rows: DataFrame) -> DataFrame:
-        return sorted_across_files(rows, "sender_bucket", *PAYER, "transaction_time", "transaction_id")
+        return sorted_across_files(
+            rows, "sender_bucket", *PAYER, "transaction_time", "transaction_id"
+        )
 
     def of_account(self, bank: str, account: str) -> DataFrame:
-        """One account's payments in time order, from one folder and the files that hold its range."""
-        bucket = self.partitions_of(constant_frame(self.spark, from_bank=[bank], from_account=[account]))
+        """One account's payments in time order, from the files of one folder that hold them."""
+        bucket = self.partitions_of(
+            constant_frame(self.spark, from_bank=[bank], from_account=[account])
+        )
         is_payer = (F.col("from_bank") == bank) & (F.col("from_account") == account)
         return self.read(bucket).where(is_payer).orderBy("transaction_time", "transaction_id")
 
@@ -75,8 +81,10 @@ class AmountLayout(StoredTable):
         return sorted_across_files(rows, *CURRENCY, F.desc("amount_paid"), "transaction_id")
 
     def at_least(self, currency: str, amount: Decimal) -> DataFrame:
-        """One currency's payments from an amount up; other files are skipped by their statistics."""
-        return self.read().where((F.col("payment_currency") == currency) & (F.col("amount_paid") >= amount))
+        """One currency's payments from an amount up; statistics rule out the other files."""
+        return self.read().where(
+            (F.col("payment_currency") == currency) & (F.col("amount_paid") >= amount)
+        )
 
     def largest(self, limit: int) -> DataFrame:
         """Each currency's `limit` largest payments, with their `amount_rank`."""

@@ -50,7 +50,7 @@ class AuditTable(StoredTable):
 
 
 class Delivery:
-    """The headed CSV files of a folder, or those in `names`, with their 11 fields bound by position."""
+    """A folder's headed CSV files, or those in `names`, with their 11 fields bound by position."""
 
     def __init__(self, spark: SparkSession, folder: str, names: Sequence[str] | None = None):
         text, is_invalid = F.col("line_text"), F.isnotnull("reason")
@@ -64,7 +64,7 @@ class Delivery:
 
 @dataclass(frozen=True)
 class BatchLoad:
-    """What a batch load did: its rows have ids from `first_id`, and `refused` has a row per file."""
+    """What a batch load did: its ids start at `first_id`, and `refused` has a row per file."""
 
     first_id: int
     refused: DataFrame

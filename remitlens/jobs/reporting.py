@@ -34,7 +34,9 @@ def files_to_report(
     return export_analyses(warehouse, tiles)
 
 
-def export_analyses(warehouse: Warehouse, tiles: int = TILES, max_id: int | None = None) -> DataFrame:
+def export_analyses(
+    warehouse: Warehouse, tiles: int = TILES, max_id: int | None = None
+) -> DataFrame:
     """Export the currency summary and the three comparisons, and return the comparisons.
 
     With `max_id`, large payments are compared within that development sample.

@@ -46,7 +46,9 @@ def write_sample(lines: DataFrame, folder: str, size: int = SAMPLE_SIZE) -> str:
     If there are fewer, nothing is written and an earlier sample stays.
     """
     sample = require_row_count(materialize(first_data_lines(lines, size)), size)
-    headed = sorted_across_files(sample, "position").select(F.col("line_text").alias(",".join(FIELDS)))
+    headed = sorted_across_files(sample, "position").select(
+        F.col("line_text").alias(",".join(FIELDS))
+    )
     path = publish(lines.sparkSession, folder, headed.write.options(**_VERBATIM, header=True).csv)
     _log.info("Wrote a sample of %d rows to %s", size, path)
     return path

@@ -1,4 +1,4 @@
-"""The stored account-day summary, which spares every frequency analysis a pass over the payments."""
+"""The stored account-day summary, which spares frequency analyses a pass over the payments."""
 
 from datetime import date
 from typing import Any
@@ -41,7 +41,9 @@ class SummaryTable(StoredTable):
         return self.properties["cutoff"] and date.fromisoformat(self.properties["cutoff"])
 
     def arrange(self, rows: DataFrame) -> DataFrame:
-        return sorted_across_files(rows, "transaction_date", F.desc("daily_transaction_count"), *PAYER)
+        return sorted_across_files(
+            rows, "transaction_date", F.desc("daily_transaction_count"), *PAYER
+        )
 
     def add_once(self, days: DataFrame, source: str) -> None:
         """Add account-days, rewriting only their dates, unless `source` has been added before."""
@@ -74,12 +76,16 @@ def build_summary(
 ) -> None:
     """Summarise the payments before `cutoff`. An existing summary is replaced only on `rebuild`."""
     if summary.exists and not rebuild:
-        raise TableStateError(f"{summary.folder.root} holds a summary; ask for a rebuild to replace it")
+        raise TableStateError(
+            f"{summary.folder.root} holds a summary; ask for a rebuild to replace it"
+        )
     days = account_days.summarise(payments, cutoff)
     summary.replace(days, cutoff=cutoff and cutoff.isoformat())
 
 
-def refresh_summary(summary: SummaryTable, new_payments: DataFrame, delivery_name: str) -> DataFrame:
+def refresh_summary(
+    summary: SummaryTable, new_payments: DataFrame, delivery_name: str
+) -> DataFrame:
     """Merge a delivery's payments into the summary, once, without reading any older payment.
 
     Returns the whole summary with `merge_action`, which says what the delivery did to each row.
@@ -107,7 +113,7 @@ def sync_summary(summary: SummaryTable, payments: DataFrame) -> DataFrame:
 
 
 def tail_sensitivity(summary: SummaryTable, payments: DataFrame, tiles: int = TILES) -> DataFrame:
-    """The high-frequency comparison over all dates: the stored days, and those from its cutoff on."""
+    """The high-frequency comparison over the stored days and those from their cutoff on."""
     days = summary.read()
     if summary.cutoff:
         days = account_days.with_tail(days, payments, summary.cutoff)

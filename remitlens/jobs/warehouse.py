@@ -28,7 +28,7 @@ class Warehouse:
 
     @classmethod
     def temporary(cls, spark: SparkSession, database: str | None = None) -> "Warehouse":
-        """An empty warehouse in the shared scratch space, which lasts as long as the application."""
+        """An empty warehouse in the shared scratch space; it ends with the application."""
         return cls(spark, str(new_folder(spark)), database)
 
     def path(self, name: str) -> str:
@@ -41,7 +41,7 @@ class Warehouse:
         return FactTable(self.spark, self.path(FACT_TABLE))
 
     def payments(self) -> DataFrame:
-        """The loaded payments. A warehouse without a fact table is an error, not an empty result."""
+        """The loaded payments. A missing fact table is an error, not an empty result."""
         if not (facts := self.facts()).exists:
             raise TableStateError(f"nothing has been loaded into {self.root}")
         return facts.read().select(*PAYMENTS)
@@ -54,7 +54,9 @@ class Warehouse:
 
     def summary(self) -> SummaryTable:
         name = "daily_account_stats"
-        return SummaryTable(self.spark, self.path(name), self.database and f"{self.database}.{name}")
+        return SummaryTable(
+            self.spark, self.path(name), self.database and f"{self.database}.{name}"
+        )
 
     def account_sketches(self) -> AccountSketchTable:
         return AccountSketchTable(self.spark, self.path("daily_account_sketches"))

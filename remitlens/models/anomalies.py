@@ -17,8 +17,8 @@ def account_day_anomalies(payments: DataFrame, prior_days: float = 1.0) -> DataF
 
     An account with little history is held to the population's habits, which count as `prior_days`
     days of its own. Each trait's surprise is measured in that trait's usual surprise over all
-    account-days. `anomaly_score` is their root mean square, so about 1 is ordinary, and `main_trait`
-    is the trait that is furthest out.
+    account-days. `anomaly_score` is their root mean square, so about 1 is ordinary, and
+    `main_trait` is the trait that is furthest out.
     """
     timed = payments.dropna(subset=["transaction_time", *PAYER])
     traits = {
@@ -54,7 +54,9 @@ def account_day_anomalies(payments: DataFrame, prior_days: float = 1.0) -> DataF
         name: or_zero(F.abs(F.try_divide(name, F.lit(usual))))
         for name, usual in surprised.figures.items()
     }
-    furthest = F.greatest(*(F.struct(v.alias("size"), F.lit(n).alias("trait")) for n, v in sizes.items()))
+    furthest = F.greatest(
+        *(F.struct(v.alias("size"), F.lit(n).alias("trait")) for n, v in sizes.items())
+    )
     return surprised.rows.select(
         *ACCOUNT_DAY,
         "daily_transaction_count",

@@ -1,4 +1,4 @@
-"""How much a large amount and high frequency each raise the odds of a label, the other held fixed."""
+"""How much a large amount and high frequency each raise the odds of a label on their own."""
 
 from datetime import date
 
@@ -25,7 +25,9 @@ def cohort_odds_model(payments: DataFrame, cutoff: date = CUTOFF, tiles: int = T
     """
     tallied = joint_cohorts(only_binary_labels(payments), cutoff, tiles)
     cells = tallied.where(F.col("label_count") > 0).collect()
-    inputs = [(1, cell.amount_type == LARGE, cell.frequency_type == HIGH_FREQUENCY) for cell in cells]
+    inputs = [
+        (1, cell.amount_type == LARGE, cell.frequency_type == HIGH_FREQUENCY) for cell in cells
+    ]
     trials = [cell.label_count for cell in cells]
     hits = [cell.laundering_count for cell in cells]
     if not 0 < sum(hits) < sum(trials):

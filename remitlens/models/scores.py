@@ -58,7 +58,9 @@ class LaunderingModel:
         prior = constant_frame(payments.sparkSession, label=[0, 1], weight=[1, 1])
         ordered = materialize(union_all(cells, prior)).coalesce(1).orderBy(*_TRAITS, "label")
         stages = [
-            FeatureHasher(inputCols=list(_TRAITS), outputCol="features", numFeatures=_HASHED_FEATURES),
+            FeatureHasher(
+                inputCols=list(_TRAITS), outputCol="features", numFeatures=_HASHED_FEATURES
+            ),
             LogisticRegression(weightCol="weight", regParam=1e-3, maxIter=25, tol=1e-5),
         ]
         classifier = Pipeline(stages=stages).fit(ordered)
@@ -77,7 +79,7 @@ class LaunderingModel:
         return cls(spark.read.parquet(f"{path}/amounts"), PipelineModel.load(f"{path}/classifier"))
 
     def score(self, payments: DataFrame) -> DataFrame:
-        """Add `score`, from 0 to 1. Pass whole days, since a payer's activity is counted in them."""
+        """Add `score`, from 0 to 1. Pass whole days: a payer's activity is counted in them."""
         scored = self.classifier.transform(_with_traits(payments, self.typical_amounts))
         return scored.select(*payments.columns, vector_to_array("probability")[1].alias("score"))
 
@@ -85,7 +87,7 @@ class LaunderingModel:
 def score_later_payments(
     payments: DataFrame, model_folder: str, training_end: date = TRAINING_END
 ) -> tuple[DataFrame, float | None]:
-    """Train and save a model; return the later payments' scores and their area under the ROC curve."""
+    """Train and save a model; return later payments' scores and their area under the ROC curve."""
     model = LaunderingModel.train(payments.where(in_main_period(training_end)), model_folder)
     later = model.score(payments.where(in_tail_period(training_end)))
     scored = materialize(later.select("transaction_id", "score", "is_laundering"))
@@ -95,7 +97,7 @@ def score_later_payments(
 
 
 def area_under_roc(scored: DataFrame) -> float | None:
-    """The chance that a payment labelled 1 outscores one labelled 0, ties as half; None without both."""
+    """The chance that a label 1 outscores a label 0, with ties as half; None without both."""
     hits, misses = F.col("hits"), F.col("misses")
     levels = (
         scored.where(has_binary_label())

@@ -17,8 +17,8 @@ def account_segments(
 ) -> DataFrame:
     """Cluster payers by the logarithms of their three figures; segment 0 is the least active.
 
-    K-means can settle in a poor optimum. It is started again, up to `max_starts` times, until at most
-    the share `good_enough` of the spread is left within the segments; the best start is kept.
+    K-means can settle in a poor optimum. It is started again, up to `max_starts` times, until at
+    most the share `good_enough` of the spread is left within the segments; the best start is kept.
     """
     logs = [F.log1p(name) for name in FIGURES]
     accounts = scratch.save(

@@ -28,7 +28,9 @@ def communities(edges: DataFrame, levels: int = 3, sweeps: int = 4) -> DataFrame
     membership = moved = _move_vertices(graph, sweeps)
     for _ in range(levels - 1):
         between = at_both_ends(graph, moved, ["community"])
-        graph = _merge_parallel(between.select("src_community", "dst_community", "weight").toDF(*graph.columns))
+        graph = _merge_parallel(
+            between.select("src_community", "dst_community", "weight").toDF(*graph.columns)
+        )
         moved = _move_vertices(graph, sweeps)
         regrouped = membership.toDF("vertex", "part").join(moved.toDF("part", "community"), "part")
         membership = scratch.materialize(regrouped.select("vertex", "community"))
@@ -46,18 +48,24 @@ def _move_vertices(graph: DataFrame, sweeps: int) -> DataFrame:
         total=F.sum("strength"),
     )
     # An edge carries the strength of the vertex that it leads to, which weighs the offer it brings.
-    edges = graph.where(F.col("src") != F.col("dst")).join(strengths.rows.toDF("dst", "strength"), "dst")
+    edges = graph.where(F.col("src") != F.col("dst")).join(
+        strengths.rows.toDF("dst", "strength"), "dst"
+    )
     state = scratch.save(strengths.rows.withColumn("community", F.col("vertex")))
     with Adjacency(scratch.materialize(edges)) as adjacency:
         for sweep in range(sweeps):
-            chosen = _choose_communities(adjacency, state.rows, strengths.figures["total"] or 1, sweep)
+            chosen = _choose_communities(
+                adjacency, state.rows, strengths.figures["total"] or 1, sweep
+            )
             state = state.replace(chosen, restless=F.avg(F.col("is_restless").cast("int")))
             if (state.figures["restless"] or 0) <= _SETTLED_SHARE:
                 break
     return state.rows.select("vertex", "community")
 
 
-def _choose_communities(adjacency: Adjacency, state: DataFrame, total: int, sweep: int) -> DataFrame:
+def _choose_communities(
+    adjacency: Adjacency, state: DataFrame, total: int, sweep: int
+) -> DataFrame:
     """Give each vertex the community, its own or a neighbour's, where it adds most modularity."""
     volumes = state.groupBy("community").agg(F.sum("strength").alias("volume"))
     members = state.select("vertex", "community", "strength").join(as_lookup(volumes), "community")
@@ -82,6 +90,6 @@ def _choose_communities(adjacency: Adjacency, state: DataFrame, total: int, swee
     return weighed.select(
         "vertex",
         "strength",
-        F.when(may_move, F.col("best.community")).otherwise(F.col("own.community")).alias("community"),
+        F.when(may_move, F.col("best")).otherwise(F.col("own"))["community"].alias("community"),
         (~F.col("best.is_own")).alias("is_restless"),
     )

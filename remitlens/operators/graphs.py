@@ -23,7 +23,7 @@ def with_vertex_ids(keys: DataFrame) -> DataFrame:
 
 
 def at_both_ends(edges: DataFrame, values: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The edges whose ends are both in `values`, with its columns as `src_<name>` and `dst_<name>`."""
+    """The edges with both ends in `values`, and its columns as `src_<name>` and `dst_<name>`."""
     for end in ("src", "dst"):
         named = (F.col(name).alias(f"{end}_{name}") for name in columns)
         edges = edges.join(values.select(F.col("vertex").alias(end), *named), end)
@@ -38,8 +38,8 @@ def reversed_edges(edges: DataFrame) -> DataFrame:
 class Adjacency:
     """Edges partitioned by source once, so that a loop shuffles only what it sends along them.
 
-    A hub's edges are spread over several shards and its value is copied to each. The edges should be
-    materialized: a cached partition that is lost with its executor is rebuilt from them.
+    A hub's edges are spread over several shards and its value is copied to each. The edges should
+    be materialized: a cached partition that is lost with its executor is rebuilt from them.
     """
 
     def __init__(self, edges: DataFrame):
@@ -62,12 +62,13 @@ class Adjacency:
         self._edges.unpersist()
 
     def send(self, values: DataFrame) -> DataFrame:
-        """A row per edge out of `values`, with the columns of both; `vertex` is where it arrives."""
+        """A row per edge out of `values`, with the columns of both; `vertex` is its far end."""
         senders = values.withColumnRenamed("vertex", "src")
         if self._hubs is not None:
             every_shard = F.explode(F.sequence(F.lit(0), F.col("shards") - 1))
-            senders = self._with_shard_count(senders).withColumn("_shard", every_shard).drop("shards")
-        return self._edges.join(senders, self._key).drop(*self._key).withColumnRenamed("dst", "vertex")
+            senders = self._with_shard_count(senders).withColumn("_shard", every_shard)
+        arrivals = self._edges.join(senders, self._key).drop(*self._key, "shards")
+        return arrivals.withColumnRenamed("dst", "vertex")
 
     def _with_shard_count(self, rows: DataFrame) -> DataFrame:
         return rows.join(self._hubs, "src", "left").fillna({"shards": 1})

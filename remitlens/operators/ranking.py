@@ -74,7 +74,9 @@ def first_rows(
         first = rows.withColumn(name, place).where(F.col(name) <= limit)
         return first.withColumn(name, F.col(name).cast("bigint"))
     slices = cut_into_slices(rows, group, order)
-    in_reach = slices.attach(slices.rows, _slice_places(slices)).where(or_zero(_ROWS_BEFORE) < limit)
+    in_reach = slices.attach(slices.rows, _slice_places(slices)).where(
+        or_zero(_ROWS_BEFORE) < limit
+    )
     place = or_zero(_ROWS_BEFORE) + F.row_number().over(slices.within())
     return in_reach.select(*rows.columns, place.alias(name)).where(F.col(name) <= limit)
 

@@ -1,16 +1,21 @@
-"""What reaches what in a graph. Each loop runs until nothing changes, so paths of any length count."""
+"""What reaches what in a graph. Loops run until nothing changes, so paths of any length count.
+
+Components are found by spreading the lowest vertex id. Along edges alone that would take a step per
+hop, so each step adds two shortcuts: a vertex takes over what the vertex it points at knows, and
+tells the one it pointed at before what it has learned. A ring or two-way chain of 100,000 vertices
+then takes a few dozen steps. Only for strong components that are long chains of one-way rings can
+the steps still grow with the length.
+"""
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from remitlens.operators.frames import empty_frame, union_all
+from remitlens.operators.frames import empty_frame, one_row_each, union_all
 from remitlens.operators.graphs import Adjacency, at_both_ends, reversed_edges
 from remitlens.sources import scratch
 
-# Adding this to every id gives a copy of a graph that shares no vertex with it and keeps its order.
-_MIRROR = -(2**63)
 # Trimming goes on while a pass leaves at most this share of the edges.
 _WORTH_TRIMMING = 0.9
 
@@ -18,11 +23,22 @@ _WORTH_TRIMMING = 0.9
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each vertex on an edge with its `component`, whatever the direction of the edges."""
     links = edges.select("src", "dst")
-    return _lowest_ancestor(links.unionByName(reversed_edges(links))).toDF("vertex", "component")
+    both_ways = links.unionByName(reversed_edges(links))
+    with Adjacency(both_ways) as adjacency:
+
+        def offers(state: DataFrame, lowered: DataFrame) -> DataFrame:
+            return union_all(
+                adjacency.send(lowered.select("vertex", "component")),
+                _inherited(state, "component"),
+                lowered.select(F.col("former.component").alias("vertex"), "component"),
+            )
+
+        first = both_ways.select("dst", F.least("src", "dst")).toDF("vertex", "component")
+        return _lower_until_stable(first, offers)
 
 
 def strong_components(edges: DataFrame) -> DataFrame:
-    """Vertices with their strongly connected `component`. One that is alone in its own may be absent.
+    """Vertices with their strongly connected `component`; one that is alone in it may be absent.
 
     A vertex whose lowest ancestor is also its lowest descendant is in that vertex's component. Any
     other component agrees on both, so only edges whose ends do are kept for the next pass.
@@ -31,88 +47,103 @@ def strong_components(edges: DataFrame) -> DataFrame:
     proper = edges.select("src", "dst").where(F.col("src") != F.col("dst"))
     remaining = _trim(scratch.save(proper))
     while remaining.row_count:
-        extremes = scratch.materialize(_lowest_both_ways(remaining.rows))
-        is_settled = F.col("lowest.ancestor") == F.col("lowest.descendant")
-        found.append(extremes.where(is_settled).select("vertex", F.col("lowest.ancestor").alias("component")))
-        unsettled = at_both_ends(remaining.rows, extremes.where(~is_settled), ["lowest"])
-        kept = unsettled.where(F.col("src_lowest") == F.col("dst_lowest")).select("src", "dst")
-        remaining = _trim(remaining.replace(kept))
+        lowest = _lowest_relatives(remaining.rows)
+        is_settled = F.col("ancestor") == F.col("descendant")
+        found.append(lowest.where(is_settled).drop("descendant").toDF("vertex", "component"))
+        parts = lowest.where(~is_settled).withColumn("part", F.struct("ancestor", "descendant"))
+        is_inside = F.col("src_part") == F.col("dst_part")
+        kept = at_both_ends(remaining.rows, parts, ["part"]).where(is_inside)
+        remaining = _trim(remaining.replace(kept.select("src", "dst")))
     return union_all(*found)
 
 
 def earliest_arrival(edges: DataFrame, starts: DataFrame) -> DataFrame:
-    """The earliest `time` at which each vertex is reached from `starts` along ever later edges.
+    """When each vertex is first reached from `starts` along ever later edges, as `reached_at`.
 
-    Edges and starts both have a `time`.
+    Edges and starts both have a `time`. This takes a step per hop of the longest such path.
     """
+    arrival = ("vertex", F.col("time").alias("reached_at"))
     with Adjacency(edges.select("src", "dst", "time")) as adjacency:
 
         def offers(_: DataFrame, lowered: DataFrame) -> DataFrame:
-            onward = adjacency.send(lowered).where(F.col("time") > F.col("value"))
-            return onward.select("vertex", F.col("time").alias("value"))
+            onward = adjacency.send(lowered.select("vertex", "reached_at"))
+            return onward.where(F.col("time") > F.col("reached_at")).select(*arrival)
 
-        first = starts.groupBy("vertex").agg(F.min("time").alias("value"))
-        return _lower_until_stable(first, offers).toDF("vertex", "time")
+        return _lower_until_stable(starts.select(*arrival), offers)
 
 
 def _lower_until_stable(
-    start: DataFrame, offers: Callable[[DataFrame, DataFrame], DataFrame]
+    first_offers: DataFrame, offers: Callable[[DataFrame, DataFrame], DataFrame]
 ) -> DataFrame:
-    """Keep each vertex's least `value` among `offers(all values, those just lowered)`."""
-    state = scratch.save(start.withColumn("is_new", F.lit(True)), lowered=F.count("*"))
-    while state.figures["lowered"]:
-        values, lowered = state.rows.drop("is_new"), state.rows.where("is_new").drop("is_new")
-        candidates = union_all(values.withColumn("held", F.col("value")), offers(values, lowered))
-        least = candidates.groupBy("vertex").agg(
-            F.min("value").alias("value"), (~F.min("value").eqNullSafe(F.min("held"))).alias("is_new")
+    """Keep the least value that each `vertex` is ever offered in each of the other columns.
+
+    `offers` is given all vertices and those just lowered, which have their earlier values as the
+    struct `former`.
+    """
+    names = first_offers.drop("vertex").columns
+    is_lowered = ~F.struct(*names).eqNullSafe(F.col("former"))
+
+    def least(candidates: DataFrame) -> DataFrame:
+        former = (F.min(F.when(F.col("is_held"), F.col(name))).alias(name) for name in names)
+        return (
+            candidates.dropna(subset="vertex")
+            .groupBy("vertex")
+            .agg(*(F.min(name).alias(name) for name in names), F.struct(*former).alias("former"))
         )
-        state = state.replace(least, lowered=F.count_if("is_new"))
-    return state.rows.drop("is_new")
 
+    first = least(first_offers.withColumn("is_held", F.lit(False)))
+    state = scratch.save(first, lowered=F.count_if(is_lowered))
+    while state.figures["lowered"]:
+        held = state.rows.drop("former")
+        offered = offers(held, state.rows.where(is_lowered))
+        candidates = union_all(held.withColumn("is_held", F.lit(True)), offered)
+        state = state.replace(least(candidates), lowered=F.count_if(is_lowered))
+    return state.rows.drop("former")
 
-def _lowest_ancestor(edges: DataFrame) -> DataFrame:
-    """Per vertex, the lowest vertex that reaches it, itself included.
 
-    A vertex also takes over what its current ancestor knows. With ids in random order, that crosses
-    a long path in far fewer steps than its length.
-    """
-    with Adjacency(edges) as adjacency:
+def _inherited(state: DataFrame, name: str) -> DataFrame:
+    """For each vertex, the value in `name` of the vertex that its own value points at."""
+    pointers = state.select("vertex", name)
+    return pointers.toDF("vertex", "via").join(pointers.toDF("via", name), "via").drop("via")
 
-        def offers(values: DataFrame, lowered: DataFrame) -> DataFrame:
-            inherited = values.toDF("vertex", "via").join(values.toDF("via", "value"), "via")
-            return adjacency.send(lowered).unionByName(inherited.drop("via"))
 
-        neighbours = union_all(
-            edges.select(F.col("src").alias("vertex"), F.col("src").alias("value")),
-            edges.select(F.col("dst").alias("vertex"), F.least("src", "dst").alias("value")),
-        )
-        start = neighbours.groupBy("vertex").agg(F.min("value").alias("value"))
-        return _lower_until_stable(start, offers)
-
-
-def _lowest_both_ways(edges: DataFrame) -> DataFrame:
-    """Per vertex, its `lowest` ancestor and descendant, from one loop over the graph and a mirror."""
-    mirror = reversed_edges(edges).withColumns({end: F.col(end) + _MIRROR for end in ("src", "dst")})
-    vertex, value = F.col("vertex"), F.col("value")
-    in_mirror = vertex < 0
-    lowest = F.struct(
-        F.min(F.when(~in_mirror, value)).alias("ancestor"),
-        F.min(F.when(in_mirror, value - _MIRROR)).alias("descendant"),
-    )
-    return (
-        _lowest_ancestor(edges.unionByName(mirror))
-        .groupBy(F.when(in_mirror, vertex - _MIRROR).otherwise(vertex).alias("vertex"))
-        .agg(lowest.alias("lowest"))
+def _lowest_relatives(edges: DataFrame) -> DataFrame:
+    """Per vertex, its lowest `ancestor` and `descendant`, itself included."""
+    both_ways = union_all(
+        edges.withColumn("is_forward", F.lit(True)),
+        reversed_edges(edges).withColumn("is_forward", F.lit(False)),
     )
+    is_forward = F.col("is_forward")
+    with Adjacency(both_ways) as adjacency:
+
+        def offers(state: DataFrame, lowered: DataFrame) -> DataFrame:
+            along_edges = adjacency.send(lowered.drop("former")).select(
+                "vertex",
+                F.when(is_forward, F.col("ancestor")).alias("ancestor"),
+                F.when(~is_forward, F.col("descendant")).alias("descendant"),
+            )
+            # What reaches a vertex also reaches its descendants, and the other way about.
+            to_former_relatives = one_row_each(
+                {"vertex": "former.descendant", "ancestor": "ancestor", "descendant": F.lit(None)},
+                {"vertex": "former.ancestor", "ancestor": F.lit(None), "descendant": "descendant"},
+            )
+            inherited = (_inherited(state, name) for name in ("ancestor", "descendant"))
+            return union_all(along_edges, lowered.select(to_former_relatives), *inherited)
+
+        lower_end = F.least("src", "dst")
+        neighbours = one_row_each(
+            {"vertex": "src", "ancestor": "src", "descendant": lower_end},
+            {"vertex": "dst", "ancestor": lower_end, "descendant": "dst"},
+        )
+        return _lower_until_stable(edges.select(neighbours), offers)
 
 
 def _trim(remaining: scratch.Saved) -> scratch.Saved:
     """Drop edges that are on no cycle because nothing leads to them or on from them."""
     while before := remaining.row_count:
-        edges = remaining.rows
-        passable = edges.select(F.col("src").alias("vertex")).distinct().intersect(edges.select("dst").distinct())
-        inner = at_both_ends(edges, scratch.materialize(passable), [])
-        remaining = remaining.replace(inner)
+        sources, targets = (remaining.rows.select(end).distinct() for end in ("src", "dst"))
+        passable = scratch.materialize(sources.intersect(targets).toDF("vertex"))
+        remaining = remaining.replace(at_both_ends(remaining.rows, passable, []))
         if remaining.row_count > _WORTH_TRIMMING * before:
             break
     return remaining

@@ -57,7 +57,9 @@ def with_running(
         carried[carry] = running.aggregate(F.col(carry)).over(other_slices)
         combined.append(running.combine(F.col(carry), F.col(name)).alias(name))
     carries = slices.totals(*totals).withColumns(carried)
-    return slices.attach(slices.rows.withColumns(in_slice), carries).select(*rows.columns, *combined)
+    return slices.attach(slices.rows.withColumns(in_slice), carries).select(
+        *rows.columns, *combined
+    )
 
 
 def as_of_join(
@@ -68,11 +70,11 @@ def as_of_join(
     tie_break: str,
     strictly_earlier: bool = False,
 ) -> DataFrame:
-    """Give each left row `match`: the latest right row with its keys at or before its time, or null.
+    """Give each left row `match`: the latest right row with its keys up to its time, or null.
 
     Both sides hold `keys` and a non-null `time`. Among right rows of one time, the highest
-    `tie_break` wins; left rows that have this column are spread by it too. The sides are merged into
-    one timeline, so no pairs of rows are formed.
+    `tie_break` wins; left rows that have this column are spread by it too. The sides are merged
+    into one timeline, so no pairs of rows are formed.
     """
     payload = [name for name in right.columns if name not in (*keys, time, tie_break)]
     candidates = right.select(

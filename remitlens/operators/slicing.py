@@ -35,7 +35,7 @@ _MAX_DEPTH = 16
 
 
 def hashed_window(*partition: str) -> WindowSpec:
-    """A window partition led by its own hash, so that its sort mostly compares numbers, not text."""
+    """A window partition led by its hash, so that its sort mostly compares numbers, not text."""
     return Window.partitionBy(F.xxhash64(*partition), *partition)
 
 

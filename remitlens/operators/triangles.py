@@ -11,15 +11,18 @@ from remitlens.sources.scratch import materialize
 def directed_triangles(edges: DataFrame) -> DataFrame:
     """Each cycle `first` -> `second` -> `third` -> `first` over distinct edges, once.
 
-    A vertex lists only its neighbours of higher degree. A hub's list is therefore short, and none is
-    longer than the square root of twice the edges. A cycle is found at the edge between its two
+    A vertex lists only its neighbours of higher degree. A hub's list is therefore short, and none
+    is longer than the square root of twice the edges. A cycle is found at the edge between its two
     lesser vertices by intersecting their lists, so no pairs of neighbours are ever formed.
     """
     links = edges.select("src", "dst").where(F.col("src") != F.col("dst"))
-    degrees = links.select(F.explode(F.array("src", "dst")).alias("vertex")).groupBy("vertex").count()
+    ends = links.select(F.explode(F.array("src", "dst")).alias("vertex"))
+    degrees = ends.groupBy("vertex").count()
     climbs = F.array("src_count", "src") < F.array("dst_count", "dst")
     oriented = materialize(
-        at_both_ends(links, as_lookup(degrees), ["count"]).select("src", "dst", climbs.alias("climbs"))
+        at_both_ends(links, as_lookup(degrees), ["count"]).select(
+            "src", "dst", climbs.alias("climbs")
+        )
     )
     up = oriented.where("climbs").groupBy("src").agg(F.collect_list("dst"))
     down = oriented.where(~F.col("climbs")).groupBy("dst").agg(F.collect_list("src"))

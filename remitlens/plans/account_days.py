@@ -8,13 +8,19 @@ from pyspark.sql import functions as F
 from remitlens.functions.arithmetic import checksum, or_zero
 from remitlens.functions.times import in_main_period, in_tail_period, payment_date
 from remitlens.operators.frames import sums
-from remitlens.plans.tallies import DAILY_TALLIES, TALLIES, count_payments, of_account_day, of_payment
+from remitlens.plans.tallies import (
+    DAILY_TALLIES,
+    TALLIES,
+    count_payments,
+    of_account_day,
+    of_payment,
+)
 from remitlens.schema import ACCOUNT_DAY, ACCOUNT_DAYS, COLLATION, PAYER
 from remitlens.sources.scratch import materialize
 
 
 def summarise(payments: DataFrame, cutoff: date | None = None) -> DataFrame:
-    """One row per account-day before `cutoff`, or of all dates. Payments without a time have none."""
+    """One row per account-day before `cutoff`, or of all dates. Null times are left out."""
     return _covered(payments, cutoff).groupBy(payment_date(), *PAYER).agg(*count_payments("daily_"))
 
 
@@ -48,7 +54,7 @@ def negated(days: DataFrame) -> DataFrame:
 
 
 def add(days: DataFrame, more: DataFrame) -> DataFrame:
-    """Add two summaries. Account-days left without payments go; those without labels sum to null."""
+    """Add two summaries. Account-days left without payments go; without labels the sum is null."""
     total = days.unionByName(more).groupBy(*ACCOUNT_DAY).agg(*sums(*DAILY_TALLIES))
     label_sum = F.when(F.col("daily_label_count") > 0, F.col("daily_laundering_count"))
     return total.where(F.col("daily_transaction_count") > 0).withColumn(

@@ -75,7 +75,8 @@ def pass_through_payments(
     payments: DataFrame, within: timedelta = _DAY, min_percent: int = 90
 ) -> DataFrame:
     """Payments that soon send on nearly all that their payer last received in that currency."""
-    transfers = payments.dropna(subset=["transaction_time", *PAYER, *PAYEE]).where(~is_self_payment())
+    known = payments.dropna(subset=["transaction_time", *PAYER, *PAYEE])
+    transfers = known.where(~is_self_payment())
     wallet = [*PAYER, "payment_currency"]
     columns = ["transaction_id", "transaction_time", *wallet]
     spent = transfers.where(F.col("amount_paid") > 0).select(*columns, "amount_paid")

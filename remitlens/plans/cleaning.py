@@ -61,7 +61,8 @@ def split_fields(lines: DataFrame) -> DataFrame:
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add the 11 typed fields of `line_text`, and `reason`, which is null for a valid line.
 
-    The reason is 'structure' if the line doesn't split into 11 fields, else its first invalid field.
+    The reason is 'structure' if the line doesn't split into 11 fields, else its first invalid
+    field.
     """
     typed = _type_fields(split_fields(lines), [*lines.columns, "is_well_formed"])
     reason = F.when(F.col("is_well_formed"), _first_invalid_field()).otherwise("structure")
@@ -79,7 +80,8 @@ def field_violations(raw: DataFrame) -> DataFrame:
     states = {}
     for name in FIELDS:
         state = F.when(F.isnull(name) | (F.col(name) == ""), "missing")
-        states[name] = state.when(parse_field(name, F.col(name)).isNull(), "invalid").otherwise("valid")
+        state = state.when(parse_field(name, F.col(name)).isNull(), "invalid")
+        states[name] = state.otherwise("valid")
     figures = (
         {
             "field_name": F.lit(name),

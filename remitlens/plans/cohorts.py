@@ -1,8 +1,8 @@
 """The central question: are the largest payments, or the busiest accounts, labelled more often?
 
 Payments are ranked by amount within their currency, and account-days by payment count within their
-date. The first tile of each group is the top cohort and the rest is the baseline. Ties are broken by
-the row's key, so the same data always gives the same answer.
+date. The first tile of each group is the top cohort and the rest is the baseline. Ties are broken
+by the row's key, so the same data always gives the same answer.
 
 Functions that take `days` read them several times; pass a stored or a fresh summary.
 """
@@ -109,7 +109,9 @@ def with_amount_type(payments: DataFrame, tiles: int = TILES) -> DataFrame:
 def with_frequency_type(days: DataFrame, tiles: int = TILES) -> DataFrame:
     """Add `frequency_type`, each account-day's cohort."""
     flagged = selection.with_top_tile_flag(days, BY_FREQUENCY, tiles, "frequency_type")
-    return flagged.withColumn("frequency_type", cohort_name(F.col("frequency_type"), HIGH_FREQUENCY))
+    return flagged.withColumn(
+        "frequency_type", cohort_name(F.col("frequency_type"), HIGH_FREQUENCY)
+    )
 
 
 def amount_cohorts(payments: DataFrame, tiles: int = TILES) -> DataFrame:
@@ -154,7 +156,9 @@ def joint_cohorts(payments: DataFrame, cutoff: date = CUTOFF, tiles: int = TILES
         *(F.sum(value).alias(name) for name, value in parts.items()),
     )
     measures = {name: F.col(name) for name in parts}
-    bands = sum_by_band(materialize(days), BY_FREQUENCY, cohort_band(HIGH_FREQUENCY, tiles), measures)
+    bands = sum_by_band(
+        materialize(days), BY_FREQUENCY, cohort_band(HIGH_FREQUENCY, tiles), measures
+    )
     cells = (
         {"amount_type": F.lit(kind), **{name: f"{kind}_{name}" for name in TALLIES}}
         for kind in (LARGE, BASELINE)
@@ -173,8 +177,10 @@ def joint_cohort_risk(payments: DataFrame, cutoff: date = CUTOFF, tiles: int = T
     return cells.select("*", tallies.rate_per_payment()).drop("label_count")
 
 
-def counterparty_fan_risk(payments: DataFrame, cutoff: date = CUTOFF, tiles: int = TILES) -> DataFrame:
-    """The label rate of the accounts with most distinct payees, or payers, in a day and of the rest."""
+def counterparty_fan_risk(
+    payments: DataFrame, cutoff: date = CUTOFF, tiles: int = TILES
+) -> DataFrame:
+    """The label rate of each day's accounts with most payees, or payers, and of the rest."""
     links = (
         payments.where(in_main_period(cutoff))
         .dropna(subset=[*PAYER, *PAYEE])

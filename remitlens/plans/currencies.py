@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from remitlens.defaults import TILES
 from remitlens.functions.arithmetic import or_zero, percent, rounded_quotient
-from remitlens.functions.times import payment_date
+from remitlens.functions.times import floor_time, payment_date
 from remitlens.operators.frames import one_row_each, sums
 from remitlens.operators.joins import as_lookup
 from remitlens.operators.running import as_of_join
 from remitlens.operators.selection import Ranking, sum_by_band
 from remitlens.plans import cohorts, tallies
+from remitlens.plans.cohorts import CURRENCY
 from remitlens.schema import AMOUNT, COLLATION
 from remitlens.sources.scratch import materialize
 
@@ -52,14 +53,25 @@ def currency_summary(payments: DataFrame, collated: bool = False) -> DataFrame:
 def with_base_amount(payments: DataFrame, quotes: DataFrame) -> DataFrame:
     """Add `base_amount`: the paid amount at the rate last quoted by its time, or null without one.
 
-    Rates are looked up once per currency and time. That table grows with the calendar and not with
-    the payments, so they usually needn't be shuffled to meet it.
+    Rates are looked up once per currency and time, and merged into spans within each hour. That
+    table grows with the calendar and not with the payments, so they needn't be shuffled to meet it.
     """
-    moment = ["payment_currency", "transaction_time"]
+    time = F.col("transaction_time")
+    moment, hour = [*CURRENCY, "transaction_time"], floor_time(time, 60).alias("_hour")
     usable = quotes.dropna().withColumnsRenamed(dict(zip(("currency", "quoted_at"), moment)))
     moments = materialize(payments.select(*moment).dropna().distinct())
-    rates = as_of_join(moments, usable, ["payment_currency"], "transaction_time", "quote_id")
-    rated = payments.join(as_lookup(rates.select(*moment, "match.base_rate")), moment, "left")
+    spans = (
+        as_of_join(moments, usable, CURRENCY, "transaction_time", "quote_id")
+        .groupBy(*CURRENCY, hour, "match.quote_id", "match.base_rate")
+        .agg(F.min(time).alias("_first"), F.max(time).alias("_last"))
+        .withColumnRenamed("payment_currency", "_currency")
+    )
+    in_span = [
+        F.col("payment_currency") == F.col("_currency"),
+        hour == F.col("_hour"),
+        time.between(F.col("_first"), F.col("_last")),
+    ]
+    rated = payments.join(as_lookup(spans), in_span, "left")
     base_amount = F.round(F.col("amount_paid") * F.col("base_rate"), 2)
     return rated.select(*payments.columns, base_amount.alias("base_amount"))
 
@@ -80,7 +92,10 @@ def converted_currency_summary(payments: DataFrame, quotes: DataFrame) -> DataFr
 def converted_large_risk(payments: DataFrame, quotes: DataFrame, tiles: int = TILES) -> DataFrame:
     """The label rate of the largest payments by converted worth, the rest, and the unconverted."""
     converted = with_base_amount(payments, quotes).select(
-        "transaction_id", "base_amount", "is_laundering", F.isnull("base_amount").alias("unconverted")
+        "transaction_id",
+        "base_amount",
+        "is_laundering",
+        F.isnull("base_amount").alias("unconverted"),
     )
     bands = sum_by_band(
         materialize(converted),

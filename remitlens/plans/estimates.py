@@ -24,24 +24,33 @@ _PERCENTILE_ACCURACY = 5_000
 _EXACT_AS_DOUBLE = 1e13
 # 2 ** 14 registers give distinct counts a standard error of 0.8%.
 _REGISTER_BITS = 14
-# Counters per account that could reach the share asked for; counts are then off by under a tenth of it.
+# Counters per account that could reach the share asked for; counts are then off by under a tenth of
+# it.
 _COUNTERS_PER_HEAVY_SENDER = 40
 
 
 def amount_thresholds(payments: DataFrame, percentiles: Sequence[int] = PERCENTILES) -> DataFrame:
     """Per currency and percentile, one of the currency's own amounts of nearly that rank.
 
-    The sketch holds doubles. A currency whose estimate is too long for one is ranked exactly instead.
+    The sketch holds doubles. A currency whose estimate is too long for one is ranked exactly
+    instead.
     """
-    amounts = payments.select("transaction_id", *CURRENCY, "amount_paid").dropna(subset="amount_paid")
+    amounts = payments.dropna(subset="amount_paid")
     fractions = [percentile / 100 for percentile in percentiles]
-    sketch = F.percentile_approx(F.col("amount_paid").cast("double"), fractions, _PERCENTILE_ACCURACY)
+    sketch = F.percentile_approx(
+        F.col("amount_paid").cast("double"), fractions, _PERCENTILE_ACCURACY
+    )
     estimates = scratch.save(
         amounts.groupBy(*CURRENCY)
         .agg(F.count("*").alias("amount_count"), sketch.alias("estimate"))
         .withColumn("is_too_long", F.exists("estimate", lambda x: F.abs(x) >= _EXACT_AS_DOUBLE))
         .withColumn("percentile", F.lit(list(percentiles)))
-        .select(*CURRENCY, "amount_count", "is_too_long", F.inline(F.arrays_zip("percentile", "estimate"))),
+        .select(
+            *CURRENCY,
+            "amount_count",
+            "is_too_long",
+            F.inline(F.arrays_zip("percentile", "estimate")),
+        ),
         too_long=F.count_if("is_too_long"),
     )
     amount_type = payments.schema["amount_paid"].dataType
@@ -61,7 +70,7 @@ def amount_thresholds(payments: DataFrame, percentiles: Sequence[int] = PERCENTI
 
 
 def large_transaction_risk(payments: DataFrame, percentile: int = 99) -> DataFrame:
-    """Per currency, exact counts at or above an estimated percentile. Equal amounts stay together."""
+    """Per currency, exact counts from an estimated percentile up. Equal amounts stay together."""
     thresholds = amount_thresholds(payments, [percentile]).select(
         *CURRENCY, F.col("amount").alias("threshold")
     )
@@ -123,12 +132,14 @@ def heavy_senders(payments: DataFrame, share: float = 0.005) -> DataFrame:
         .agg(F.count("*").alias("total_count"), top.alias("top"))
         .select("total_count", F.inline("top"))
         .where(F.col("count") >= F.col("total_count") * reported_share)
-        .select(*_unpacked_payer(F.col("item")), F.col("count").alias("estimated_count"), "total_count")
+        .select(
+            *_unpacked_payer(F.col("item")), F.col("count").alias("estimated_count"), "total_count"
+        )
     )
 
 
 def _packed_payer() -> Column:
-    """The payer as the one text that a sketch takes; the bank's length keeps its two parts apart."""
+    """The payer as the one text that a sketch takes; the bank's length keeps the parts apart."""
     return F.concat(F.length("from_bank"), F.lit(":"), *PAYER)
 
 

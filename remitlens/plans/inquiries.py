@@ -19,7 +19,7 @@ _OPENS, _CLOSES = 1, -1
 
 
 def inquiry_totals(inquiries: DataFrame, payments: DataFrame) -> DataFrame:
-    """Per inquiry: the payments and labelled payments that it covers, and their first and last time."""
+    """Per inquiry: the payments and labelled payments that it covers, and their time span."""
     moments = (
         _asked_about(payments, inquiries)
         .groupBy(*PAYER, "transaction_time")
@@ -85,7 +85,14 @@ def _along_timeline(
         {"step": F.lit(_OPENS), "end_time": "period_start"},
         {"step": F.lit(_CLOSES), "end_time": "period_end"},
     )
-    ends = inquiries.dropna(subset=PAYER).where(is_not_empty).select("inquiry_id", *PAYER, both_ends)
+    ends = inquiries.dropna(subset=PAYER).where(is_not_empty).select(
+        "inquiry_id", *PAYER, both_ends
+    )
     never_closes = F.col("step").eqNullSafe(_CLOSES) & F.isnull("end_time")
-    order = [never_closes, F.coalesce("end_time", "transaction_time"), F.isnull("step"), "inquiry_id"]
+    order = [
+        never_closes,
+        F.coalesce("end_time", "transaction_time"),
+        F.isnull("step"),
+        "inquiry_id",
+    ]
     return with_running(materialize(union_all(payments, ends)), PAYER, order + tie_break, **columns)

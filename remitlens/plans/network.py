@@ -59,7 +59,8 @@ class PaymentGraph:
 def laundering_networks(payments: DataFrame) -> DataFrame:
     """Accounts grouped into cases: those that labelled payments connect, in either direction."""
     graph = PaymentGraph(payments.where(is_labelled()))
-    return graph.name_groups(reachability.connected_components(graph.links), "network").drop("group_id")
+    networks = graph.name_groups(reachability.connected_components(graph.links), "network")
+    return networks.drop("group_id")
 
 
 def circular_flow_groups(payments: DataFrame) -> DataFrame:
@@ -73,17 +74,21 @@ def fund_tracing(payments: DataFrame) -> DataFrame:
     """The accounts that labelled money could have reached through ever later payments, and when."""
     graph = PaymentGraph(payments.where(~is_self_payment()), by=["transaction_time"])
     transfers = graph.links.withColumnRenamed("transaction_time", "time")
-    direct = transfers.where(F.col("labelled_count") > 0).select(F.col("dst").alias("vertex"), "time")
+    direct = transfers.where(F.col("labelled_count") > 0).select(
+        F.col("dst").alias("vertex"), "time"
+    )
     flags = direct.select("vertex", F.lit(True).alias("is_direct")).distinct()
     return (
         reachability.earliest_arrival(transfers, direct)
         .join(flags, "vertex", "left")
         .join(graph.accounts, "vertex")
-        .select(*ACCOUNT, F.col("time").alias("reached_at"), F.isnotnull("is_direct").alias("is_direct"))
+        .select(*ACCOUNT, "reached_at", F.isnotnull("is_direct").alias("is_direct"))
     )
 
 
-def account_importance(payments: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
+def account_importance(
+    payments: DataFrame, iterations: int = 20, damping: float = 0.85
+) -> DataFrame:
     """Each account's PageRank `score`, with links weighted by their number of payments."""
     graph = PaymentGraph(payments.where(~is_self_payment()))
     scores = page_rank(graph.accounts, graph.weighted_links(), iterations, damping)
@@ -138,6 +143,8 @@ def account_communities(payments: DataFrame, levels: int = 3, sweeps: int = 4) -
         graph.name_groups(members, "community")
         .join(as_lookup(traffic), "group_id", "left")
         .withColumns({name: or_zero(name) for name in counts})
-        .withColumn("labelled_rate_pct", rate_pct(F.col("labelled_count"), F.col("transaction_count")))
+        .withColumn(
+            "labelled_rate_pct", rate_pct(F.col("labelled_count"), F.col("transaction_count"))
+        )
         .drop("group_id")
     )

@@ -58,7 +58,7 @@ def sparse_days(payments: DataFrame, factor: int = 10) -> DataFrame:
 
 
 def column_profile(payments: DataFrame) -> DataFrame:
-    """Per field: nulls and exact distinct values, and for text its empty, padded and longest ones."""
+    """Per field: nulls and exact distinct values, and for text the empty, padded and longest."""
     value = F.col("value")
     frequencies = (
         payments.select(*(F.col(name).cast("string") for name in FIELDS))
@@ -77,7 +77,10 @@ def column_profile(payments: DataFrame) -> DataFrame:
         .agg(
             F.count(value).alias("distinct_count"),
             F.max(F.length(value)).alias("max_length"),
-            *(or_zero(F.sum(F.when(met, F.col("count")))).alias(n) for n, met in conditions.items()),
+            *(
+                or_zero(F.sum(F.when(met, F.col("count")))).alias(n)
+                for n, met in conditions.items()
+            ),
         )
     )
     is_text = F.col("column_name").isin(*TEXT_LIMITS)
@@ -141,7 +144,9 @@ def id_gaps(payments: DataFrame) -> DataFrame:
     one, and starts at the highest set bit below that, which may lie in an earlier word.
     """
     row_id, bits, base = F.col("transaction_id"), F.col("bits"), F.col("word") * 64
-    words = payments.groupBy(word_of(row_id).alias("word")).agg(F.bit_or(bit_of(row_id)).alias("bits"))
+    words = payments.groupBy(word_of(row_id).alias("word")).agg(
+        F.bit_or(bit_of(row_id)).alias("bits")
+    )
 
     def highest_id(some_bits: Column) -> Column:
         return F.when(some_bits != 0, base + (F.length(F.bin(some_bits)) - 1))

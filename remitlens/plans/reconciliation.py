@@ -39,7 +39,8 @@ def reconcile(
     )
     if strict and (failed := checks.where(~F.col("passed")).first()):
         raise DataCheckError(
-            f"{failed.file_name}: {failed.check_name} is {failed.actual}, expected {failed.expected}"
+            f"{failed.file_name}: {failed.check_name} is {failed.actual},"
+            f" expected {failed.expected}"
         )
     return checks
 

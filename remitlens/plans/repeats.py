@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from remitlens.functions.arithmetic import or_zero
-from remitlens.operators.frames import named
+from remitlens.operators.frames import named, union_all
 from remitlens.operators.joins import as_lookup
 from remitlens.operators.ranking import with_rank
-from remitlens.operators.running import max_before, with_running
+from remitlens.operators.running import max_before, sum_so_far, with_running
 from remitlens.plans.cleaning import is_data_line
 from remitlens.schema import FIELDS, PAYMENTS
 from remitlens.sources.scratch import materialize
@@ -90,11 +90,9 @@ def missing_payments(delivered: DataFrame, stored: DataFrame) -> DataFrame:
     held = (
         stored.join(hashes, payment_hash == F.col("delivered_hash"), "left_semi")
         .groupBy(*FIELDS)
-        .agg(F.count("*").alias("stored_copies"))
-    )
-    return (
-        with_rank(delivered, FIELDS, ["row_id"], "copy_no")
-        .join(as_lookup(held), list(FIELDS), "left")
-        .where(F.col("copy_no") > or_zero("stored_copies"))
-        .select(*delivered.columns)
+        .agg((-F.count("*")).alias("copies"))
     )
+    # Each payment starts in debt by its stored copies, and every delivered one pays one off.
+    ledger = union_all(materialize(held), delivered.withColumn("copies", F.lit(1)))
+    balanced = with_running(ledger, FIELDS, ["row_id"], balance=sum_so_far(F.col("copies")))
+    return balanced.where(F.col("balance") > 0).select(*delivered.columns)

@@ -55,7 +55,9 @@ def comparisons(payments: DataFrame, cutoff: date = CUTOFF, tiles: int = TILES)
         *TALLIES,
         tallies.rate_per_label(),
     )
-    pools = F.when(F.col("transaction_date") < cutoff, F.lit(["high_frequency", "tail_sensitivity"]))
+    pools = F.when(
+        F.col("transaction_date") < cutoff, F.lit(["high_frequency", "tail_sensitivity"])
+    )
     by_frequency = (
         cohorts.frequency_cohorts(fresh_summary(payments), tiles, per=DATE)
         .withColumn("analysis", F.explode(pools.otherwise(F.lit(["tail_sensitivity"]))))
@@ -67,7 +69,7 @@ def comparisons(payments: DataFrame, cutoff: date = CUTOFF, tiles: int = TILES)
 
 
 def stack(results: Mapping[str, DataFrame]) -> DataFrame:
-    """Put separate comparisons, given by analysis name, into one table by `analysis` and `cohort`."""
+    """Put comparisons, given by analysis name, into one table by `analysis` and `cohort`."""
     labelled = (
         result.select(
             F.lit(name).alias("analysis"),
@@ -128,7 +130,7 @@ def lift_confidence(payments: DataFrame, cutoff: date = CUTOFF, tiles: int = TIL
 
 
 def period_comparison(days: DataFrame, cutoff: date = CUTOFF, tiles: int = TILES) -> DataFrame:
-    """Each frequency cohort's rate in the main period and over all dates, from all dates' `days`."""
+    """Each frequency cohort's rate in the main period and over all dates that `days` cover."""
 
     def rate(covered: Column) -> Column:
         hits, total = (F.when(covered, F.col(n)) for n in ("laundering_count", "transaction_count"))
@@ -158,7 +160,9 @@ def pick_cohorts(results: Mapping[str, DataFrame], strict: bool = False) -> Data
         for name, result in results.items()
     }
     found = stack(unified).withColumn("is_present", F.lit(True))
-    wanted = [(name, cohort) for name in results for cohort in (BASELINE, ANALYSES[name].top_cohort)]
+    wanted = [
+        (name, cohort) for name in results for cohort in (BASELINE, ANALYSES[name].top_cohort)
+    ]
     analysis_names, cohort_names = zip(*wanted)
     report = (
         constant_frame(found.sparkSession, analysis=analysis_names, cohort=cohort_names)

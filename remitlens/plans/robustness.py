@@ -41,7 +41,9 @@ def frequency_threshold_sweep(days: DataFrame, percents: Sequence[int] = TOP_PER
     percents = sorted(set(percents))
 
     def narrowest_share(rank: Column, size: Column) -> Column:
-        return F.coalesce(*(F.when(rank <= ceil_quotient(size * pct, 100), pct) for pct in percents))
+        return F.coalesce(
+            *(F.when(rank <= ceil_quotient(size * pct, 100), pct) for pct in percents)
+        )
 
     bands = sum_by_band(days, BY_FREQUENCY, narrowest_share, tallies.of_account_day())
     per_share = union_all(
@@ -112,7 +114,9 @@ def frequency_risk_by_format(
         .groupBy(payment_date(), *PAYER, "payment_format")
         .agg(*tallies.count_payments())
     )
-    days = parts.groupBy(*ACCOUNT_DAY).agg(F.sum("transaction_count").alias("daily_transaction_count"))
+    days = parts.groupBy(*ACCOUNT_DAY).agg(
+        F.sum("transaction_count").alias("daily_transaction_count")
+    )
     top = cohorts.high_frequency_days(materialize(days), tiles)
     counts = _cohort_sums(F.isnotnull("daily_transaction_count"))
     marked = join_null_safe(parts, as_lookup(top), ACCOUNT_DAY, "left")
@@ -161,7 +165,10 @@ def _cohort_sums(is_top: Column) -> dict[str, Column]:
     return {
         f"{side}_{name}": F.sum(F.when(on_side, F.col(source)))
         for side, on_side in (("top", is_top), ("other", ~is_top))
-        for name, source in (("count", "transaction_count"), ("laundering_count", "laundering_count"))
+        for name, source in (
+            ("count", "transaction_count"),
+            ("laundering_count", "laundering_count"),
+        )
     }
 
 

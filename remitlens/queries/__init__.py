@@ -3,8 +3,8 @@
 They run the library with its default parameters. One that stores something does so in a temporary
 warehouse and returns what it reads back.
 
-Beside a query `name`, the constant `NAME_SQL` states its result in DuckDB's SQL over the same tables,
-without regard to scale. The tests compare the two.
+Beside a query `name`, the constant `NAME_SQL` states its result in DuckDB's SQL over the same
+tables, without regard to scale. The tests compare the two.
 """
 
 import importlib

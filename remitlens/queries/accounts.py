@@ -14,7 +14,8 @@ def account_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 ACCOUNT_PROFILE_SQL = """
 WITH sides AS (
-    SELECT *, from_bank AS bank, from_account AS account, to_bank AS b, to_account AS a, true AS pays
+    SELECT *, from_bank AS bank, from_account AS account, to_bank AS b, to_account AS a,
+           true AS pays
     FROM bank_transactions
     UNION ALL
     SELECT *, to_bank, to_account, from_bank, from_account, false FROM bank_transactions)

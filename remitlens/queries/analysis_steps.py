@@ -70,11 +70,13 @@ ACCOUNT_DAY_COHORTS_SQL = f"FROM {sql.typed_days(sql.IS_MAIN)}"
 def exported_period_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The period profile, exported under Chinese headers and read back with inferred types."""
     chinese = {english: header for header, english in reports.CHINESE_HEADERS.items()}
-    profile, folder = profiles.period_profile(read_payments(spark, data_dir)), str(new_folder(spark))
+    profile = profiles.period_profile(read_payments(spark, data_dir))
+    folder = str(new_folder(spark))
     export_report(profile.withColumnsRenamed(chinese), folder)
     inferred = read_export(spark, folder).withColumnsRenamed(reports.CHINESE_HEADERS)
     return inferred.select(*(F.col(name).cast(data_type) for name, data_type in profile.dtypes))
 
 
 EXPORTED_PERIOD_PROFILE_SQL = f"""
-SELECT {sql.PERIOD} AS period, {sql.COUNTS} FROM bank_transactions WHERE {sql.HAS_TIME} GROUP BY 1"""
+SELECT {sql.PERIOD} AS period, {sql.COUNTS}
+FROM bank_transactions WHERE {sql.HAS_TIME} GROUP BY 1"""

@@ -29,7 +29,8 @@ def currency_summary_collated(spark: SparkSession, data_dir: str) -> DataFrame:
     return currencies.currency_summary(read_payments(spark, data_dir), collated=True)
 
 
-CURRENCY_SUMMARY_COLLATED_SQL = f"""{_PER_CURRENCY} GROUP BY lower(strip_accents(p.payment_currency))
+CURRENCY_SUMMARY_COLLATED_SQL = f"""{_PER_CURRENCY}
+GROUP BY lower(strip_accents(p.payment_currency))
 ORDER BY 2 DESC, 1 NULLS FIRST"""
 
 

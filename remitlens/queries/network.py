@@ -45,5 +45,7 @@ WITH links AS (
 SELECT a.payer[1] AS a_bank, a.payer[2] AS a_account, b.payer[1] AS b_bank, b.payer[2] AS b_account,
        c.payer[1] AS c_bank, c.payer[2] AS c_account, a.n + b.n + c.n AS transaction_count,
        a.labelled + b.labelled + c.labelled AS labelled_count
-FROM links a JOIN links b ON a.payee = b.payer JOIN links c ON b.payee = c.payer AND c.payee = a.payer
+FROM links a
+JOIN links b ON a.payee = b.payer
+JOIN links c ON b.payee = c.payer AND c.payee = a.payer
 WHERE a.payer < a.payee AND c.payee < c.payer"""

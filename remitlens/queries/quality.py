@@ -89,7 +89,8 @@ def period_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 PERIOD_PROFILE_SQL = f"""
-SELECT {sql.PERIOD} AS period, {sql.COUNTS} FROM bank_transactions WHERE {sql.HAS_TIME} GROUP BY 1"""
+SELECT {sql.PERIOD} AS period, {sql.COUNTS}
+FROM bank_transactions WHERE {sql.HAS_TIME} GROUP BY 1"""
 
 
 def sparse_days(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,7 +113,8 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 _TEXT_FIGURES = """,
     count(*) FILTER (v = '') AS empty_count,
-    count(*) FILTER (v LIKE ' %' OR v LIKE '% ') AS padded_count, max(length(v))::INT AS max_length"""
+    count(*) FILTER (v LIKE ' %' OR v LIKE '% ') AS padded_count,
+    max(length(v))::INT AS max_length"""
 
 COLUMN_PROFILE_SQL = " UNION ALL BY NAME ".join(
     f"""
@@ -194,14 +196,15 @@ FROM spellings QUALIFY spelling <> usual_spelling"""
 
 
 def sample_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each date the development sample covers, and whether its label rate is typical."""
+    """How much of each date the development sample covers, and how typical its label rate is."""
     return profiles.sample_coverage(read_payments(spark, data_dir))
 
 
 SAMPLE_COVERAGE_SQL = f"""
 WITH split AS (
     SELECT {sql.DAY}, transaction_id <= 1000000 AS in_sample,
-           if(in_sample, is_laundering, NULL) AS inside, if(in_sample, NULL, is_laundering) AS outside
+           if(in_sample, is_laundering, NULL) AS inside,
+           if(in_sample, NULL, is_laundering) AS outside
     FROM bank_transactions)
 SELECT transaction_date, count(*) AS transaction_count, count(*) FILTER (in_sample) AS sample_count,
        {sql.rate("sample_count", "transaction_count")} AS coverage_pct,

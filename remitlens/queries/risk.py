@@ -24,7 +24,9 @@ LARGE_TRANSACTION_RISK_SQL = f"FROM {sql.amount_risk('true')} ORDER BY amount_ty
 
 def large_transaction_risk_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """The large-payment comparison within the development sample, which is taken before ranking."""
-    return cohorts.large_transaction_risk(cohorts.development_sample(read_payments(spark, data_dir)))
+    return cohorts.large_transaction_risk(
+        cohorts.development_sample(read_payments(spark, data_dir))
+    )
 
 
 LARGE_TRANSACTION_RISK_SAMPLE_SQL = f"""
@@ -96,7 +98,7 @@ GROUP BY 1, 2"""
 
 
 def counterparty_fan_risk(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The label rate of each day's top 1% of accounts by distinct payees, and by distinct payers."""
+    """The label rate of each day's top 1% of accounts by distinct payees, and by payers."""
     return cohorts.counterparty_fan_risk(read_payments(spark, data_dir))
 
 
@@ -178,7 +180,8 @@ def report_from_exports(spark: SparkSession, data_dir: str) -> DataFrame:
 REPORT_FROM_EXPORTS_SQL = f"""
 WITH wanted AS (
     SELECT analysis, unnest([1, 2]) AS position,
-           unnest(['other', if(analysis = 'large_transaction', 'large', 'high_frequency')]) AS cohort
+           unnest(['other', if(analysis = 'large_transaction', 'large', 'high_frequency')])
+           AS cohort
     FROM {_EVERY_ANALYSIS})
 SELECT analysis, cohort, position, transaction_count IS NOT NULL AS is_present, transaction_count,
        laundering_count, laundering_rate_pct::DOUBLE AS laundering_rate_pct
@@ -191,12 +194,14 @@ def lift_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.lift_confidence(read_payments(spark, data_dir))
 
 
-_TRIALS = "(SELECT * REPLACE ((is_laundering IN (0, 1))::INT AS is_laundering) FROM bank_transactions)"
+_TRIALS = """(
+    SELECT * REPLACE ((is_laundering IN (0, 1))::INT AS is_laundering) FROM bank_transactions)"""
 _HITS = "(SELECT * REPLACE ((is_laundering = 1)::INT AS is_laundering) FROM bank_transactions)"
 
 LIFT_CONFIDENCE_SQL = f"""
 WITH cohorts AS (
-    SELECT analysis, cohort <> 'other' AS is_top, t.laundering_count AS n, h.laundering_count AS hits
+    SELECT analysis, cohort <> 'other' AS is_top, t.laundering_count AS n,
+           h.laundering_count AS hits
     FROM {sql.comparisons(_TRIALS)} t JOIN {sql.comparisons(_HITS)} h USING (analysis, cohort)),
 counts AS (
     SELECT analysis,

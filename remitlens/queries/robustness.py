@@ -17,7 +17,8 @@ def amount_risk_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 AMOUNT_RISK_CURVE_SQL = f"""
 WITH tiles AS (
     SELECT tile::INT AS amount_group, count(*) AS transaction_count,
-           coalesce(sum(is_laundering), 0)::BIGINT AS laundering_count, count(is_laundering) AS labels
+           coalesce(sum(is_laundering), 0)::BIGINT AS laundering_count,
+           count(is_laundering) AS labels
     FROM (SELECT *, ntile(100) OVER ({sql.BY_AMOUNT}) AS tile FROM bank_transactions) GROUP BY 1),
 running AS (
     SELECT *, sum(laundering_count) OVER (ORDER BY amount_group) AS caught,
@@ -31,7 +32,9 @@ FROM running"""
 
 def frequency_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """The high-frequency comparison with the top 1, 2, 5, 10, 25 and 50 percent."""
-    return robustness.frequency_threshold_sweep(fresh_summary(read_payments(spark, data_dir), CUTOFF))
+    return robustness.frequency_threshold_sweep(
+        fresh_summary(read_payments(spark, data_dir), CUTOFF)
+    )
 
 
 _COHORT_COUNTS = """
@@ -138,7 +141,8 @@ def frequency_risk_by_format(spark: SparkSession, data_dir: str) -> DataFrame:
 
 FREQUENCY_RISK_BY_FORMAT_SQL = f"""
 WITH split AS (
-    SELECT payment_format, 1 AS payments, is_laundering AS labels, frequency_type <> 'other' AS is_top
+    SELECT payment_format, 1 AS payments, is_laundering AS labels,
+           frequency_type <> 'other' AS is_top
     FROM bank_transactions p JOIN {sql.typed_days(sql.IS_MAIN)} d ON {sql.IS_OWN_DAY}),
 counts AS (SELECT payment_format, {_COHORT_COUNTS} FROM split GROUP BY 1)
 SELECT *, {sql.LIFT} FROM (SELECT *, {_BOTH_RATES} FROM counts)"""

@@ -36,7 +36,8 @@ def rate(hits: str, total: str) -> str:
 
 
 LIFT = f"{quotient('top_rate_pct', 'other_rate_pct', 12, 2)} AS lift"
-MEAN_LABEL = f"{COUNTS}, {rate('sum(is_laundering)', 'count(is_laundering)')} AS laundering_rate_pct"
+MEAN_LABEL = f"""{COUNTS},
+    {rate("sum(is_laundering)", "count(is_laundering)")} AS laundering_rate_pct"""
 POOLED_RATE = rate("sum(daily_laundering_count)", "sum(daily_transaction_count)")
 POOLED = f"""count(*) AS account_day_count,
     sum(daily_transaction_count)::BIGINT AS transaction_count,
@@ -55,7 +56,8 @@ def account_days(covered: str, payments: str = "bank_transactions") -> str:
 def typed_days(covered: str, payments: str = "bank_transactions") -> str:
     """Account-days with their `frequency_type`."""
     return f"""(
-        SELECT *, if(ntile(100) OVER ({BY_FREQUENCY}) = 1, 'high_frequency', 'other') AS frequency_type
+        SELECT *,
+               if(ntile(100) OVER ({BY_FREQUENCY}) = 1, 'high_frequency', 'other') AS frequency_type
         FROM {account_days(covered, payments)})"""
 
 
@@ -99,7 +101,8 @@ def typed(field: str) -> str:
         value = f"try_strptime({field}, '%Y/%m/%d %H:%M')"
     elif FIELD_TYPES[field] == AMOUNT:
         spelling = r"-?\d+(\.\d+)?"
-        three_places = rf"try_cast(regexp_extract({field}, '-?\d+(\.\d{{1,3}})?') AS DECIMAL(30, 3))"
+        digits = rf"regexp_extract({field}, '-?\d+(\.\d{{1,3}})?')"
+        three_places = f"try_cast({digits} AS DECIMAL(30, 3))"
         value = f"try_cast(round({three_places}, 2) AS {AMOUNT})"
     return f"CASE WHEN regexp_full_match({field}, '{spelling}') THEN {value} END"
 

@@ -14,7 +14,7 @@ from remitlens.sources.tables import FactTable
 
 
 def resume_partial_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append the raw payments that the fact table still lacks, and return them with their new ids."""
+    """Append the raw payments that the fact table still lacks, and return them with their ids."""
     raw = read_table(spark, data_dir, "raw_payments")
     return load.resume_partial_load(raw, _stored_facts(spark, data_dir)).appended
 
@@ -61,7 +61,9 @@ def summary_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the log of corrections to the stored summary, and list the account-days that change."""
     log_name = "transaction_changes"
     payments, changes = read_payments(spark, data_dir), read_table(spark, data_dir, log_name)
-    return corrections.correct_summary(_stored_summary(spark, data_dir), payments, changes, log_name)
+    return corrections.correct_summary(
+        _stored_summary(spark, data_dir), payments, changes, log_name
+    )
 
 
 SUMMARY_CORRECTIONS_SQL = f"""

@@ -23,5 +23,7 @@ def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or reuse a session. Without `master`, spark-submit decides where it runs."""
-    builder = SparkSession.builder.appName("remitlens").config(map={**_SETTINGS, **(settings or {})})
+    builder = SparkSession.builder.appName("remitlens").config(
+        map={**_SETTINGS, **(settings or {})}
+    )
     return (builder.master(master) if master else builder).getOrCreate()

@@ -46,7 +46,7 @@ class CatalogTable:
         fitting.select(*PAYMENTS).write.insertInto(self.name)
 
     def describe(self) -> DataFrame:
-        """Each column's position, type and limit as the catalog has them, and its non-null values."""
+        """Each column's position, type and limit in the catalog, and its non-null values."""
         columns = []
         for position, column in enumerate(self.spark.sql(f"DESCRIBE {self.name}").collect(), 1):
             is_text = column.data_type.startswith("varchar(")

@@ -30,7 +30,7 @@ def read_lines(
     names: Sequence[str] | None = None,
     per_line: Callable[[DataFrame], DataFrame] = lambda lines: lines,
 ) -> DataFrame:
-    """Every line of the folder's files, or of those in `names`: `file_name`, `line_no`, `line_text`.
+    """The `file_name`, `line_no` and `line_text` of all the folder's files, or those in `names`.
 
     The lines are written to scratch once, since their place in a task holds for only one run of the
     scan. `per_line` can add or change columns before that, but must keep every row in its place.
@@ -42,7 +42,7 @@ def read_lines(
     scanned = text.select(
         F.col("_metadata.file_path").alias("_path"),
         F.col("_metadata.file_block_start").alias("_split_start"),
-        F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line).alias("line_text"),
+        F.left(line, F.length(line) - line.endswith("\r").cast("int")).alias("line_text"),
     )
     worked = per_line(scanned)
     placed = materialize(worked.withColumn("_place", F.monotonically_increasing_id()))

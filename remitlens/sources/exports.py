@@ -24,13 +24,13 @@ def export_csv(rows: DataFrame, folder: str) -> str:
 
 
 def export_report(report: DataFrame, folder: str) -> DataFrame:
-    """Export an aggregated result of a few rows as one file in its order, and return it from there."""
+    """Export an aggregated result of a few rows as one ordered file, and return it from there."""
     path = export_csv(report.coalesce(1), folder)
     return read_export(report.sparkSession, path, report.schema)
 
 
 def read_export(spark: SparkSession, folder: str, schema: StructType | None = None) -> DataFrame:
-    """Read an export, or any headed CSV file. Without `schema`, types are found from the content."""
+    """Read an export, or any headed CSV file. Without `schema`, types are inferred."""
     reader = spark.read.options(**_DIALECT, multiLine=True, mode="FAILFAST")
     reader = reader.schema(schema) if schema else reader.option("inferSchema", True)
     return reader.csv(literal_path(published_path(spark, folder)))

@@ -39,12 +39,12 @@ def new_folder(spark: SparkSession) -> TemporaryFolder:
 
 
 @contextmanager
-def scope() -> Iterator[None]:
-    """Remove, on leaving the block, the folders made inside it."""
+def scope() -> Iterator[list[TemporaryFolder]]:
+    """List the folders that are made inside the block, and remove them on leaving it."""
     folders: list[TemporaryFolder] = []
     token = _scoped_folders.set(folders)
     try:
-        yield
+        yield folders
     finally:
         _scoped_folders.reset(token)
         for folder in folders:

@@ -164,7 +164,7 @@ class FactTable(IdBlockTable):
     schema = {**PAYMENTS, **origin}
 
     def highest_id(self) -> int:
-        """The highest id ever stored, or 0. It needs no scan, and a deleted id is never used again."""
+        """The highest id ever stored, or 0. It needs no scan, and a deleted id isn't reused."""
         return self.properties.get("highest_id") or 0
 
     def arrange(self, rows: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ WRITE_ID = "write_id"
 
 
 class VersionedFolder:
-    """The version of a folder that was newest when it was opened, or that it has since committed."""
+    """The version of a folder that was newest on opening, or that was since committed here."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.root = Location(spark, path)
@@ -52,7 +52,9 @@ class VersionedFolder:
             if write.startswith(f"{WRITE_ID}=") and write not in used_writes:
                 unused.append(write)
             elif write in used_writes and write not in self.live:
-                partitions = (f"{write}/{name}" for name in (self.root / write).names() if "=" in name)
+                partitions = (
+                    f"{write}/{name}" for name in (self.root / write).names() if "=" in name
+                )
                 unused.extend(sorted(set(partitions) - set(self.live)))
         return [f"{self.root}/{folder}" for folder in unused]
 

@@ -33,8 +33,8 @@ def raise_alerts(
 ) -> StreamingQuery:
     """Validate a stream of raw payments and append an alert for each that reaches its threshold.
 
-    Thresholds are taken from `history` at the first start and stored, so a restart judges by the same
-    ones. Spark's file sink makes each alert appear exactly once.
+    Thresholds are taken from `history` at the first start and stored, so a restart judges by the
+    same ones. Spark's file sink makes each alert appear exactly once.
     """
     thresholds = ThresholdTable(history.sparkSession, f"{folder}/thresholds")
     if not thresholds.exists:
@@ -45,7 +45,9 @@ def raise_alerts(
         .where(F.col("amount_paid") >= F.col("threshold"))
         .select(*ALERTS)
     )
-    writer = alerts.writeStream.format("parquet").option("checkpointLocation", f"{folder}/_checkpoint")
+    writer = alerts.writeStream.format("parquet").option(
+        "checkpointLocation", f"{folder}/_checkpoint"
+    )
     return with_trigger(writer, every).start(f"{folder}/alerts")
 
 

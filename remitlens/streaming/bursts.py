@@ -14,7 +14,7 @@ from remitlens.streaming.batches import Position, for_each_batch
 
 
 class BurstTable(DailyTable):
-    """Every run of payments without a long gap. Short runs stay, since late payments may grow them."""
+    """Every run of payments without a long gap. Short ones stay: late payments may grow them."""
 
     schema = {
         "from_bank": "string",

@@ -21,6 +21,8 @@ def maintain_latest_changes(
     """Upsert each batch of changes, in whatever order and however often they arrive."""
 
     def update(batch: DataFrame, position: Position) -> None:
-        merge_once(table, batch, lambda stored, new: latest_changes(stored.unionByName(new)), position)
+        merge_once(
+            table, batch, lambda stored, new: latest_changes(stored.unionByName(new)), position
+        )
 
     return for_each_batch(changes.select(*CHANGES), table, update, every)

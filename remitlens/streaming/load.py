@@ -33,8 +33,8 @@ def load_incremental(
 ) -> StreamingQuery:
     """Start loading the files in a folder. A chunk with an invalid line is refused and recorded.
 
-    Each commit takes the next `chunks_per_commit` chunks of every file in the batch, and survives any
-    later failure. A restart goes on after the last commit.
+    Each commit takes the next `chunks_per_commit` chunks of every file in the batch, and survives
+    any later failure. A restart goes on after the last commit.
     """
     if min(chunk_size, chunks_per_commit) < 1:
         raise ValueError("chunk_size and chunks_per_commit must be at least 1")
@@ -44,7 +44,10 @@ def load_incremental(
             return
         # A batch that was begun is finished with the sizes that it was begun with.
         is_begun = not position.is_new_to(facts)
-        size, per_commit = facts.properties["chunking"] if is_begun else (chunk_size, chunks_per_commit)
+        size, per_commit = facts.properties["chunking"] if is_begun else (
+            chunk_size,
+            chunks_per_commit,
+        )
         delivery = Delivery(spark, input_folder, names)
         lines = scratch.save(_in_chunks(delivery, size), chunks=F.max("chunk_no"))
         chunks = scratch.materialize(_judge_chunks(lines.rows))
@@ -52,7 +55,9 @@ def load_incremental(
             here = replace(position, step=step)
             in_step = F.col("chunk_no").between(step * per_commit + 1, (step + 1) * per_commit)
             if here.is_new_to(facts):
-                rows = _number_rows(lines.rows.where(in_step), chunks.where(in_step), facts.highest_id())
+                rows = _number_rows(
+                    lines.rows.where(in_step), chunks.where(in_step), facts.highest_id()
+                )
                 facts.append(rows, chunking=[size, per_commit], **here.properties)
             if here.is_new_to(audit):
                 audit.append(chunks.where(in_step), **here.properties)
@@ -64,7 +69,9 @@ def _in_chunks(delivery: Delivery, size: int) -> DataFrame:
     """The data lines with their `chunk_no` and their `place` in that chunk, both from 1."""
     placed = with_rank(delivery.data_lines.drop("line_text"), ["file_name"], ["line_no"], "place")
     place = F.col("place")
-    return placed.withColumns({"chunk_no": ceil_quotient(place, size), "place": (place - 1) % size + 1})
+    return placed.withColumns(
+        {"chunk_no": ceil_quotient(place, size), "place": (place - 1) % size + 1}
+    )
 
 
 def _judge_chunks(lines: DataFrame) -> DataFrame:
@@ -77,7 +84,9 @@ def _judge_chunks(lines: DataFrame) -> DataFrame:
     is_sound = F.col("invalid_count") == 0
     judged = chunks.withColumn("status", F.when(is_sound, "committed").otherwise("refused"))
     written = sum_so_far(F.when(is_sound, F.col("line_count")))
-    return with_running(scratch.materialize(judged), ["file_name"], ["chunk_no"], rows_written=written)
+    return with_running(
+        scratch.materialize(judged), ["file_name"], ["chunk_no"], rows_written=written
+    )
 
 
 def _number_rows(lines: DataFrame, chunks: DataFrame, highest_id: int) -> DataFrame:

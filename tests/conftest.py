@@ -33,7 +33,7 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def cramped(spark):
-    """A session in which a few rows already count as a hot key, so they take the paths of huge ones."""
+    """A session in which a few rows already make a hot key, and take the paths of huge inputs."""
     session = spark.newSession()
     session.conf.set(ROWS_PER_TASK_SETTING, 20)
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)

@@ -16,7 +16,17 @@ from tests.builders import HEADER, arrow_table, at
 
 _ODD_ACCOUNTS = ["", "a1", "Á1", "A1 ", "NA", "null", "80E10", "Ａ", "\U0001f4b6" * 40, "x" * 41]
 _ODD_CURRENCIES = ["mark", "Márk", "Mark ", "", "Solo"]
-_ODD_FORMATS = ['say "hi"', '"', "a,b", "back\\", "two\nlines", "cr\r\nlf\r", " pad ", "#", "y" * 30 + " "]
+_ODD_FORMATS = [
+    'say "hi"',
+    '"',
+    "a,b",
+    "back\\",
+    "two\nlines",
+    "cr\r\nlf\r",
+    " pad ",
+    "#",
+    "y" * 30 + " ",
+]
 _ODD_AMOUNTS = ["0", "-5.25", "-0.01", "999999999999999999.99", "999999999999999999.98"]
 _ODD_TIMES = [
     at(11, 0, 0),
@@ -27,7 +37,12 @@ _ODD_TIMES = [
     datetime(1000, 1, 1, 3, 0),
 ]
 _BAD_TEXTS = {
-    "transaction_time": ["2022/02/30 00:00", "2022/09/01 24:00", "2022/09/01 00:08:09", "0999/1/1 0:0"],
+    "transaction_time": [
+        "2022/02/30 00:00",
+        "2022/09/01 24:00",
+        "2022/09/01 00:08:09",
+        "0999/1/1 0:0",
+    ],
     "amount_paid": ["1e3", "+1", " 1", "1.", ".5", "١", "999999999999999999.995", "9" * 50, "1\t"],
     "amount_received": ["NaN", "1,250.00"],
     "is_laundering": ["1.0", "128", "-129", "yes", "+1"],
@@ -36,7 +51,15 @@ _BAD_TEXTS = {
 }
 _UNUSUAL_TEXTS = {
     "transaction_time": ["2022/9/2 0:5", "2024/2/29 23:59", "2022/09/11 00:30"],
-    "amount_paid": ["0.004999", "0.005", "-0.005", "-0", "007.10", "0.000000009", "2.00499999999999"],
+    "amount_paid": [
+        "0.004999",
+        "0.005",
+        "-0.005",
+        "-0",
+        "007.10",
+        "0.000000009",
+        "2.00499999999999",
+    ],
     "is_laundering": ["-0", "0000001", "127", "-128"],
 }
 
@@ -53,7 +76,8 @@ def build() -> dict[str, pa.Table]:
         "exchange_rates": _quotes(chance),
     }
     return {
-        name: arrow_table(TABLES[name], chance.sample(rows, len(rows))) for name, rows in tables.items()
+        name: arrow_table(TABLES[name], chance.sample(rows, len(rows)))
+        for name, rows in tables.items()
     }
 
 
@@ -63,7 +87,9 @@ def _mostly(chance: random.Random, usual, odd_values: list):
 
 def _time(chance: random.Random) -> datetime | None:
     day = chance.choice([1, 1, 1, 1, 2, 2, 2, 3, 5, 8, 10, 11, 12])
-    return _mostly(chance, at(day, chance.choice([0, 1, 12, 23]), chance.choice([0, 30, 59])), _ODD_TIMES)
+    return _mostly(
+        chance, at(day, chance.choice([0, 1, 12, 23]), chance.choice([0, 30, 59])), _ODD_TIMES
+    )
 
 
 def _fields(chance: random.Random) -> dict:
@@ -114,7 +140,16 @@ def _lines(chance: random.Random, stored: list[dict]) -> list[tuple]:
         return [",".join(map(spell, _raw(chance, stored, 0.1).values())) for _ in range(count)]
 
     first, second = some(2)
-    broken = [first + ",", first[:30], '"' + first, '"a"b' + first, first + "\r", HEADER, "# note", "\t"]
+    broken = [
+        first + ",",
+        first[:30],
+        '"' + first,
+        '"a"b' + first,
+        first + "\r",
+        HEADER,
+        "# note",
+        "\t",
+    ]
     files = {
         "A b+c%20.csv": ["﻿" + HEADER, *broken, "", "  ", None, *some(250)],
         "_hidden.csv": [HEADER, first, second],
@@ -132,7 +167,11 @@ def _changes(chance: random.Random, stored: list[dict]) -> list[dict]:
     changes = []
     for change_id in range(300):
         is_deleted = chance.random() < 0.3
-        header = {"change_id": change_id, "transaction_id": chance.choice(ids), "is_deleted": is_deleted}
+        header = {
+            "change_id": change_id,
+            "transaction_id": chance.choice(ids),
+            "is_deleted": is_deleted,
+        }
         fields = {} if is_deleted else _fields(chance)
         changes.append({**header, "changed_at": at(chance.randint(20, 22)), **fields})
     return changes + changes[:30]
@@ -140,13 +179,17 @@ def _changes(chance: random.Random, stored: list[dict]) -> list[dict]:
 
 def _inquiries(chance: random.Random, stored: list[dict]) -> list[tuple]:
     asked = enumerate(chance.choices(stored, k=150))
-    periods = [(n, row["from_bank"], row["from_account"], _time(chance), _time(chance)) for n, row in asked]
+    periods = [
+        (n, row["from_bank"], row["from_account"], _time(chance), _time(chance)) for n, row in asked
+    ]
     return [*periods, (-1, "01", "A1", None, None), (-2, "no", "one", None, None)]
 
 
 def _quotes(chance: random.Random) -> list[tuple]:
     def quote(quote_id: int) -> tuple:
         currency = _mostly(chance, chance.choice(["Mark", "Peso"]), [""])
-        return quote_id, currency, _time(chance), _mostly(chance, Decimal(chance.randrange(999)) / 200, [])
+        return quote_id, currency, _time(chance), _mostly(
+            chance, Decimal(chance.randrange(999)) / 200, []
+        )
 
     return [quote(quote_id) for quote_id in range(90)]

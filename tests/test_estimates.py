@@ -63,7 +63,9 @@ def test_counts_are_exact_for_the_estimated_threshold(outcome):
 @pytest.mark.parametrize("query", [queries.approx_active_accounts])
 def test_active_accounts_are_within_five_percent(outcome):
     paid = [(payer, time.date()) for payer, time in payers(outcome.payments) if time]
-    assert sorted(row[:2] for row in outcome.rows) == sorted(Counter(day for _, day in paid).items())
+    assert sorted(row[:2] for row in outcome.rows) == sorted(
+        Counter(day for _, day in paid).items()
+    )
     for day, _, active, to_date in outcome.rows:
         exact = [len({p for p, d in paid if d == day}), len({p for p, d in paid if d <= day})]
         assert [active, to_date] == pytest.approx(exact, rel=0.05, abs=2)
@@ -84,7 +86,9 @@ def test_heavy_senders_are_all_found_and_nearly_counted(outcome):
 @pytest.mark.parametrize("is_heavy", ["id < 2000", "id >= 398000", "id % 200 = 0"])
 def test_a_sender_at_the_limit_is_found_among_far_more_accounts_than_counters(spark, is_heavy):
     account = F.when(F.expr(is_heavy), "1:heavy").otherwise(F.col("id").cast("string"))
-    rows = spark.range(400_000).select(F.lit("a:b").alias("from_bank"), account.alias("from_account"))
+    rows = spark.range(400_000).select(
+        F.lit("a:b").alias("from_bank"), account.alias("from_account")
+    )
     assert rows_of(estimates.heavy_senders(rows)) == [
         ("a:b", "1:heavy", pytest.approx(2000, abs=400), 400_000)
     ]

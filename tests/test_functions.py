@@ -33,7 +33,12 @@ SPELLINGS = {
         "999999999999999999.994": Decimal("999999999999999999.99"),
         **dict.fromkeys(["999999999999999999.995", "1e3", "+1", " 1", "1.", ".5", "١", "NaN"]),
     },
-    "is_laundering": {"2": 2, "-128": -128, "007": 7, **dict.fromkeys(["128", "1.0", "true", "1 "])},
+    "is_laundering": {
+        "2": 2,
+        "-128": -128,
+        "007": 7,
+        **dict.fromkeys(["128", "1.0", "true", "1 "]),
+    },
     "from_bank": {
         **{text: text for text in ["001", "NA", " ", "\U0001f4b6" * 20]},
         **dict.fromkeys(["b" * 21, "b" * 20 + " ", ""]),

@@ -34,9 +34,12 @@ def returned_and_scanned(result):
 
 
 def test_a_time_range_reads_only_its_days(layer):
-    assert returned_and_scanned(layer.by_time().between(date(2022, 9, 2), date(2022, 9, 4))) == (500, 500)
+    two_days = layer.by_time().between(date(2022, 9, 2), date(2022, 9, 4))
+    assert returned_and_scanned(two_days) == (500, 500)
     within_days = layer.by_time().between(at(2, 9), at(3, 10))
-    assert within_days.count() == sum(at(2, 9) <= row["transaction_time"] < at(3, 10) for row in ROWS)
+    assert within_days.count() == sum(
+        at(2, 9) <= row["transaction_time"] < at(3, 10) for row in ROWS
+    )
 
 
 def test_an_account_is_read_from_a_few_files_in_time_order(layer):
@@ -48,7 +51,9 @@ def test_an_account_is_read_from_a_few_files_in_time_order(layer):
 
 
 def test_large_amounts_of_one_currency_skip_the_other_files(layer):
-    returned, scanned = returned_and_scanned(layer.by_currency_amount().at_least("X", Decimal("1900.00")))
+    returned, scanned = returned_and_scanned(
+        layer.by_currency_amount().at_least("X", Decimal("1900.00"))
+    )
     assert returned == 50 and scanned <= len(ROWS) / 3
 
 

@@ -51,7 +51,9 @@ def test_a_batch_takes_each_file_whole_or_not_at_all_and_continues_the_ids(spark
     assert (loaded.first_id, rows_of(loaded.refused)) == (41, [("bad.csv", 2, 3, "is_laundering")])
 
 
-def test_a_quarantining_load_finishes_after_a_stop_and_takes_only_new_files(spark, warehouse, tmp_path):
+def test_a_quarantining_load_finishes_after_a_stop_and_takes_only_new_files(
+    spark, warehouse, tmp_path
+):
     folder = deliver(tmp_path / "in", "b.csv", line("B"), HEADER, '"open')
     delivery, facts = load.Delivery(spark, folder), warehouse.facts()
     with stopping(facts):

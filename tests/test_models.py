@@ -64,7 +64,8 @@ def test_every_later_payment_is_scored_and_labelled_ones_score_higher(outcome, l
 
 def test_scores_ignore_later_labels_and_come_back_from_the_saved_model(spark, data_dirs, tmp_path):
     rows = read_payments(spark, data_dirs["sf0.001"])
-    is_later, label = F.expr("transaction_time >= timestamp_ntz'2022-09-08'"), F.col("is_laundering")
+    is_later = F.expr("transaction_time >= timestamp_ntz'2022-09-08'")
+    label = F.col("is_laundering")
     flipped = rows.withColumn("is_laundering", F.when(is_later, 1 - label).otherwise(label))
     scores, area = score_later_payments(rows, str(tmp_path / "true"))
     _, flipped_area = score_later_payments(flipped.repartition(3), str(tmp_path / "flipped"))
@@ -93,13 +94,19 @@ def test_segments_are_tight_and_accounts_are_in_the_nearest(outcome):
     means = np.array([points[segments == segment].mean(axis=0) for segment in range(6)])
     nearest = ((points[:, None] - means) ** 2).sum(axis=2).argmin(axis=1)
     assert (nearest == segments).mean() >= 0.9
-    assert ((points - means[segments]) ** 2).sum() <= ((points - points.mean(axis=0)) ** 2).sum() / 4
+    assert ((points - means[segments]) ** 2).sum() <= (
+        (points - points.mean(axis=0)) ** 2
+    ).sum() / 4
     assert list(means[:, 0]) == sorted(means[:, 0])
 
 
 def test_fewer_kinds_of_account_than_segments(spark):
     rows = payments(spark, payment(1, "A"), payment(2, "B"), payment(3, "C"), payment(4, "C"))
-    assert rows_of(account_segments(rows), "from_account", "segment") == [("A", 0), ("B", 0), ("C", 1)]
+    assert rows_of(account_segments(rows), "from_account", "segment") == [
+        ("A", 0),
+        ("B", 0),
+        ("C", 1),
+    ]
 
 
 def test_a_break_in_habit_outscores_an_account_that_is_always_busy(spark):
@@ -107,7 +114,9 @@ def test_a_break_in_habit_outscores_an_account_that_is_always_busy(spark):
     always_busy = [("busy", at(day), 12) for day in range(1, 11)] * 30
     planted = [("A3", at(4), 12)] * 30 + [("A7", at(9), 90_000)]
     made = enumerate(usual + always_busy + planted)
-    rows = payments(spark, *(payment(n, who, time=when, amount=paid) for n, (who, when, paid) in made))
+    rows = payments(
+        spark, *(payment(n, who, time=when, amount=paid) for n, (who, when, paid) in made)
+    )
     top = account_day_anomalies(rows).orderBy(F.desc("anomaly_score")).limit(2)
     assert rows_of(top, "from_account", "transaction_date", "main_trait") == [
         ("A3", at(4).date(), "payments"),
@@ -118,7 +127,9 @@ def test_a_break_in_habit_outscores_an_account_that_is_always_busy(spark):
 @pytest.mark.parametrize("tables", ["odd"])
 @pytest.mark.parametrize("query", [queries.account_day_anomalies])
 def test_every_account_day_gets_a_finite_score(outcome):
-    days = run_sql(f"FROM {sql.account_days(f'{sql.HAS_TIME} AND {sql.HAS_PAYER}')}", outcome.data_dir)
+    days = run_sql(
+        f"FROM {sql.account_days(f'{sql.HAS_TIME} AND {sql.HAS_PAYER}')}", outcome.data_dir
+    )
     assert sorted(row[:4] for row in outcome.rows) == sorted(
         tuple(row.values())[:4] for row in days.to_pylist()
     )

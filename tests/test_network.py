@@ -8,6 +8,7 @@ import pytest
 
 from remitlens.plans import network
 from remitlens.queries import network as queries
+from remitlens.sources import scratch
 from tests.builders import at, payment, payments, rows_of
 
 on_all_tables = pytest.mark.parametrize("tables", ["sf0.001", "odd", "empty"])
@@ -46,7 +47,9 @@ def expected_circles(rows):
 
 
 def expected_trace(rows):
-    timed = sorted((row for row in rows if row["transaction_time"]), key=lambda r: r["transaction_time"])
+    timed = sorted(
+        (row for row in rows if row["transaction_time"]), key=lambda r: r["transaction_time"]
+    )
     reached, direct = {}, set()
     for payer, payee, row in links(timed):
         time = row["transaction_time"]
@@ -106,9 +109,13 @@ def test_a_hub_does_not_pull_close_knit_groups_into_one_community(spark):
     groups = [[f"{letter}{n}" for n in range(6)] for letter in "ABCDE"]
     pairs = [pair for group in groups for pair in permutations(group, 2)]
     pairs += [("hub", account) for group in groups for account in group] * 3
-    found = network.account_communities(payments(spark, *(payment(n, *p) for n, p in enumerate(pairs))))
+    found = network.account_communities(
+        payments(spark, *(payment(n, *p) for n, p in enumerate(pairs)))
+    )
     community = dict(rows_of(found, "account", "community_account"))
-    assert [{community[account] for account in group} for group in groups] == [{g[0]} for g in groups]
+    assert [{community[account] for account in group} for group in groups] == [
+        {g[0]} for g in groups
+    ]
 
 
 def test_long_rings_joined_one_way_stay_separate_circles(spark):
@@ -121,6 +128,16 @@ def test_long_rings_joined_one_way_stay_separate_circles(spark):
     assert Counter(row[3:] for row in found) == {("A00", 40): 40, ("B00", 40): 40}
 
 
+@pytest.mark.parametrize("analysis", [network.laundering_networks, network.circular_flow_groups])
+def test_a_long_two_way_chain_takes_far_fewer_steps_than_it_has_links(spark, analysis):
+    chain = [f"A{n:03d}" for n in range(400)]
+    pairs = [*pairwise(chain), *pairwise(reversed(chain))]
+    rows = payments(spark, *(payment(n, *pair, label=1) for n, pair in enumerate(pairs)))
+    with scratch.scope() as written:
+        assert {row[2:] for row in analysis(rows).collect()} == {("01", "A000", 400)}
+    assert len(written) < 40
+
+
 def test_a_trace_needs_strictly_later_payments_and_keeps_the_earliest_arrival(spark):
     times = [at(1) + timedelta(minutes=n) for n in range(10)]
     rows = payments(

@@ -1,6 +1,7 @@
 """The skew-proof operators equal Spark's plain windows, and really do spread a hot group."""
 
 import random
+from functools import partial
 
 import pytest
 from pyspark.sql import Window
@@ -21,7 +22,9 @@ def rows(request):
     kinds = [kind for kind, size in GROUP_SIZES.items() for _ in range(size)]
     chance.shuffle(kinds)
     values = [None, -(10**15), -3, 0, 1, 2, 1000, 1001, 10**17, 10**17 + 1]
-    made = [(n, kind, 5 if kind == "tied" else chance.choice(values)) for n, kind in enumerate(kinds)]
+    made = [
+        (n, kind, 5 if kind == "tied" else chance.choice(values)) for n, kind in enumerate(kinds)
+    ]
     schema = {"id": "bigint", "kind": "string", "value": "bigint"}
     return frame(request.getfixturevalue(request.param), schema, made)
 
@@ -51,7 +54,7 @@ def test_the_top_tile_holds_a_hundredth_rounded_up_and_ties_go_to_the_lowest_key
 
 def test_sums_by_band_equal_sums_by_ntile(rows):
     summed = selection.sum_by_band(
-        rows, BY_VALUE, lambda rank, size: ranking.tile_of(rank, size, 3), {"ids": F.col("id")}, ["kind"]
+        rows, BY_VALUE, partial(ranking.tile_of, tiles=3), {"ids": F.col("id")}, ["kind"]
     )
     tiled = rows.withColumn("tile", F.ntile(3).over(plain_window()))
     assert rows_of(summed) == rows_of(tiled.groupBy("kind", "tile").sum("id"))
@@ -85,7 +88,12 @@ def test_as_of_join_takes_the_latest_match_and_the_highest_tie(cramped, strictly
     quotes = [("a", 1, 9, "early"), ("a", 5, 2, "revised"), ("a", 5, 1, "first")]
     right = frame(cramped, {**key, "id": "bigint", "note": "string"}, quotes)
     joined = running.as_of_join(left, right, ["kind"], "time", "id", strictly_earlier)
-    assert [row[2] for row in rows_of(joined, *key, "match.note")] == [None, at_five, "revised", None]
+    assert [row[2] for row in rows_of(joined, *key, "match.note")] == [
+        None,
+        at_five,
+        "revised",
+        None,
+    ]
 
 
 def test_a_group_with_a_third_of_the_rows_is_cut_into_even_slices(spark):
@@ -98,7 +106,9 @@ def test_a_group_with_a_third_of_the_rows_is_cut_into_even_slices(spark):
 
 
 def test_a_hub_sends_along_each_of_its_edges_once_from_many_tasks(cramped):
-    edges = cramped.range(400).select((F.col("id") % 2 * F.col("id")).alias("src"), F.col("id").alias("dst"))
+    edges = cramped.range(400).select(
+        (F.col("id") % 2 * F.col("id")).alias("src"), F.col("id").alias("dst")
+    )
     with Adjacency(edges) as adjacency:
         sent = adjacency.send(cramped.range(1).toDF("vertex"))
         arrivals = rows_of(sent.select("vertex", F.spark_partition_id()))

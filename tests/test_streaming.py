@@ -15,10 +15,11 @@ from tests.comparison import assert_matches_sql
 
 @pytest.fixture
 def in_two_runs(spark, data_dirs, tmp_path):
-    """Feed a job half of an odd table, make Spark forget that it did, and restart with all of it."""
+    """Feed a job half of an odd table, make Spark forget that, and restart with all of it."""
 
     def feed(name, start, checkpoint):
-        table, folder = pq.read_table(f"{data_dirs['odd']}/{name}.parquet"), tmp_path / f"{name}.parquet"
+        table = pq.read_table(f"{data_dirs['odd']}/{name}.parquet")
+        folder = tmp_path / f"{name}.parquet"
         folder.mkdir()
         pq.write_table(table.slice(0, len(table) // 2), folder / "first.parquet")
         start(stream_table(spark, tmp_path, name)).awaitTermination()
@@ -35,9 +36,14 @@ def in_two_runs(spark, data_dirs, tmp_path):
 
 def test_summary_and_daily_risk(spark, data_dirs, tmp_path, in_two_runs):
     def tables():
-        return SummaryTable(spark, tmp_path / "days"), summaries.DailyRiskTable(spark, tmp_path / "risk")
+        return SummaryTable(spark, tmp_path / "days"), summaries.DailyRiskTable(
+            spark, tmp_path / "risk"
+        )
 
-    in_two_runs("bank_transactions", lambda s: summaries.maintain_daily_risk(s, *tables()), tmp_path / "days")
+    def start(stream):
+        return summaries.maintain_daily_risk(stream, *tables())
+
+    in_two_runs("bank_transactions", start, tmp_path / "days")
     days, risk = (table.read() for table in tables())
     stored = days.select(*ACCOUNT_DAYS).toArrow()
     assert_matches_sql(stored, streams.STREAM_DAILY_ACCOUNT_STATS_SQL, data_dirs["odd"])
@@ -71,7 +77,9 @@ def test_summary_and_daily_risk(spark, data_dirs, tmp_path, in_two_runs):
     ],
     ids=["windows", "bursts", "changes"],
 )
-def test_merged_table(spark, data_dirs, tmp_path, in_two_runs, source, job, table_type, reader, statement):
+def test_merged_table(
+    spark, data_dirs, tmp_path, in_two_runs, source, job, table_type, reader, statement
+):
     path = tmp_path / "table"
     in_two_runs(source, lambda stream: job(stream, table_type(spark, path)), path)
     stored = getattr(table_type(spark, path), reader)()
@@ -81,35 +89,46 @@ def test_merged_table(spark, data_dirs, tmp_path, in_two_runs, source, job, tabl
 def test_alerts_keep_their_first_thresholds(spark, data_dirs, tmp_path, in_two_runs):
     history, folder = read_payments(spark, data_dirs["odd"]), tmp_path / "alerts"
     histories = iter([history, history.limit(1)])
-    in_two_runs("raw_payments", lambda raw: alerts.raise_alerts(raw, next(histories), folder), folder)
+    in_two_runs(
+        "raw_payments", lambda raw: alerts.raise_alerts(raw, next(histories), folder), folder
+    )
     raised = alerts.read_alerts(spark, folder).toArrow()
     assert_matches_sql(raised, streams.STREAM_LARGE_PAYMENT_ALERTS_SQL, data_dirs["odd"])
 
 
 def test_a_late_payment_joins_two_bursts_across_midnight(spark, tmp_path):
-    table, folder = bursts.BurstTable(spark, tmp_path / "bursts"), tmp_path / "bank_transactions.parquet"
+    table = bursts.BurstTable(spark, tmp_path / "bursts")
+    folder = tmp_path / "bank_transactions.parquet"
     folder.mkdir()
     for name, times in {"early": [at(1, 23, 40), at(2, 0, 40)] * 3, "late": [at(2, 0, 10)]}.items():
-        pq.write_table(arrow_table(PAYMENTS, [payment(0, time=time) for time in times]), folder / name)
-        bursts.maintain_bursts(stream_table(spark, tmp_path, "bank_transactions"), table).awaitTermination()
+        pq.write_table(
+            arrow_table(PAYMENTS, [payment(0, time=time) for time in times]), folder / name
+        )
+        stream = stream_table(spark, tmp_path, "bank_transactions")
+        bursts.maintain_bursts(stream, table).awaitTermination()
     assert rows_of(table.read()) == [("01", "A", at(1, 23, 40), at(2, 0, 40), 7, 0)]
 
 
 def test_a_table_filled_from_another_checkpoint_is_refused(spark, data_dirs, tmp_path):
     summary = SummaryTable(spark, tmp_path)
     summary.folder.commit([], stream_id="another", stream_position=[0, 0])
-    query = summaries.maintain_summary(stream_table(spark, data_dirs["odd"], "bank_transactions"), summary)
+    query = summaries.maintain_summary(
+        stream_table(spark, data_dirs["odd"], "bank_transactions"), summary
+    )
     with pytest.raises(Exception, match="another checkpoint"):
         query.awaitTermination()
 
 
-def test_committed_chunks_survive_a_stop_and_the_load_goes_on_after_them(spark, warehouse, tmp_path):
+def test_committed_chunks_survive_a_stop_and_the_load_goes_on_after_them(
+    spark, warehouse, tmp_path
+):
     # The lines are made up, and the third is broken on purpose.
     lines = [line("A1"), "", line("A2"), line(label="?"), line("refused"), line("A3")]
     folder = deliver(tmp_path / "in", "a b.csv", *lines)
 
     def run(audit, chunk_size):
-        load_incremental(spark, folder, warehouse.facts(), audit, chunk_size, 2, 1).awaitTermination()
+        sizes = {"chunk_size": chunk_size, "chunks_per_commit": 2, "files_per_batch": 1}
+        load_incremental(spark, folder, warehouse.facts(), audit, **sizes).awaitTermination()
 
     audit = warehouse.load_audit()
     with stopping(audit):

@@ -6,7 +6,13 @@ import pytest
 
 from remitlens.errors import TableStateError
 from remitlens.jobs import corrections
-from remitlens.jobs.summary import SummaryTable, build_summary, refresh_summary, sync_summary, tail_sensitivity
+from remitlens.jobs.summary import (
+    SummaryTable,
+    build_summary,
+    refresh_summary,
+    sync_summary,
+    tail_sensitivity,
+)
 from remitlens.plans.account_days import summarise
 from remitlens.schema import CHANGES
 from tests.builders import at, frame, payment, payments, rows_of, stopping
@@ -25,7 +31,9 @@ def test_a_named_summary_keeps_its_cutoff_and_is_replaced_only_on_request(spark,
     build_summary(rows, reopened, date(2022, 9, 2), rebuild=True)
     assert rows_of(spark.table("named.days"), "transaction_date") == [(date(2022, 9, 1),)]
     assert ("cutoff", "2022-09-02") in rows_of(spark.sql("SHOW TBLPROPERTIES named.days"))
-    assert rows_of(tail_sensitivity(SummaryTable(spark, tmp_path), rows), "transaction_count") == [(3,)]
+    assert rows_of(
+        tail_sensitivity(SummaryTable(spark, tmp_path), rows), "transaction_count"
+    ) == [(3,)]
 
 
 def test_the_name_of_another_table_is_refused(spark, tmp_path):
@@ -59,7 +67,9 @@ def test_corrections_reach_both_tables_after_a_stop_between_them(spark, warehous
         {"transaction_id": 1, "is_deleted": True},
         payment(3, "moved", time=at(3), label=1, is_deleted=False),
     ]
-    changes = frame(spark, CHANGES, [{"change_id": n, "changed_at": at(20), **c} for n, c in enumerate(log)])
+    changes = frame(
+        spark, CHANGES, [{"change_id": n, "changed_at": at(20), **c} for n, c in enumerate(log)]
+    )
     with stopping(facts):
         corrections.correct(facts, summary, changes, "week 38")
     assert warehouse.payments().count() == 3
