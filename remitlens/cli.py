@@ -13,7 +13,7 @@ from remitlens import defaults
 from remitlens.jobs import corrections, reporting
 from remitlens.jobs.analytics_layer import build_analytics_layer
 from remitlens.jobs.load import Delivery, load_batch, load_with_quarantine, reconcile_load
-from remitlens.jobs.sample import write_sample
+from remitlens.jobs.sample import leading_files, write_sample
 from remitlens.jobs.summary import refresh_summary, sync_summary
 from remitlens.jobs.warehouse import Warehouse
 from remitlens.plans.cleaning import as_delivered_text
@@ -21,7 +21,6 @@ from remitlens.plans.profiles import label_distribution, load_profile
 from remitlens.queries import all_queries
 from remitlens.session import build_session
 from remitlens.sources.database import URL_VARIABLE, Database, DatabaseTable
-from remitlens.sources.delivery import read_lines
 from remitlens.sources.exports import export_csv
 from remitlens.streaming.load import load_incremental
 
@@ -35,7 +34,7 @@ def run(spark: SparkSession, source: str, warehouse: str, cutoff: date, tiles: i
 
 def sample(spark: SparkSession, source: str, output: str, size: int) -> None:
     """Copy the first data lines of a folder of CSV files to a development sample."""
-    write_sample(read_lines(spark, source), output, size)
+    write_sample(leading_files(spark, source, size), output, size)
 
 
 def load(spark: SparkSession, source: str, warehouse: str) -> None:
@@ -125,6 +124,13 @@ def send(spark: SparkSession, warehouse: str, table: str) -> None:
     target.append(Warehouse(spark, warehouse).payments())
 
 
+def compact(spark: SparkSession, warehouse: str) -> None:
+    """Merge the small pieces that many loads leave. Stop any running load first."""
+    tables = Warehouse(spark, warehouse)
+    for table in (tables.facts(), tables.quarantine(), tables.load_audit()):
+        table.compact()
+
+
 def unused(spark: SparkSession, warehouse: str) -> None:
     """List the folders that no current table or export reads. Nothing is deleted."""
     for path in Warehouse(spark, warehouse).unused_folders():
@@ -156,6 +162,7 @@ _COMMANDS = (
     report,
     export,
     send,
+    compact,
     unused,
     query,
 )

@@ -11,6 +11,7 @@ from remitlens.operators.ranking import first_rows, with_rank
 from remitlens.plans.cleaning import is_data_line
 from remitlens.schema import FIELDS, LINE_PLACE
 from remitlens.sources.delivery import read_lines
+from remitlens.sources.filesystem import Location
 from remitlens.sources.scratch import materialize
 from remitlens.sources.tables import sorted_across_files
 from remitlens.sources.versions import publish, published_path
@@ -27,6 +28,17 @@ _VERBATIM = {
 _log = logging.getLogger(__name__)
 
 
+def leading_files(spark: SparkSession, folder: str, size: int) -> DataFrame:
+    """The lines of a folder's first files, reading more of them only until they hold `size`."""
+    names, count = Location(spark, folder).data_names(), 1
+    while count < len(names):
+        lines = read_lines(spark, folder, names[:count])
+        if lines.where(is_data_line()).count() >= size:
+            return lines
+        count *= 8
+    return read_lines(spark, folder)
+
+
 def first_data_lines(lines: DataFrame, size: int) -> DataFrame:
     """The first `size` data lines in file order, with their `position`."""
     first = first_rows(lines.where(is_data_line()), [], list(LINE_PLACE), size, "position")

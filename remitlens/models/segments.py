@@ -21,31 +21,48 @@ def account_segments(
     most the share `good_enough` of the spread is left within the segments; the best start is kept.
     """
     logs = [F.log1p(name) for name in FIGURES]
-    accounts = scratch.save(
-        payments.dropna(subset=PAYER)
-        .groupBy(*PAYER)
-        .agg(
-            F.count("*").alias("transaction_count"),
-            F.count_distinct(payment_date()).alias("active_days"),
-            F.count_distinct(*PAYEE).alias("payee_count"),
-        ),
-        spread=F.count("*") * sum(map(F.var_pop, logs)),
-    )
+    accounts = scratch.save(_activity(payments), spread=F.count("*") * sum(map(F.var_pop, logs)))
     if not accounts.figures["spread"]:
         return accounts.rows.withColumn("segment", F.lit(0))
 
-    points = accounts.rows.withColumn("features", array_to_vector(F.array(*logs)))
+    point = array_to_vector(F.array(*logs))
+    training = _weighted_kinds(accounts).withColumn("features", point)
     models = []
     for seed in range(max_starts):
-        models.append(KMeans(k=segments, seed=seed, maxIter=40, tol=1e-2).fit(points))
+        k_means = KMeans(k=segments, weightCol="weight", seed=seed, maxIter=40, tol=1e-2)
+        models.append(k_means.fit(training))
         if _cost(models[-1]) <= good_enough * accounts.figures["spread"]:
             break
     model = min(models, key=_cost)
 
     centres = [tuple(centre) for centre in model.clusterCenters()]
     numbers = [sorted(centres).index(centre) for centre in centres]
-    segment = F.get(F.lit(numbers), "prediction").alias("segment")
-    return model.transform(points).select(*PAYER, *FIGURES, segment)
+    assigned = model.transform(accounts.rows.withColumn("features", point))
+    return assigned.select(*PAYER, *FIGURES, F.get(F.lit(numbers), "prediction").alias("segment"))
+
+
+def _activity(payments: DataFrame) -> DataFrame:
+    return (
+        payments.dropna(subset=PAYER)
+        .groupBy(*PAYER)
+        .agg(
+            F.count("*").alias("transaction_count"),
+            F.count_distinct(payment_date()).alias("active_days"),
+            F.count_distinct(*PAYEE).alias("payee_count"),
+        )
+    )
+
+
+def _weighted_kinds(accounts: scratch.Saved) -> DataFrame:
+    """The distinct figures, weighted by their accounts: the same problem in far fewer rows.
+
+    Spark picks its first centres without regard to weights, so a common kind of account is split
+    into several rows of at most the mean weight.
+    """
+    kinds = scratch.save(accounts.rows.groupBy(*FIGURES).count())
+    pieces = F.ceil(F.col("count") / (accounts.row_count / kinds.row_count))
+    weights = F.array_repeat(F.col("count") / pieces, pieces.cast("int"))
+    return kinds.rows.withColumn("weight", F.explode(weights))
 
 
 def _cost(model: KMeansModel) -> float:

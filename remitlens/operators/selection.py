@@ -61,9 +61,8 @@ def top_tile(rows: DataFrame, ranking: Ranking, tiles: int) -> DataFrame:
 def top_tile_edge(rows: DataFrame, ranking: Ranking, tiles: int) -> DataFrame:
     """The last row of each group's first tile."""
     edge = top_tile_size(F.col(GROUP_SIZE), tiles)
-    _, ranked = _rank_some_levels(
-        rows, ranking, edge.between(F.col(_FIRST_RANK), F.col(_LAST_RANK))
-    )
+    holds_edge = edge.between(F.col(_FIRST_RANK), F.col(_LAST_RANK))
+    _, ranked = _rank_some_levels(rows, ranking, holds_edge)
     return ranked.where(F.col(RANK) == edge)
 
 
@@ -130,6 +129,5 @@ def _rank_some_levels(
     else:
         numbered = with_rank(scratch.materialize(members_of_chosen), cell, ranking.order, RANK)
     rank = (F.col(_FIRST_RANK) + F.col(RANK) - 1).alias(RANK)
-    return histogram.rows.where(~F.col(_IS_RANKED)), numbered.select(
-        *rows.columns, rank, GROUP_SIZE
-    )
+    ranked = numbered.select(*rows.columns, rank, GROUP_SIZE)
+    return histogram.rows.where(~F.col(_IS_RANKED)), ranked

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from remitlens.functions.arithmetic import ceil_quotient
 from remitlens.functions.fields import is_labelled
 from remitlens.functions.times import payment_date
+from remitlens.operators.frames import one_row_each
 from remitlens.operators.joins import as_lookup, join_null_safe
 from remitlens.operators.ranking import with_rank
 from remitlens.plans.cohorts import CURRENCY
-from remitlens.schema import PAYER
+from remitlens.schema import AMOUNT, PAYER
 from remitlens.sources import scratch
 
 PERCENTILES = (50, 90, 95, 99)
@@ -24,49 +25,39 @@ _PERCENTILE_ACCURACY = 5_000
 _EXACT_AS_DOUBLE = 1e13
 # 2 ** 14 registers give distinct counts a standard error of 0.8%.
 _REGISTER_BITS = 14
-# Counters per account that could reach the share asked for; counts are then off by under a tenth of
-# it.
+# Counters per account that could be heavy. Counts are then off by under a tenth of the share.
 _COUNTERS_PER_HEAVY_SENDER = 40
+# So many partial sketches are quick to merge, even if a cluster starts with fewer cores.
+_PARTIAL_SKETCHES = 2_000
 
 
 def amount_thresholds(payments: DataFrame, percentiles: Sequence[int] = PERCENTILES) -> DataFrame:
     """Per currency and percentile, one of the currency's own amounts of nearly that rank.
 
-    The sketch holds doubles. A currency whose estimate is too long for one is ranked exactly
-    instead.
+    The sketch holds doubles, so a currency whose estimate is too long for one is ranked exactly.
     """
     amounts = payments.dropna(subset="amount_paid")
     fractions = [percentile / 100 for percentile in percentiles]
-    sketch = F.percentile_approx(
-        F.col("amount_paid").cast("double"), fractions, _PERCENTILE_ACCURACY
-    )
-    estimates = scratch.save(
-        amounts.groupBy(*CURRENCY)
-        .agg(F.count("*").alias("amount_count"), sketch.alias("estimate"))
-        .withColumn("is_too_long", F.exists("estimate", lambda x: F.abs(x) >= _EXACT_AS_DOUBLE))
-        .withColumn("percentile", F.lit(list(percentiles)))
-        .select(
-            *CURRENCY,
-            "amount_count",
-            "is_too_long",
-            F.inline(F.arrays_zip("percentile", "estimate")),
-        ),
+    as_double = F.col("amount_paid").cast("double")
+    per_currency = scratch.save(
+        _in_few_tasks(amounts)
+        .groupBy(*CURRENCY)
+        .agg(
+            F.count("*").alias("amount_count"),
+            F.percentile_approx(as_double, fractions, _PERCENTILE_ACCURACY).alias("estimates"),
+        )
+        .withColumn("is_too_long", F.exists("estimates", lambda x: F.abs(x) >= _EXACT_AS_DOUBLE)),
         too_long=F.count_if("is_too_long"),
     )
-    amount_type = payments.schema["amount_paid"].dataType
-    columns = [*CURRENCY, "percentile", "amount_count"]
-    sketched = estimates.rows.where(~F.col("is_too_long")).select(
-        *columns, F.col("estimate").cast(amount_type).alias("amount")
+    each_percentile = (
+        {"percentile": F.lit(percentile), "amount": F.get("estimates", place).try_cast(AMOUNT)}
+        for place, percentile in enumerate(percentiles)
     )
-    if not estimates.figures["too_long"]:
-        return sketched
-
-    place = ceil_quotient(F.col("amount_count") * F.col("percentile"), 100)
-    wanted = estimates.rows.where("is_too_long").select(*columns, place.alias("place"))
-    affected = join_null_safe(amounts, as_lookup(wanted.select(*CURRENCY).distinct()), CURRENCY)
-    ranked = with_rank(affected, CURRENCY, ["amount_paid", "transaction_id"], "place")
-    exact = join_null_safe(ranked, as_lookup(wanted), [*CURRENCY, "place"])
-    return sketched.unionByName(exact.select(*columns, F.col("amount_paid").alias("amount")))
+    estimates = per_currency.rows.select("*", one_row_each(*each_percentile))
+    if per_currency.figures["too_long"]:
+        exact = _with_exact_amount(estimates.where("is_too_long").drop("amount"), amounts)
+        estimates = estimates.where(~F.col("is_too_long")).unionByName(exact)
+    return estimates.select(*CURRENCY, "percentile", "amount_count", "amount")
 
 
 def large_transaction_risk(payments: DataFrame, percentile: int = 99) -> DataFrame:
@@ -91,7 +82,7 @@ def large_transaction_risk(payments: DataFrame, percentile: int = 99) -> DataFra
 def daily_account_sketches(payments: DataFrame) -> DataFrame:
     """Per date, its payments and `accounts`, a HyperLogLog sketch of who made them."""
     return (
-        payments.dropna(subset=["transaction_time", *PAYER])
+        _in_few_tasks(payments.dropna(subset=["transaction_time", *PAYER]))
         .groupBy(payment_date())
         .agg(
             F.count("*").alias("transaction_count"),
@@ -128,7 +119,7 @@ def heavy_senders(payments: DataFrame, share: float = 0.005) -> DataFrame:
     counters = most_reported * _COUNTERS_PER_HEAVY_SENDER
     top = F.call_function("approx_top_k", _packed_payer(), F.lit(most_reported), F.lit(counters))
     return (
-        payments.dropna(subset=PAYER)
+        _in_few_tasks(payments.dropna(subset=PAYER))
         .agg(F.count("*").alias("total_count"), top.alias("top"))
         .select("total_count", F.inline("top"))
         .where(F.col("count") >= F.col("total_count") * reported_share)
@@ -138,6 +129,21 @@ def heavy_senders(payments: DataFrame, share: float = 0.005) -> DataFrame:
     )
 
 
+def _in_few_tasks(rows: DataFrame) -> DataFrame:
+    """Let each task read many splits, since one task has to merge all partial sketches of a key."""
+    return rows.coalesce(max(_PARTIAL_SKETCHES, rows.sparkSession.sparkContext.defaultParallelism))
+
+
+def _with_exact_amount(wanted: DataFrame, amounts: DataFrame) -> DataFrame:
+    """Add the `amount` that stands exactly at each wanted currency's percentile."""
+    place = ceil_quotient(F.col("amount_count") * F.col("percentile"), 100)
+    affected = join_null_safe(amounts, as_lookup(wanted.select(*CURRENCY).distinct()), CURRENCY)
+    ranked = with_rank(affected, CURRENCY, ["amount_paid", "transaction_id"], "place")
+    places = as_lookup(wanted.withColumn("place", place))
+    found = join_null_safe(ranked, places, [*CURRENCY, "place"])
+    return found.select(*wanted.columns, F.col("amount_paid").alias("amount"))
+
+
 def _packed_payer() -> Column:
     """The payer as the one text that a sketch takes; the bank's length keeps the parts apart."""
     return F.concat(F.length("from_bank"), F.lit(":"), *PAYER)

@@ -76,8 +76,7 @@ def arrived_names(arrivals: DataFrame, folder: str) -> list[str]:
 
 
 def _first_part(entry: Location) -> str:
-    visible = (name for name in entry.names() if not name.startswith(("_", ".")))
-    return next(name for name in visible if (entry / name).size() > 0)
+    return next(name for name in entry.data_names() if (entry / name).size() > 0)
 
 
 def _line_number_shifts(placed: DataFrame, root: str) -> DataFrame:

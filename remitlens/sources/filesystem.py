@@ -35,6 +35,10 @@ class Location:
             return []
         return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._path))
 
+    def data_names(self) -> list[str]:
+        """The sorted names in this folder that Spark's readers don't skip as hidden."""
+        return [name for name in self.names() if not name.startswith(("_", "."))]
+
     def size(self) -> int:
         """The bytes in this file, or in all files below this folder."""
         return self._system.getContentSummary(self._path).getLength()

@@ -1,5 +1,6 @@
 """Parquet tables in versioned folders, and the fact table built on them."""
 
+from collections import Counter
 from collections.abc import Callable, Collection
 from typing import Any, Protocol
 
@@ -108,6 +109,15 @@ class StoredTable:
         touched = self.partitions_of(changes)
         self.replace(combine(self.read(touched), changes), touched, **properties)
 
+    def compact(self) -> None:
+        """Rewrite the partitions that several appends have left in many small pieces."""
+        if self.partition_column:
+            pieces = Counter(map(partition_of, self.folder.live))
+            if scattered := {partition for partition, count in pieces.items() if count > 1}:
+                self.replace(self.read(scattered), scattered)
+        elif len(self.folder.live) > 1:
+            self.replace(self.read())
+
     def _write(self, rows: DataFrame) -> list[str]:
         subfolder = self.folder.new_subfolder()
         target = self.folder.root / subfolder

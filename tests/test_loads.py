@@ -6,7 +6,7 @@ import pytest
 
 from remitlens.errors import DataCheckError
 from remitlens.jobs import load
-from remitlens.jobs.sample import read_sample, write_sample
+from remitlens.jobs.sample import leading_files, read_sample, write_sample
 from remitlens.schema import RAW_PAYMENTS
 from remitlens.sources.catalog import CatalogTable
 from remitlens.sources.delivery import read_lines
@@ -92,3 +92,10 @@ def test_a_sample_replaces_the_last_one_unless_the_input_is_too_short(spark, tmp
     write_sample(lines, folder, 2)
     write_sample(lines, folder, 1)
     assert rows_of(read_sample(spark, folder)) == [(1, ' "odd, #line ')]
+
+
+@pytest.mark.parametrize(("size", "files_read"), [(2, 1), (3, 2)])
+def test_sampling_reads_later_files_only_if_it_needs_them(spark, tmp_path, size, files_read):
+    for name in ("a.csv", "b.csv"):
+        deliver(tmp_path, name, line(), line())
+    assert leading_files(spark, tmp_path, size).select("file_name").distinct().count() == files_read

@@ -51,6 +51,16 @@ def test_a_merge_rewrites_only_touched_partitions_and_deletes_nothing(spark, tmp
     assert rows_of(earlier, "transaction_id") == [(1,), (2**30,)]
 
 
+def test_compaction_keeps_the_rows_and_the_properties(spark, tmp_path):
+    facts = FactTable(spark, tmp_path)
+    facts.append(payments(spark, payment(1), payment(2**30)))
+    facts.append(payments(spark, payment(2)), stream_position=[1, 0])
+    before = rows_of(facts.read()), facts.properties
+    facts.compact()
+    assert len(facts.folder.live) == 2
+    assert (rows_of(facts.read()), facts.properties) == before
+
+
 def test_an_export_doubles_quotes_and_a_rerun_replaces_it(spark, tmp_path):
     export_csv(spark.range(3), tmp_path)
     rows = frame(spark, {"bank": "string", "note": "string"}, [("007", 'a "é",\\')])
