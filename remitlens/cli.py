@@ -22,6 +22,7 @@ from remitlens.queries import all_queries
 from remitlens.session import build_session
 from remitlens.sources.database import URL_VARIABLE, Database, DatabaseTable
 from remitlens.sources.exports import export_csv
+from remitlens.streaming.launch import JOBS, start_job
 from remitlens.streaming.load import load_incremental
 
 _ROWS_SHOWN = 50
@@ -59,6 +60,11 @@ def load_chunks(
     _show(audit.read().groupBy("status").agg(F.sum("line_count").alias("lines")))
 
 
+def watch(spark: SparkSession, job: str, data: str, state: str, every: str | None) -> None:
+    """Keep a result current from the Parquet files that arrive in a data folder's tables."""
+    start_job(spark, job, data, state, every).awaitTermination()
+
+
 def validate(spark: SparkSession, warehouse: str) -> None:
     """Show the fact table's rows, labels and time range."""
     payments = Warehouse(spark, warehouse).payments()
@@ -152,6 +158,7 @@ _COMMANDS = (
     load,
     load_files,
     load_chunks,
+    watch,
     validate,
     reconcile,
     build,
@@ -173,6 +180,8 @@ _OPTIONS = {
     "warehouse": {"required": True, "help": "root folder of the stored tables and exports"},
     "output": {"required": True, "help": "folder to publish the files in"},
     "data": {"required": True, "help": "a warehouse, or a folder of <table>.parquet files"},
+    "job": {"required": True, "choices": JOBS, "help": "the result to keep"},
+    "state": {"required": True, "help": "folder for the results and checkpoints of all jobs"},
     "changes": {"required": True, "help": "Parquet log of corrections"},
     "name": {"required": True, "help": "a name for this input; each name is applied only once"},
     "table": {"required": True, "help": "name of the table in the database"},

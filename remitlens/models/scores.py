@@ -25,7 +25,7 @@ from remitlens.sources.versions import publish, published_path
 TRAINING_END = date(2022, 9, 8)
 
 _TRAITS = ("channel", "time_of_day", "size", "payer_activity", "route", "changes_currency")
-_HASHED_FEATURES = 1024
+_HASHED_FEATURES = 8192
 _CHANNEL_BUCKETS = 256
 # Account-days with fewer payments are all alike to the model, and needn't be looked up.
 _BUSY_FROM = 8
@@ -110,14 +110,14 @@ def area_under_roc(scored: DataFrame) -> float | None:
 
 
 def _with_traits(payments: DataFrame, typical: DataFrame) -> DataFrame:
+    """Add the traits as categories: hours by threes, amounts and activity on a log scale."""
     dated = payments.withColumn("transaction_date", payment_date())
     busy_days = dated.groupBy(*ACCOUNT_DAY).count().where(F.col("count") >= _BUSY_FROM)
-    doublings = F.floor("relative_amount")
     traits = (
         F.pmod(F.hash(features.plain_spelling("payment_format")), _CHANNEL_BUCKETS),
         F.floor(F.hour("transaction_time") / 3),
-        F.when(doublings < -4, -4).when(doublings > 6, 6).otherwise(doublings),
-        F.least(F.floor(F.log(float(_BUSY_FROM), F.coalesce("count", F.lit(1)))), F.lit(3)),
+        F.width_bucket("relative_amount", F.lit(-3), F.lit(6), 9),
+        F.width_bucket(F.log2("count"), F.lit(3), F.lit(9), 2),
         F.when(is_self_payment(), "self").when(F.col("from_bank") == F.col("to_bank"), "same bank"),
         features.changes_currency(),
     )

@@ -27,10 +27,8 @@ def communities(edges: DataFrame, levels: int = 3, sweeps: int = 4) -> DataFrame
     graph = _merge_parallel(edges.unionByName(reversed_edges(edges)))
     membership = moved = _move_vertices(graph, sweeps)
     for _ in range(levels - 1):
-        between = at_both_ends(graph, moved, ["community"])
-        graph = _merge_parallel(
-            between.select("src_community", "dst_community", "weight").toDF(*graph.columns)
-        )
+        new_ends = {end: F.col(f"{end}_community") for end in ("src", "dst")}
+        graph = _merge_parallel(at_both_ends(graph, moved, ["community"]).withColumns(new_ends))
         moved = _move_vertices(graph, sweeps)
         regrouped = membership.toDF("vertex", "part").join(moved.toDF("part", "community"), "part")
         membership = scratch.materialize(regrouped.select("vertex", "community"))
@@ -48,15 +46,13 @@ def _move_vertices(graph: DataFrame, sweeps: int) -> DataFrame:
         total=F.sum("strength"),
     )
     # An edge carries the strength of the vertex that it leads to, which weighs the offer it brings.
-    edges = graph.where(F.col("src") != F.col("dst")).join(
-        strengths.rows.toDF("dst", "strength"), "dst"
-    )
+    proper = graph.where(F.col("src") != F.col("dst"))
+    edges = proper.join(strengths.rows.toDF("dst", "strength"), "dst")
+    total = strengths.figures["total"] or 1
     state = scratch.save(strengths.rows.withColumn("community", F.col("vertex")))
     with Adjacency(scratch.materialize(edges)) as adjacency:
         for sweep in range(sweeps):
-            chosen = _choose_communities(
-                adjacency, state.rows, strengths.figures["total"] or 1, sweep
-            )
+            chosen = _choose_communities(adjacency, state.rows, total, sweep)
             state = state.replace(chosen, restless=F.avg(F.col("is_restless").cast("int")))
             if (state.figures["restless"] or 0) <= _SETTLED_SHARE:
                 break

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from remitlens.functions.arithmetic import or_zero
-from remitlens.operators.frames import sums
+from remitlens.operators.frames import named, sums
 from remitlens.operators.joins import as_lookup, broadcast_if_small, join_null_safe
 from remitlens.operators.ranking import GROUP_SIZE, RANK, top_tile_size, with_rank
 from remitlens.operators.skew import task_limit
@@ -88,23 +88,23 @@ def sum_by_band(
     """
     first, last, size = F.col(_FIRST_RANK), F.col(_LAST_RANK), F.col(GROUP_SIZE)
     spans_bands = ~band(first, size).eqNullSafe(band(last, size))
-    other_levels, ranked = _rank_some_levels(rows, ranking, spans_bands, figures)
+    narrow = rows.select(*ranking.group, ranking.measure, *ranking.key, *named(figures))
+    other_levels, ranked = _rank_some_levels(narrow, ranking, spans_bands, list(figures))
     columns = [*per, RANK, GROUP_SIZE, *figures]
     pieces = other_levels.withColumn(RANK, first).select(*columns)
     return (
-        pieces.unionByName(ranked.withColumns(dict(figures)).select(*columns))
+        pieces.unionByName(ranked.select(*columns))
         .groupBy(*per, band(F.col(RANK), size).alias("band"))
         .agg(*sums(*figures))
     )
 
 
 def _rank_some_levels(
-    rows: DataFrame, ranking: Ranking, wanted: Column, figures: Mapping[str, Column] | None = None
+    rows: DataFrame, ranking: Ranking, wanted: Column, summed: Sequence[str] = ()
 ) -> tuple[DataFrame, DataFrame]:
     """The histogram of the levels that aren't `wanted`, and the ranked rows of those that are."""
     cell = [*ranking.group, _LEVEL]
     levelled = rows.withColumn(_LEVEL, ranking.level)
-    level_sums = (F.sum(value).alias(name) for name, value in (figures or {}).items())
     whole_group, members = Window.partitionBy(*ranking.group), F.col("_members")
     last_rank = F.sum(members).over(whole_group.orderBy(_LEVEL))
     ranks = {
@@ -114,7 +114,7 @@ def _rank_some_levels(
     }
     histogram = scratch.save(
         levelled.groupBy(*cell)
-        .agg(F.count("*").alias("_members"), *level_sums)
+        .agg(F.count("*").alias("_members"), *sums(*summed))
         .withColumns(ranks)
         .withColumn(_IS_RANKED, wanted),
         largest=or_zero(F.max(F.when(F.col(_IS_RANKED), members))),

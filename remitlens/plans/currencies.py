@@ -1,6 +1,6 @@
 """Money per currency. Amounts of different currencies are added only after conversion."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from remitlens.defaults import TILES
@@ -91,35 +91,25 @@ def converted_currency_summary(payments: DataFrame, quotes: DataFrame) -> DataFr
 
 def converted_large_risk(payments: DataFrame, quotes: DataFrame, tiles: int = TILES) -> DataFrame:
     """The label rate of the largest payments by converted worth, the rest, and the unconverted."""
-    converted = with_base_amount(payments, quotes).select(
-        "transaction_id",
-        "base_amount",
-        "is_laundering",
-        F.isnull("base_amount").alias("unconverted"),
-    )
-    bands = sum_by_band(
-        materialize(converted),
-        Ranking(["unconverted"], "base_amount", ["transaction_id"]),
-        cohorts.cohort_band(cohorts.LARGE, tiles),
-        tallies.of_payment(),
-        per=["unconverted"],
-    )
-    amount_type = F.when(F.col("unconverted"), "unconverted").otherwise(F.col("band"))
-    return (
-        bands.groupBy(amount_type.alias("amount_type"))
-        .agg(*sums(*tallies.TALLIES))
-        .select("*", tallies.rate_per_label())
-        .drop("label_count")
-    )
+    converted = with_base_amount(payments, quotes)
+    by_worth = Ranking(["is_converted"], "base_amount", ["transaction_id"])
+    cohort = cohorts.cohort_band(cohorts.LARGE, tiles)
+
+    def amount_type(rank: Column, size: Column) -> Column:
+        return F.when(F.col("is_converted"), cohort(rank, size)).otherwise("unconverted")
+
+    marked = converted.withColumn("is_converted", F.isnotnull("base_amount"))
+    bands = sum_by_band(marked, by_worth, amount_type, tallies.of_payment(), per=by_worth.group)
+    counts = ("transaction_count", "laundering_count")
+    return bands.select(F.col("band").alias("amount_type"), *counts, tallies.rate_per_label())
 
 
 def bank_net_flows(payments: DataFrame) -> DataFrame:
     """What each bank received from and paid to other banks, per currency and day and to date."""
+    names = ("bank", "currency", "amount", "is_inflow")
     flows = one_row_each(
-        {"bank": "to_bank", "currency": "receiving_currency", "amount": "amount_received"}
-        | {"is_inflow": F.lit(True)},
-        {"bank": "from_bank", "currency": "payment_currency", "amount": "amount_paid"}
-        | {"is_inflow": F.lit(False)},
+        dict(zip(names, ("to_bank", "receiving_currency", "amount_received", F.lit(True)))),
+        dict(zip(names, ("from_bank", "payment_currency", "amount_paid", F.lit(False)))),
     )
     is_inflow, amount = F.col("is_inflow"), F.col("amount")
     to_date = Window.partitionBy("bank", "currency").orderBy("transaction_date")

@@ -42,25 +42,22 @@ def load_incremental(
     def load(arrivals: DataFrame, position: Position) -> None:
         if not (names := arrived_names(arrivals, input_folder)):
             return
-        # A batch that was begun is finished with the sizes that it was begun with.
-        is_begun = not position.is_new_to(facts)
-        size, per_commit = facts.properties["chunking"] if is_begun else (
-            chunk_size,
-            chunks_per_commit,
-        )
+        size, per_commit = chunk_size, chunks_per_commit
+        if not position.is_new_to(facts):
+            # A batch that was begun is finished with the sizes that it was begun with.
+            size, per_commit = facts.properties["chunking"]
         delivery = Delivery(spark, input_folder, names)
         lines = scratch.save(_in_chunks(delivery, size), chunks=F.max("chunk_no"))
         chunks = scratch.materialize(_judge_chunks(lines.rows))
         for step in range(math.ceil((lines.figures["chunks"] or 0) / per_commit)):
             here = replace(position, step=step)
             in_step = F.col("chunk_no").between(step * per_commit + 1, (step + 1) * per_commit)
+            judged = chunks.where(in_step)
             if here.is_new_to(facts):
-                rows = _number_rows(
-                    lines.rows.where(in_step), chunks.where(in_step), facts.highest_id()
-                )
+                rows = _number_rows(lines.rows.where(in_step), judged, facts.highest_id())
                 facts.append(rows, chunking=[size, per_commit], **here.properties)
             if here.is_new_to(audit):
-                audit.append(chunks.where(in_step), **here.properties)
+                audit.append(judged, **here.properties)
 
     return for_each_batch(stream_arrivals(spark, input_folder, files_per_batch), facts, load, every)
 
@@ -75,18 +72,17 @@ def _in_chunks(delivery: Delivery, size: int) -> DataFrame:
 
 
 def _judge_chunks(lines: DataFrame) -> DataFrame:
-    chunks = lines.groupBy(*_CHUNK).agg(
+    counted = lines.groupBy(*_CHUNK).agg(
         F.min("line_no").alias("first_line_no"),
         F.max("line_no").alias("last_line_no"),
         F.count("*").alias("line_count"),
         F.count("reason").alias("invalid_count"),
     )
     is_sound = F.col("invalid_count") == 0
-    judged = chunks.withColumn("status", F.when(is_sound, "committed").otherwise("refused"))
+    status = F.when(is_sound, "committed").otherwise("refused")
+    chunks = scratch.materialize(counted.withColumn("status", status))
     written = sum_so_far(F.when(is_sound, F.col("line_count")))
-    return with_running(
-        scratch.materialize(judged), ["file_name"], ["chunk_no"], rows_written=written
-    )
+    return with_running(chunks, ["file_name"], ["chunk_no"], rows_written=written)
 
 
 def _number_rows(lines: DataFrame, chunks: DataFrame, highest_id: int) -> DataFrame:

@@ -7,6 +7,7 @@ from remitlens.errors import DataCheckError, TableStateError
 from remitlens.plans.reports import pick_cohorts
 from remitlens.sources.exports import read_export
 from remitlens.sources.versions import published_path
+from remitlens.streaming.launch import JOBS
 from tests.builders import deliver, payment, payments, rows_of
 
 # Made-up payments: banks 001 and 1 differ, one payment comes twice, and two are in the tail.
@@ -78,3 +79,9 @@ def test_a_hand_made_export_loads_and_a_missing_cohort_can_be_an_error(spark, tm
     ]
     with pytest.raises(DataCheckError, match="no cohort 'high_frequency'"):
         pick_cohorts(results, strict=True)
+
+
+@pytest.mark.parametrize("job", JOBS)
+def test_every_stream_can_be_started_by_name(spark, data_dirs, tmp_path, job):
+    main(["watch", "--job", job, "--data", data_dirs["sf0.001"], "--state", str(tmp_path)])
+    assert list((tmp_path / job).rglob("*.parquet"))
