@@ -4,15 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from remitlens.defaults import CUTOFF
-from remitlens.functions.fields import enforce_limits, parse_field
+from remitlens.functions.fields import parse_field
 from remitlens.jobs.load import FILE_ORDER, with_new_ids
 from remitlens.jobs.sample import first_data_lines, require_row_count
 from remitlens.jobs.warehouse import Warehouse
 from remitlens.plans import cleaning
 from remitlens.queries import sql_parts as sql
 from remitlens.schema import FIELDS, PAYMENTS
+from remitlens.sources.catalog import CatalogTable, unused_name
 from remitlens.sources.datasets import read_payments, read_table
-from remitlens.sources.scratch import materialize
+from remitlens.sources.scratch import materialize, new_folder
 
 _PREVIEW_LINES = 5
 
@@ -28,11 +29,12 @@ FROM {sql.DATA_LINES} QUALIFY position <= 5"""
 
 
 def named_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw payments with their 11 text fields named by position."""
-    return cleaning.name_fields(read_table(spark, data_dir, "raw_payments"), keep=["row_id"])
+    """The data lines as 11 text fields that are named by position, whatever their header says."""
+    lines = read_table(spark, data_dir, "payment_lines").where(cleaning.is_data_line())
+    return cleaning.split_fields(lines).select(*FILE_ORDER, *FIELDS)
 
 
-NAMED_FIELDS_SQL = f"FROM raw_payments AS named(row_id, {sql.FIELD_LIST})"
+NAMED_FIELDS_SQL = f"SELECT file_name, line_no, {sql.FIELD_LIST} FROM {sql.SPLIT_LINES}"
 
 
 def parsed_times(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,12 +65,15 @@ SELECT row_id, amount_paid, {sql.typed("amount_paid")} AS parsed FROM raw_paymen
 
 
 def storable_payments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The valid raw payments in the stored types, through the guard that refuses over-long text."""
-    raw = read_table(spark, data_dir, "raw_payments")
-    return cleaning.valid_payments(raw, keep=["row_id"]).where(enforce_limits())
+    """The valid raw payments, read back from a table that enforces their types and limits."""
+    table = CatalogTable(spark, unused_name(), "transactions")
+    table.create(str(new_folder(spark)))
+    table.append(_valid_payments(spark, data_dir).withColumnRenamed("row_id", "transaction_id"))
+    return table.read()
 
 
-STORABLE_PAYMENTS_SQL = f"SELECT * EXCLUDE (is_valid) FROM {sql.CLEANED_RAW} WHERE is_valid"
+STORABLE_PAYMENTS_SQL = f"""
+SELECT row_id AS transaction_id, {sql.FIELD_LIST} FROM {sql.CLEANED_RAW} WHERE is_valid"""
 
 
 def judged_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,7 +111,7 @@ def appended_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table after the valid raw payments are appended to it under new ids."""
     facts = Warehouse.temporary(spark).facts()
     facts.append(read_payments(spark, data_dir))
-    new = materialize(storable_payments(spark, data_dir))
+    new = materialize(_valid_payments(spark, data_dir))
     facts.append(with_new_ids(new, ["row_id"], facts.highest_id() + 1))
     return facts.read().select("transaction_id", *FIELDS)
 
@@ -142,3 +147,7 @@ TAIL_PERIOD_PAYMENTS_SQL = f"SELECT *, {sql.DAY} FROM bank_transactions WHERE {s
 def _parsed(spark: SparkSession, data_dir: str, field: str) -> DataFrame:
     raw = read_table(spark, data_dir, "raw_payments")
     return raw.select("row_id", field, parse_field(field, F.col(field)).alias("parsed"))
+
+
+def _valid_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cleaning.valid_payments(read_table(spark, data_dir, "raw_payments"), keep=["row_id"])

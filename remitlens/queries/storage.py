@@ -1,7 +1,5 @@
 """Jobs that store the payments in some form, each returning what it then reads back."""
 
-from uuid import uuid4
-
 from pyspark.sql import DataFrame, SparkSession
 
 from remitlens.defaults import CUTOFF, SAMPLE_SIZE
@@ -15,7 +13,7 @@ from remitlens.plans.accounts import with_payment_no
 from remitlens.plans.cleaning import as_delivered_text, fitting_payments, is_data_line
 from remitlens.queries import sql_parts as sql
 from remitlens.schema import ACCOUNT_DAYS, FIELDS, PAYMENTS, TEXT_LIMITS
-from remitlens.sources.catalog import CatalogTable, create_database
+from remitlens.sources.catalog import CatalogTable, create_database, unused_name
 from remitlens.sources.database import Database, DatabaseTable
 from remitlens.sources.datasets import read_payments, read_table
 from remitlens.sources.exports import export_csv, read_export
@@ -41,7 +39,7 @@ QUALIFY position <= least(1000000, (count(*) OVER () + 6) // 7)"""
 
 def create_fact_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create a database and its fact table, fill it, create both again, and describe the table."""
-    database, location = _unused_name(), str(new_folder(spark))
+    database, location = unused_name(), str(new_folder(spark))
     table = CatalogTable(spark, database, "transactions")
     table.create(location)
     table.append(fitting_payments(read_payments(spark, data_dir)))
@@ -61,7 +59,7 @@ CREATE_FACT_TABLE_SQL = " UNION ALL ".join(
 def database_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Send the payments to a new table in the environment's database, or in an embedded one."""
     database = Database.from_environment() or Database.embedded(spark)
-    table = DatabaseTable(spark, database, _unused_name())
+    table = DatabaseTable(spark, database, unused_name())
     table.create()
     table.append(fitting_payments(read_payments(spark, data_dir)))
     return table.read()
@@ -85,7 +83,7 @@ FROM bank_transactions"""
 
 def daily_account_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the main period's account-day summary as a named table, and read it by that name."""
-    warehouse = Warehouse.temporary(spark, database=_unused_name())
+    warehouse = Warehouse.temporary(spark, database=unused_name())
     create_database(spark, warehouse.database, warehouse.path("catalog"))
     summary = warehouse.summary()
     build_summary(read_payments(spark, data_dir), summary)
@@ -169,7 +167,3 @@ UNION ALL
 SELECT 'by_daily_frequency', count(*), coalesce(sum(daily_transaction_count), 0)::BIGINT,
        sum(daily_laundering_count)::BIGINT
 FROM {sql.account_days(sql.IS_MAIN)}"""
-
-
-def _unused_name() -> str:
-    return f"payments_{uuid4().hex[:12]}"

@@ -1,5 +1,7 @@
 """Named tables in Spark's catalog, for those who work in SQL."""
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,11 @@ from remitlens.sources.tables import StoredTable, partition_of
 _FOLDER_PROPERTY = "remitlens.folder"
 
 
+def unused_name() -> str:
+    """A random name for a database or table that is only needed for a trial."""
+    return f"payments_{uuid4().hex[:12]}"
+
+
 def create_database(spark: SparkSession, name: str, location: str | None = None) -> None:
     """Create a database if it is absent."""
     place = f" LOCATION {_literal(location)}" if location else ""

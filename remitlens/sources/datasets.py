@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from remitlens import schema
+from remitlens.sources.delivery import arrival_options
 from remitlens.sources.filesystem import Location
 from remitlens.sources.tables import FactTable
 
@@ -37,4 +38,4 @@ def stream_table(
     reader = spark.readStream.schema(schema.ddl(TABLES[name]))
     # A stream can't be pointed at a single file, but it can be at a pattern that matches one.
     pattern = f"{data_dir}/{{{name}.parquet}}"
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
+    return reader.options(**arrival_options(files_per_batch)).parquet(pattern)

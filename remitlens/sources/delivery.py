@@ -53,12 +53,16 @@ def read_lines(
     )
 
 
+def arrival_options(files_per_batch: int) -> dict[str, str | int]:
+    """Options for a stream of files. By default Spark would skip one that is over a week old."""
+    return {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
+
+
 def stream_arrivals(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
     """A stream of the `path` of each file or part that appears in the folder."""
     reader = spark.readStream.format("binaryFile").schema(_FILE_LISTING)
-    options = {"maxFilesPerTrigger": files_per_batch, "recursiveFileLookup": True}
-    # By default Spark ignores a file that is a week older than the newest one it has seen.
-    return reader.options(**options, maxFileAge="36500d").load(str(folder)).select("path")
+    files = reader.load(str(folder), recursiveFileLookup=True, **arrival_options(files_per_batch))
+    return files.select("path")
 
 
 def arrived_names(arrivals: DataFrame, folder: str) -> list[str]:

@@ -30,7 +30,10 @@ def export_report(report: DataFrame, folder: str) -> DataFrame:
 
 
 def read_export(spark: SparkSession, folder: str, schema: StructType | None = None) -> DataFrame:
-    """Read an export, or any headed CSV file. Without `schema`, types are inferred."""
+    """Read an export, or any headed CSV file. Without `schema`, types are inferred.
+
+    Spark's reader drops NUL characters from a field that also holds a quote or a line break.
+    """
     reader = spark.read.options(**_DIALECT, multiLine=True, mode="FAILFAST")
     reader = reader.schema(schema) if schema else reader.option("inferSchema", True)
     return reader.csv(literal_path(published_path(spark, folder)))

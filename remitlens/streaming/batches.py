@@ -48,7 +48,7 @@ def with_trigger(writer: DataStreamWriter, every: str | None) -> DataStreamWrite
 def for_each_batch(
     stream: DataFrame,
     table: StoredTable,
-    handle: Callable[[DataFrame, Position], None],
+    handle: Callable[[DataFrame, Position], object],
     every: str | None = None,
 ) -> StreamingQuery:
     """Start a stream whose checkpoint lies in `table`'s folder, so that the two stay together."""
@@ -68,8 +68,7 @@ def merge_once(
     changes: DataFrame,
     combine: Callable[[DataFrame, DataFrame], DataFrame],
     position: Position,
-    **properties: Any,
 ) -> None:
     """Merge a batch's changes into the partitions they touch, unless the table already has them."""
     if position.is_new_to(table):
-        table.merge(scratch.materialize(changes), combine, **position.properties, **properties)
+        table.merge(scratch.materialize(changes), combine, **position.properties)

@@ -1,5 +1,7 @@
 """Aggregates kept current from a stream of payments. A batch rewrites only the dates it touches."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -47,12 +49,11 @@ class CurrencyWindowTable(DailyTable):
 def maintain_summary(
     payments: DataFrame, summary: SummaryTable, every: str | None = None
 ) -> StreamingQuery:
-    """Add each arriving payment to its own account-day, however late it is."""
-
-    def update(batch: DataFrame, position: Position) -> None:
-        merge_once(summary, account_days.summarise(batch), account_days.add, position, cutoff=None)
+    """Add each arriving payment to its own account-day, however late it is.
 
-    return for_each_batch(payments, summary, update, every)
+    A new summary covers all dates, and one that was built with a cutoff keeps it.
+    """
+    return for_each_batch(payments, summary, partial(_add_batch, summary), every)
 
 
 def maintain_daily_risk(
@@ -65,9 +66,7 @@ def maintain_daily_risk(
     """Keep the summary current, and rank the dates that each batch touches again."""
 
     def update(batch: DataFrame, position: Position) -> None:
-        days = account_days.fresh_summary(batch)
-        if position.is_new_to(summary):
-            summary.merge(days, account_days.add, cutoff=None, **position.properties)
+        days = _add_batch(summary, batch, position)
         if position.is_new_to(risk):
             dates = summary.partitions_of(days)
             compared = high_frequency_risk(summary.read(dates), tiles, per=DATE)
@@ -93,6 +92,15 @@ def maintain_currency_windows(
     return for_each_batch(payments, windows, update, every)
 
 
+def _add_batch(summary: SummaryTable, payments: DataFrame, position: Position) -> DataFrame:
+    """Add a batch to the summary unless it is there already, and return its account-days."""
+    days = account_days.fresh_summary(payments, summary.cutoff if summary.exists else None)
+    if position.is_new_to(summary):
+        cutoff = summary.properties.get("cutoff")
+        summary.merge(days, account_days.add, cutoff=cutoff, **position.properties)
+    return days
+
+
 def _windows(payments: DataFrame, length: int, slide: int) -> DataFrame:
     """Aggregate per slide first, and copy those few rows, not the payments, to their windows."""
     slide_start = floor_time(F.col("transaction_time"), slide).alias("slide_start")

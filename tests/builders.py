@@ -4,6 +4,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import datetime
 from decimal import Decimal
+from itertools import product
 from pathlib import Path
 from unittest.mock import patch
 
@@ -59,6 +60,12 @@ def line(payer: str = "A", day: int = 1, amount: str = "10.00", label: str = "0"
     return f"2022/09/{day:02d} 12:00,01,{payer},01,B,{amount},Mark,{amount},Mark,Giro,{label}"
 
 
+def short_texts(alphabet: str, longest: int) -> list[str]:
+    """Every text of one to `longest` characters from an alphabet."""
+    lengths = range(1, longest + 1)
+    return ["".join(chars) for length in lengths for chars in product(alphabet, repeat=length)]
+
+
 def deliver(folder: Path, name: str, *lines: str) -> str:
     """Write a headed CSV file and return its folder."""
     folder.mkdir(parents=True, exist_ok=True)

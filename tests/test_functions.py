@@ -1,7 +1,6 @@
 """Exact arithmetic, field validation and CSV splitting."""
 
 import csv
-import itertools
 import random
 from datetime import datetime
 from decimal import Decimal
@@ -14,7 +13,7 @@ from remitlens.functions.arithmetic import lift, rate_label, rate_pct, rounded_q
 from remitlens.functions.csv_lines import split_line, unquote
 from remitlens.functions.fields import parse_field
 from remitlens.plans.cleaning import clean_payments
-from tests.builders import frame, line, rows_of
+from tests.builders import frame, line, rows_of, short_texts
 
 # Made-up field texts, most of them malformed on purpose, with the values that they stand for.
 SPELLINGS = {
@@ -83,7 +82,7 @@ def test_every_short_line_splits_as_a_strict_csv_reader_splits_it(spark):
             return None
         return fields if len(fields) == 3 else None
 
-    texts = ["".join(chars) for n in range(1, 8) for chars in itertools.product('a,"', repeat=n)]
+    texts = short_texts('a,"', 7)
     texts += ['"' + 'x""' * 20_000 + '",\\,b']
     lines = frame(spark, {"text": "string"}, [(text,) for text in texts])
     split = lines.select("text", F.transform(split_line(F.col("text"), 3), unquote))

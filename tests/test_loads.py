@@ -7,10 +7,20 @@ import pytest
 from remitlens.errors import DataCheckError
 from remitlens.jobs import load
 from remitlens.jobs.sample import leading_files, read_sample, write_sample
-from remitlens.schema import RAW_PAYMENTS
+from remitlens.schema import LINES, RAW_PAYMENTS
 from remitlens.sources.catalog import CatalogTable
 from remitlens.sources.delivery import read_lines
-from tests.builders import HEADER, deliver, frame, line, payment, payments, rows_of, stopping
+from tests.builders import (
+    HEADER,
+    deliver,
+    frame,
+    line,
+    payment,
+    payments,
+    rows_of,
+    short_texts,
+    stopping,
+)
 
 
 def test_lines_keep_their_numbers_across_splits_parts_and_compression(spark, tmp_path):
@@ -99,3 +109,10 @@ def test_sampling_reads_later_files_only_if_it_needs_them(spark, tmp_path, size,
     for name in ("a.csv", "b.csv"):
         deliver(tmp_path, name, line(), line())
     assert leading_files(spark, tmp_path, size).select("file_name").distinct().count() == files_read
+
+
+def test_every_short_line_of_special_characters_is_sampled_unchanged(spark, tmp_path):
+    texts = [text for text in short_texts('a ,"\\\t\r#\0\ufeff', 3) if text.strip(" ")]
+    lines = frame(spark, LINES, [("a.csv", n, text) for n, text in enumerate(texts, 2)])
+    write_sample(lines, tmp_path, len(texts))
+    assert rows_of(read_sample(spark, tmp_path)) == list(enumerate(texts, 1))

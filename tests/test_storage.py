@@ -1,5 +1,6 @@
 """Stored tables, exports, the catalog and the database change all at once or not at all."""
 
+import csv
 from pathlib import Path
 from unittest.mock import Mock
 
@@ -13,7 +14,7 @@ from remitlens.sources.catalog import CatalogTable
 from remitlens.sources.database import Database, DatabaseTable
 from remitlens.sources.exports import export_csv, read_export
 from remitlens.sources.tables import FactTable
-from tests.builders import at, failing, frame, payment, payments, rows_of, stopping
+from tests.builders import at, failing, frame, payment, payments, rows_of, short_texts, stopping
 
 
 def local(path) -> Path:
@@ -69,6 +70,21 @@ def test_an_export_doubles_quotes_and_a_rerun_replaces_it(spark, tmp_path):
     assert rows_of(read_export(spark, tmp_path, rows.schema)) == rows_of(rows)
 
 
+def test_every_short_text_of_special_characters_survives_an_export(spark, tmp_path):
+    texts = short_texts('a ,"\\\n\r#\0\ufeff', 3)
+    given = [(str(n), text, text) for n, text in enumerate(texts)]
+    rows = frame(spark, dict.fromkeys("xyz", "string"), given)
+    (part,) = local(export_csv(rows.coalesce(1), tmp_path)).glob("*.csv")
+    with part.open(newline="", encoding="utf-8") as written:
+        assert list(map(tuple, csv.reader(written)))[1:] == given
+
+    # The file is exact, but Spark's reader loses a NUL in a field with a quote or a line break.
+    beyond_spark = {n for n, text, _ in given if "\0" in text and set(text) & set('"\n')}
+    read_back = rows_of(read_export(spark, tmp_path, rows.schema))
+    assert len(read_back) == len(given)
+    assert {n for n, _, _ in set(given) - set(read_back)} <= beyond_spark
+
+
 @pytest.fixture(params=["catalog", "database"])
 def typed_table(request, spark, tmp_path):
     if request.param == "catalog":

@@ -3,8 +3,9 @@
 import pyarrow.parquet as pq
 import pytest
 
-from remitlens.jobs.summary import SummaryTable
-from remitlens.queries import streams
+from remitlens.defaults import CUTOFF
+from remitlens.jobs.summary import SummaryTable, build_summary
+from remitlens.queries import storage, streams
 from remitlens.schema import ACCOUNT_DAYS, PAYMENTS
 from remitlens.sources.datasets import read_payments, stream_table
 from remitlens.streaming import alerts, bursts, changes, summaries
@@ -109,9 +110,19 @@ def test_a_late_payment_joins_two_bursts_across_midnight(spark, tmp_path):
     assert rows_of(table.read()) == [("01", "A", at(1, 23, 40), at(2, 0, 40), 7, 0)]
 
 
+def test_a_stream_adds_to_a_built_summary_and_keeps_its_cutoff(spark, data_dirs, warehouse):
+    summary = warehouse.summary()
+    build_summary(read_payments(spark, data_dirs["empty"]), summary)
+    stream = stream_table(spark, data_dirs["odd"], "bank_transactions")
+    summaries.maintain_summary(stream, summary).awaitTermination()
+    stored = summary.read().select(*ACCOUNT_DAYS).toArrow()
+    assert_matches_sql(stored, storage.DAILY_ACCOUNT_STATS_SQL, data_dirs["odd"])
+    assert summary.cutoff == CUTOFF
+
+
 def test_a_table_filled_from_another_checkpoint_is_refused(spark, data_dirs, tmp_path):
     summary = SummaryTable(spark, tmp_path)
-    summary.folder.commit([], stream_id="another", stream_position=[0, 0])
+    summary.folder.commit([], cutoff=None, stream_id="another", stream_position=[0, 0])
     query = summaries.maintain_summary(
         stream_table(spark, data_dirs["odd"], "bank_transactions"), summary
     )
