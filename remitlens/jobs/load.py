@@ -1,12 +1,14 @@
 """Batch loads of delivered CSV files into the fact table.
 
 A delivery is parsed once and kept in columns. Every field is judged before anything is committed,
-and new ids continue the table's in file order: by file name, then line.
+and new ids continue the table's in file order: by file name, then line. The lines are never
+shuffled: only tables with a row per split or file are.
 """
 
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +16,7 @@ from pyspark.sql import functions as F
 from remitlens.functions.csv_lines import is_blank
 from remitlens.operators.joins import as_lookup
 from remitlens.operators.ranking import with_rank
+from remitlens.operators.running import sum_so_far, with_running
 from remitlens.operators.slicing import Order
 from remitlens.plans.cleaning import clean_payments, is_data_line, parse_lines
 from remitlens.plans.reconciliation import reconcile
@@ -50,17 +53,42 @@ class AuditTable(StoredTable):
 
 
 class Delivery:
-    """A folder's headed CSV files, or those in `names`, with their 11 fields bound by position."""
+    """A folder's headed CSV files, or those in `names`, with their 11 fields bound by position.
 
-    def __init__(self, spark: SparkSession, folder: str, names: Sequence[str] | None = None):
+    `row_no` numbers each file's valid lines, or with `number_invalid` all of its data lines.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        names: Sequence[str] | None = None,
+        number_invalid: bool = False,
+    ):
         text, is_invalid = F.col("line_text"), F.isnotnull("reason")
-        compact = {"is_blank": is_blank(text), "line_text": F.when(is_invalid, text)}
-        lines = read_lines(spark, folder, names, lambda raw: parse_lines(raw).withColumns(compact))
-        self.files = lines.where(F.col("line_no") == 1).select("file_name")
-        self.data_lines = lines.where(is_data_line(F.col("is_blank"))).drop("is_blank")
-        self.valid = self.data_lines.where(~is_invalid).select(*LINE_PLACE, *FIELDS)
+
+        def parse(lines: DataFrame) -> DataFrame:
+            compact = {"is_blank": is_blank(text), "line_text": F.when(is_invalid, text)}
+            return parse_lines(lines).withColumns(compact)
+
+        is_row = ~F.col("is_blank") if number_invalid else ~is_invalid
+        lines = read_lines(spark, folder, names, parse, is_row)
+        self._lines = lines.withColumn("is_data", is_data_line(F.col("is_blank")))
+        self.data_lines = self._lines.where("is_data")
+        self.valid = self.data_lines.where(~is_invalid).select(*LINE_PLACE, "row_no", *FIELDS)
         self.invalid = self.data_lines.where(is_invalid).select(*QuarantineTable.schema)
 
+    @cached_property
+    def files(self) -> DataFrame:
+        """Per file, its valid and invalid data lines and the number of the first invalid one."""
+        invalid_line_no = F.when(F.col("is_data") & F.isnotnull("reason"), F.col("line_no"))
+        verdicts = self._lines.groupBy("file_name").agg(
+            F.count_if(F.col("is_data") & F.isnull("reason")).alias("valid_count"),
+            F.count(invalid_line_no).alias("invalid_count"),
+            F.min(invalid_line_no).alias("first_invalid_line_no"),
+        )
+        return scratch.materialize(verdicts)
+
 
 @dataclass(frozen=True)
 class BatchLoad:
@@ -86,22 +114,33 @@ def with_new_ids(rows: DataFrame, order: Order, first_id: int = 1) -> DataFrame:
     return numbered.withColumn("transaction_id", F.col("transaction_id") + (first_id - 1))
 
 
+def with_ids_by_part(rows: DataFrame, parts: DataFrame, first_id: int) -> DataFrame:
+    """The rows of the given parts with `transaction_id`, each part taking the next range of ids.
+
+    `parts` has a part's `valid_count` and, in its other columns, the key that orders it. Rows have
+    that key and their `row_no` within the part, so only the parts are sorted.
+    """
+    key, size = parts.drop("valid_count").columns, F.col("valid_count")
+    counted = with_running(parts, [], key, ids_used=sum_so_far(size))
+    ranges = counted.select(*key, (F.col("ids_used") - size + (first_id - 1)).alias("id_before"))
+    numbered = rows.join(as_lookup(ranges), key)
+    return numbered.withColumn("transaction_id", F.col("id_before") + F.col("row_no"))
+
+
 def load_batch(spark: SparkSession, input_folder: str, target: PaymentStore) -> BatchLoad:
     """Append a folder's files in one commit. A file with any invalid line is refused whole."""
-    delivery = Delivery(spark, input_folder)
-    refused = as_lookup(
-        delivery.invalid.groupBy("file_name").agg(
-            F.count("*").alias("invalid_count"),
-            F.min("line_no").alias("first_invalid_line_no"),
-            F.min_by("reason", "line_no").alias("first_reason"),
-        )
-    )
-    first_id = target.highest_id() + 1
-    accepted = delivery.valid.join(refused, "file_name", "left_anti")
-    target.append(with_new_ids(accepted, FILE_ORDER, first_id))
+    delivery, first_id = Delivery(spark, input_folder), target.highest_id() + 1
+    is_sound = F.col("invalid_count") == 0
+    accepted = delivery.files.where(is_sound).select("file_name", "valid_count")
+    target.append(with_ids_by_part(delivery.valid, accepted, first_id))
+
+    refused = delivery.files.where(~is_sound).drop("valid_count")
     if refused_count := refused.count():
         _log.warning("Refused %d files in %s that hold invalid lines", refused_count, input_folder)
-    return BatchLoad(first_id, refused)
+    place = ["file_name", "first_invalid_line_no"]
+    reasons = delivery.invalid.drop("line_text").toDF(*place, "first_reason")
+    explained = refused.join(reasons, place).select(*refused.columns, "first_reason")
+    return BatchLoad(first_id, explained)
 
 
 def load_with_quarantine(delivery: Delivery, facts: FactTable, quarantine: QuarantineTable) -> None:
@@ -110,10 +149,10 @@ def load_with_quarantine(delivery: Delivery, facts: FactTable, quarantine: Quara
     Each table takes a file's lines in one commit, and skips files that it already has by name. So a
     rerun repeats nothing, and finishes a load that stopped between the two.
     """
-    if (invalid := _still_to_store(delivery.invalid, quarantine)) is not None:
-        quarantine.append(invalid)
-    if (valid := _still_to_store(delivery.valid, facts)) is not None:
-        facts.append(with_new_ids(valid, FILE_ORDER, facts.highest_id() + 1))
+    if (files := _still_to_store(delivery, "invalid_count", quarantine)) is not None:
+        quarantine.append(delivery.invalid.join(as_lookup(files), "file_name"))
+    if (files := _still_to_store(delivery, "valid_count", facts)) is not None:
+        facts.append(with_ids_by_part(delivery.valid, files, facts.highest_id() + 1))
 
 
 def reconcile_load(delivery: Delivery, facts: FactTable, strict: bool = False) -> DataFrame:
@@ -146,10 +185,11 @@ def resume_partial_load(raw: DataFrame, target: PaymentStore) -> ResumedLoad:
     return result
 
 
-def _still_to_store(lines: DataFrame, table: StoredTable) -> DataFrame | None:
-    """The lines of the files that a table lacks, or None if it needs no new version."""
+def _still_to_store(delivery: Delivery, count: str, table: StoredTable) -> DataFrame | None:
+    """The files whose `count` lines a table lacks, or None if it needs no new version."""
+    files = delivery.files.where(F.col(count) > 0).select("file_name", count)
     if not table.exists:
-        return lines
-    held = as_lookup(table.read().select("file_name").distinct())
-    new = lines.join(held, "file_name", "left_anti")
-    return None if new.isEmpty() else new
+        return files
+    held = table.read().select("file_name").distinct()
+    new = scratch.save(files.join(held, "file_name", "left_anti"))
+    return new.rows if new.row_count else None

@@ -5,19 +5,19 @@ in the order of their names. An entry must be complete when it appears, so move
 
 File order decides ids and samples, but Spark doesn't number the lines of a file. A scan therefore
 notes each line's split and its place in the task, and the sizes of the splits turn those into line
-numbers, without sorting or shuffling the lines.
+numbers, without shuffling the lines.
 """
 
 import re
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from remitlens.functions.csv_lines import is_blank
 from remitlens.operators.joins import as_lookup
-from remitlens.schema import LINE_PLACE
 from remitlens.sources.filesystem import Location, literal_path
-from remitlens.sources.scratch import materialize
+from remitlens.sources.scratch import materialize_apart
 
 _SPLIT = ["_path", "_split_start"]
 _FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
@@ -29,9 +29,13 @@ def read_lines(
     folder: str,
     names: Sequence[str] | None = None,
     per_line: Callable[[DataFrame], DataFrame] = lambda lines: lines,
+    is_row: Column | None = None,
 ) -> DataFrame:
     """The `file_name`, `line_no` and `line_text` of all the folder's files, or those in `names`.
 
+    `row_no` numbers from 1 a file's lines after the header that meet `is_row`, by default those
+    that aren't blank, and is null for the others.
+
     The lines are written to scratch once, since their place in a task holds for only one run of the
     scan. `per_line` can add or change columns before that, but must keep every row in its place.
     """
@@ -39,17 +43,26 @@ def read_lines(
     paths = [root] if names is None else [f"{root}/{name}" for name in names]
     text = spark.read.text(list(map(literal_path, paths)), lineSep="\n", recursiveFileLookup=True)
     line = F.col("value")
+    without_return = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
     scanned = text.select(
         F.col("_metadata.file_path").alias("_path"),
         F.col("_metadata.file_block_start").alias("_split_start"),
-        F.left(line, F.length(line) - line.endswith("\r").cast("int")).alias("line_text"),
+        without_return.alias("line_text"),
     )
     worked = per_line(scanned)
-    placed = materialize(worked.withColumn("_place", F.monotonically_increasing_id()))
-    return (
-        placed.join(as_lookup(_line_number_shifts(placed, root)), _SPLIT)
-        .withColumn("line_no", F.col("_place") + F.col("_shift"))
-        .select(*LINE_PLACE, *worked.drop(*_SPLIT).columns)
+    is_row = ~is_blank(F.col("line_text")) if is_row is None else is_row
+    marks = {"_line_place": F.monotonically_increasing_id(), "_is_row": is_row.cast("int")}
+    stored = materialize_apart(worked.withColumns(marks), "_is_row", "_line_place")
+    # Rows are stored apart from other lines, so their positions in those files count only rows.
+    placed = stored.withColumn("_row_place", F.col("_metadata.row_index"))
+
+    line_no = F.col("_line_place") + F.col("_line_shift")
+    row_no = F.col("_row_place") + F.col("_row_shift")
+    return placed.join(as_lookup(_shifts(placed, root)), _SPLIT).select(
+        "file_name",
+        line_no.alias("line_no"),
+        F.when((F.col("_is_row") == 1) & (line_no > 1), row_no).alias("row_no"),
+        *worked.drop(*_SPLIT).columns,
     )
 
 
@@ -83,16 +96,24 @@ def _first_part(entry: Location) -> str:
     return next(name for name in entry.data_names() if (entry / name).size() > 0)
 
 
-def _line_number_shifts(placed: DataFrame, root: str) -> DataFrame:
-    """Per split, its `file_name` and what to add to a line's place to get its number."""
+def _shifts(placed: DataFrame, root: str) -> DataFrame:
+    """Per split, its `file_name` and what to add to a line's places to get its numbers."""
     depth = re.sub(_SCHEME_AND_HOST, "", root).rstrip("/").count("/")
     entry = F.split(F.regexp_replace("_path", _SCHEME_AND_HOST, ""), "/")[depth + 1]
     # The path has URI escapes, in which '+' stands for itself and not for a space.
     file_name = F.url_decode(F.replace(entry, F.lit("+"), F.lit("%2B")))
-    last_line_no = F.sum("lines").over(Window.partitionBy("file_name").orderBy(*_SPLIT))
-    return (
-        placed.groupBy(*_SPLIT)
-        .agg(F.count("*").alias("lines"), F.max("_place").alias("last_place"))
-        .withColumn("file_name", file_name)
-        .select(*_SPLIT, "file_name", (last_line_no - F.col("last_place")).alias("_shift"))
+    splits = placed.groupBy(*_SPLIT).agg(
+        F.count("*").alias("lines"),
+        F.max("_line_place").alias("last_line"),
+        F.sum("_is_row").alias("rows"),
+        F.max(F.col("_row_place") * F.col("_is_row")).alias("last_row"),
+        F.min_by("_is_row", "_line_place").alias("starts_with_row"),
+    )
+    so_far = Window.partitionBy("file_name").orderBy(*_SPLIT)
+    rows_after_header = F.sum("rows").over(so_far) - F.first("starts_with_row").over(so_far)
+    return splits.withColumn("file_name", file_name).select(
+        *_SPLIT,
+        "file_name",
+        (F.sum("lines").over(so_far) - F.col("last_line")).alias("_line_shift"),
+        (rows_after_header - F.col("last_row")).alias("_row_shift"),
     )

@@ -83,3 +83,14 @@ def save(rows: DataFrame, **figures: Column) -> Saved:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once, for a plan that reads them several times."""
     return save(rows).rows
+
+
+def materialize_apart(rows: DataFrame, kind: str, *order: str) -> DataFrame:
+    """Compute `rows` once, without a shuffle, into a file per task and `kind`, sorted by `order`.
+
+    A read of one kind skips the others.
+    """
+    path = f"{new_folder(rows.sparkSession)}/rows"
+    writer = rows.sortWithinPartitions(kind, *order).write.partitionBy(kind)
+    writer.option("maxRecordsPerFile", 0).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -8,10 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from remitlens.defaults import CHUNK_SIZE
-from remitlens.functions.arithmetic import ceil_quotient
-from remitlens.jobs.load import AuditTable, Delivery
-from remitlens.operators.joins import as_lookup
-from remitlens.operators.ranking import with_rank
+from remitlens.functions.arithmetic import ceil_quotient, or_zero, whole_quotient
+from remitlens.jobs.load import AuditTable, Delivery, with_ids_by_part
 from remitlens.operators.running import sum_so_far, with_running
 from remitlens.sources import scratch
 from remitlens.sources.delivery import arrived_names, stream_arrivals
@@ -46,15 +44,21 @@ def load_incremental(
         if not position.is_new_to(facts):
             # A batch that was begun is finished with the sizes that it was begun with.
             size, per_commit = facts.properties["chunking"]
-        delivery = Delivery(spark, input_folder, names)
-        lines = scratch.save(_in_chunks(delivery, size), chunks=F.max("chunk_no"))
-        chunks = scratch.materialize(_judge_chunks(lines.rows))
-        for step in range(math.ceil((lines.figures["chunks"] or 0) / per_commit)):
+        lines = _in_chunks(Delivery(spark, input_folder, names, number_invalid=True), size)
+        chunks = scratch.save(_judge_chunks(lines), most=or_zero(F.max("chunk_no")))
+        steps = range(math.ceil(chunks.figures["most"] / per_commit))
+        step_of_chunk = whole_quotient(F.col("chunk_no") - 1, per_commit)
+        lines = lines.withColumn("step", step_of_chunk)
+        if len(steps) > 1:
+            lines = scratch.materialize_apart(lines, "step")
+        for step in steps:
             here = replace(position, step=step)
-            in_step = F.col("chunk_no").between(step * per_commit + 1, (step + 1) * per_commit)
-            judged = chunks.where(in_step)
+            judged = chunks.rows.where(step_of_chunk == step)
             if here.is_new_to(facts):
-                rows = _number_rows(lines.rows.where(in_step), judged, facts.highest_id())
+                sound = judged.where(F.col("invalid_count") == 0)
+                sizes = sound.select(*_CHUNK, F.col("line_count").alias("valid_count"))
+                own_lines = lines.where(F.col("step") == step)
+                rows = with_ids_by_part(own_lines, sizes, facts.highest_id() + 1)
                 facts.append(rows, chunking=[size, per_commit], **here.properties)
             if here.is_new_to(audit):
                 audit.append(judged, **here.properties)
@@ -63,12 +67,10 @@ def load_incremental(
 
 
 def _in_chunks(delivery: Delivery, size: int) -> DataFrame:
-    """The data lines with their `chunk_no` and their `place` in that chunk, both from 1."""
-    placed = with_rank(delivery.data_lines.drop("line_text"), ["file_name"], ["line_no"], "place")
-    place = F.col("place")
-    return placed.withColumns(
-        {"chunk_no": ceil_quotient(place, size), "place": (place - 1) % size + 1}
-    )
+    """The data lines with their `chunk_no` and their `row_no` within that chunk, both from 1."""
+    row_no = F.col("row_no")
+    places = {"chunk_no": ceil_quotient(row_no, size), "row_no": (row_no - 1) % size + 1}
+    return delivery.data_lines.withColumns(places)
 
 
 def _judge_chunks(lines: DataFrame) -> DataFrame:
@@ -83,13 +85,3 @@ def _judge_chunks(lines: DataFrame) -> DataFrame:
     chunks = scratch.materialize(counted.withColumn("status", status))
     written = sum_so_far(F.when(is_sound, F.col("line_count")))
     return with_running(chunks, ["file_name"], ["chunk_no"], rows_written=written)
-
-
-def _number_rows(lines: DataFrame, chunks: DataFrame, highest_id: int) -> DataFrame:
-    """The lines of the committed chunks, each chunk taking the next free range of ids."""
-    committed = chunks.where(F.col("status") == "committed")
-    ranges = with_running(committed, [], _CHUNK, ids_used=sum_so_far(F.col("line_count"))).select(
-        *_CHUNK, (F.col("ids_used") - F.col("line_count") + highest_id).alias("id_before")
-    )
-    numbered = lines.join(as_lookup(ranges), _CHUNK)
-    return numbered.withColumn("transaction_id", F.col("id_before") + F.col("place"))

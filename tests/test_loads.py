@@ -3,6 +3,7 @@
 import gzip
 
 import pytest
+from pyspark.sql import functions as F
 
 from remitlens.errors import DataCheckError
 from remitlens.jobs import load
@@ -27,6 +28,7 @@ def test_lines_keep_their_numbers_across_splits_parts_and_compression(spark, tmp
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", 9000)
     session.conf.set("spark.sql.files.openCostInBytes", 1)
+    session.conf.set("spark.sql.files.maxRecordsPerFile", 100)
     folder = tmp_path / "in [1]"
     (folder / "parts.csv").mkdir(parents=True)
 
@@ -39,8 +41,11 @@ def test_lines_keep_their_numbers_across_splits_parts_and_compression(spark, tmp
     (folder / "parts.csv" / "part-1").write_bytes(numbered(1, 10))
     (folder / "parts.csv" / "part-2").write_bytes(numbered(11, 4000))
     sizes = {"a b+c%20.csv": 20_000, "packed.csv.gz": 50, "parts.csv": 4000, "windows.csv": 3000}
-    assert rows_of(read_lines(session, folder)) == [
-        (name, n, str(n)) for name, size in sizes.items() for n in range(1, size + 1)
+    is_odd = F.col("line_text").cast("int") % 2 == 1
+    assert rows_of(read_lines(session, folder, is_row=is_odd)) == [
+        (name, n, n // 2 if n % 2 and n > 1 else None, str(n))
+        for name, size in sizes.items()
+        for n in range(1, size + 1)
     ]
 
 
