@@ -30,7 +30,7 @@ _log = logging.getLogger(__name__)
 
 def leading_files(spark: SparkSession, folder: str, size: int) -> DataFrame:
     """The lines of a folder's first files, reading more of them only until they hold `size`."""
-    names, count = Location(spark, folder).data_names(), 1
+    names, count = Location(spark, published_path(spark, folder)).data_names(), 1
     while count < len(names):
         lines = read_lines(spark, folder, names[:count])
         if lines.where(is_data_line()).count() >= size:

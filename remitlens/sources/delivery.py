@@ -18,6 +18,7 @@ from remitlens.functions.csv_lines import is_blank
 from remitlens.operators.joins import as_lookup
 from remitlens.sources.filesystem import Location, literal_path
 from remitlens.sources.scratch import materialize_apart
+from remitlens.sources.versions import published_path
 
 _SPLIT = ["_path", "_split_start"]
 _FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
@@ -39,7 +40,7 @@ def read_lines(
     The lines are written to scratch once, since their place in a task holds for only one run of the
     scan. `per_line` can add or change columns before that, but must keep every row in its place.
     """
-    root = str(Location(spark, folder))
+    root = published_path(spark, folder)
     paths = [root] if names is None else [f"{root}/{name}" for name in names]
     text = spark.read.text(list(map(literal_path, paths)), lineSep="\n", recursiveFileLookup=True)
     line = F.col("value")

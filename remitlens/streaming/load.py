@@ -14,6 +14,7 @@ from remitlens.operators.running import sum_so_far, with_running
 from remitlens.sources import scratch
 from remitlens.sources.delivery import arrived_names, stream_arrivals
 from remitlens.sources.tables import FactTable
+from remitlens.sources.versions import published_path
 from remitlens.streaming.batches import Position, for_each_batch
 
 _CHUNK = ["file_name", "chunk_no"]
@@ -36,6 +37,7 @@ def load_incremental(
     """
     if min(chunk_size, chunks_per_commit) < 1:
         raise ValueError("chunk_size and chunks_per_commit must be at least 1")
+    input_folder = published_path(spark, input_folder)
 
     def load(arrivals: DataFrame, position: Position) -> None:
         if not (names := arrived_names(arrivals, input_folder)):

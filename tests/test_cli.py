@@ -1,14 +1,18 @@
 """The command line from a delivered file to the report, against figures worked out by hand."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from remitlens.cli import main
 from remitlens.errors import DataCheckError, TableStateError
+from remitlens.jobs.summary import build_summary
 from remitlens.plans.reports import pick_cohorts
+from remitlens.schema import CHANGES
+from remitlens.sources.database import URL_VARIABLE, Database, DatabaseTable
 from remitlens.sources.exports import read_export
 from remitlens.sources.versions import published_path
 from remitlens.streaming.launch import JOBS
-from tests.builders import deliver, payment, payments, rows_of
+from tests.builders import arrow_table, at, deliver, payment, payments, rows_of
 
 # Made-up payments: banks 001 and 1 differ, one payment comes twice, and two are in the tail.
 TEN_LINES = """\
@@ -64,6 +68,40 @@ def test_from_a_file_to_the_risk_report(warehouse, tmp_path, capsys):
     assert warehouse.amounts().count() == warehouse.payments_since(None).count() == 11
 
 
+def test_a_later_delivery_and_a_correction_leave_no_stale_date(warehouse, tmp_path):
+    target, log = ["--warehouse", warehouse.root], tmp_path / "changes.parquet"
+    monday = ["--source", deliver(tmp_path / "monday", "a.csv", *TEN_LINES[:4])]
+    tuesday = ["--source", deliver(tmp_path / "tuesday", "b.csv", *TEN_LINES[4:])]
+    deletion = {"transaction_id": 2, "change_id": 1, "changed_at": at(20), "is_deleted": True}
+    pq.write_table(arrow_table(CHANGES, [deletion]), log)
+    main(["load-chunks", *monday, *target, "--chunk-size", "3"])
+    build_summary(warehouse.payments(), warehouse.summary())
+    main(["load-files", *tuesday, *target])
+    main(["refresh", *tuesday, *target, "--name", "tuesday"])
+    main(["compact", *target])
+    main(["correct", "--changes", str(log), *target, "--name", "week 38"])
+
+    version = warehouse.summary().folder.version
+    main(["sync", *target])
+    assert warehouse.summary().folder.version == version
+    assert rows_of(warehouse.payments(), "transaction_id") == [(n,) for n in (1, *range(3, 11))]
+
+
+def test_data_leaves_as_a_sample_an_export_or_a_database_table(warehouse, tmp_path, monkeypatch):
+    spark, target = warehouse.spark, ["--warehouse", warehouse.root]
+    source, sample = deliver(tmp_path / "in", "ten.csv", *TEN_LINES), str(tmp_path / "sample")
+    main(["sample", "--source", source, "--output", sample, "--size", "3"])
+    main(["load-files", "--source", sample, *target])
+
+    main(["export", *target, "--output", str(tmp_path / "export")])
+    assert read_export(spark, tmp_path / "export").count() == 3
+    database = Database.embedded(spark)
+    monkeypatch.setenv(URL_VARIABLE, database.url)
+    main(["send", *target, "--table", "payments"])
+    sent = DatabaseTable(spark, database, "payments").read()
+    assert rows_of(sent) == rows_of(warehouse.payments())
+
+
 def test_a_mistyped_warehouse_is_an_error(warehouse):
     with pytest.raises(TableStateError, match="nothing has been loaded"):
         main(["validate", "--warehouse", warehouse.root])
