@@ -214,11 +214,18 @@ def _parser() -> argparse.ArgumentParser:
         options.set_defaults(command=command)
         for parameter in list(inspect.signature(command).parameters)[1:]:
             if parameter == "query_name":
-                options.add_argument(parameter, choices=sorted(all_queries()))
+                _add_query_name(options)
             else:
                 options.add_argument(f"--{parameter.replace('_', '-')}", **_OPTIONS[parameter])
     return parser
 
 
+def _add_query_name(options: argparse.ArgumentParser) -> None:
+    queries = dict(sorted(all_queries().items()))
+    options.add_argument("query_name", choices=queries, metavar="NAME", help="a query listed below")
+    options.epilog = "\n".join(f"{name}\n    {found.__doc__}" for name, found in queries.items())
+    options.formatter_class = argparse.RawDescriptionHelpFormatter
+
+
 def _show(rows: DataFrame) -> None:
     rows.show(_ROWS_SHOWN, truncate=False)

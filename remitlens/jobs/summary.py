@@ -50,6 +50,14 @@ class SummaryTable(StoredTable):
         merged = self.properties.get("merged", [])
         if source not in merged:
             self.merge(days, account_days.add, merged=[*merged, source])
+        else:
+            self.update_catalog()
+
+    def update_catalog(self) -> None:
+        """Make the summary's name, if it has one, stand for its current version."""
+        if self.name:
+            claim_name(self, self.name)
+            point_name_at(self, self.name, cutoff=str(self.cutoff or "none"))
 
     def busiest(self, limit: int) -> DataFrame:
         """Each date's `limit` busiest account-days, with their `frequency_rank`."""
@@ -59,10 +67,10 @@ class SummaryTable(StoredTable):
 
     def _store(self, rows: DataFrame, kept: list[str], properties: dict[str, Any]) -> None:
         if self.name:
+            # A name that is taken is refused before anything is committed.
             claim_name(self, self.name)
         super()._store(rows, kept, {**properties, "name": self.name})
-        if self.name:
-            point_name_at(self, self.name, cutoff=str(self.cutoff or "none"))
+        self.update_catalog()
 
 
 class AccountSketchTable(StoredTable):

@@ -74,9 +74,7 @@ def fund_tracing(payments: DataFrame) -> DataFrame:
     """The accounts that labelled money could have reached through ever later payments, and when."""
     graph = PaymentGraph(payments.where(~is_self_payment()), by=["transaction_time"])
     transfers = graph.links.withColumnRenamed("transaction_time", "time")
-    direct = transfers.where(F.col("labelled_count") > 0).select(
-        F.col("dst").alias("vertex"), "time"
-    )
+    direct = transfers.where(F.col("labelled_count") > 0).withColumnRenamed("dst", "vertex")
     flags = direct.select("vertex", F.lit(True).alias("is_direct")).distinct()
     return (
         reachability.earliest_arrival(transfers, direct)

@@ -102,6 +102,7 @@ def risk_report(compared: DataFrame) -> DataFrame:
         F.when(F.col("analysis") == name, rate_label(rate, analysis.label_places))
         for name, analysis in ANALYSES.items()
     )
+    # The six rows are brought together once, for both the window and the sort.
     return compared.repartition(1).select(
         "analysis",
         "cohort",

@@ -10,8 +10,10 @@ from remitlens.functions.fields import enforce_limits
 from remitlens.operators.frames import one_row_each
 from remitlens.schema import PAYMENTS, TEXT_LIMITS, ddl
 from remitlens.sources.tables import StoredTable, partition_of
+from remitlens.sources.versions import version_of
 
 _FOLDER_PROPERTY = "remitlens.folder"
+_VERSION_PROPERTY = "remitlens.version"
 
 
 def unused_name() -> str:
@@ -80,31 +82,49 @@ def claim_name(table: StoredTable, name: str) -> None:
         f" PARTITIONED BY ({table.partition_column}) LOCATION {_literal(root)}"
         f" TBLPROPERTIES ({_literal(_FOLDER_PROPERTY)} = {_literal(root)})"
     )
-    if dict(spark.sql(f"SHOW TBLPROPERTIES {target}").collect()).get(_FOLDER_PROPERTY) != root:
+    if _properties(spark, target).get(_FOLDER_PROPERTY) != root:
         raise TableStateError(f"{name} already names a table other than {root}")
 
 
 def point_name_at(table: StoredTable, name: str, **properties: str) -> None:
-    """Point a claimed name at the current version of a table with one folder per partition."""
+    """Point a claimed name at the current version of a table with one folder per partition.
 
-    def alter(change: str) -> None:
-        table.spark.sql(f"ALTER TABLE {_identifier(name)} {change}")
+    Partitions are switched in place, so a reader never finds the table empty. The catalog records
+    the version last, which lets a later call finish the work after a stop.
+    """
+    spark, target = table.spark, _identifier(name)
+    shown = int(_properties(spark, target).get(_VERSION_PROPERTY, 0))
+    if shown == table.folder.version:
+        return
 
-    def partition(folder: str) -> str:
-        return f"PARTITION ({table.partition_column} = {_literal(partition_of(folder))})"
+    def partition(value: str) -> str:
+        return f"PARTITION ({table.partition_column} = {_literal(value)})"
 
-    # Dropping an external table's partitions only forgets where they are.
-    if known := table.spark.sql(f"SHOW PARTITIONS {_identifier(name)}").collect():
-        alter("DROP " + ", ".join(partition(row.partition) for row in known))
-    if live := [f"{table.folder.root}/{folder}" for folder in table.folder.live]:
-        alter("ADD " + " ".join(f"{partition(path)} LOCATION {_literal(path)}" for path in live))
-    for key, value in properties.items():
-        alter(f"SET TBLPROPERTIES ({_literal(key)} = {_literal(value)})")
+    def location(value: str) -> str:
+        return "LOCATION " + _literal(f"{table.folder.root}/{live[value]}")
+
+    live = {partition_of(folder): folder for folder in table.folder.live}
+    known = {partition_of(row[0]) for row in spark.sql(f"SHOW PARTITIONS {target}").collect()}
+    moved = (value for value in known & set(live) if version_of(live[value]) > shown)
+    changes = [f"{partition(value)} SET {location(value)}" for value in moved]
+    if new := set(live) - known:
+        changes.append("ADD " + " ".join(f"{partition(value)} {location(value)}" for value in new))
+    if gone := known - set(live):
+        # Dropping an external table's partitions only forgets where they are.
+        changes.append("DROP " + ", ".join(map(partition, gone)))
+    settings = {**properties, _VERSION_PROPERTY: table.folder.version}
+    pairs = ", ".join(f"{_literal(key)} = {_literal(value)}" for key, value in settings.items())
+    for change in (*changes, f"SET TBLPROPERTIES ({pairs})"):
+        spark.sql(f"ALTER TABLE {target} {change}")
+
+
+def _properties(spark: SparkSession, target: str) -> dict[str, str]:
+    return dict(spark.sql(f"SHOW TBLPROPERTIES {target}").collect())
 
 
 def _identifier(name: str) -> str:
     return ".".join("`" + part.replace("`", "``") + "`" for part in name.split("."))
 
 
-def _literal(text: str) -> str:
-    return "'" + str(text).replace("\\", "\\\\").replace("'", "\\'") + "'"
+def _literal(value: object) -> str:
+    return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -59,6 +59,11 @@ class VersionedFolder:
         return [f"{self.root}/{folder}" for folder in unused]
 
 
+def version_of(subfolder: str) -> int:
+    """The version for which a subfolder was written."""
+    return int(subfolder.removeprefix(f"{WRITE_ID}=v").partition("-")[0])
+
+
 def publish(spark: SparkSession, folder: str, write: Callable[[str], None]) -> str:
     """Replace the content of `folder` by what `write` puts at the path it is given; return that."""
     target = VersionedFolder(spark, folder)

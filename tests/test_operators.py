@@ -126,6 +126,23 @@ def test_a_lookup_is_broadcast_only_within_the_limits(cramped, monkeypatch, limi
     assert "Broadcast" not in plan()
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_lookup_too_large_to_broadcast_still_splits_a_hot_key(spark, monkeypatch, how):
+    monkeypatch.setattr(joins, "BROADCAST_MAX_ROWS", 0)
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", False)
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+    session.conf.set("spark.sql.shuffle.partitions", 64)
+    key = F.when(F.col("id") % 3 != 0, F.col("id") % 5000).alias("key")
+    rows = session.range(90_000, numPartitions=8).select(key, F.xxhash64("id").alias("load"))
+    joined = joins.join_null_safe(rows, joins.as_lookup(rows.groupBy("key").count()), ["key"], how)
+    totals = joined.agg(F.count("count"), F.max("load"))
+    assert totals.collect()[0][0] == 90_000
+    assert "skew=true" in plan_of(totals)
+
+
 def test_there_must_be_a_tile(rows):
     with pytest.raises(ValueError, match="at least 1"):
         selection.top_tile(rows, BY_VALUE, 0)

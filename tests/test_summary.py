@@ -1,6 +1,7 @@
 """The stored summary stays equal to a rebuild through refreshes and corrections."""
 
 from datetime import date
+from unittest.mock import patch
 
 import pytest
 
@@ -36,6 +37,16 @@ def test_a_named_summary_keeps_its_cutoff_and_is_replaced_only_on_request(spark,
     ) == [(3,)]
 
 
+def test_a_rerun_updates_a_name_that_a_stop_left_behind(spark, tmp_path):
+    summary, new = SummaryTable(spark, tmp_path, "named.behind"), payments(spark, payment(2))
+    build_summary(payments(spark, payment(1)), summary)
+    with patch.object(summary, "update_catalog"):
+        refresh_summary(summary, new, "monday")
+    assert rows_of(spark.table("named.behind"), "daily_transaction_count") == [(1,)]
+    refresh_summary(SummaryTable(spark, tmp_path), new, "monday")
+    assert rows_of(spark.table("named.behind"), "daily_transaction_count") == [(2,)]
+
+
 def test_the_name_of_another_table_is_refused(spark, tmp_path):
     spark.range(3).write.saveAsTable("someone_elses")
     with pytest.raises(TableStateError, match="already names"):
