@@ -26,6 +26,10 @@ class Location:
     def __truediv__(self, name: str) -> "Location":
         return Location(self._spark, f"{self}/{name}")
 
+    def uri(self) -> str:
+        """The location with its special characters escaped, for libraries other than Spark."""
+        return self._path.toUri().toASCIIString()
+
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
