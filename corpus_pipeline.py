@@ -1,7 +1,7 @@
 """From raw documents to training shards: filter, deduplicate, decontaminate, mix and pack.
 
-Every stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the folder of input tables. Its result is
-written as Parquet and read again by the next stage, so a lost executor costs one stage's task.
+Every stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the folder of input tables. Its result
+is written as Parquet and read again by the next stage, so a lost executor costs one stage's task.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,7 +45,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every row, repeats and nulls included, its own slot in a shard; equal texts share a shard.
+    """Give every row, repeats and nulls included, a slot in a shard. Equal texts share a shard.
 
     Of the input's other columns, `text`, `lang`, `source` and `n_chars` are passed on.
     """
@@ -64,7 +64,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to `documents`. Write the result out if it should outlive the application."""
+    """Apply all stages to `documents`. The result lasts as long as the application."""
     docs, previous = read_table(spark, sf_dir), None
     for name, stage in STAGES:
         folder = scratch.new_folder(spark)

@@ -39,8 +39,8 @@ def find_overlaps(
     """One row per input row, with what it shares with the `item_id` and `text` rows of `benchmark`.
 
     A window is any `window_words` consecutive words of an item, or all words of a shorter one. Case
-    of A to Z and ASCII punctuation are ignored. By default a window must occur exactly; with a lower
-    `min_containment`, that share of its three-word shingles in their places is enough. Each
+    of A to Z and ASCII punctuation are ignored. By default a window must occur exactly; with a
+    lower `min_containment`, that share of its three-word shingles in their places is enough. Each
     `block_bytes` of benchmark text cost two scans of the corpus and don't change the result.
 
     Besides `doc_id` and `text_hash` the result has `n_words`, the sorted `item_ids` as text, the
@@ -59,7 +59,9 @@ def find_overlaps(
     )
     if others:
         found = _combined(found, union_all(*others))
-    n_hit = F.aggregate("spans", F.lit(0).cast("bigint"), lambda n, span: n + span.stop - span.start)
+    n_hit = F.aggregate(
+        "spans", F.lit(0).cast("bigint"), lambda n, span: n + span.stop - span.start
+    )
     return found.withColumns({"n_hit": n_hit, "contaminated": F.size("spans") > 0})
 
 

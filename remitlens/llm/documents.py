@@ -32,7 +32,7 @@ def whole_text() -> Column:
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """`body(value)`, computing `value` once even if `body` uses it for every element of an array."""
+    """`body(value)`, computing `value` once even if `body` uses it inside a loop."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
@@ -72,7 +72,7 @@ def with_decision(
 
 
 def take_copies(docs: DataFrame, shares: DataFrame, keys: Sequence[str] = IDENTITY) -> DataFrame:
-    """Drop or repeat documents, so that the `rows` with each value of `keys` become `copies` rows."""
+    """Drop or repeat documents, so that the `rows` of each value of `keys` become `copies`."""
     name = unused_name(docs, "decision")
     decided = with_decision(docs, shares.where("copies != rows"), name, keys)
     rows, copies, repeat = (F.col(name)[field] for field in ("rows", "copies", "repeat"))

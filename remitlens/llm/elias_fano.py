@@ -1,8 +1,9 @@
 """Elias-Fano coding of a sorted sequence, with access to any value by its index.
 
-Of n values up to u, each keeps its low `log2(u / n)` bits in a packed array. Its other bits, plus its
-index, give the position of a one in a vector of 2n to 3n bits. That is about `2 + log2(u / n)` bits
-a value. The position of every 256th one is sampled, so finding the i-th scans only a short stretch.
+Of n values up to u, each keeps its low `log2(u / n)` bits in a packed array. Its other bits, plus
+its index, give the position of a one in a vector of 2n to 3n bits. That is about `2 + log2(u / n)`
+bits a value. The position of every 256th one is sampled, so finding the i-th scans only a short
+stretch.
 """
 
 import struct

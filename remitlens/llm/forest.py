@@ -32,7 +32,7 @@ class Forest:
 
 
 def fit_forest(examples: DataFrame, trees: int, depth: int, seed: int) -> Forest:
-    """Fit to rows of `features` and a boolean `label`. There are under `trees << depth + 1` nodes."""
+    """Fit to rows of `features` and a boolean `label`. `trees` and `depth` bound the size."""
     vectors = examples.select(
         array_to_vector(F.col("features")).alias("features"), F.col("label").cast("double")
     )
@@ -48,7 +48,7 @@ def fit_forest(examples: DataFrame, trees: int, depth: int, seed: int) -> Forest
             "coalesce(get(split.leftCategoriesOrThreshold, 0), 0) AS threshold",
             "if(leftChild < 0, id, leftChild) AS left",
             "if(rightChild < 0, id, rightChild) AS right",
-            "coalesce(try_divide(impurityStats[1], impurityStats[0] + impurityStats[1]), 0.5) AS share",
+            "coalesce(try_divide(impurityStats[1], impurityStats[0] + impurityStats[1]), 0.5)",
         ).toArrow()
     nodes = nodes.sort_by([("treeID", "ascending"), ("id", "ascending")])
     _, ids, feature, threshold, left, right, share = (column.to_numpy() for column in nodes.columns)

@@ -11,11 +11,13 @@ from xxhash import xxh3_64_intdigest
 # Elements that start and end a block of text.
 BLOCK_TAGS = frozenset(
     """address article aside blockquote body br caption center dd details dialog div dl dt fieldset
-    figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu nav ol p
-    pre section summary table tbody td tfoot th thead tr ul""".split()
+    figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu nav
+    ol p pre section summary table tbody td tfoot th thead tr ul""".split()
 )
 # Elements that have no content or end tag.
-_VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+_VOID_TAGS = frozenset(
+    "area base br col embed hr img input link meta param source track wbr".split()
+)
 # The open elements that a start tag ends, besides the paragraph that any block ends.
 _ENDED_BY = {
     "dd": {"dd", "dt"},
@@ -75,7 +77,9 @@ class Page:
         self._push("", "")
         parts = _MARKUP.split(html)
         self._text(parts[0])
-        for is_end, tag, attributes, text in zip(parts[2::5], parts[3::5], parts[4::5], parts[5::5]):
+        for is_end, tag, attributes, text in zip(
+            parts[2::5], parts[3::5], parts[4::5], parts[5::5]
+        ):
             if is_end:
                 self._end(tag.lower())
             elif tag:
@@ -113,7 +117,7 @@ class Page:
             self._open_blocks.append(tag)
 
     def _end(self, tag: str) -> None:
-        """End the innermost open `tag` and all that is open inside it; a stray end tag ends none."""
+        """End the innermost open `tag` and all inside it; a stray end tag ends nothing."""
         while self._open_tags[tag]:
             element, content = self._open.pop()
             element.stop = len(self.runs)

@@ -103,7 +103,8 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """One row per input row: `doc_id`, `lang_pred`, and its probability as `score`.
 
     Only the text is looked at. A text that is null or has no letter is `und` with a score of 0, and
-    so is every text if the model was trained on nothing. A tie goes to the language that sorts first.
+    so is every text if the model was trained on nothing. A tie goes to the language that sorts
+    first.
     """
     shared = broadcast(docs.sparkSession, model)
 

@@ -6,8 +6,8 @@ normalised text: lower-case words and version numbers, one space apart, with `li
 
 # Text without any of these has no licence sentence.
 LEGAL_WORDS = (
-    "licen[cs]|copyright|©|rights reserved|public domain|permission|redistribut|warrant|free software"
-    "|creative commons|cc[ -]by|cc0|gpl|endorse|advertising material|later version"
+    "licen[cs]|copyright|©|rights reserved|public domain|permission|redistribut|warrant"
+    "|free software|creative commons|cc[ -]by|cc0|gpl|endorse|advertising material|later version"
 )
 
 _UNDER = (
@@ -18,6 +18,7 @@ _GNU = "(?:gnu {0}general public license|(?:gnu )?{1})"
 _PUBLISHER = "(?: as published by the free software foundation)?(?: either)?"
 _VERSION = r" ?(?:version |v ?)?"
 _GNU_FAMILIES = {"AGPL": "affero ", "LGPL": "(?:lesser|library) ", "GPL": ""}
+_ATTRIBUTION = "(?:cc by|creative commons attribution)"
 _CREATIVE_COMMONS = {
     "CC-BY-NC-ND": " (?:nc|non ?commercial) (?:nd|no ?deriv(?:ative)?s)",
     "CC-BY-NC-SA": " (?:nc|non ?commercial) (?:sa|share ?alike)",
@@ -31,15 +32,25 @@ _CREATIVE_COMMONS = {
 SENTENCES: list[tuple[str, str]] = [
     ("DENIAL", f"(?:not|never|no longer|isn t) (?={_UNDER})\\w+"),
     ("MIT-GRANT", "permission is hereby granted free of charge to any person obtaining a copy"),
-    ("MIT-NOTICE", "the above copyright notice and this permission notice.{0,30} shall be included"),
-    ("ISC-GRANT", "permission to use copy modify and (?:or )?distribute this software for any purpose with or without fee"),
+    (
+        "MIT-NOTICE",
+        "the above copyright notice and this permission notice.{0,30} shall be included",
+    ),
+    (
+        "ISC-GRANT",
+        "permission to use copy modify and (?:or )?distribute this software "
+        "for any purpose with or without fee",
+    ),
     ("ISC-NOTICE", "provided that the above copyright notice and this permission notice appear"),
     ("BSD-GRANT", "redistribution and use in source and binary forms.{0,40} are permitted"),
     ("BSD-SOURCE", "redistributions of source code must retain the (?:above )?copyright notice"),
     ("BSD-BINARY", "redistributions in binary form must reproduce the (?:above )?copyright notice"),
     ("BSD-ADVERTISING", "all advertising materials mentioning features or use of this software"),
     ("BSD-ENDORSEMENT", "be used to endorse or promote products derived from this software"),
-    ("ZLIB-GRANT", "permission is granted to anyone to use this software for any purpose including commercial"),
+    (
+        "ZLIB-GRANT",
+        "permission is granted to anyone to use this software for any purpose including commercial",
+    ),
     ("UNLICENSE-GRANT", "this is free and unencumbered software released into the public domain"),
     ("APACHE-COMPLIANCE", "you may not use this file except in compliance with the license"),
     ("APACHE-$1.0", f"apache(?: software)?(?: license)?{_VERSION}([12])(?:\\.0)?(?: license)?"),
@@ -55,7 +66,10 @@ SENTENCES: list[tuple[str, str]] = [
         for name, word in _GNU_FAMILIES.items()
         for entry in (
             (f"{name}-$1.1", _GNU.format(word, name.lower()) + f"{_PUBLISHER}{_VERSION}(2)\\.1"),
-            (f"{name}-$1.0", _GNU.format(word, name.lower()) + f"{_PUBLISHER}{_VERSION}([123])(?:\\.0)?"),
+            (
+                f"{name}-$1.0",
+                _GNU.format(word, name.lower()) + f"{_PUBLISHER}{_VERSION}([123])(?:\\.0)?",
+            ),
         )
     ),
     *((name, _GNU.format(word, name.lower())) for name, word in _GNU_FAMILIES.items()),
@@ -64,13 +78,19 @@ SENTENCES: list[tuple[str, str]] = [
         entry
         for name, terms in _CREATIVE_COMMONS.items()
         for entry in (
-            (f"{name}-$1", f"(?:cc by|creative commons attribution){terms}(?: license)?{_VERSION}([1-4]\\.[05])"),
-            (name, f"(?:cc by|creative commons attribution){terms}"),
+            (
+                f"{name}-$1",
+                f"{_ATTRIBUTION}{terms}(?: license)?{_VERSION}([1-4]\\.[05])",
+            ),
+            (name, _ATTRIBUTION + terms),
         )
     ),
     ("CC0", "cc0|creative commons zero"),
     ("PUBLIC-DOMAIN", "(?:in|into|to) the public domain"),
-    ("NO-WARRANTY", "without (?:any )?warrant(?:y|ies)|as is and any express or implied warranties"),
+    (
+        "NO-WARRANTY",
+        "without (?:any )?warrant(?:y|ies)|as is and any express or implied warranties",
+    ),
     ("RIGHTS-RESERVED", "all rights reserved"),
     ("COPYRIGHT", r"(?:copyright )+(?:c )?\d{4}"),
 ]

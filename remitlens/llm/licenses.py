@@ -1,8 +1,8 @@
 """Recognise licences sentence by sentence, with built-in functions and no shuffle.
 
 A text is cut into sentences, which are normalised and mapped to the identifiers of known licence
-sentences. Ordered rules then match the sequence of identifiers. So licences that share most of their
-wording are told apart by which clauses follow which.
+sentences. Ordered rules then match the sequence of identifiers. So licences that share most of
+their wording are told apart by which clauses follow which.
 """
 
 from collections.abc import Iterable
@@ -14,7 +14,9 @@ from remitlens.llm import documents, license_rules
 from remitlens.llm.documents import let
 
 _SENTENCE_END = r"(?<![ (][vV]\.)(?<=[.!?])\s|\n[ \t\r/*#;%-]*\n"
-_SPDX_TAG = r"(?i)SPDX-License-Identifier:[ \t(]*([\w.+-]*[\w+](?:[ ()]+(?:AND|OR)[ (]+[\w.+-]*[\w+])*+)"
+_SPDX_TAG = (
+    r"(?i)SPDX-License-Identifier:[ \t(]*([\w.+-]*[\w+](?:[ ()]+(?:AND|OR)[ (]+[\w.+-]*[\w+])*+)"
+)
 _NORMAL_FORMS = {
     "©": " copyright ",
     r"(?<!\d)\.|\.(?!\d)": " ",
@@ -26,9 +28,9 @@ _NORMAL_FORMS = {
 def scan_licenses(docs: DataFrame) -> DataFrame:
     """One row per input row: `doc_id`, `text_hash`, and what its text says about its licence.
 
-    `sentence_ids` are the known sentences in order. `licenses` are the sorted identifiers that rules
-    or SPDX tags give; a licence that a sentence denies isn't among them. `category` is the most
-    restrictive kind among them, `unknown` if one is of no known kind, and `none` without any.
+    `sentence_ids` are the known sentences in order. `licenses` are the sorted identifiers that
+    rules or SPDX tags give; a licence that a sentence denies isn't among them. `category` is the
+    most restrictive kind among them, `unknown` if one is of no known kind, and `none` without any.
 
     A null or empty text has no licence. Repeated rows and null ids are reported like any others.
     """
@@ -49,10 +51,14 @@ def _findings(text: Column) -> Column:
 
     def of_sentences(sentence_ids: Column) -> Column:
         ruled = _matches(F.concat_ws(" ", sentence_ids), license_rules.RULES)
-        reserved = F.when(F.array_contains(sentence_ids, "RIGHTS-RESERVED"), license_rules.ALL_RIGHTS_RESERVED)
+        reserved = F.when(
+            F.array_contains(sentence_ids, "RIGHTS-RESERVED"), license_rules.ALL_RIGHTS_RESERVED
+        )
         licenses = let(
             F.sort_array(F.array_union(ruled, tagged)),
-            lambda granted: F.when(F.size(granted) > 0, granted).otherwise(F.array_compact(F.array(reserved))),
+            lambda granted: F.when(F.size(granted) > 0, granted).otherwise(
+                F.array_compact(F.array(reserved))
+            ),
         )
         return F.struct(licenses.alias("licenses"), sentence_ids.alias("sentence_ids"))
 

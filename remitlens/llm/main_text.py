@@ -1,8 +1,8 @@
 """What is left of one page once its site's template and its other furniture are deleted.
 
 Counting can't see what differs on every page, such as adverts and reader comments, nor the template
-of a host with few pages. Those are recognised by their markup. An article may also quote a line that
-other articles quote, so inside it a subtree must be on nearly all of the host's pages to go.
+of a host with few pages. Those are recognised by their markup. An article may also quote a line
+that other articles quote, so inside it a subtree must be on nearly all of the host's pages to go.
 """
 
 import re
@@ -15,9 +15,9 @@ from remitlens.llm.html_tree import BLOCK_TAGS, Element, Page
 _FURNITURE_TAGS = frozenset("aside button dialog footer form menu nav select svg template".split())
 _FURNITURE_WORDS = frozenset(
     """ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies footer masthead menu modal nav navbar navigation
-    newsletter notice pagination popup promo related replies share sharing sidebar social sponsor
-    sponsored subscribe widget""".split()
+    complementary consent contentinfo cookie cookies footer masthead menu modal nav navbar
+    navigation newsletter notice pagination popup promo related replies share sharing sidebar social
+    sponsor sponsored subscribe widget""".split()
 )
 _PARAGRAPH_TAGS = frozenset("blockquote dd dl dt h1 h2 h3 h4 h5 h6 li ol p pre ul".split())
 
@@ -30,7 +30,7 @@ _MENU_LINKS, _MENU_LINK_SHARE = 3, 0.7
 
 
 def subtrees(page: Page) -> list[Element]:
-    """The subtrees that are counted. Inline ones aren't: a bold word recurs without being template."""
+    """The subtrees that are counted. Inline ones aren't: any article may repeat a bold word."""
     return [element for element in page.elements if element.tag in BLOCK_TAGS]
 
 
@@ -86,7 +86,9 @@ def _furniture(page: Page) -> set[int]:
     )
 
     def is_furniture(element: Element) -> bool:
-        if links(element) >= _MENU_LINKS and linked(element) >= _MENU_LINK_SHARE * characters(element):
+        if links(element) >= _MENU_LINKS and linked(element) >= _MENU_LINK_SHARE * characters(
+            element
+        ):
             return not (main(element) or headline(element))
         words = _naming_words(element.attributes) if element.attributes else set()
         is_header = element.tag == "header" or "header" in words
@@ -97,9 +99,8 @@ def _furniture(page: Page) -> set[int]:
     def wraps_page(element: Element) -> bool:
         """Whether this is a layout around the article, such as <div class="with-sidebar">."""
         holds_most = 2 * characters(element) > characters.overall
-        return bool(main(element) > characters(element) // 2 and main(element) == main.overall) or (
-            holds_most and headline(element) > 0
-        )
+        holds_main = 0 < main(element) == main.overall
+        return holds_main or (holds_most and headline(element) > 0)
 
     inner = (element for element in page.elements if element.tag not in ("", "html", "body"))
     return _runs_of(filter(is_furniture, inner))

@@ -45,12 +45,14 @@ def plan_mix(
 ) -> DataFrame:
     """Decide for every row how many `copies` of it the mix takes.
 
-    Sources share `budget_share` times the corpus's words by weight. None gets more than `max_copies`
-    times its own words; the others share the excess. Each source's words then come within half a
-    document of its target. `fan_in` is the mean number of documents in a node of the tree.
+    Sources share `budget_share` times the corpus's words by weight. None gets more than
+    `max_copies` times its own words; the others share the excess. Each source's words then come
+    within half a document of its target. `fan_in` is the mean number of documents in a node of the
+    tree.
 
     The result also has `doc_id`, `text_hash`, `source`, the row's words as `size`, the source's
-    `source_size` and `target`, and the words `taken`. It depends on the seed but not on partitioning.
+    `source_size` and `target`, and the words `taken`. It depends on the seed but not on
+    partitioning.
 
     Null is a source like any other. A source without a positive weight and a text without words
     aren't taken. Repeated rows and null ids each count as a document.

@@ -1,8 +1,8 @@
 """Best-fit-decreasing bin packing, worked out from a histogram of item sizes.
 
 The bin that takes an item stays the tightest for the next item of that size until it is too full.
-So a whole run of equal items is placed in one step, with the same result as placing them one by one,
-and the work depends on the number of distinct sizes and bins rather than items.
+So a whole run of equal items is placed in one step, with the same result as placing them one by
+one, and the work depends on the number of distinct sizes and bins rather than items.
 """
 
 from collections.abc import Sequence

@@ -42,9 +42,10 @@ def assess(
     less than `tail_chance`. Fits describe the tightest `support` share of a group.
 
     Copies of a text count once in a fit, and get the same verdict within a group. A language and
-    source with under `min_group_texts` texts is judged against its whole language, or if that is too
-    small against the corpus. Null is a language or source like any other, and a null text is empty.
-    `doc_id`, `text_hash`, `lang` and `source` identify the row; the id may be null or repeated.
+    source with under `min_group_texts` texts is judged against its whole language, or if that is
+    too small against the corpus. Null is a language or source like any other, and a null text is
+    empty. `doc_id`, `text_hash`, `lang` and `source` identify the row; the id may be null or
+    repeated.
     """
     counts = text_statistics.counts(documents.whole_text())
     counted = docs.select("doc_id", documents.text_hash(), "lang", "source", counts)

@@ -57,7 +57,7 @@ def packed_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict every document's language, with a quarter held out of training to measure accuracy."""
+    """Predict every document's language. A quarter is held out to measure accuracy."""
     docs = read_table(spark, data_dir)
     held_out = (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4).eqNullSafe(2)
     predicted = language.identify(docs, language.train(docs.where(~held_out)))
@@ -122,7 +122,9 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return extracted.select("page_id", "url", "text", n_chars, "template_chars")
 
 
-def stored_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def stored_tokens(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Write all documents as token files, and give each one's place and checksum as read back.
 
     The vocabulary lies in `tokenizer_dir`, or else in the folder that TOKENIZER_DIR names.

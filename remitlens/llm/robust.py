@@ -1,9 +1,9 @@
 """Minimum-covariance-determinant estimates for many groups at once, in DataFrame operations.
 
-Starting from the medians, each concentration step refits a group's centre and covariance to its rows
-that are nearest under the current fit, until the determinant stops falling. A step is one aggregation:
-rows are summed into narrow rings by distance, and rings are taken from the inside out. So no task
-sorts or holds a group, only its rings, of which there are a few hundred.
+Starting from the medians, each concentration step refits a group's centre and covariance to its
+rows that are nearest under the current fit, until the determinant stops falling. A step is one
+aggregation: rows are summed into narrow rings by distance, and rings are taken from the inside out.
+So no task sorts or holds a group, only its rings, of which there are a few hundred.
 """
 
 import math
@@ -35,7 +35,9 @@ def fit(points: DataFrame, floors: Sequence[float], support: float) -> DataFrame
     medians = F.array(*(F.median(F.round(F.col("x")[axis], 2)) for axis in axes))
     diagonal = [float(row == column) / floors[row] ** 2 for row, column in product(axes, axes)]
     first = points.groupBy("cell").agg(medians.alias("center"))
-    state = scratch.save(first.withColumns({"precision": F.lit(diagonal), "lowest": F.lit(math.inf)}))
+    state = scratch.save(
+        first.withColumns({"precision": F.lit(diagonal), "lowest": F.lit(math.inf)})
+    )
     while state.figures.get("falling", 1):
         refit = _concentrate(points.join(broadcast_if_small(state), "cell"), floors, support)
         state = state.replace(refit, falling=F.count_if("has_fallen"))
@@ -117,8 +119,12 @@ def _inverted(matrix: Column, size: int) -> Column:
 
         def reduced(entry: Column, place: Column) -> Column:
             row_start, column = place - place % size, place % size
-            in_pivot_row = F.when(column == axis, 1).otherwise(entries[axis * size + column]) / pivot
-            rest = F.when(column == axis, 0).otherwise(entry) - entries[row_start + axis] * in_pivot_row
+            in_pivot_row = F.when(column == axis, 1).otherwise(
+                entries[axis * size + column]
+            ) / pivot
+            rest = F.when(
+                column == axis, 0
+            ).otherwise(entry) - entries[row_start + axis] * in_pivot_row
             return F.when(row_start == axis * size, in_pivot_row).otherwise(rest)
 
         return _elimination(F.transform(entries, reduced), state["log_determinant"] + F.log(pivot))

@@ -13,7 +13,7 @@ SHORTEST_WORD, LONGEST_WORD = 3, 12
 
 # These cast a wide net. Where two overlap, the earlier kind wins.
 _KINDS = {
-    "private_key": r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----\s*([A-Za-z0-9+/=\s]{31,}[A-Za-z0-9+/=])",
+    "private_key": r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----\s*([\w+/=\s]{31,}[\w+/=])",
     "url_password": r"://[^\s/:@]{1,100}:([^\s/@]{4,})@",
     "assignment": r"""[:=][ \t]*["']?(?!//)([^\s"',;]{8,})""",
     "long_token": r"(?<![\w+/-])([A-Za-z0-9_+/-]{20,}+(?:\.[A-Za-z0-9_-]{10,}+)*+={0,2})",
@@ -24,8 +24,8 @@ _PATTERNS = {kind: re.compile(pattern, re.ASCII) for kind, pattern in _KINDS.ite
 _NEIGHBOURS = [
     frozenset(words.split())
     for words in (
-        "api apikey auth authorization bearer credential credentials key passwd password private pwd"
-        " secret token",
+        "api apikey auth authorization bearer credential credentials key passwd password private"
+        " pwd secret token",
         "build checksum commit digest etag hash id integrity md name public request revision sha"
         " trace url uuid version",
         "dummy example fake placeholder replace sample test your",
@@ -70,12 +70,14 @@ def candidates_in(text: str) -> Iterator[Candidate]:
                 taken[start:stop] = b"\1" * (stop - start)
                 found.append((start, stop, kind))
     for start, stop, kind in sorted(found):
-        before, after = text[max(start - CONTEXT_CHARS, 0) : start], text[stop : stop + CONTEXT_CHARS]
+        before, after = text[max(start - CONTEXT_CHARS, 0) : start], text[
+            stop : stop + CONTEXT_CHARS
+        ]
         yield Candidate(start, kind, before, text[start:stop], after)
 
 
 def features(before: str, value: str, after: str, path: str, words: Container[str]) -> list[float]:
-    """Length, character transitions, coverage by dictionary `words`, path and neighbouring words."""
+    """Length, character transitions, coverage by `words`, path and neighbouring words."""
     classes = [_CLASS_OF.get(character, _CLASSES - 1) for character in value]
     transitions = [0.0] * _CLASSES**2
     for one, following in pairwise(classes):

@@ -78,7 +78,9 @@ def train(
     labelled = scratch.save(labelled.distinct())
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *_FIELDS), 1) / 2.0**63
     in_reach = labelled.rows.where(draw * labelled.row_count <= 2 * max_findings)
-    sample = scratch.save(in_reach.orderBy(draw).limit(max_findings), secrets=F.count_if("is_secret"))
+    sample = scratch.save(
+        in_reach.orderBy(draw).limit(max_findings), secrets=F.count_if("is_secret")
+    )
     if not 0 < sample.figures["secrets"] < sample.row_count:
         raise ValueError("Training needs both secrets and false positives.")
     words = _dictionary(sample.rows, dictionary_words)
@@ -100,9 +102,9 @@ def scan_secrets(
 ) -> DataFrame:
     """One row per input row: `doc_id`, `text_hash`, `n_candidates`, `findings` and `redacted_text`.
 
-    A finding is a candidate with a `probability` of at least `threshold`. It gives the `kind` and the
-    code points from `start` up to but excluding `stop`, never the secret itself. `redacted_text` is
-    null where nothing was found.
+    A finding is a candidate with a `probability` of at least `threshold`. It gives the `kind` and
+    the code points from `start` up to but excluding `stop`, never the secret itself.
+    `redacted_text` is null where nothing was found.
 
     A null text or path reads as empty. Repeated rows and null ids are reported like any others.
     """
@@ -151,7 +153,9 @@ def _scanned(piece: pa.RecordBatch, model: SecretModel, threshold: float) -> pa.
     ]
     redacted = [_redacted(text, found) if found else None for text, found in zip(texts, findings)]
     counts = [len(candidates) for candidates in proposed]
-    return pa.record_batch([piece["doc_id"], piece["text_hash"], counts, findings, redacted], _SCANNED)
+    return pa.record_batch(
+        [piece["doc_id"], piece["text_hash"], counts, findings, redacted], _SCANNED
+    )
 
 
 def _redacted(text: str, findings: list[tuple]) -> str:

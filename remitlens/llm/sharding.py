@@ -34,8 +34,8 @@ def assign_shards(
     """Add each row's `size` in bytes, its `shard` from 0, and its `slot` there from 0 without gaps.
 
     Give either a `capacity` in bytes, to fill as few shards as the method can, or a `shard_count`,
-    to use the least capacity that needs no more shards, which makes them nearly equal. Rows that are
-    equal in the column `group_by` share a shard; a group above the capacity has one to itself.
+    to use the least capacity that needs no more shards, which makes them nearly equal. Rows that
+    are equal in the column `group_by` share a shard; a group above the capacity has one to itself.
 
     A null text has no bytes, and nulls in `group_by` form one group. Groups of equal size are taken
     in the order of their hashes, so reruns agree. Repeated rows and null ids get a slot each. Input

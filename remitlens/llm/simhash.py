@@ -1,10 +1,10 @@
 """Near-duplicate detection with SimHash fingerprints, joined on pigeonhole blocks.
 
 Two fingerprints that differ in at most k bits agree on one of any k + 1 blocks of their bits. So
-distinct fingerprints are grouped by each block, and compared only within a bucket. The same argument
-splits a bucket that is too large: its members are grouped again by k + 1 blocks of the bits that
-they don't yet share. No link is lost, and no bucket outgrows its limit, whether it is crowded by a
-huge corpus or by many near copies.
+distinct fingerprints are grouped by each block, and compared only within a bucket. The same
+argument splits a bucket that is too large: its members are grouped again by k + 1 blocks of the
+bits that they don't yet share. No link is lost, and no bucket outgrows its limit, whether it is
+crowded by a huge corpus or by many near copies.
 """
 
 from collections.abc import Iterable, Iterator
@@ -129,7 +129,7 @@ def _first_of_groups(classes: DataFrame, max_distance: int, max_bucket: int) ->
 
 
 def _bounded_buckets(prints: DataFrame, blocks: int, max_bucket: int) -> Iterator[DataFrame]:
-    """Level by level, the buckets of 2 to `max_bucket` `members` that agree on the bits of a mask."""
+    """Level by level, the buckets of 2 to `max_bucket` `members` that share a block."""
     crowded, masks = prints.select("fingerprint", F.lit(0).cast("bigint").alias("mask")), [0]
     key = ["mask", "block"]
     while masks:
@@ -154,7 +154,7 @@ def _wider_masks(mask: int, blocks: int) -> list[int]:
 
 
 def _spanning_trees(members: np.ndarray, sizes: np.ndarray, max_distance: int) -> pa.RecordBatch:
-    """Compare the members of each bucket, and give a tree for every set that close pairs connect."""
+    """Compare within each bucket, and give a tree for every set that close pairs connect."""
     values, numbers = np.unique(members, return_inverse=True)
     roots, bits = np.arange(len(values)), members.view(np.uint64)
     bucket_ends, places = np.repeat(offsets(sizes)[1:], sizes), np.arange(len(members))

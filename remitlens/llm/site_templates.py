@@ -31,15 +31,16 @@ def extract_text(
     """One row per row of `page_id`, `url` and `html`, with its main `text`.
 
     A subtree goes if it is on `min_pages` distinct pages of the host; inside the article it must
-    also be on `site_wide_share` of them. Scripts, styles, and furniture that markup gives away go too.
-    Blocks are joined by line breaks, with references decoded and white space reduced to single
+    also be on `site_wide_share` of them. Scripts, styles, and furniture that markup gives away go
+    too. Blocks are joined by line breaks, with references decoded and white space reduced to single
     spaces. `template_chars` counts what went as template.
 
     Up to `max_broadcast_subtrees` recurring subtrees, of 9 bytes each, are broadcast. Beyond that
     each page is joined with its own, which shuffles the pages once and gives the same result.
 
-    Null or empty HTML gives an empty text, and broken HTML is read as far as it goes. A page without
-    a host in its URL has no template. Identical pages count once, and each row still gets its text.
+    Null or empty HTML gives an empty text, and broken HTML is read as far as it goes. A page
+    without a host in its URL has no template. Identical pages count once, and each row still gets
+    its text.
     """
     site = F.xxhash64(host_of(F.col("url"))).alias("site")
     keyed = pages.select(F.col("page_id").cast("bigint"), "url", "html", site)

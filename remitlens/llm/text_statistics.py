@@ -51,7 +51,9 @@ def _windows(words: Column) -> Column:
 
 
 def _words_in_repeats(windows: Column) -> Column:
-    placed = F.transform(windows, lambda window, at: F.struct(window.alias("window"), at.alias("at")))
+    placed = F.transform(
+        windows, lambda window, at: F.struct(window.alias("window"), at.alias("at"))
+    )
 
     def repeated_places(by_window: Column) -> Column:
         def has_twin(entry: Column, rank: Column) -> Column:

@@ -54,7 +54,9 @@ def write_tokens(
                 name = f"part-{TaskContext.get().partitionId():08d}-{number:05d}.tokens"
                 _write_whole(uri, name, file_parts(doc_ids, ids, shared.value.id_type))
                 n_tokens = sum(map(len, ids)) // shared.value.id_type.itemsize
-                yield pa.record_batch({"file": [name], "n_docs": [len(ids)], "n_tokens": [n_tokens]})
+                yield pa.record_batch(
+                    {"file": [name], "n_docs": [len(ids)], "n_tokens": [n_tokens]}
+                )
 
         ordered = sorted_across_files(texts, "doc_id", F.xxhash64("text"))
         files = ordered.mapInArrow(write_files, "file string, n_docs bigint, n_tokens bigint")
@@ -100,7 +102,7 @@ def _file_loads(
 
 
 def _write_whole(folder_uri: str, name: str, parts: Iterable[bytes]) -> None:
-    """Make a file appear complete. A task that runs again writes the same bytes to the same name."""
+    """Make a file appear complete. A task that runs again writes the same file again."""
     system, folder = FileSystem.from_uri(folder_uri)
     system.create_dir(folder)
     draft = f"{folder}/.draft-{uuid4().hex}"

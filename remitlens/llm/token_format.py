@@ -21,7 +21,7 @@ _HEADER = "<8sIIQq"
 def file_parts(
     doc_ids: Sequence[int | None], encoded: Sequence[bytes], id_type: np.dtype
 ) -> Iterator[bytes]:
-    """The content of a file for documents in rising `doc_id` order, given the bytes of their ids."""
+    """The content of a file, from documents in rising `doc_id` order and their packed ids."""
     boundaries = offsets([len(ids) for ids in encoded]) // id_type.itemsize
     known = [doc_id for doc_id in doc_ids if doc_id is not None]
     lowest = min(known, default=0)

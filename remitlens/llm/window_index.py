@@ -145,7 +145,9 @@ class _EqualWindows:
 
             # The text must be long enough on both sides of the probe, and have enough benchmark
             # shingles at the positions that the window would cover.
-            fits = (starts >= words.bounds[texts]) & (starts + self.length <= words.bounds[texts + 1])
+            fits = (starts >= words.bounds[texts]) & (
+                starts + self.length <= words.bounds[texts + 1]
+            )
             covered = np.searchsorted(positions, [starts, starts + self._members.shape[1]])
             left = np.flatnonzero(fits & (covered[1] - covered[0] >= self._needed))
             windows = self._posting_windows[postings[left]]
@@ -154,7 +156,9 @@ class _EqualWindows:
 
     def _is_contained(self, words: Words, starts: np.ndarray, windows: np.ndarray) -> np.ndarray:
         same = words.numbers[starts[:, None] + np.arange(self.length)] == self._windows[windows]
-        return sliding_window_view(same, self._width, axis=1).all(axis=2).sum(axis=1) >= self._needed
+        return sliding_window_view(
+            same, self._width, axis=1
+        ).all(axis=2).sum(axis=1) >= self._needed
 
 
 def _codes(shingles: np.ndarray) -> np.ndarray:

@@ -82,7 +82,9 @@ def test_odd_rows_and_items(spark):
 
 def test_only_contaminated_rows_are_dropped(spark):
     docs = with_clashing_columns(frame(spark, odd_rows()))
-    kept = decontamination.drop_contaminated(docs, frame(spark, [(1, prose("c")), (2, prose("f"))], ITEMS))
+    kept = decontamination.drop_contaminated(
+        docs, frame(spark, [(1, prose("c")), (2, prose("f"))], ITEMS)
+    )
     assert kept.columns == docs.columns
     clean = [row for row in odd_rows() if row[1] not in (prose("c"), prose("f"))]
     assert Counter(row[:4] for row in kept.collect()) == Counter(clean)

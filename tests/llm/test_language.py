@@ -64,4 +64,6 @@ def test_a_tie_goes_to_the_first_language_and_no_training_to_none(spark):
 
 def test_a_model_too_large_to_broadcast_is_refused(spark):
     with pytest.raises(ValueError, match="languages"):
-        language.train(frame(spark, [(n, "a", str(n)) for n in range(3)]), language.NgramHasher(1, 24))
+        language.train(
+            frame(spark, [(n, "a", str(n)) for n in range(3)]), language.NgramHasher(1, 24)
+        )

@@ -10,7 +10,9 @@ BSD = """/* Copyright (c) 2020 Someone. All rights reserved.
  *    notice, this list of conditions and the following disclaimer.
  * 2. Redistributions in binary form must reproduce the above copyright notice.
 """
-ENDORSEMENT = " * The name may not be used to endorse or promote products\n * derived from this software.\n"
+ENDORSEMENT = (
+    " * The name may not be used to endorse or promote products\n * derived from this software.\n"
+)
 GPL = """# This program is free software: you can redistribute it and/or modify
 # it under the terms of the GNU General Public License as published by
 # the Free Software Foundation, either version 2 of the License, or
@@ -25,7 +27,11 @@ CASES = [
     (f"{prose(1)}\nReleased under the MIT License.", ["MIT"], "permissive"),
     (MIT, ["MIT"], "permissive"),
     ("Licensed under the Apache License, Version 2.0.", ["Apache-2.0"], "permissive"),
-    ("This work is licensed under the GNU General Public License, version 3.", ["GPL-3.0-only"], "copyleft"),
+    (
+        "This work is licensed under the GNU General Public License, version 3.",
+        ["GPL-3.0-only"],
+        "copyleft",
+    ),
     (GPL, ["GPL-2.0-or-later"], "copyleft"),
     ("Licenced under LGPLv2.1", ["LGPL-2.1-only"], "copyleft"),
     ("Subject to the Mozilla Public License, v. 2.0. Enjoy.", ["MPL-2.0"], "copyleft"),
@@ -35,9 +41,17 @@ CASES = [
     (BSD, ["BSD-2-Clause"], "permissive"),
     (BSD + ENDORSEMENT, ["BSD-3-Clause"], "permissive"),
     (ENDORSEMENT + BSD, ["BSD-2-Clause"], "permissive"),
-    ("// SPDX-License-Identifier: (MIT OR GPL-2.0-or-later)\nint x;", ["GPL-2.0-or-later", "MIT"], "copyleft"),
+    (
+        "// SPDX-License-Identifier: (MIT OR GPL-2.0-or-later)\nint x;",
+        ["GPL-2.0-or-later", "MIT"],
+        "copyleft",
+    ),
     ("SPDX-License-Identifier: Rare-1.0", ["Rare-1.0"], "unknown"),
-    ("This is not licensed under the GPL. It is in the public domain.", ["Public-Domain"], "public_domain"),
+    (
+        "This is not licensed under the GPL. It is in the public domain.",
+        ["Public-Domain"],
+        "public_domain",
+    ),
     ("Er kam mit der Apache. You need a driving licence and permission.", [], "none"),
     (f"{prose(2, 40_000)} MIT license", ["MIT"], "permissive"),
     ("license " * 50_000, [], "none"),

@@ -11,7 +11,11 @@ def reshared(sizes, weights, budget):
     capped = {}
     while free := [source for source in sizes if source not in capped]:
         level = (budget - sum(capped.values())) / sum(weights[source] for source in free)
-        over = {source: 2 * sizes[source] for source in free if level * weights[source] > 2 * sizes[source]}
+        over = {
+            source: 2 * sizes[source]
+            for source in free
+            if level * weights[source] > 2 * sizes[source]
+        }
         if not over:
             return capped | {source: level * weights[source] for source in free}
         capped |= over

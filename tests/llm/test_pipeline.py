@@ -14,7 +14,9 @@ from tests.llm.test_site_templates import PAGES
 
 def data_folder(spark, folder, rows):
     with_clashing_columns(frame(spark, rows)).write.parquet(str(folder / "documents.parquet"))
-    pq.write_table(pa.table({"item_id": [1], "text": [prose("exam", 30)]}), folder / "benchmark.parquet")
+    pq.write_table(
+        pa.table({"item_id": [1], "text": [prose("exam", 30)]}), folder / "benchmark.parquet"
+    )
     return str(folder)
 
 
@@ -34,7 +36,9 @@ def test_each_stage_takes_effect(spark, tmp_path):
         (102, prose(2, 300).lower()),
         (103, f"{prose(103)} {prose('exam', 30)}"),
     ]
-    found = records(corpus_pipeline.run(spark, data_folder(spark, tmp_path, clean + planted + odd_rows())))
+    found = records(
+        corpus_pipeline.run(spark, data_folder(spark, tmp_path, clean + planted + odd_rows()))
+    )
     copies = Counter((row["doc_id"], row["text"]) for row in found)
     assert set(copies) == {row[:2] for row in clean + odd_rows() if len(row[1] or "") > 100}
     assert set(copies.values()) == {1, 2}
@@ -47,7 +51,9 @@ def test_stages_pass_an_empty_table_on(spark, empty_folder, name, stage):
     docs = spark.read.parquet(f"{empty_folder}/documents.parquet")
     result = stage(spark, docs, empty_folder)
     assert records(result) == []
-    assert result.columns == docs.columns or (name == "sharding" and {*SCHEMA.names} < {*result.columns})
+    assert result.columns == docs.columns or (
+        name == "sharding" and {*SCHEMA.names} < {*result.columns}
+    )
 
 
 @pytest.mark.parametrize(

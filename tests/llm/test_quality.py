@@ -18,7 +18,9 @@ def plain_counts(text):
     lines = [line for line in text.split("\n") if line.strip(" \t\x0b\x0c\r")]
     windows = [tuple(words[at : at + 5]) for at in range(len(words) - 4)]
     seen = Counter(windows)
-    repeats = len({at + n for at, window in enumerate(windows) if seen[window] > 1 for n in range(5)})
+    repeats = len(
+        {at + n for at, window in enumerate(windows) if seen[window] > 1 for n in range(5)}
+    )
     failed = len(words) < 10 or 100 * repeats > 20 * len(words)
     symbols = sum(character in "#*$%&|<>" for character in text)
     return len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), repeats, failed
@@ -36,7 +38,9 @@ def test_counts_match_brute_force(spark):
     assert Counter((row["doc_id"], *(row[name] for name in COUNTS)) for row in found) == Counter(
         (row[0], *plain_counts(row[1])) for row in rows
     )
-    assert all(row["kept"] is False if row["base_failed"] else row["kept"] is not None for row in found)
+    assert all(
+        row["kept"] is False if row["base_failed"] else row["kept"] is not None for row in found
+    )
 
 
 def test_junk_is_judged_against_its_own_source(spark):
@@ -65,8 +69,13 @@ def test_the_fit_ignores_a_cluster_of_outliers(spark):
     clean = random_numbers.multivariate_normal([5, -1, 0], covariance, 6000)
     dirty = np.vstack([clean[:1500], random_numbers.normal([9, -6, 0], 0.5, (500, 3))])
     table = pa.table({"cell": [0] * len(clean) + [1] * len(dirty), "x": [*clean, *dirty]})
-    fits = {row["cell"]: row for row in records(robust.fit(spark.createDataFrame(table), [0.01] * 3, 0.6))}
-    assert np.linalg.inv(np.reshape(fits[0]["precision"], (3, 3))) == pytest.approx(covariance, abs=0.2)
+    fits = {
+        row["cell"]: row
+        for row in records(robust.fit(spark.createDataFrame(table), [0.01] * 3, 0.6))
+    }
+    assert np.linalg.inv(
+        np.reshape(fits[0]["precision"], (3, 3))
+    ) == pytest.approx(covariance, abs=0.2)
     assert fits[1]["center"] == pytest.approx([5, -1, 0], abs=0.15)
 
     # One more exact concentration step finds nearly the same core.

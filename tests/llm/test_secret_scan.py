@@ -20,7 +20,9 @@ def planted(n):
     hexadecimal = "".join(dice.choices("0123456789abcdef", k=40))
     mixed = "".join(dice.choices(string.ascii_letters + string.digits, k=dice.randint(20, 40)))
     name = "_".join(prose(n, 6).lower().strip(".").split())
-    secrets = [('token = "', hexadecimal, ".env"), ("Bearer ", mixed, "app.py"), ("key: ", mixed, "app.py")]
+    secrets = [
+        ('token = "', hexadecimal, ".env"), ("Bearer ", mixed, "app.py"), ("key: ", mixed, "app.py")
+    ]
     harmless = [
         ('sha = "', hexadecimal, ".env"),
         ("key: ", name, "app.py"),
@@ -35,7 +37,9 @@ def planted(n):
 @pytest.fixture(scope="module")
 def findings(spark):
     docs = frame(spark, [planted(n)[0] for n in range(900)])
-    return secret_scan.list_candidates(docs, "source").withColumn("is_secret", F.col("doc_id") % 2 == 0)
+    return secret_scan.list_candidates(docs, "source").withColumn(
+        "is_secret", F.col("doc_id") % 2 == 0
+    )
 
 
 @pytest.fixture(scope="module")
@@ -57,14 +61,17 @@ def test_held_out_secrets_are_redacted_and_look_alikes_left(spark, model):
 
 def test_odd_rows_are_clean_and_the_end_of_a_long_text_is_scanned(spark, model):
     rows = [*odd_rows(), (1, prose(1, 40_000) + planted(2000)[0][1], "en", planted(2000)[0][3])]
-    found = records(secret_scan.scan_secrets(with_clashing_columns(frame(spark, rows)), model, "source"))
+    found = records(
+        secret_scan.scan_secrets(with_clashing_columns(frame(spark, rows)), model, "source")
+    )
     assert Counter(row["doc_id"] for row in found) == Counter(row[0] for row in rows)
     assert [row["doc_id"] for row in found if row["findings"] or row["redacted_text"]] == [1]
 
 
 def test_kinds_of_candidate_do_not_overlap():
     body = "QUJD" * 16 + "\n" + "REVG" * 4
-    text = f"-----BEGIN RSA PRIVATE KEY-----\n{body}\n-----END db://me:pa55@host pw='hunter2!x' {'a1' * 12}"
+    text = f"-----BEGIN RSA PRIVATE KEY-----\n{body}\n-----END "
+    text += f"db://me:pa55@host pw='hunter2!x' {'a1' * 12}"
     assert [(found.kind, found.value) for found in candidates_in(text)] == [
         ("private_key", body),
         ("url_password", "pa55"),
@@ -76,7 +83,9 @@ def test_kinds_of_candidate_do_not_overlap():
 def test_the_forest_learns_an_interaction(spark):
     rows = np.random.default_rng(0).random((1500, 2))
     labels = (rows[:, 0] > 0.3) ^ (rows[:, 1] > 0.6)
-    examples = spark.createDataFrame(pa.table({"features": list(rows[:1000]), "label": labels[:1000]}))
+    examples = spark.createDataFrame(
+        pa.table({"features": list(rows[:1000]), "label": labels[:1000]})
+    )
     chances = forest.fit_forest(examples, trees=5, depth=4, seed=0).probability(rows[1000:])
     assert ((chances > 0.5) == labels[1000:]).mean() > 0.95
 

@@ -52,13 +52,17 @@ def test_fixed_capacity_gives_the_loads_of_sequential_packing(cramped):
     for _, text in rows:
         groups[text] += len(text.encode()) + 8
     expected = Counter()
-    for size, number in zip(sorted(groups.values(), reverse=True), one_by_one(groups.values(), 400)):
+    for size, number in zip(
+        sorted(groups.values(), reverse=True), one_by_one(groups.values(), 400)
+    ):
         expected[number] += size
     assert loads_of(found) == expected
 
 
 def test_a_huge_group_gets_its_own_shard_and_the_rest_are_even(spark, tmp_path):
-    rows = [(n, prose("hot" if n % 3 == 0 else n, 30 if n % 3 == 0 else 1 + n % 50)) for n in range(900)]
+    rows = [
+        (n, prose("hot" if n % 3 == 0 else n, 30 if n % 3 == 0 else 1 + n % 50)) for n in range(900)
+    ]
     sharded = sharding.assign_shards(frame(spark, rows), shard_count=8)
     sharding.write_shards(sharded, str(tmp_path / "shards"))
     loads = loads_of(records(spark.read.parquet(str(tmp_path / "shards"))))

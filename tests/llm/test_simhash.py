@@ -30,7 +30,9 @@ def groups(values, links):
 
 
 def close_pairs(values, distance):
-    return [(a, b) for a, b in combinations(values, 2) if ((a ^ b) & ALL_BITS).bit_count() <= distance]
+    return [
+        (a, b) for a, b in combinations(values, 2) if ((a ^ b) & ALL_BITS).bit_count() <= distance
+    ]
 
 
 @pytest.mark.parametrize("distance, max_bucket", [(2, 16), (3, 1000), (0, 1)])

@@ -21,10 +21,16 @@ LINKS = "<a href=1>Home</a> | <a href=2>World news</a> | <a href=3>Contact</a>"
         ('<p title="a>b">1 < 2</p></span></div><p>y<a href="', "1 < 2\ny"),
         ("<ul><li>a<li>b</ul><table><tr><td>c<td>d<tr><td>e</table>", "a\nb\nc\nd\ne"),
         ("<header>s</header><nav>n</nav><p>x</p><form>f</form><aside>a</aside><footer>f", "x"),
-        ("<article><header><h1>T</h1></header><p>x<div class=userComments>c</div></article>z", "T\nx"),
+        (
+            "<article><header><h1>T</h1></header><p>x<div class=userComments>c</div></article>z",
+            "T\nx",
+        ),
         ('<p>x <span class="ad">buy</span>y<p hidden>h<p style="display: none">n', "x y"),
         ('<form><div class="with-sidebar"><h1>T</h1><p>words</p><p id=sidebar>s</div>', "T\nwords"),
-        (f"<div>{LINKS}</div><div><h1>T</h1><p>See <a>this</a>.</div><div>hi</div>", "T\nSee this."),
+        (
+            f"<div>{LINKS}</div><div><h1>T</h1><p>See <a>this</a>.</div><div>hi</div>",
+            "T\nSee this.",
+        ),
         ('<p class="shadow thread">kept', "kept"),
         ("<div>" * 20_000 + "deep" + "<!--" * 20_000, "deep"),
         ("", ""),
@@ -45,14 +51,17 @@ def test_only_counting_reveals_an_unmarked_template(spark, max_broadcast_subtree
     def page(n):
         title, *rest = lines(n)
         body = f"<h2>{title}</h2><p>{'<p>'.join(rest)}<p>Tell a friend about us"
-        return f"<div id=x{n}>The  Daily</div><div>Offer {n % 2}</div><div>{body}</div><div>Imprint</div>"
+        top = f"<div id=x{n}>The  Daily</div><div>Offer {n % 2}</div>"
+        return f"{top}<div>{body}</div><div>Imprint</div>"
 
     rows = [(n, f"https://{'WWW.' * (n % 2)}one.example:80/{n}", page(n)) for n in range(12)]
     expected = [(n, "\n".join(lines(n))) for n in range(12)]
     whole = "\n".join(["The Daily", "Offer 1", *lines(1), "Tell a friend about us", "Imprint"])
     rows += [(20, "http://other.example/", page(1))] * 4 + [(None, None, page(1))]
     expected += [(20, whole)] * 4 + [(None, whole)]
-    rows += [(30 + n, "http://copies.example", f"<!--{n}--><article>Same</article>") for n in range(4)]
+    rows += [
+        (30 + n, "http://copies.example", f"<!--{n}--><article>Same</article>") for n in range(4)
+    ]
     expected += [(30 + n, "Same") for n in range(4)]
     rows += [(40, "http://one.example", None), (41, "", ""), (42, "x", "<p>word " * 30_000)]
     expected += [(40, ""), (41, ""), (42, "\n".join(["word"] * 30_000))]

@@ -64,15 +64,20 @@ def test_files_give_back_every_document_in_order(spark, tmp_path, name, end_id,
     folder, encoder = tmp_path / "a b", TokenEncoder(vocabulary(name), end_id, by_word)
     token_files.write_tokens(frame(spark, rows[:3]), str(folder), encoder)
     token_files.write_tokens(with_clashing_columns(frame(spark, rows)), str(folder), encoder, 9000)
-    found = sorted(records(token_files.read_tokens(spark, str(folder))), key=lambda row: row["start"])
+    found = sorted(
+        records(token_files.read_tokens(spark, str(folder))), key=lambda row: row["start"]
+    )
 
     tokenizer = Tokenizer.from_file(vocabulary(name))
     assert Counter((row["doc_id"], *row["ids"]) for row in found) == Counter(
-        (row[0], *tokenizer.encode(row[1] or "", add_special_tokens=False).ids, end_id) for row in rows
+        (row[0], *tokenizer.encode(row[1] or "", add_special_tokens=False).ids, end_id)
+        for row in rows
     )
     ids = [row["doc_id"] for row in found]
     assert ids == [None] * 3 + sorted(ids[3:])
-    assert [row["start"] for row in found] == [0, *accumulate(len(row["ids"]) for row in found[:-1])]
+    assert [row["start"] for row in found] == [
+        0, *accumulate(len(row["ids"]) for row in found[:-1])
+    ]
 
     files = sorted(folder.glob("write_id=v2*/tokens/*.tokens"))
     assert len(files) > 3
