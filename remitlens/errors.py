@@ -7,3 +7,7 @@ class DataCheckError(ValueError):
 
 class TableStateError(RuntimeError):
     """A stored table isn't in the state that the job needs, so the job left it alone."""
+
+
+class ConvergenceWarning(UserWarning):
+    """A fit reached its limit of iterations, so its result may not be the best one."""

@@ -1,5 +1,6 @@
 """How much a large amount and high frequency each raise the odds of a label on their own."""
 
+import warnings
 from datetime import date
 
 import numpy as np
@@ -7,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from remitlens.defaults import CUTOFF, TILES
+from remitlens.errors import ConvergenceWarning
 from remitlens.operators.frames import constant_frame, empty_frame
 from remitlens.plans.cohorts import HIGH_FREQUENCY, LARGE, joint_cohorts
 from remitlens.plans.tallies import only_binary_labels
@@ -15,6 +17,7 @@ _TERMS = ("intercept", LARGE, HIGH_FREQUENCY)
 _RESULT = {"term": "string", "odds_factor": "double", "training_count": "bigint"}
 # Half the squared coefficient is charged for each term but the intercept.
 _PENALTY = np.diag([0.0, 1.0, 1.0])
+_MAX_STEPS = 1000
 
 
 def cohort_odds_model(payments: DataFrame, cutoff: date = CUTOFF, tiles: int = TILES) -> DataFrame:
@@ -42,7 +45,7 @@ def cohort_odds_model(payments: DataFrame, cutoff: date = CUTOFF, tiles: int = T
 def _fit(inputs: np.ndarray, trials: np.ndarray, hits: np.ndarray) -> np.ndarray:
     """Newton's method from the overall odds, with steps short enough not to overshoot."""
     coefficients = np.array([np.log(hits.sum() / (trials - hits).sum()), 0.0, 0.0])
-    for _ in range(1000):
+    for _ in range(_MAX_STEPS):
         chance = 1 / (1 + np.exp(-inputs @ coefficients))
         slope = inputs.T @ (hits - trials * chance) - _PENALTY @ coefficients
         curvature = inputs.T * (trials * chance * (1 - chance)) @ inputs + _PENALTY
@@ -50,4 +53,6 @@ def _fit(inputs: np.ndarray, trials: np.ndarray, hits: np.ndarray) -> np.ndarray
         coefficients += step / (1 + np.abs(step).sum())
         if np.abs(step).max() < 1e-12:
             break
+    else:
+        warnings.warn(f"the odds were still moving after {_MAX_STEPS} steps", ConvergenceWarning)
     return coefficients

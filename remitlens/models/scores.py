@@ -1,6 +1,7 @@
 """Score payments by their chance of being laundering, with a model learned from earlier ones."""
 
 import logging
+import warnings
 from dataclasses import dataclass
 from datetime import date
 
@@ -11,6 +12,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from remitlens.errors import ConvergenceWarning
 from remitlens.functions.fields import has_binary_label, is_labelled, is_self_payment
 from remitlens.functions.times import in_main_period, in_tail_period, payment_date
 from remitlens.models import features
@@ -41,11 +43,12 @@ class LaunderingModel:
     classifier: PipelineModel
 
     @classmethod
-    def train(cls, payments: DataFrame, folder: str) -> "LaunderingModel":
+    def train(cls, payments: DataFrame, folder: str, max_steps: int = 300) -> "LaunderingModel":
         """Learn from the payments that are labelled 0 or 1, and save the model in `folder`.
 
         The traits take few values, so one pass reduces any number of payments to a bounded table of
-        weighted cells. The optimizer iterates over that, in a fixed order.
+        weighted cells. The optimizer iterates over that, in a fixed order. If it needs all of
+        `max_steps`, a ConvergenceWarning says so.
         """
         typical = materialize(features.typical_amounts(payments))
         cells = (
@@ -61,9 +64,11 @@ class LaunderingModel:
             FeatureHasher(
                 inputCols=list(_TRAITS), outputCol="features", numFeatures=_HASHED_FEATURES
             ),
-            LogisticRegression(weightCol="weight", regParam=1e-3, maxIter=25, tol=1e-5),
+            LogisticRegression(weightCol="weight", regParam=1e-3, maxIter=max_steps, tol=1e-5),
         ]
         classifier = Pipeline(stages=stages).fit(ordered)
+        if classifier.stages[-1].summary.totalIterations >= max_steps:
+            warnings.warn(f"the regression stopped after {max_steps} steps", ConvergenceWarning)
 
         def write(path: str) -> None:
             typical.write.parquet(f"{path}/amounts")

@@ -1,10 +1,14 @@
 """Activity segments of paying accounts, as an alternative to the fixed split at the top 1%."""
 
+import warnings
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from remitlens.errors import ConvergenceWarning
 from remitlens.functions.times import payment_date
 from remitlens.schema import PAYEE, PAYER
 from remitlens.sources import scratch
@@ -13,12 +17,12 @@ FIGURES = ("transaction_count", "active_days", "payee_count")
 
 
 def account_segments(
-    payments: DataFrame, segments: int = 6, max_starts: int = 8, good_enough: float = 0.25
+    payments: DataFrame, segments: int = 6, starts: int = 8, max_iterations: int = 300
 ) -> DataFrame:
     """Cluster payers by the logarithms of their three figures; segment 0 is the least active.
 
-    K-means can settle in a poor optimum. It is started again, up to `max_starts` times, until at
-    most the share `good_enough` of the spread is left within the segments; the best start is kept.
+    K-means can settle in a poor optimum, so the best of several `starts` is kept. If that one
+    hasn't converged within `max_iterations`, a ConvergenceWarning says so.
     """
     logs = [F.log1p(name) for name in FIGURES]
     accounts = scratch.save(_activity(payments), spread=F.count("*") * sum(map(F.var_pop, logs)))
@@ -27,13 +31,12 @@ def account_segments(
 
     point = array_to_vector(F.array(*logs))
     training = _weighted_kinds(accounts).withColumn("features", point)
-    models = []
-    for seed in range(max_starts):
-        k_means = KMeans(k=segments, weightCol="weight", seed=seed, maxIter=40, tol=1e-2)
-        models.append(k_means.fit(training))
-        if _cost(models[-1]) <= good_enough * accounts.figures["spread"]:
-            break
-    model = min(models, key=_cost)
+    settings = {"k": segments, "weightCol": "weight", "maxIter": max_iterations, "tol": 1e-4}
+    with ThreadPoolExecutor(starts) as pool:
+        fits = pool.map(lambda seed: KMeans(seed=seed, **settings).fit(training), range(starts))
+        model = min(fits, key=_cost)
+    if model.summary.numIter >= max_iterations:
+        warnings.warn(f"k-means stopped after {max_iterations} iterations", ConvergenceWarning)
 
     centres = [tuple(centre) for centre in model.clusterCenters()]
     numbers = [sorted(centres).index(centre) for centre in centres]

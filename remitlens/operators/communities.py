@@ -14,22 +14,23 @@ from remitlens.sources import scratch
 
 # In each sweep one vertex in this many stays put, so that neighbours don't swap places forever.
 _RESTING_ONE_IN = 4
-# A level ends early once no more than this share of its vertices would rather be elsewhere.
-_SETTLED_SHARE = 0.02
+# Parallel moves can undo each other once, so a level ends after this many sweeps without a gain.
+_PATIENCE = 2
 
 
-def communities(edges: DataFrame, levels: int = 3, sweeps: int = 4) -> DataFrame:
+def communities(edges: DataFrame, tolerance: float = 1e-3) -> DataFrame:
     """Each vertex on an edge with its `community`. Edges have a `weight`; direction is ignored.
 
-    In each level, vertices move to their neighbours' communities for up to `sweeps` sweeps, and the
-    communities then become the vertices of the next level.
+    In each level, vertices move to their neighbours' communities, and the communities then become
+    the vertices of the next level. Sweeps and levels go on while modularity rises by `tolerance`.
     """
     graph = _merge_parallel(edges.unionByName(reversed_edges(edges)))
-    membership = moved = _move_vertices(graph, sweeps)
-    for _ in range(levels - 1):
+    moved, gain = _move_vertices(graph, tolerance)
+    membership = moved
+    while gain > tolerance:
         new_ends = {end: F.col(f"{end}_community") for end in ("src", "dst")}
         graph = _merge_parallel(at_both_ends(graph, moved, ["community"]).withColumns(new_ends))
-        moved = _move_vertices(graph, sweeps)
+        moved, gain = _move_vertices(graph, tolerance)
         regrouped = membership.toDF("vertex", "part").join(moved.toDF("part", "community"), "part")
         membership = scratch.materialize(regrouped.select("vertex", "community"))
     return membership
@@ -39,8 +40,8 @@ def _merge_parallel(edges: DataFrame) -> DataFrame:
     return scratch.materialize(edges.groupBy("src", "dst").agg(*sums("weight")))
 
 
-def _move_vertices(graph: DataFrame, sweeps: int) -> DataFrame:
-    """Start every vertex in a community of its own and let them move."""
+def _move_vertices(graph: DataFrame, tolerance: float) -> tuple[DataFrame, float]:
+    """Start every vertex alone and let them move; return the best split and the modularity won."""
     strengths = scratch.save(
         graph.groupBy(F.col("src").alias("vertex")).agg(F.sum("weight").alias("strength")),
         total=F.sum("strength"),
@@ -50,13 +51,26 @@ def _move_vertices(graph: DataFrame, sweeps: int) -> DataFrame:
     edges = proper.join(strengths.rows.toDF("dst", "strength"), "dst")
     total = strengths.figures["total"] or 1
     state = scratch.save(strengths.rows.withColumn("community", F.col("vertex")))
+    best, scores = state, []
     with Adjacency(scratch.materialize(edges)) as adjacency:
-        for sweep in range(sweeps):
-            chosen = _choose_communities(adjacency, state.rows, total, sweep)
-            state = state.replace(chosen, restless=F.avg(F.col("is_restless").cast("int")))
-            if (state.figures["restless"] or 0) <= _SETTLED_SHARE:
+        while _is_rising(scores, tolerance):
+            # Choosing where to move also measures the split that the vertices move from.
+            chosen = _choose_communities(adjacency, state.rows, total, len(scores))
+            moved = scratch.save(
+                chosen, score=F.sum("own_gain"), restless=F.count_if("is_restless")
+            )
+            scores.append((moved.figures["score"] or 0) / total)
+            better, worse = (state, best) if scores[-1] == max(scores) else (best, state)
+            if worse is not better:
+                worse.folder.remove()
+            best, state = better, moved
+            if not moved.figures["restless"]:
                 break
-    return state.rows.select("vertex", "community")
+    return best.rows.select("vertex", "community"), max(scores) - scores[0]
+
+
+def _is_rising(scores: list[float], tolerance: float) -> bool:
+    return len(scores) <= _PATIENCE or max(scores) > max(scores[:-_PATIENCE]) + tolerance
 
 
 def _choose_communities(
@@ -88,4 +102,5 @@ def _choose_communities(
         "strength",
         F.when(may_move, F.col("best")).otherwise(F.col("own"))["community"].alias("community"),
         (~F.col("best.is_own")).alias("is_restless"),
+        F.col("own.gain").alias("own_gain"),
     )

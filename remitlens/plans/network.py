@@ -121,14 +121,14 @@ def payment_triangles(payments: DataFrame) -> DataFrame:
     return loops.select(*accounts, "transaction_count", "labelled_count")
 
 
-def account_communities(payments: DataFrame, levels: int = 3, sweeps: int = 4) -> DataFrame:
+def account_communities(payments: DataFrame, tolerance: float = 1e-3) -> DataFrame:
     """Each account that deals with others, with its community and that community's figures.
 
     The figures cover the payments that members send to other accounts: how many, how many of them
     stay inside the community, and how many are labelled.
     """
     graph = PaymentGraph(payments.where(~is_self_payment()))
-    members = communities(graph.weighted_links(), levels, sweeps)
+    members = communities(graph.weighted_links(), tolerance)
     stays_inside = F.col("src_community") == F.col("dst_community")
     counts = ("transaction_count", "internal_count", "labelled_count")
     traffic = (
