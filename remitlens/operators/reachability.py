@@ -7,17 +7,23 @@ then takes a few dozen steps. Only for strong components that are long chains of
 the steps still grow with the length.
 """
 
+import math
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from remitlens.functions.times import epoch_micros
 from remitlens.operators.frames import empty_frame, one_row_each, union_all
 from remitlens.operators.graphs import Adjacency, at_both_ends, reversed_edges
+from remitlens.operators.running import as_of_join
 from remitlens.sources import scratch
 
 # Trimming goes on while a pass leaves at most this share of the edges.
 _WORTH_TRIMMING = 0.9
+# A search in time that is still going after this many single hops is following long chains.
+_SINGLE_HOPS = 8
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -34,7 +40,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             )
 
         first = both_ways.select("dst", F.least("src", "dst")).toDF("vertex", "component")
-        return _lower_until_stable(first, offers)
+        return _lower_until_stable(first, offers).rows.drop("former")
 
 
 def strong_components(edges: DataFrame) -> DataFrame:
@@ -60,25 +66,68 @@ def strong_components(edges: DataFrame) -> DataFrame:
 def earliest_arrival(edges: DataFrame, starts: DataFrame) -> DataFrame:
     """When each vertex is first reached from `starts` along ever later edges, as `reached_at`.
 
-    Edges and starts both have a `time`. This takes a step per hop of the longest such path.
+    Edges and starts both have a `time`. A few single hops alternate with a pass that drops the
+    edges which can no longer help, and follows chains of the others in leaps of doubling length.
     """
-    arrival = ("vertex", F.col("time").alias("reached_at"))
-    with Adjacency(edges.select("src", "dst", "time")) as adjacency:
-
-        def offers(_: DataFrame, lowered: DataFrame) -> DataFrame:
-            onward = adjacency.send(lowered.select("vertex", "reached_at"))
-            return onward.where(F.col("time") > F.col("reached_at")).select(*arrival)
-
-        return _lower_until_stable(starts.select(*arrival), offers)
+    edges, arrivals = edges.select("src", "dst", "time"), _as_arrivals(starts)
+    while True:
+        with Adjacency(edges) as adjacency:
+            state = _lower_until_stable(arrivals, partial(_one_hop, adjacency), _SINGLE_HOPS)
+        arrivals = state.rows.drop("former")
+        if not state.figures["lowered"]:
+            return arrivals
+        known = edges.join(arrivals.withColumnRenamed("vertex", "dst"), "dst", "left")
+        could_help = F.isnull("reached_at") | (F.col("time") < F.col("reached_at"))
+        edges = scratch.materialize(known.where(could_help).select("src", "dst", "time"))
+        arrivals = _leap_along_chains(edges, arrivals)
+
+
+def _as_arrivals(rows: DataFrame) -> DataFrame:
+    return rows.select("vertex", F.col("time").alias("reached_at"))
+
+
+def _one_hop(adjacency: Adjacency, _: DataFrame, lowered: DataFrame) -> DataFrame:
+    onward = adjacency.send(lowered.select("vertex", "reached_at"))
+    return _as_arrivals(onward.where(F.col("time") > F.col("reached_at")))
+
+
+def _leap_along_chains(edges: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """Improve `arrivals` by leaps from a `first` to a `last` edge. Each stands for a real path."""
+    leaps, state = scratch.save(_successors(edges)), scratch.save(arrivals)
+    ends = [{"vertex": f"{edge}.dst", "reached_at": f"{edge}.time"} for edge in ("first", "last")]
+    while leaps.row_count:
+        can_start = F.expr("first.src = vertex AND first.time > reached_at")
+        offered = leaps.rows.join(state.rows, can_start, "left_semi").select(one_row_each(*ends))
+        earliest = F.min("reached_at").alias("reached_at")
+        state = state.replace(union_all(state.rows, offered).groupBy("vertex").agg(earliest))
+        joined = leaps.rows.toDF("first", "via").join(leaps.rows.toDF("via", "last"), "via")
+        leaps = leaps.replace(joined.drop("via"))
+    return state.rows
+
+
+def _successors(edges: DataFrame) -> DataFrame:
+    """Among the edges that aren't dead ends, each as `first` with the next in time as `last`."""
+    closing = edges.groupBy(F.col("src").alias("dst")).agg(F.max("time").alias("last_out"))
+    leads_on = edges.join(scratch.materialize(closing), "dst").where("time < last_out")
+    edge = F.struct("src", "dst", "time")
+    timed = scratch.materialize(
+        leads_on.select(edge.alias("edge"), (-epoch_micros(F.col("time"))).alias("countdown"))
+    )
+    entering = timed.selectExpr("edge.dst AS at", "countdown", "edge.src AS other", "edge AS first")
+    leaving = timed.selectExpr("edge.src AS at", "countdown", "edge.dst AS other", "edge")
+    matched = as_of_join(entering, leaving, ["at"], "countdown", "other", strictly_earlier=True)
+    return matched.select("first", F.col("match.edge").alias("last")).where(F.isnotnull("last"))
 
 
 def _lower_until_stable(
-    first_offers: DataFrame, offers: Callable[[DataFrame, DataFrame], DataFrame]
-) -> DataFrame:
+    first_offers: DataFrame,
+    offers: Callable[[DataFrame, DataFrame], DataFrame],
+    pause_after: float = math.inf,
+) -> scratch.Saved:
     """Keep the least value that each `vertex` is ever offered in each of the other columns.
 
     `offers` is given all vertices and those just lowered, which have their earlier values as the
-    struct `former`.
+    struct `former`. After a pause, the figure `lowered` tells the caller that there is more to do.
     """
     names = first_offers.drop("vertex").columns
     is_lowered = ~F.struct(*names).eqNullSafe(F.col("former"))
@@ -93,12 +142,13 @@ def _lower_until_stable(
 
     first = least(first_offers.withColumn("is_held", F.lit(False)))
     state = scratch.save(first, lowered=F.count_if(is_lowered))
-    while state.figures["lowered"]:
+    while state.figures["lowered"] and pause_after:
+        pause_after -= 1
         held = state.rows.drop("former")
         offered = offers(held, state.rows.where(is_lowered))
         candidates = union_all(held.withColumn("is_held", F.lit(True)), offered)
         state = state.replace(least(candidates), lowered=F.count_if(is_lowered))
-    return state.rows.drop("former")
+    return state
 
 
 def _inherited(state: DataFrame, name: str) -> DataFrame:
@@ -135,7 +185,7 @@ def _lowest_relatives(edges: DataFrame) -> DataFrame:
             {"vertex": "src", "ancestor": "src", "descendant": lower_end},
             {"vertex": "dst", "ancestor": lower_end, "descendant": "dst"},
         )
-        return _lower_until_stable(edges.select(neighbours), offers)
+        return _lower_until_stable(edges.select(neighbours), offers).rows.drop("former")
 
 
 def _trim(remaining: scratch.Saved) -> scratch.Saved:

@@ -1,5 +1,6 @@
 """The network analyses agree with brute-force versions."""
 
+import random
 from collections import Counter, defaultdict
 from datetime import timedelta
 from itertools import pairwise, permutations
@@ -118,6 +119,21 @@ def test_a_hub_does_not_pull_close_knit_groups_into_one_community(spark):
     ]
 
 
+def test_large_planted_communities_are_recovered(spark):
+    dice = random.Random(0)
+
+    def partner(account):
+        is_inside = dice.random() < 0.95
+        return account // 1000 * 1000 + dice.randrange(1000) if is_inside else dice.randrange(4000)
+
+    pairs = [(account, partner(account)) for account in range(4000) for _ in range(6)]
+    rows = payments(spark, *(payment(n, str(a), str(b)) for n, (a, b) in enumerate(pairs)))
+    found = rows_of(network.account_communities(rows), "account", "community_account")
+    overlaps = Counter((int(account) // 1000, community) for account, community in found)
+    assert len({community for _, community in found}) == 4
+    assert sum(size for _, size in overlaps.most_common(4)) >= 3960
+
+
 def test_long_rings_joined_one_way_stay_separate_circles(spark):
     rings = [[f"{letter}{n:02d}" for n in range(40)] for letter in "AB"]
     pairs = [pair for ring in rings for pair in pairwise(ring + ring[:1])]
@@ -138,6 +154,18 @@ def test_a_long_two_way_chain_takes_far_fewer_steps_than_it_has_links(spark, ana
     assert len(written) < 40
 
 
+def test_a_long_peeling_chain_is_traced_in_far_fewer_steps_than_it_has_hops(spark):
+    rows = []
+    for hop in range(400):
+        time = at(1) + timedelta(minutes=2 * hop)
+        rows.append(payment(2 * hop, f"A{hop}", f"peeled {hop}", time - timedelta(minutes=1)))
+        rows.append(payment(2 * hop + 1, f"A{hop}", f"A{hop + 1}", time, label=int(hop == 0)))
+    rows += [payment(900, "A300", "too early", at(1)), payment(901, "A390", "A5", at(9))]
+    with scratch.scope() as written:
+        assert rows_of(network.fund_tracing(payments(spark, *rows))) == expected_trace(rows)
+    assert len(written) < 50
+
+
 def test_a_trace_needs_strictly_later_payments_and_keeps_the_earliest_arrival(spark):
     times = [at(1) + timedelta(minutes=n) for n in range(10)]
     rows = payments(
