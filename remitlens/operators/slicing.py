@@ -30,8 +30,8 @@ _KEY = "_sort_key"
 _GROUP_HASH = "_group_hash"
 
 _SAMPLES_PER_SLICE = 20
-# There are 2 ** depth slices. This limit bounds the sample, the cut points and the totals.
-_MAX_DEPTH = 16
+# This limit bounds the sample, the cut points and the totals.
+MAX_SLICES_SETTING = "spark.remitlens.maxSlices"
 
 
 def hashed_window(*partition: str) -> WindowSpec:
@@ -102,7 +102,8 @@ def _sample_cut_points(keys: DataFrame) -> list[str]:
     if full_tasks <= 1:
         return []
     # Slices are hashed to tasks and some land together, so each is about half a task.
-    slice_count = 2 ** min(round(math.log2(full_tasks)) + 1, _MAX_DEPTH)
+    most = int(keys.sparkSession.conf.get(MAX_SLICES_SETTING, "65536"))
+    slice_count = 2 ** min(round(math.log2(full_tasks)) + 1, max(most.bit_length() - 1, 1))
     fraction = min(1.0, slice_count * _SAMPLES_PER_SLICE / row_count)
     sample = keys.sample(fraction, seed=0).agg(F.sort_array(F.collect_list(_KEY)).alias("keys"))
     cut_points = F.transform(

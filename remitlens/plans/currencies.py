@@ -37,7 +37,7 @@ def currency_summary(payments: DataFrame, collated: bool = False) -> DataFrame:
     total = F.col("total_amount").cast("decimal(30,2)")
     share = percent(F.col("transaction_count"), F.col("all_payments"), 2)
     return (
-        totals.withColumn("all_payments", payments.select(F.count("*")).scalar())
+        totals.withColumn("all_payments", F.sum("transaction_count").over(Window.partitionBy()))
         .select(
             "payment_currency",
             "transaction_count",
