@@ -4,33 +4,50 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from remitlens import defaults
-from remitlens.jobs import corrections, reporting
+from remitlens.jobs import corrections, ledger, reporting
 from remitlens.jobs.analytics_layer import build_analytics_layer
-from remitlens.jobs.load import Delivery, load_batch, load_with_quarantine, reconcile_load
+from remitlens.jobs.compaction import compact_facts
+from remitlens.jobs.database_load import files_to_database
+from remitlens.jobs.delivery import Delivery
+from remitlens.jobs.load import load_batch, load_with_quarantine, reconcile_load
 from remitlens.jobs.sample import leading_files, write_sample
-from remitlens.jobs.summary import refresh_summary, sync_summary
+from remitlens.jobs.summary import sync_summary, update_summary
+from remitlens.jobs.undo import undo_files
 from remitlens.jobs.warehouse import Warehouse
 from remitlens.plans.cleaning import as_delivered_text
+from remitlens.plans.inquiries import one_inquiry
 from remitlens.plans.profiles import label_distribution, load_profile
+from remitlens.plans.reconciliation import require_passed
 from remitlens.queries import all_queries
 from remitlens.session import build_session
 from remitlens.sources.database import URL_VARIABLE, Database, DatabaseTable
 from remitlens.sources.exports import export_csv
+from remitlens.sources.scratch import materialize
 from remitlens.streaming.launch import JOBS, start_job
 from remitlens.streaming.load import load_incremental
 
-_ROWS_SHOWN = 50
+_PREVIEW_ROWS = 50
 
 
-def run(spark: SparkSession, source: str, warehouse: str, cutoff: date, tiles: int) -> None:
+def run(
+    spark: SparkSession, source: str, warehouse: str, cutoff: date, tiles: int, in_parts: bool
+) -> None:
     """Do everything: load a folder of CSV files, check it, summarise, analyse and export."""
-    _show(reporting.files_to_report(spark, source, warehouse, cutoff, tiles))
+    _show(reporting.files_to_report(spark, source, warehouse, cutoff, tiles, in_parts))
+
+
+def update(
+    spark: SparkSession, source: str, warehouse: str, log: str | None, tiles: int, in_parts: bool
+) -> None:
+    """Load new files, apply corrections, update the summary and replace the report."""
+    tables, changes = Warehouse(spark, warehouse), spark.read.parquet(log) if log else None
+    _show(reporting.update_warehouse(tables, source, changes, tiles, in_parts))
 
 
 def sample(spark: SparkSession, source: str, output: str, size: int) -> None:
@@ -38,28 +55,64 @@ def sample(spark: SparkSession, source: str, output: str, size: int) -> None:
     write_sample(leading_files(spark, source, size), output, size)
 
 
-def load(spark: SparkSession, source: str, warehouse: str) -> None:
+def load(spark: SparkSession, source: str, warehouse: str, in_parts: bool) -> None:
     """Load every valid line of the files not loaded yet, and quarantine the invalid ones."""
     tables = Warehouse(spark, warehouse)
-    load_with_quarantine(Delivery(spark, source), tables.facts(), tables.quarantine())
-    _show(tables.quarantine().read().groupBy("reason").count())
+    intake = load_with_quarantine(source, tables.facts(), in_parts)
+    _keep(tables.quarantine(), tables.export_folder("quarantine"))
+    intake.require_complete()
 
 
-def load_files(spark: SparkSession, source: str, warehouse: str) -> None:
-    """Append files in one commit, refusing whole any file that has an invalid line."""
-    _show(load_batch(spark, source, Warehouse(spark, warehouse).facts()).refused)
+def load_files(spark: SparkSession, source: str, warehouse: str, in_parts: bool) -> None:
+    """Append new files in one commit, refusing whole any file that has an invalid line."""
+    tables = Warehouse(spark, warehouse)
+    loaded = load_batch(spark, source, tables.facts(), in_parts)
+    _keep(loaded.refused, tables.export_folder("refused_files"))
+    loaded.intake.require_complete()
 
 
 def load_chunks(
-    spark: SparkSession, source: str, warehouse: str, chunk_size: int, every: str | None
+    spark: SparkSession,
+    source: str,
+    warehouse: str,
+    chunk_size: int,
+    every: str | None,
+    in_parts: bool,
 ) -> None:
     """Load files as they arrive, refusing whole any chunk that has an invalid line."""
     tables = Warehouse(spark, warehouse)
     facts, audit = tables.facts(), tables.load_audit()
-    load_incremental(spark, source, facts, audit, chunk_size, every=every).awaitTermination()
+    load_incremental(
+        spark, source, facts, audit, chunk_size, every=every, in_parts=in_parts
+    ).awaitTermination()
     _show(audit.read().groupBy("status").agg(F.sum("line_count").alias("lines")))
 
 
+def load_database(
+    spark: SparkSession,
+    source: str,
+    table: str,
+    output: str,
+    chunk_size: int,
+    connections: int,
+    in_parts: bool,
+) -> None:
+    """Load files into the environment's database chunk by chunk, and export each chunk's fate."""
+    target = _database_table(spark, table, connections)
+    _keep(files_to_database(source, target, chunk_size, in_parts), output)
+
+
+def files(spark: SparkSession, warehouse: str) -> None:
+    """Export the ledger: every file that was loaded, refused or undone."""
+    tables = Warehouse(spark, warehouse)
+    _keep(ledger.entries(tables.loaded_facts()), tables.export_folder("files"))
+
+
+def undo(spark: SparkSession, warehouse: str, file: list[str]) -> None:
+    """Take the payments of some loaded files out of the fact table and the summary."""
+    undo_files(Warehouse(spark, warehouse), file)
+
+
 def watch(spark: SparkSession, job: str, data: str, state: str, every: str | None) -> None:
     """Keep a result current from the Parquet files that arrive in a data folder's tables."""
     start_job(spark, job, data, state, every).awaitTermination()
@@ -72,36 +125,63 @@ def validate(spark: SparkSession, warehouse: str) -> None:
     _show(label_distribution(payments))
 
 
-def reconcile(spark: SparkSession, source: str, warehouse: str, strict: bool) -> None:
-    """Compare each source file with its stored rows, failed checks first."""
-    checks = reconcile_load(Delivery(spark, source), Warehouse(spark, warehouse).facts(), strict)
-    _show(checks.orderBy("passed", "file_name", "check_name"))
+def reconcile(
+    spark: SparkSession, source: str, warehouse: str, strict: bool, in_parts: bool
+) -> None:
+    """Compare each source file with its stored rows; export all checks and show the failed ones."""
+    tables, delivery = Warehouse(spark, warehouse), Delivery(spark, source, in_parts=in_parts)
+    checks = materialize(reconcile_load(delivery, tables.facts()))
+    print(export_csv(checks, tables.export_folder("reconciliation")))
+    _show(checks.where(~F.col("passed")))
+    if strict:
+        require_passed(checks)
 
 
 def build(spark: SparkSession, warehouse: str, cutoff: date, database: str | None) -> None:
     """Build the account-day summary and the layouts from the fact table."""
     tables = Warehouse(spark, warehouse, database)
-    fact_version = tables.facts().folder.version
-    _show(build_analytics_layer(tables.payments(), tables, cutoff, fact_version))
+    facts = tables.loaded_facts()
+    facts.update_catalog()
+    _show(build_analytics_layer(facts.read(), tables, cutoff, facts.version))
 
 
-def refresh(spark: SparkSession, source: str, warehouse: str, name: str) -> None:
-    """Add the valid lines of a delivery that came after the summary was built to that summary."""
-    summary = Warehouse(spark, warehouse).summary()
-    merged = refresh_summary(summary, Delivery(spark, source).valid, name)
-    _show(merged.groupBy("merge_action").count())
+def refresh(spark: SparkSession, warehouse: str) -> None:
+    """Add to the summary whatever has been loaded, corrected or undone since it was current."""
+    tables = Warehouse(spark, warehouse)
+    update_summary(tables.summary(), tables.loaded_facts())
 
 
-def correct(spark: SparkSession, changes: str, warehouse: str, name: str) -> None:
+def correct(spark: SparkSession, changes: str, warehouse: str) -> None:
     """Apply a log of corrections to the fact table and the summary."""
-    tables = Warehouse(spark, warehouse)
-    _show(corrections.correct(tables.facts(), tables.summary(), spark.read.parquet(changes), name))
+    tables, log = Warehouse(spark, warehouse), spark.read.parquet(changes)
+    changed = corrections.correct(tables.loaded_facts(), tables.summary(), log)
+    _keep(changed, tables.export_folder("changed_account_days"))
 
 
 def sync(spark: SparkSession, warehouse: str) -> None:
-    """Rebuild the dates of the summary that no longer match the fact table."""
+    """Compare the summary with the fact table by checksums, and rebuild the dates that differ."""
     tables = Warehouse(spark, warehouse)
-    _show(sync_summary(tables.summary(), tables.payments()).where("is_stale"))
+    drift = sync_summary(tables.summary(), tables.loaded_facts().read())
+    _keep(drift.where("is_stale"), tables.export_folder("stale_dates"))
+
+
+def statement(
+    spark: SparkSession,
+    warehouse: str,
+    bank: str,
+    account: str,
+    start: datetime | None,
+    end: datetime | None,
+    output: str,
+) -> None:
+    """Export one account's payments in a period, in time order with running totals."""
+    inquiry = one_inquiry(spark, bank, account, start, end)
+    _keep(Warehouse(spark, warehouse).statements(inquiry).orderBy("statement_line"), output)
+
+
+def statements(spark: SparkSession, warehouse: str, inquiries: str, output: str) -> None:
+    """Export the statements of all the accounts and periods in a table of inquiries."""
+    _keep(Warehouse(spark, warehouse).statements(spark.read.parquet(inquiries)), output)
 
 
 def analyse(spark: SparkSession, warehouse: str, tiles: int, max_id: int | None) -> None:
@@ -121,19 +201,26 @@ def export(spark: SparkSession, warehouse: str, output: str) -> None:
     print(export_csv(as_delivered_text(Warehouse(spark, warehouse).payments()), output))
 
 
-def send(spark: SparkSession, warehouse: str, table: str) -> None:
-    """Append the fact table to a table in the database that the environment names."""
-    if not (database := Database.from_environment()):
-        raise SystemExit(f"Set {URL_VARIABLE} to the database's JDBC address.")
-    target = DatabaseTable(spark, database, table)
+def send(
+    spark: SparkSession, warehouse: str, table: str, chunk_size: int, connections: int
+) -> None:
+    """Send the environment's database the payments that it lacks, a transaction per chunk."""
+    target = _database_table(spark, table, connections)
     target.create()
-    target.append(Warehouse(spark, warehouse).payments())
+    target.append(Warehouse(spark, warehouse).payments(), chunk_size)
 
 
-def compact(spark: SparkSession, warehouse: str) -> None:
-    """Merge the small pieces that many loads leave. Stop any running load first."""
+def compact(spark: SparkSession, warehouse: str, file_bytes: int) -> None:
+    """Merge the small pieces that loads and corrections leave. Stop any running load first."""
     tables = Warehouse(spark, warehouse)
-    for table in (tables.facts(), tables.quarantine(), tables.load_audit()):
+    facts, summary, by_sender = tables.loaded_facts(), tables.summary(), tables.by_sender()
+    # These catch up first, since compaction drops the retractions that they would need for it.
+    if summary.exists:
+        update_summary(summary, facts)
+    if by_sender.exists:
+        by_sender.follow(facts)
+    compact_facts(facts, file_bytes)
+    for table in (summary, by_sender, tables.load_audit()):
         table.compact()
 
 
@@ -143,9 +230,16 @@ def unused(spark: SparkSession, warehouse: str) -> None:
         print(path)
 
 
-def query(spark: SparkSession, query_name: str, data: str, save_to: str | None) -> None:
+def query(
+    spark: SparkSession, query_name: str, data: str, save_to: str | None, cutoff: date, tiles: int
+) -> None:
     """Run a ready-made query on a warehouse or on a folder of Parquet tables."""
-    result = all_queries()[query_name](spark, data)
+    chosen = all_queries()[query_name]
+    given = {"cutoff": cutoff, "tiles": tiles}
+    given = {name: value for name, value in given.items() if value != _OPTIONS[name]["default"]}
+    if unusable := given.keys() - inspect.signature(chosen).parameters.keys():
+        raise SystemExit(f"{query_name} takes no --{min(unusable)}.")
+    result = chosen(spark, data, **given)
     if save_to:
         result.write.parquet(save_to)
     else:
@@ -154,10 +248,14 @@ def query(spark: SparkSession, query_name: str, data: str, save_to: str | None)
 
 _COMMANDS = (
     run,
+    update,
     sample,
     load,
     load_files,
     load_chunks,
+    load_database,
+    files,
+    undo,
     watch,
     validate,
     reconcile,
@@ -165,6 +263,8 @@ _COMMANDS = (
     refresh,
     correct,
     sync,
+    statement,
+    statements,
     analyse,
     report,
     export,
@@ -183,9 +283,16 @@ _OPTIONS = {
     "job": {"required": True, "choices": JOBS, "help": "the result to keep"},
     "state": {"required": True, "help": "folder for the results and checkpoints of all jobs"},
     "changes": {"required": True, "help": "Parquet log of corrections"},
-    "name": {"required": True, "help": "a name for this input; each name is applied only once"},
+    "log": {"help": "Parquet log of corrections"},
+    "file": {"required": True, "action": "append", "help": "a file's name or path in the ledger"},
+    "inquiries": {"required": True, "help": "Parquet table of accounts and periods"},
+    "bank": {"required": True, "help": "the payer's bank"},
+    "account": {"required": True, "help": "the payer's account"},
+    "start": {"type": datetime.fromisoformat, "help": "first time of the period"},
+    "end": {"type": datetime.fromisoformat, "help": "first time after the period"},
+    "in_parts": {"action": "store_true", "help": "each subfolder is one file in ordered parts"},
     "table": {"required": True, "help": "name of the table in the database"},
-    "database": {"help": "catalog database in which to name the summary"},
+    "database": {"help": "catalog database in which to name the fact table and summary"},
     "save_to": {"help": "new folder to write the result to as Parquet"},
     "every": {"help": "keep running at this interval, such as '1 minute'"},
     "strict": {"action": "store_true", "help": "fail instead of reporting a problem"},
@@ -193,6 +300,8 @@ _OPTIONS = {
     "tiles": {"type": int, "default": defaults.TILES, "help": "100 compares the top 1%%"},
     "size": {"type": int, "default": defaults.SAMPLE_SIZE, "help": "data lines in the sample"},
     "chunk_size": {"type": int, "default": defaults.CHUNK_SIZE, "help": "data lines per chunk"},
+    "connections": {"type": int, "default": defaults.CONNECTIONS, "help": "used at a time"},
+    "file_bytes": {"type": int, "default": defaults.FILE_BYTES, "help": "size of file to aim at"},
     "max_id": {"type": int, "help": "compare large payments only among the ids up to this"},
 }
 
@@ -227,5 +336,17 @@ def _add_query_name(options: argparse.ArgumentParser) -> None:
     options.formatter_class = argparse.RawDescriptionHelpFormatter
 
 
+def _database_table(spark: SparkSession, name: str, connections: int) -> DatabaseTable:
+    if not (database := Database.from_environment()):
+        raise SystemExit(f"Set {URL_VARIABLE} to the database's JDBC address.")
+    return DatabaseTable(spark, database, name, max_connections=connections)
+
+
+def _keep(rows: DataFrame, folder: str) -> None:
+    """Export all rows, and show where they are and the first of them."""
+    print(export_csv(rows, folder))
+    _show(rows)
+
+
 def _show(rows: DataFrame) -> None:
-    rows.show(_ROWS_SHOWN, truncate=False)
+    rows.show(_PREVIEW_ROWS, truncate=False)

@@ -12,3 +12,7 @@ SAMPLE_SIZE = 1_000_000
 CHUNK_SIZE = 50_000
 # Rows per insert into a relational database.
 INSERT_BATCH_SIZE = 5_000
+# Connections to a relational database at a time.
+CONNECTIONS = 8
+# The size of a data file that compaction aims at.
+FILE_BYTES = 256 << 20

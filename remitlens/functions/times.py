@@ -2,7 +2,7 @@
 
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from remitlens.schema import TIME
@@ -20,6 +20,16 @@ def payment_date() -> Column:
     return F.col("transaction_time").cast("date").alias("transaction_date")
 
 
+def stored_date(payments: DataFrame) -> Column:
+    """A payment's day, from its own column if it has one: only a filter on that skips files."""
+    return F.col("transaction_date") if "transaction_date" in payments.columns else payment_date()
+
+
+def from_date_on(payments: DataFrame, start: date) -> DataFrame:
+    """The payments on or after a date."""
+    return payments.where(stored_date(payments) >= F.lit(start.isoformat()).cast("date"))
+
+
 def in_main_period(cutoff: date) -> Column:
     """Whether a payment is before the cutoff. One without a time is in neither period."""
     return F.col("transaction_time") < time_literal(cutoff)

@@ -42,7 +42,7 @@ def build_analytics_layer(
     summary = warehouse.summary()
     for layout in layouts.values():
         layout.replace(payments, fact_version=fact_version)
-    build_summary(payments, summary, cutoff, rebuild=True)
+    build_summary(payments, summary, cutoff, rebuild=True, fact_version=fact_version)
 
     measured = materialize(_measure(layouts, summary))
     expected = _expect(layouts, payments, cutoff)
@@ -55,11 +55,8 @@ def build_analytics_layer(
 def _measure(layouts: Mapping[str, StoredTable], summary: StoredTable) -> DataFrame:
     """The figures of what each table holds."""
     figures = _layout_figures(layouts)
-    figures[_SUMMARY_PATH] = _figures(
-        _SUMMARY_PATH, ACCOUNT_DAY, F.col("daily_transaction_count"), F.col(
-            "daily_laundering_count"
-        )
-    )
+    tallies = map(F.col, ("daily_transaction_count", "daily_laundering_count"))
+    figures[_SUMMARY_PATH] = _figures(_SUMMARY_PATH, ACCOUNT_DAY, *tallies)
     rows = (
         table.read().select(one_row_each({**figures[path], "row_count": F.count("*")}))
         for path, table in {**layouts, _SUMMARY_PATH: summary}.items()
@@ -79,7 +76,10 @@ def _expect(layouts: Mapping[str, StoredTable], payments: DataFrame, cutoff: dat
 
 def _layout_figures(layouts: Mapping[str, StoredTable]) -> dict[str, dict[str, Column]]:
     one, label = F.lit(1), F.col("is_laundering")
-    return {path: _figures(path, table.schema, one, label) for path, table in layouts.items()}
+    return {
+        path: _figures(path, [name for name in table.schema if name != "copies"], one, label)
+        for path, table in layouts.items()
+    }
 
 
 def _figures(

@@ -1,54 +1,84 @@
-"""Apply a log of corrections to the stored fact table and summary."""
+"""Apply logs of corrections to the fact table and summary, in any order and however often."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from remitlens.functions.arithmetic import or_zero
-from remitlens.jobs.summary import SummaryTable
+from remitlens.jobs.summary import SummaryTable, update_summary
 from remitlens.operators.frames import union_all
 from remitlens.operators.joins import as_lookup, join_null_safe
-from remitlens.plans.account_days import negated, summarise
-from remitlens.plans.changes import corrected, latest_changes, new_rows, old_rows
-from remitlens.schema import ACCOUNT_DAY
-from remitlens.sources.scratch import materialize
-from remitlens.sources.tables import FactTable
+from remitlens.plans.account_days import summarise_change
+from remitlens.plans.changes import latest_changes, new_rows, old_rows
+from remitlens.schema import ACCOUNT_DAY, CHANGES
+from remitlens.sources import scratch
+from remitlens.sources.facts import ORIGIN, FactTable, Journal
+from remitlens.sources.tables import partition_of
 
+_RECENCY = ("changed_at", "change_id")
 
+# Every change that took effect, deletions too. The origin is kept for a payment that comes back.
+APPLIED = Journal(
+    "changes", {name: CHANGES[name] for name in ("transaction_id", *_RECENCY)} | ORIGIN
+)
+
+
+@scratch.scope()
 def apply_changes(facts: FactTable, changes: DataFrame) -> None:
-    """Merge each payment's winning change into the table in one commit. A rerun is harmless."""
-    facts.merge(materialize(latest_changes(changes)), corrected)
+    """Apply, in one commit, each payment's latest change if it is newer than any applied before."""
+    winners = scratch.materialize(latest_changes(changes.select(*CHANGES)))
+    applied = latest_changes(old_rows(facts.records(APPLIED), winners)).select(
+        "transaction_id", F.struct(*_RECENCY).alias("applied"), F.struct(*ORIGIN).alias("kept")
+    )
+    is_newer = F.isnull("applied") | (F.struct(*_RECENCY) > F.col("applied"))
+    newer = scratch.save(
+        winners.join(applied, "transaction_id", "left").where(is_newer),
+        ids=F.array(F.min("transaction_id"), F.max("transaction_id")),
+    )
+    if not newer.row_count:
+        return
+    in_range = facts.read().where(F.col("transaction_id").between(*newer.figures["ids"]))
+    replaced = scratch.materialize(old_rows(in_range, newer.rows))
+    origins = replaced.select("transaction_id", F.struct(*ORIGIN).alias("stored"))
+    placed = newer.rows.join(origins, "transaction_id", "left").select(
+        *CHANGES, *(F.coalesce("stored", "kept")[name].alias(name) for name in ORIGIN)
+    )
+    facts.append(new_rows(placed), retracted=replaced, records={APPLIED: placed})
 
 
-def correct_summary(
-    summary: SummaryTable, payments: DataFrame, changes: DataFrame, log_name: str
-) -> DataFrame:
-    """Make the summary of `payments` that of the corrected payments, once per `log_name`.
+def correct(facts: FactTable, summary: SummaryTable, changes: DataFrame) -> DataFrame:
+    """Correct the fact table, bring the summary up to date, and return the account-days changed.
 
-    The old rows are subtracted and the new ones added, so only changed payments are grouped.
-    Returns the account-days whose figures this run changed.
+    A rerun after a stop finishes the work.
     """
-    winners = materialize(latest_changes(changes))
-    taken_away = negated(summarise(old_rows(payments, winners), summary.cutoff))
-    difference = materialize(taken_away.unionByName(summarise(new_rows(winners), summary.cutoff)))
-    dates = summary.partitions_of(difference)
-    before = summary.read(dates)
-    summary.add_once(difference, f"changes {log_name}")
-    return _changed_days(before, summary.read(dates), difference.select(*ACCOUNT_DAY).distinct())
+    before = SummaryTable(summary.spark, summary.folder.root)
+    apply_changes(facts, changes)
+    update_summary(summary, facts)
+    dates = set(map(partition_of, set(before.pieces()) ^ set(summary.pieces())))
+    return _changed_days(before.read(dates), summary.read(dates))
 
 
-def correct(
-    facts: FactTable, summary: SummaryTable, changes: DataFrame, log_name: str
+def correct_summary(
+    summary: SummaryTable, payments: DataFrame, changes: DataFrame, log_name: str
 ) -> DataFrame:
-    """Correct both tables, and return the account-days that changed.
+    """Make the summary of `payments` that of the corrected payments, once per `log_name`.
 
-    The summary goes first because it needs the old rows; a rerun after a stop finishes the rest.
+    This is for payments that are kept outside a fact table. The old rows are subtracted and the new
+    ones added, so only changed payments are grouped. Returns the account-days that this run
+    changed.
     """
-    changed_days = correct_summary(summary, facts.read(), changes, log_name)
-    apply_changes(facts, changes)
-    return changed_days
+    winners = scratch.materialize(latest_changes(changes))
+    change = union_all(
+        old_rows(payments, winners).withColumn("copies", F.lit(-1)),
+        new_rows(winners).withColumn("copies", F.lit(1)),
+    )
+    difference = scratch.materialize(summarise_change(change, summary.cutoff))
+    dates, touched = summary.partitions_of(difference), as_lookup(difference.select(*ACCOUNT_DAY))
+    before = join_null_safe(summary.read(dates), touched, ACCOUNT_DAY)
+    summary.add_once(difference, f"changes {log_name}")
+    return _changed_days(before, join_null_safe(summary.read(dates), touched, ACCOUNT_DAY))
 
 
-def _changed_days(before: DataFrame, after: DataFrame, touched: DataFrame) -> DataFrame:
+def _changed_days(before: DataFrame, after: DataFrame) -> DataFrame:
     sides = union_all(
         before.withColumn("side", F.lit("old")), after.withColumn("side", F.lit("new"))
     )
@@ -62,9 +92,4 @@ def _changed_days(before: DataFrame, after: DataFrame, touched: DataFrame) -> Da
         figures.append(labels.alias(f"{side}_laundering_count"))
     same_count = F.col("old_transaction_count") == F.col("new_transaction_count")
     same_labels = F.col("old_laundering_count").eqNullSafe(F.col("new_laundering_count"))
-    return (
-        join_null_safe(sides, as_lookup(touched), ACCOUNT_DAY)
-        .groupBy(*ACCOUNT_DAY)
-        .agg(*figures)
-        .where(~(same_count & same_labels))
-    )
+    return sides.groupBy(*ACCOUNT_DAY).agg(*figures).where(~(same_count & same_labels))

@@ -6,16 +6,20 @@ or currency is written and read by many tasks.
 
 from datetime import date, datetime
 from decimal import Decimal
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from remitlens.functions.times import payment_date, time_literal
-from remitlens.operators.frames import constant_frame
+from remitlens.operators.frames import constant_frame, sums
 from remitlens.operators.ranking import first_rows
 from remitlens.plans.cohorts import BY_AMOUNT, CURRENCY
 from remitlens.schema import PAYER, PAYMENTS
-from remitlens.sources.tables import StoredTable, sorted_across_files
+from remitlens.sources.facts import FactTable
+from remitlens.sources.tables import AdditiveTable, StoredTable, sorted_across_files
+
+SENDER_BUCKETS_SETTING = "spark.remitlens.senderBuckets"
 
 
 class TimeLayout(StoredTable):
@@ -44,13 +48,28 @@ class TimeLayout(StoredTable):
         return rows
 
 
-class SenderLayout(StoredTable):
-    """A folder per hash of the payer, sorted by payer and time."""
+class SenderLayout(AdditiveTable):
+    """A folder per hash of the payer, sorted by payer and time.
+
+    A payment that has left the fact table is cancelled by a row with `copies` of -1.
+    """
 
-    schema = PAYMENTS
+    schema = {**PAYMENTS, "copies": "int"}
     partition_column = "sender_bucket"
     partition_type = "int"
-    buckets = 32
+
+    @property
+    def buckets(self) -> int:
+        """The number of folders, which the session's setting fixes at the first write."""
+        return self.properties.get("buckets") or int(
+            self.spark.conf.get(SENDER_BUCKETS_SETTING, "32")
+        )
+
+    def complete(self, rows: DataFrame) -> DataFrame:
+        return rows if "copies" in rows.columns else rows.withColumn("copies", F.lit(1))
+
+    def combine(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*PAYMENTS).agg(*sums("copies")).where("copies != 0")
 
     def partition_value(self) -> Column:
         return F.pmod(F.hash(*PAYER), self.buckets)
@@ -60,13 +79,26 @@ class SenderLayout(StoredTable):
             rows, "sender_bucket", *PAYER, "transaction_time", "transaction_id"
         )
 
+    def follow(self, facts: FactTable) -> None:
+        """Catch up with the fact table, from its changes alone where it can tell them."""
+        covered = self.properties.get("fact_version")
+        if (change := facts.changes_since(covered)) is None:
+            self.replace(facts.read(), fact_version=facts.version)
+        elif covered != facts.version:
+            self.add(change, fact_version=facts.version)
+
+    def payments(self, payers: DataFrame | None = None) -> DataFrame:
+        """All payments, or those in the folders of some payers."""
+        return self.read(None if payers is None else self.partitions_of(payers)).drop("copies")
+
     def of_account(self, bank: str, account: str) -> DataFrame:
         """One account's payments in time order, from the files of one folder that hold them."""
-        bucket = self.partitions_of(
-            constant_frame(self.spark, from_bank=[bank], from_account=[account])
-        )
+        payer = constant_frame(self.spark, from_bank=[bank], from_account=[account])
         is_payer = (F.col("from_bank") == bank) & (F.col("from_account") == account)
-        return self.read(bucket).where(is_payer).orderBy("transaction_time", "transaction_id")
+        return self.payments(payer).where(is_payer).orderBy("transaction_time", "transaction_id")
+
+    def _commit(self, pieces: list[str], properties: dict[str, Any]) -> None:
+        super()._commit(pieces, {**properties, "buckets": self.buckets})
 
 
 class AmountLayout(StoredTable):

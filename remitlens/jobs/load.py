@@ -1,40 +1,35 @@
 """Batch loads of delivered CSV files into the fact table.
 
-A delivery is parsed once and kept in columns. Every field is judged before anything is committed,
-and new ids continue the table's in file order: by file name, then line. The lines are never
-shuffled: only tables with a row per split or file are.
+Only files that the ledger doesn't know are read. Every field is judged before anything is
+committed, and new ids continue the table's in file order: by file name, then line.
 """
 
 import logging
-from collections.abc import Sequence
-from dataclasses import dataclass
-from functools import cached_property
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from remitlens.functions.csv_lines import is_blank
-from remitlens.operators.joins import as_lookup
+from remitlens.jobs import ledger
+from remitlens.jobs.delivery import Delivery
+from remitlens.operators.frames import local_frame
 from remitlens.operators.ranking import with_rank
-from remitlens.operators.running import sum_so_far, with_running
 from remitlens.operators.slicing import Order
-from remitlens.plans.cleaning import clean_payments, is_data_line, parse_lines
-from remitlens.plans.reconciliation import reconcile
+from remitlens.plans.cleaning import clean_payments, valid_lines
+from remitlens.plans.reconciliation import reconcile, require_passed
 from remitlens.plans.repeats import missing_payments
 from remitlens.schema import FIELDS, LINE_PLACE, LINES
 from remitlens.sources import scratch
-from remitlens.sources.delivery import read_lines
-from remitlens.sources.tables import FactTable, PaymentStore, StoredTable
+from remitlens.sources.delivery import list_files
+from remitlens.sources.facts import FactTable, Journal, PaymentStore
+from remitlens.sources.tables import StoredTable
 
 FILE_ORDER = list(LINE_PLACE)
 
-_log = logging.getLogger(__name__)
-
-
-class QuarantineTable(StoredTable):
-    """Invalid lines as they were delivered, with their place and what is wrong with them."""
+_QUARANTINE = Journal("quarantine", {"file_id": "bigint", **LINES, "reason": "string"})
+_REFUSAL = ("file_name", "invalid_count", "first_invalid_line_no", "first_reason")
 
-    schema = {**LINES, "reason": "string"}
+_log = logging.getLogger(__name__)
 
 
 class AuditTable(StoredTable):
@@ -52,50 +47,13 @@ class AuditTable(StoredTable):
     }
 
 
-class Delivery:
-    """A folder's headed CSV files, or those in `names`, with their 11 fields bound by position.
-
-    `row_no` numbers each file's valid lines, or with `number_invalid` all of its data lines.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        names: Sequence[str] | None = None,
-        number_invalid: bool = False,
-    ):
-        text, is_invalid = F.col("line_text"), F.isnotnull("reason")
-
-        def parse(lines: DataFrame) -> DataFrame:
-            compact = {"is_blank": is_blank(text), "line_text": F.when(is_invalid, text)}
-            return parse_lines(lines).withColumns(compact)
-
-        is_row = ~F.col("is_blank") if number_invalid else ~is_invalid
-        lines = read_lines(spark, folder, names, parse, is_row)
-        self._lines = lines.withColumn("is_data", is_data_line(F.col("is_blank")))
-        self.data_lines = self._lines.where("is_data")
-        self.valid = self.data_lines.where(~is_invalid).select(*LINE_PLACE, "row_no", *FIELDS)
-        self.invalid = self.data_lines.where(is_invalid).select(*QuarantineTable.schema)
-
-    @cached_property
-    def files(self) -> DataFrame:
-        """Per file, its valid and invalid data lines and the number of the first invalid one."""
-        invalid_line_no = F.when(F.col("is_data") & F.isnotnull("reason"), F.col("line_no"))
-        verdicts = self._lines.groupBy("file_name").agg(
-            F.count_if(F.col("is_data") & F.isnull("reason")).alias("valid_count"),
-            F.count(invalid_line_no).alias("invalid_count"),
-            F.min(invalid_line_no).alias("first_invalid_line_no"),
-        )
-        return scratch.materialize(verdicts)
-
-
 @dataclass(frozen=True)
 class BatchLoad:
     """What a batch load did: its ids start at `first_id`, and `refused` has a row per file."""
 
     first_id: int
     refused: DataFrame
+    intake: ledger.Intake
 
 
 @dataclass(frozen=True)
@@ -114,50 +72,85 @@ def with_new_ids(rows: DataFrame, order: Order, first_id: int = 1) -> DataFrame:
     return numbered.withColumn("transaction_id", F.col("transaction_id") + (first_id - 1))
 
 
-def with_ids_by_part(rows: DataFrame, parts: DataFrame, first_id: int) -> DataFrame:
-    """The rows of the given parts with `transaction_id`, each part taking the next range of ids.
+@scratch.scope()
+def load_batch(
+    spark: SparkSession, input_folder: str, target: PaymentStore, in_parts: bool = False
+) -> BatchLoad:
+    """Append a folder's new files in one commit. A file with any invalid line is refused whole.
 
-    `parts` has a part's `valid_count` and, in its other columns, the key that orders it. Rows have
-    that key and their `row_no` within the part, so only the parts are sorted.
+    Only a FactTable has a ledger; to another target every file is new.
     """
-    key, size = parts.drop("valid_count").columns, F.col("valid_count")
-    counted = with_running(parts, [], key, ids_used=sum_so_far(size))
-    ranges = counted.select(*key, (F.col("ids_used") - size + (first_id - 1)).alias("id_before"))
-    numbered = rows.join(as_lookup(ranges), key)
-    return numbered.withColumn("transaction_id", F.col("id_before") + F.col("row_no"))
-
-
-def load_batch(spark: SparkSession, input_folder: str, target: PaymentStore) -> BatchLoad:
-    """Append a folder's files in one commit. A file with any invalid line is refused whole."""
-    delivery, first_id = Delivery(spark, input_folder), target.highest_id() + 1
-    is_sound = F.col("invalid_count") == 0
-    accepted = delivery.files.where(is_sound).select("file_name", "valid_count")
-    target.append(with_ids_by_part(delivery.valid, accepted, first_id))
-
-    refused = delivery.files.where(~is_sound).drop("valid_count")
-    if refused_count := refused.count():
-        _log.warning("Refused %d files in %s that hold invalid lines", refused_count, input_folder)
-    place = ["file_name", "first_invalid_line_no"]
-    reasons = delivery.invalid.drop("line_text").toDF(*place, "first_reason")
-    explained = refused.join(reasons, place).select(*refused.columns, "first_reason")
-    return BatchLoad(first_id, explained)
-
-
-def load_with_quarantine(delivery: Delivery, facts: FactTable, quarantine: QuarantineTable) -> None:
-    """Store every valid line as a payment, and set every invalid one aside for repair.
-
-    Each table takes a file's lines in one commit, and skips files that it already has by name. So a
-    rerun repeats nothing, and finishes a load that stopped between the two.
+    facts = target if isinstance(target, FactTable) else None
+    intake, delivery = _new_files(spark, input_folder, facts, in_parts)
+    accepted, refused = [], []
+    for file in delivery.verdicts if delivery else []:
+        if file["invalid_count"]:
+            refused.append(file | {"status": ledger.REFUSED})
+        else:
+            accepted.append(file | {"status": ledger.LOADED})
+
+    first_id = target.highest_id() + 1
+    rows = delivery.payments(accepted, first_id) if accepted else None
+    if facts and (intake.new or intake.touched):
+        facts.append(rows, records=ledger.as_records(spark, accepted + refused + intake.touched))
+    elif accepted:
+        target.append(rows)
+    if refused:
+        _log.warning("Refused %d files in %s that hold invalid lines", len(refused), input_folder)
+    schema = {name: ledger.FILES.fields[name] for name in _REFUSAL}
+    return BatchLoad(first_id, local_frame(spark, schema, refused), intake)
+
+
+@scratch.scope()
+def load_with_quarantine(
+    input_folder: str, facts: FactTable, in_parts: bool = False
+) -> ledger.Intake:
+    """Store every valid line of a folder's new files, and set every invalid one aside for repair.
+
+    The written rows are read back and reconciled with their source before the one commit.
     """
-    if (files := _still_to_store(delivery, "invalid_count", quarantine)) is not None:
-        quarantine.append(delivery.invalid.join(as_lookup(files), "file_name"))
-    if (files := _still_to_store(delivery, "valid_count", facts)) is not None:
-        facts.append(with_ids_by_part(delivery.valid, files, facts.highest_id() + 1))
+    intake, delivery = _new_files(facts.spark, input_folder, facts, in_parts)
+    if delivery:
+        loaded = [file | {"status": ledger.LOADED} for file in delivery.verdicts]
+        records = ledger.as_records(facts.spark, loaded + intake.touched)
+        if any(file["invalid_count"] for file in loaded):
+            records[_QUARANTINE] = delivery.with_file_ids(delivery.invalid)
+        facts.append(
+            delivery.payments(loaded, facts.highest_id() + 1),
+            records=records,
+            check=lambda stored: require_passed(
+                reconcile(_listed(delivery), delivery.valid, stored)
+            ),
+        )
+    elif intake.touched or not facts.exists:
+        facts.append(None, records=ledger.as_records(facts.spark, intake.touched))
+    return intake
+
+
+@scratch.scope()
+def load_lines(lines: DataFrame, target: PaymentStore) -> None:
+    """Append the valid data lines of a table of numbered lines, with no guard against a repeat."""
+    valid = scratch.materialize(valid_lines(lines))
+    target.append(with_new_ids(valid, FILE_ORDER, target.highest_id() + 1))
+
+
+def quarantined_lines(facts: FactTable) -> DataFrame:
+    """The invalid lines of loaded files as they were delivered, with their place and `reason`."""
+    undone = facts.records(ledger.FILES).where(F.col("status") == ledger.UNDONE)
+    undone = undone.select("file_id", "recorded_in").toDF("undone_file", "undone_in")
+    was_undone = F.expr("file_id = undone_file AND recorded_in < undone_in")
+    return facts.records(_QUARANTINE).join(undone, was_undone, "left_anti").select(*LINES, "reason")
 
 
 def reconcile_load(delivery: Delivery, facts: FactTable, strict: bool = False) -> DataFrame:
-    """Check the stored rows of each delivered file against all of its data lines."""
-    return reconcile(delivery.files, delivery.data_lines, facts.read(), strict)
+    """Check the stored rows of each delivered file against all of its data lines.
+
+    With `strict`, a check that doesn't pass raises DataCheckError.
+    """
+    stored = ledger.stored_rows(facts, [*map(asdict, delivery.files)]).drop("file_name")
+    files = _listed(delivery)
+    checks = reconcile(files, delivery.data_lines, stored.join(files, "file_id"))
+    return require_passed(checks) if strict else checks
 
 
 def resume_partial_load(raw: DataFrame, target: PaymentStore) -> ResumedLoad:
@@ -185,11 +178,13 @@ def resume_partial_load(raw: DataFrame, target: PaymentStore) -> ResumedLoad:
     return result
 
 
-def _still_to_store(delivery: Delivery, count: str, table: StoredTable) -> DataFrame | None:
-    """The files whose `count` lines a table lacks, or None if it needs no new version."""
-    files = delivery.files.where(F.col(count) > 0).select("file_name", count)
-    if not table.exists:
-        return files
-    held = table.read().select("file_name").distinct()
-    new = scratch.save(files.join(held, "file_name", "left_anti"))
-    return new.rows if new.row_count else None
+def _new_files(
+    spark: SparkSession, folder: str, facts: FactTable | None, in_parts: bool
+) -> tuple[ledger.Intake, Delivery | None]:
+    intake = ledger.sort_out(list_files(spark, folder, in_parts), folder, facts, in_parts)
+    return intake, Delivery(spark, folder, intake.new, in_parts=in_parts) if intake.new else None
+
+
+def _listed(delivery: Delivery) -> DataFrame:
+    schema = {"file_id": "bigint", "file_name": "string", "is_hidden": "boolean"}
+    return local_frame(delivery.spark, schema, map(asdict, delivery.files))

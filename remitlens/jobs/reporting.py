@@ -5,13 +5,15 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from remitlens.defaults import CUTOFF, TILES
-from remitlens.jobs.load import Delivery, load_with_quarantine
-from remitlens.jobs.summary import build_summary, tail_sensitivity
+from remitlens.jobs.corrections import apply_changes
+from remitlens.jobs.load import load_with_quarantine
+from remitlens.jobs.summary import tail_sensitivity, update_summary
 from remitlens.jobs.warehouse import Warehouse
+from remitlens.operators.frames import local_frame
 from remitlens.plans import cohorts, reports
 from remitlens.plans.currencies import currency_summary
-from remitlens.plans.reconciliation import reconcile
-from remitlens.sources.exports import export_report, read_export
+from remitlens.sources import scratch
+from remitlens.sources.exports import export_csv, export_report, read_export
 
 
 def files_to_report(
@@ -20,28 +22,54 @@ def files_to_report(
     output_folder: str,
     cutoff: date = CUTOFF,
     tiles: int = TILES,
+    in_parts: bool = False,
 ) -> DataFrame:
     """Load, check, summarise, analyse and export, and return the three comparisons.
 
-    Every step can run again, so after a stop the same call finishes the work.
+    Every step can run again, so after a stop the same call finishes the work. If a file can't be
+    loaded, the others are, and DataCheckError is raised before anything is analysed.
     """
     warehouse = Warehouse(spark, output_folder)
-    facts, summary = warehouse.facts(), warehouse.summary()
-    delivery = Delivery(spark, input_folder)
-    load_with_quarantine(delivery, facts, warehouse.quarantine())
-    reconcile(delivery.files, delivery.valid, facts.read(), strict=True)
-    build_summary(facts.read(), summary, cutoff, rebuild=True)
+    facts = warehouse.facts()
+    load_with_quarantine(input_folder, facts, in_parts).require_complete()
+    update_summary(warehouse.summary(), facts, cutoff)
     return export_analyses(warehouse, tiles)
 
 
+def update_warehouse(
+    warehouse: Warehouse,
+    input_folder: str,
+    changes: DataFrame | None = None,
+    tiles: int = TILES,
+    in_parts: bool = False,
+) -> DataFrame:
+    """Load new files, apply corrections, update the summary, and replace and return the report.
+
+    With the same input a second run changes no table, and after a stop it finishes the work. Files
+    that can't be loaded are logged, and listed in the export `skipped_files`.
+    """
+    facts = warehouse.facts()
+    facts.update_catalog()
+    skipped = load_with_quarantine(input_folder, facts, in_parts).skipped
+    rows = ({"file_name": name, "reason": reason} for name, reason in skipped.items())
+    listed = local_frame(warehouse.spark, {"file_name": "string", "reason": "string"}, rows)
+    export_csv(listed, warehouse.export_folder("skipped_files"))
+    if changes is not None:
+        apply_changes(facts, changes)
+    return export_risk_report(export_analyses(warehouse, tiles), warehouse)
+
+
+@scratch.scope()
 def export_analyses(
     warehouse: Warehouse, tiles: int = TILES, max_id: int | None = None
 ) -> DataFrame:
     """Export the currency summary and the three comparisons, and return the comparisons.
 
-    With `max_id`, large payments are compared within that development sample.
+    A summary that is behind the fact table is brought up to date first. With `max_id`, large
+    payments are compared within that development sample.
     """
     amounts, summary = warehouse.amounts(), warehouse.summary()
+    update_summary(summary, warehouse.facts())
     tail = warehouse.payments_since(summary.cutoff)
     export_report(currency_summary(amounts), warehouse.export_folder("currency_summary"))
     ranked = amounts if max_id is None else cohorts.development_sample(amounts, max_id)

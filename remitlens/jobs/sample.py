@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 from remitlens.defaults import SAMPLE_SIZE
 from remitlens.errors import DataCheckError
+from remitlens.jobs import ledger
 from remitlens.operators.ranking import first_rows, with_rank
 from remitlens.plans.cleaning import is_data_line
 from remitlens.schema import FIELDS, LINE_PLACE
-from remitlens.sources.delivery import read_lines
-from remitlens.sources.filesystem import Location
+from remitlens.sources.delivery import list_files, read_lines
+from remitlens.sources.exports import replace_files
 from remitlens.sources.scratch import materialize
 from remitlens.sources.tables import sorted_across_files
-from remitlens.sources.versions import publish, published_path
 
 # A line is written as one field. With a line feed, which no line holds, as every special character,
 # the CSV writer finds nothing to quote or escape.
@@ -30,7 +30,9 @@ _log = logging.getLogger(__name__)
 
 def leading_files(spark: SparkSession, folder: str, size: int) -> DataFrame:
     """The lines of a folder's first files, reading more of them only until they hold `size`."""
-    names, count = Location(spark, published_path(spark, folder)).data_names(), 1
+    files = list_files(spark, folder)
+    ledger.sort_out(files, folder, None).require_complete()
+    names, count = [file.file_name for file in files], 1
     while count < len(names):
         lines = read_lines(spark, folder, names[:count])
         if lines.where(is_data_line()).count() >= size:
@@ -61,12 +63,13 @@ def write_sample(lines: DataFrame, folder: str, size: int = SAMPLE_SIZE) -> str:
     headed = sorted_across_files(sample, "position").select(
         F.col("line_text").alias(",".join(FIELDS))
     )
-    path = publish(lines.sparkSession, folder, headed.write.options(**_VERBATIM, header=True).csv)
+    writer = headed.write.options(**_VERBATIM, header=True)
+    path = replace_files(lines.sparkSession, folder, writer.csv)
     _log.info("Wrote a sample of %d rows to %s", size, path)
     return path
 
 
 def read_sample(spark: SparkSession, folder: str) -> DataFrame:
     """The data lines of the current sample, with their `position`."""
-    lines = read_lines(spark, published_path(spark, folder)).where(is_data_line())
+    lines = read_lines(spark, folder).where(is_data_line())
     return with_rank(lines, [], list(LINE_PLACE), "position").select("position", "line_text")

@@ -8,21 +8,23 @@ from pyspark.sql import functions as F
 
 from remitlens.defaults import CUTOFF, TILES
 from remitlens.errors import TableStateError
-from remitlens.functions.times import payment_date
+from remitlens.functions.times import stored_date
 from remitlens.operators.joins import join_null_safe
 from remitlens.operators.ranking import first_rows
 from remitlens.plans import account_days, cohorts
 from remitlens.schema import ACCOUNT_DAY, ACCOUNT_DAYS, PAYER
+from remitlens.sources import scratch
 from remitlens.sources.catalog import claim_name, point_name_at
-from remitlens.sources.scratch import materialize
-from remitlens.sources.tables import StoredTable, sorted_across_files
+from remitlens.sources.facts import FactTable
+from remitlens.sources.tables import AdditiveTable, StoredTable, sorted_across_files
 
 
-class SummaryTable(StoredTable):
+class SummaryTable(AdditiveTable):
     """Account-days with a folder per date, busiest first, and the cutoff that they were built with.
 
     With `name`, the current version is also a table of that name in the catalog. The
-    summary remembers its name, so later changes reach the catalog too.
+    summary remembers its name, so later changes reach the catalog too. Such a table needs each date
+    in one piece, so a change then rewrites its dates instead of being appended.
     """
 
     # The count of labels tells a sum of 0 from no labels when payments are taken away again.
@@ -45,17 +47,21 @@ class SummaryTable(StoredTable):
             rows, "transaction_date", F.desc("daily_transaction_count"), *PAYER
         )
 
+    def combine(self, rows: DataFrame) -> DataFrame:
+        return account_days.total(rows)
+
     def add_once(self, days: DataFrame, source: str) -> None:
-        """Add account-days, rewriting only their dates, unless `source` has been added before."""
+        """Add account-days from outside a fact table, unless `source` was added since the build."""
         merged = self.properties.get("merged", [])
         if source not in merged:
-            self.merge(days, account_days.add, merged=[*merged, source])
+            self.add(days, merged=[*merged, source], fact_version=None)
         else:
             self.update_catalog()
 
     def update_catalog(self) -> None:
         """Make the summary's name, if it has one, stand for its current version."""
         if self.name:
+            self.compact()
             claim_name(self, self.name)
             point_name_at(self, self.name, cutoff=str(self.cutoff or "none"))
 
@@ -65,11 +71,14 @@ class SummaryTable(StoredTable):
         first = first_rows(days, cohorts.DATE, cohorts.BY_FREQUENCY.order, limit, "frequency_rank")
         return first.withColumn("frequency_rank", F.col("frequency_rank").cast("int"))
 
-    def _store(self, rows: DataFrame, kept: list[str], properties: dict[str, Any]) -> None:
+    def _due(self, pieces: list[str]) -> list[str]:
+        return pieces if self.name and len(pieces) > 1 else super()._due(pieces)
+
+    def _commit(self, pieces: list[str], properties: dict[str, Any]) -> None:
         if self.name:
             # A name that is taken is refused before anything is committed.
             claim_name(self, self.name)
-        super()._store(rows, kept, {**properties, "name": self.name})
+        super()._commit(pieces, {**properties, "name": self.name})
         self.update_catalog()
 
 
@@ -80,15 +89,41 @@ class AccountSketchTable(StoredTable):
 
 
 def build_summary(
-    payments: DataFrame, summary: SummaryTable, cutoff: date | None = CUTOFF, rebuild: bool = False
+    payments: DataFrame,
+    summary: SummaryTable,
+    cutoff: date | None = CUTOFF,
+    rebuild: bool = False,
+    fact_version: int | None = None,
 ) -> None:
-    """Summarise the payments before `cutoff`. An existing summary is replaced only on `rebuild`."""
+    """Summarise the payments before `cutoff`. An existing summary is replaced only on `rebuild`.
+
+    `fact_version` is the version of the fact table that the payments were read from, if they were.
+    """
     if summary.exists and not rebuild:
         raise TableStateError(
             f"{summary.folder.root} holds a summary; ask for a rebuild to replace it"
         )
     days = account_days.summarise(payments, cutoff)
-    summary.replace(days, cutoff=cutoff and cutoff.isoformat())
+    summary.replace(days, cutoff=cutoff and str(cutoff), merged=[], fact_version=fact_version)
+
+
+@scratch.scope()
+def update_summary(summary: SummaryTable, facts: FactTable, cutoff: date | None = None) -> None:
+    """Make the summary equal to a rebuild from the fact table, keeping its cutoff unless given one.
+
+    Only the payments that came or went since the version it covers are read. It is built anew if it
+    doesn't exist, gets another cutoff, or doesn't cover a version that the table can account for.
+    """
+    covered = summary.properties.get("fact_version")
+    cutoff = cutoff or (summary.cutoff if summary.exists else CUTOFF)
+    change = facts.changes_since(covered)
+    if change is None or cutoff != summary.cutoff:
+        build_summary(facts.read(), summary, cutoff, rebuild=True, fact_version=facts.version)
+    elif covered != facts.version:
+        difference = scratch.materialize(account_days.summarise_change(change, cutoff))
+        summary.add(difference, fact_version=facts.version)
+    else:
+        summary.update_catalog()
 
 
 def refresh_summary(
@@ -96,6 +131,7 @@ def refresh_summary(
 ) -> DataFrame:
     """Merge a delivery's payments into the summary, once, without reading any older payment.
 
+    This is for payments that are kept outside a fact table; with one, use `update_summary`.
     Returns the whole summary with `merge_action`, which says what the delivery did to each row.
     """
     new_days = account_days.fresh_summary(new_payments, summary.cutoff)
@@ -113,10 +149,11 @@ def sync_summary(summary: SummaryTable, payments: DataFrame) -> DataFrame:
     Use it when the fact table has changed in ways that no log records. Returns each date's payments
     as they were stored and as they are now, and whether it was stale.
     """
-    drift = materialize(account_days.drift(summary.read(), payments, summary.cutoff))
+    drift = scratch.materialize(account_days.drift(summary.read(), payments, summary.cutoff))
     if stale := summary.partitions_of(drift.where("is_stale")):
-        on_stale_date = payment_date().isin(*map(date.fromisoformat, stale))
-        summary.replace(account_days.summarise(payments.where(on_stale_date)), stale)
+        on_stale_date = stored_date(payments).isin(*map(date.fromisoformat, stale))
+        days = account_days.summarise(payments.where(on_stale_date))
+        summary.replace(days, stale, fact_version=None)
     return drift
 
 

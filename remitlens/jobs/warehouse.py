@@ -6,21 +6,24 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from remitlens.errors import TableStateError
-from remitlens.functions.times import in_tail_period
+from remitlens.functions.times import from_date_on
 from remitlens.jobs.layouts import AmountLayout, SenderLayout, TimeLayout
-from remitlens.jobs.load import AuditTable, QuarantineTable
+from remitlens.jobs.load import AuditTable, quarantined_lines
 from remitlens.jobs.summary import AccountSketchTable, SummaryTable
+from remitlens.plans.inquiries import account_statements
 from remitlens.schema import PAYMENTS
 from remitlens.sources.datasets import FACT_TABLE
+from remitlens.sources.exports import SUPERSEDED
+from remitlens.sources.facts import FactTable
 from remitlens.sources.filesystem import Location
 from remitlens.sources.scratch import new_folder
-from remitlens.sources.tables import FactTable, StoredTable
+from remitlens.sources.tables import StoredTable
 from remitlens.sources.versions import VersionedFolder
 
 
 @dataclass(frozen=True)
 class Warehouse:
-    """Opens tables at their newest version. With `database`, the summary is named in it too."""
+    """Opens tables at their newest version. With `database`, facts and summary are named in it."""
 
     spark: SparkSession
     root: str
@@ -38,25 +41,26 @@ class Warehouse:
         return self.path(f"exports/{name}")
 
     def facts(self) -> FactTable:
-        return FactTable(self.spark, self.path(FACT_TABLE))
+        return FactTable(self.spark, self.path(FACT_TABLE), self._catalog_name(FACT_TABLE))
 
-    def payments(self) -> DataFrame:
-        """The loaded payments. A missing fact table is an error, not an empty result."""
+    def loaded_facts(self) -> FactTable:
+        """The fact table. A missing one is an error, not an empty result."""
         if not (facts := self.facts()).exists:
             raise TableStateError(f"nothing has been loaded into {self.root}")
-        return facts.read().select(*PAYMENTS)
+        return facts
+
+    def payments(self) -> DataFrame:
+        return self.loaded_facts().read().select(*PAYMENTS)
 
     def load_audit(self) -> AuditTable:
         return AuditTable(self.spark, self.path("load_audit"))
 
-    def quarantine(self) -> QuarantineTable:
-        return QuarantineTable(self.spark, self.path("quarantine"))
+    def quarantine(self) -> DataFrame:
+        return quarantined_lines(self.facts())
 
     def summary(self) -> SummaryTable:
         name = "daily_account_stats"
-        return SummaryTable(
-            self.spark, self.path(name), self.database and f"{self.database}.{name}"
-        )
+        return SummaryTable(self.spark, self.path(name), self._catalog_name(name))
 
     def account_sketches(self) -> AccountSketchTable:
         return AccountSketchTable(self.spark, self.path("daily_account_sketches"))
@@ -76,19 +80,31 @@ class Warehouse:
         return layout.read() if self._is_current(layout) else self.payments().select(*layout.schema)
 
     def payments_since(self, start: date | None) -> DataFrame:
-        """The payments from a date on, from the time layout if it is current."""
-        if self._is_current(layout := self.by_time()):
-            return layout.between(start, None).select(*PAYMENTS)
-        return self.payments().where(in_tail_period(start or date.min))
+        """The payments from a date on. The files of earlier dates aren't read."""
+        return from_date_on(self.loaded_facts().read(), start or date.min).select(*PAYMENTS)
+
+    def payments_near(self, payers: DataFrame) -> DataFrame:
+        """Payments that include those of `payers`: few more, if the sender layout is current."""
+        layout = self.by_sender()
+        return layout.payments(payers) if self._is_current(layout) else self.payments()
+
+    def statements(self, inquiries: DataFrame) -> DataFrame:
+        """Update the sender layout, and list from it the payments that inquiries cover."""
+        layout = self.by_sender()
+        layout.follow(self.loaded_facts())
+        return account_statements(inquiries, layout.payments(inquiries))
 
     def unused_folders(self) -> list[str]:
         """Superseded, failed and still running writes, for a retention policy to remove by age."""
-        return [
-            path
-            for parent in (self.root, self.path("exports"))
-            for name in Location(self.spark, parent).names()
-            for path in VersionedFolder(self.spark, f"{parent}/{name}").unused()
+        root, exports = Location(self.spark, self.root), Location(self.spark, self.path("exports"))
+        tables = (VersionedFolder(self.spark, f"{root}/{name}") for name in root.names())
+        archives = (exports / f"{name}/{SUPERSEDED}" for name in exports.names())
+        return [path for table in tables for path in table.unused()] + [
+            f"{archive}/{name}" for archive in archives for name in archive.names()
         ]
 
+    def _catalog_name(self, table: str) -> str | None:
+        return self.database and f"{self.database}.{table}"
+
     def _is_current(self, layout: StoredTable) -> bool:
         return layout.properties.get("fact_version") == self.facts().folder.version

@@ -1,10 +1,12 @@
 """Small helpers for shaping DataFrames."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from remitlens.schema import Schema
 
@@ -21,6 +23,19 @@ def constant_frame(spark: SparkSession, **columns: Sequence) -> DataFrame:
     return spark.range(1, numPartitions=1).select(one_row_each(*rows))
 
 
+def local_frame(spark: SparkSession, schema: Schema, rows: Iterable[Mapping]) -> DataFrame:
+    """Rows that are already in memory, such as a listing of files. A missing value is null."""
+    empty, rows = empty_frame(spark, schema), list(rows)
+    if not rows:
+        return empty
+    return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(empty.schema)))
+
+
+def conformed(rows: DataFrame, schema: Schema) -> DataFrame:
+    """The columns of `schema`, in its order and with its types."""
+    return rows.selectExpr(*(f"cast({name} AS {kind}) AS {name}" for name, kind in schema.items()))
+
+
 def one_row_each(*variants: Mapping[str, Column | str]) -> Column:
     """A generator that turns every input row into one row per variant, in a single scan."""
     return F.inline(F.array(*(F.struct(*named(variant)) for variant in variants)))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from remitlens.functions.arithmetic import checksum, or_zero
-from remitlens.functions.times import in_main_period, in_tail_period, payment_date
+from remitlens.functions.times import from_date_on, in_main_period, payment_date
 from remitlens.operators.frames import sums
 from remitlens.plans.tallies import (
     DAILY_TALLIES,
@@ -31,7 +31,7 @@ def fresh_summary(payments: DataFrame, cutoff: date | None = None) -> DataFrame:
 
 def with_tail(main_days: DataFrame, payments: DataFrame, cutoff: date) -> DataFrame:
     """Extend the summary of the days before `cutoff` to all dates, summarising only the rest."""
-    return main_days.unionByName(fresh_summary(payments.where(in_tail_period(cutoff))))
+    return main_days.unionByName(fresh_summary(from_date_on(payments, cutoff)))
 
 
 def summarise_collated(payments: DataFrame, cutoff: date | None = None) -> DataFrame:
@@ -48,17 +48,23 @@ def summarise_collated(payments: DataFrame, cutoff: date | None = None) -> DataF
     )
 
 
-def negated(days: DataFrame) -> DataFrame:
-    """The summary that takes the payments of `days` away when it is added to another."""
-    return days.withColumns({name: -F.col(name) for name in DAILY_TALLIES})
+def summarise_change(payments: DataFrame, cutoff: date | None) -> DataFrame:
+    """What to add to a summary for payments that come or go, by their `copies` of 1 or -1."""
+    signed = (F.sum(value * F.col("copies")) for value in of_payment().values())
+    tallies = (tally.alias(name) for name, tally in zip(DAILY_TALLIES, signed))
+    return _covered(payments, cutoff).groupBy(payment_date(), *PAYER).agg(*tallies)
 
 
-def add(days: DataFrame, more: DataFrame) -> DataFrame:
-    """Add two summaries. Account-days left without payments go; without labels the sum is null."""
-    total = days.unionByName(more).groupBy(*ACCOUNT_DAY).agg(*sums(*DAILY_TALLIES))
-    label_sum = F.when(F.col("daily_label_count") > 0, F.col("daily_laundering_count"))
-    return total.where(F.col("daily_transaction_count") > 0).withColumn(
-        "daily_laundering_count", label_sum
+def total(days: DataFrame) -> DataFrame:
+    """Add up summaries and changes. What cancels out goes, and without labels the sum is null."""
+    count, labels, label_sum = map(F.col, DAILY_TALLIES)
+    return (
+        days.groupBy(*ACCOUNT_DAY)
+        .agg(*sums(*DAILY_TALLIES))
+        .withColumn(
+            "daily_laundering_count", F.when((labels != 0) | (label_sum != 0), or_zero(label_sum))
+        )
+        .where((count != 0) | label_sum.isNotNull())
     )
 
 

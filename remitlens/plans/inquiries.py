@@ -4,15 +4,18 @@ Joining inquiries to payments would pair every inquiry about a busy account with
 Instead the ends of the periods are placed on the account's timeline and read off running totals.
 """
 
-from pyspark.sql import Column, DataFrame
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from remitlens.functions.arithmetic import or_zero
 from remitlens.functions.fields import is_labelled
-from remitlens.operators.frames import one_row_each, union_all
+from remitlens.operators.frames import conformed, constant_frame, one_row_each, union_all
 from remitlens.operators.joins import as_lookup
+from remitlens.operators.ranking import with_rank
 from remitlens.operators.running import Running, max_so_far, min_from_here, sum_so_far, with_running
-from remitlens.schema import PAYER
+from remitlens.schema import INQUIRIES, PAYER
 from remitlens.sources.scratch import materialize
 
 _OPENS, _CLOSES = 1, -1
@@ -67,6 +70,30 @@ def inquiry_extract(inquiries: DataFrame, payments: DataFrame) -> DataFrame:
     return covered.where(is_wanted).select(*payments.columns, "inquiry_count")
 
 
+def account_statements(inquiries: DataFrame, payments: DataFrame) -> DataFrame:
+    """The covered payments, each with its `statement_line` in its payer's time order.
+
+    `running_paid` sums the statement's amounts in the payment's currency so far; null without any.
+    """
+    order = ["transaction_time", "transaction_id"]
+    covered = materialize(inquiry_extract(inquiries, payments).drop("inquiry_count"))
+    lined = materialize(with_rank(covered, PAYER, order, "statement_line"))
+    paid = Running(
+        F.col("amount_paid"), F.sum, lambda one, other: F.coalesce(one + other, one, other)
+    )
+    summed = with_running(lined, [*PAYER, "payment_currency"], order, running_paid=paid)
+    return summed.withColumn("running_paid", F.col("running_paid").cast("decimal(30,2)"))
+
+
+def one_inquiry(
+    spark: SparkSession, bank: str, account: str, start: datetime | None, end: datetime | None
+) -> DataFrame:
+    """A table of inquiries that asks about one account and period; None leaves a side open."""
+    values = (1, bank, account, start and start.isoformat(), end and end.isoformat())
+    columns = {name: [value] for name, value in zip(INQUIRIES, values)}
+    return conformed(constant_frame(spark, **columns), INQUIRIES)
+
+
 def _asked_about(payments: DataFrame, inquiries: DataFrame) -> DataFrame:
     accounts = as_lookup(inquiries.select(*PAYER).distinct())
     return payments.where(F.isnotnull("transaction_time")).join(accounts, list(PAYER), "left_semi")

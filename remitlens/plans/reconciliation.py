@@ -8,21 +8,21 @@ from remitlens.functions.arithmetic import or_zero
 from remitlens.operators.frames import one_row_each, union_all
 
 
-def reconcile(
-    files: DataFrame, source: DataFrame, stored: DataFrame, strict: bool = False
-) -> DataFrame:
+def reconcile(files: DataFrame, source: DataFrame, stored: DataFrame) -> DataFrame:
     """Six checks for each `file_name` in `files`: rows, label sum, labels 0 and 1, and time range.
 
     `source` and `stored` have a row per line, with `file_name` and the typed time and label, null
-    where invalid. With `strict`, a check that doesn't pass raises DataCheckError.
+    where invalid. A file that `is_hidden` couldn't be read, and fails every check.
     """
     columns = ("file_name", "transaction_time", "is_laundering")
     sides = union_all(
-        files.select("file_name", F.lit("file").alias("side")),
+        files.select("file_name", "is_hidden", F.lit("file").alias("side")),
         source.select(*columns, F.lit("expected").alias("side")),
         stored.select(*columns, F.lit("actual").alias("side")),
     )
     expected, actual = _figures("expected"), _figures("actual")
+    unread = F.when(F.bool_or("is_hidden"), "unreadable name")
+    expected = {name: F.coalesce(unread, figure) for name, figure in expected.items()}
     per_file = sides.groupBy("file_name").agg(
         F.bool_or(F.col("side") == "file").alias("is_delivered"),
         F.struct(*(figure.alias(name) for name, figure in expected.items())).alias("source"),
@@ -32,12 +32,16 @@ def reconcile(
         {"check_name": F.lit(name), "expected": f"source.{name}", "actual": f"table.{name}"}
         for name in expected
     )
-    checks = (
+    return (
         per_file.where("is_delivered")
         .select("file_name", one_row_each(*rows))
         .withColumn("passed", F.col("expected").eqNullSafe(F.col("actual")))
     )
-    if strict and (failed := checks.where(~F.col("passed")).first()):
+
+
+def require_passed(checks: DataFrame) -> DataFrame:
+    """Return `checks` if all have passed, and raise DataCheckError if not."""
+    if failed := checks.where(~F.col("passed")).first():
         raise DataCheckError(
             f"{failed.file_name}: {failed.check_name} is {failed.actual},"
             f" expected {failed.expected}"

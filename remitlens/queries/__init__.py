@@ -1,7 +1,7 @@
 """Ready-made queries over a data folder: each takes `(spark, data_dir)` and returns a DataFrame.
 
-They run the library with its default parameters. One that stores something does so in a temporary
-warehouse and returns what it reads back.
+They run the library with its default parameters, of which some let `cutoff` and `tiles` be changed.
+One that stores something does so in a temporary warehouse and returns what it reads back.
 
 Beside a query `name`, the constant `NAME_SQL` states its result in DuckDB's SQL over the same
 tables, without regard to scale. The tests compare the two.
@@ -24,7 +24,7 @@ def all_queries() -> dict[str, Query]:
         members = inspect.getmembers(importlib.import_module(entry.name), inspect.isfunction)
         for name, function in members:
             is_own = function.__module__ == entry.name and not name.startswith("_")
-            if is_own and list(inspect.signature(function).parameters) == ["spark", "data_dir"]:
+            if is_own and [*inspect.signature(function).parameters][:2] == ["spark", "data_dir"]:
                 found[name] = function
     return found
 

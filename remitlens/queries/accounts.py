@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from remitlens.jobs.warehouse import Warehouse
 from remitlens.plans import accounts, inquiries
 from remitlens.queries import sql_parts as sql
-from remitlens.sources.datasets import read_payments, read_table
+from remitlens.sources.datasets import is_warehouse, read_payments, read_table
 
 
 def account_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,7 +33,7 @@ FROM sides WHERE bank IS NOT NULL AND account IS NOT NULL GROUP BY 1, 2"""
 def inquiry_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every inquiry, what its account paid in its period."""
     asked = read_table(spark, data_dir, "account_inquiries")
-    return inquiries.inquiry_totals(asked, read_payments(spark, data_dir))
+    return inquiries.inquiry_totals(asked, _payments_near(asked, data_dir))
 
 
 _COVERS = """i.from_bank = p.from_bank AND i.from_account = p.from_account
@@ -49,7 +50,7 @@ FROM account_inquiries i LEFT JOIN bank_transactions p ON {_COVERS} GROUP BY 1""
 def inquiry_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every payment that some inquiry asks for, once."""
     asked = read_table(spark, data_dir, "account_inquiries")
-    return inquiries.inquiry_extract(asked, read_payments(spark, data_dir))
+    return inquiries.inquiry_extract(asked, _payments_near(asked, data_dir))
 
 
 INQUIRY_EXTRACT_SQL = f"""
@@ -91,3 +92,9 @@ FROM transfers ASOF JOIN receipts
  AND transaction_time > received_at
 WHERE transaction_time <= received_at + INTERVAL 24 HOUR
   AND amount_paid BETWEEN source_amount * 0.9 AND source_amount"""
+
+
+def _payments_near(payers: DataFrame, data_dir: str) -> DataFrame:
+    if is_warehouse(spark := payers.sparkSession, data_dir):
+        return Warehouse(spark, data_dir).payments_near(payers)
+    return read_payments(spark, data_dir)

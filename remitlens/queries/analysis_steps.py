@@ -1,9 +1,11 @@
 """Single steps of the analyses and reports, each runnable alone to inspect or time it."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from remitlens.defaults import CUTOFF
+from remitlens.defaults import CUTOFF, TILES
 from remitlens.functions.times import payment_date
 from remitlens.jobs.layouts import AmountLayout
 from remitlens.plans import cohorts, profiles, reports
@@ -39,18 +41,20 @@ def account_days(spark: SparkSession, data_dir: str) -> DataFrame:
 ACCOUNT_DAYS_SQL = f"FROM {sql.account_days(sql.HAS_TIME)}"
 
 
-def summary_with_tail(spark: SparkSession, data_dir: str) -> DataFrame:
+def summary_with_tail(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
     """The main period's summary with the tail's added, which must equal that of all dates."""
     payments = read_payments(spark, data_dir)
-    return with_tail(summarise(payments, CUTOFF), payments, CUTOFF).select(*ACCOUNT_DAYS)
+    return with_tail(summarise(payments, cutoff), payments, cutoff).select(*ACCOUNT_DAYS)
 
 
 SUMMARY_WITH_TAIL_SQL = ACCOUNT_DAYS_SQL
 
 
-def payment_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+def payment_cohorts(spark: SparkSession, data_dir: str, tiles: int = TILES) -> DataFrame:
     """Every payment marked as in its currency's top 1% or not."""
-    return cohorts.with_amount_type(read_payments(spark, data_dir).select(*AmountLayout.schema))
+    return cohorts.with_amount_type(
+        read_payments(spark, data_dir).select(*AmountLayout.schema), tiles
+    )
 
 
 PAYMENT_COHORTS_SQL = f"""
@@ -58,19 +62,21 @@ SELECT transaction_id, payment_currency, amount_paid, is_laundering, amount_type
 FROM {sql.typed_amounts("true")}"""
 
 
-def account_day_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+def account_day_cohorts(
+    spark: SparkSession, data_dir: str, cutoff: date = CUTOFF, tiles: int = TILES
+) -> DataFrame:
     """Every main-period account-day named as high-frequency or other."""
-    days = fresh_summary(read_payments(spark, data_dir), CUTOFF)
-    return cohorts.with_frequency_type(days.select(*ACCOUNT_DAYS))
+    days = fresh_summary(read_payments(spark, data_dir), cutoff)
+    return cohorts.with_frequency_type(days.select(*ACCOUNT_DAYS), tiles)
 
 
 ACCOUNT_DAY_COHORTS_SQL = f"FROM {sql.typed_days(sql.IS_MAIN)}"
 
 
-def exported_period_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def exported_period_profile(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
     """The period profile, exported under Chinese headers and read back with inferred types."""
     chinese = {english: header for header, english in reports.CHINESE_HEADERS.items()}
-    profile = profiles.period_profile(read_payments(spark, data_dir))
+    profile = profiles.period_profile(read_payments(spark, data_dir), cutoff)
     folder = str(new_folder(spark))
     export_report(profile.withColumnsRenamed(chinese), folder)
     inferred = read_export(spark, folder).withColumnsRenamed(reports.CHINESE_HEADERS)

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from remitlens.defaults import TILES
 from remitlens.plans import currencies
 from remitlens.queries import sql_parts as sql
 from remitlens.sources.datasets import read_payments, read_table
@@ -53,10 +54,10 @@ SELECT payment_currency, count(*) AS transaction_count, count(base_amount) AS co
 FROM {_CONVERTED} GROUP BY 1"""
 
 
-def converted_large_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+def converted_large_risk(spark: SparkSession, data_dir: str, tiles: int = TILES) -> DataFrame:
     """The label rate of the top 1% by converted worth across all currencies, and of the rest."""
     quotes = read_table(spark, data_dir, "exchange_rates")
-    return currencies.converted_large_risk(read_payments(spark, data_dir), quotes)
+    return currencies.converted_large_risk(read_payments(spark, data_dir), quotes, tiles)
 
 
 CONVERTED_LARGE_RISK_SQL = f"""

@@ -1,5 +1,7 @@
 """Single steps of loading and storing, each runnable alone to inspect or time it."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -124,21 +126,21 @@ SELECT (SELECT coalesce(max(transaction_id), 0) FROM bank_transactions)
 FROM {sql.CLEANED_RAW} WHERE is_valid"""
 
 
-def main_period_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+def main_period_payments(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
     """The payments before the cutoff, read from the time layout without touching later days."""
     layout = Warehouse.temporary(spark).by_time()
     layout.replace(read_payments(spark, data_dir))
-    return layout.between(None, CUTOFF)
+    return layout.between(None, cutoff)
 
 
 MAIN_PERIOD_PAYMENTS_SQL = f"SELECT *, {sql.DAY} FROM bank_transactions WHERE {sql.IS_MAIN}"
 
 
-def tail_period_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+def tail_period_payments(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
     """The payments from the cutoff on, read from the time layout without touching earlier days."""
     layout = Warehouse.temporary(spark).by_time()
     layout.replace(read_payments(spark, data_dir))
-    return layout.between(CUTOFF, None)
+    return layout.between(cutoff, None)
 
 
 TAIL_PERIOD_PAYMENTS_SQL = f"SELECT *, {sql.DAY} FROM bank_transactions WHERE {sql.IS_TAIL}"

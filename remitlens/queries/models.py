@@ -1,15 +1,20 @@
 """Models trained on the payments and applied to them."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
+from remitlens.defaults import CUTOFF, TILES
 from remitlens.models import anomalies, odds, scores, segments
 from remitlens.sources.datasets import read_payments
 from remitlens.sources.scratch import new_folder
 
 
-def cohort_odds_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def cohort_odds_model(
+    spark: SparkSession, data_dir: str, cutoff: date = CUTOFF, tiles: int = TILES
+) -> DataFrame:
     """The factors by which a large amount and high frequency each raise the odds of a label."""
-    return odds.cohort_odds_model(read_payments(spark, data_dir))
+    return odds.cohort_odds_model(read_payments(spark, data_dir), cutoff, tiles)
 
 
 def laundering_scores(spark: SparkSession, data_dir: str) -> DataFrame:

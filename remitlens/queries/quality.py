@@ -1,7 +1,10 @@
 """Checks on a delivery before it is loaded, and on the fact table afterwards."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
+from remitlens.defaults import CUTOFF
 from remitlens.plans import cleaning, profiles, repeats
 from remitlens.queries import sql_parts as sql
 from remitlens.schema import FIELDS, TEXT_LIMITS
@@ -83,9 +86,9 @@ SELECT is_laundering, count(*) AS transaction_count FROM bank_transactions GROUP
 ORDER BY 1 NULLS FIRST"""
 
 
-def period_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def period_profile(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
     """Payments and labels in the main period and in the tail."""
-    return profiles.period_profile(read_payments(spark, data_dir))
+    return profiles.period_profile(read_payments(spark, data_dir), cutoff)
 
 
 PERIOD_PROFILE_SQL = f"""

@@ -1,8 +1,10 @@
 """Are large payments and busy accounts labelled more often?"""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from remitlens.defaults import CUTOFF
+from remitlens.defaults import CUTOFF, TILES
 from remitlens.jobs import reporting, summary
 from remitlens.jobs.layouts import AmountLayout
 from remitlens.jobs.warehouse import Warehouse
@@ -14,18 +16,20 @@ from remitlens.sources.datasets import read_payments
 from remitlens.sources.exports import export_report
 
 
-def large_transaction_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+def large_transaction_risk(spark: SparkSession, data_dir: str, tiles: int = TILES) -> DataFrame:
     """The label rate of each currency's top 1% by amount and of the rest."""
-    return cohorts.large_transaction_risk(read_payments(spark, data_dir))
+    return cohorts.large_transaction_risk(read_payments(spark, data_dir), tiles)
 
 
 LARGE_TRANSACTION_RISK_SQL = f"FROM {sql.amount_risk('true')} ORDER BY amount_type"
 
 
-def large_transaction_risk_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+def large_transaction_risk_sample(
+    spark: SparkSession, data_dir: str, tiles: int = TILES
+) -> DataFrame:
     """The large-payment comparison within the development sample, which is taken before ranking."""
     return cohorts.large_transaction_risk(
-        cohorts.development_sample(read_payments(spark, data_dir))
+        cohorts.development_sample(read_payments(spark, data_dir)), tiles
     )
 
 
@@ -33,27 +37,31 @@ LARGE_TRANSACTION_RISK_SAMPLE_SQL = f"""
 FROM {sql.amount_risk("transaction_id <= 1000000")} ORDER BY amount_type"""
 
 
-def high_frequency_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+def high_frequency_risk(
+    spark: SparkSession, data_dir: str, cutoff: date = CUTOFF, tiles: int = TILES
+) -> DataFrame:
     """The label rate of each main-period day's busiest 1% of accounts and of the rest."""
-    return cohorts.high_frequency_risk(fresh_summary(read_payments(spark, data_dir), CUTOFF))
+    return cohorts.high_frequency_risk(fresh_summary(read_payments(spark, data_dir), cutoff), tiles)
 
 
 HIGH_FREQUENCY_RISK_SQL = f"FROM {sql.frequency_risk(sql.IS_MAIN)} ORDER BY frequency_type"
 
 
-def tail_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+def tail_sensitivity(
+    spark: SparkSession, data_dir: str, cutoff: date = CUTOFF, tiles: int = TILES
+) -> DataFrame:
     """The high-frequency comparison with the sparse tail days added to the stored summary."""
     payments, stored = read_payments(spark, data_dir), Warehouse.temporary(spark).summary()
-    summary.build_summary(payments, stored)
-    return summary.tail_sensitivity(stored, payments)
+    summary.build_summary(payments, stored, cutoff)
+    return summary.tail_sensitivity(stored, read_payments(spark, data_dir, since=cutoff), tiles)
 
 
 TAIL_SENSITIVITY_SQL = f"FROM {sql.frequency_risk(sql.HAS_TIME)} ORDER BY frequency_type"
 
 
-def amount_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def amount_tiles(spark: SparkSession, data_dir: str, tiles: int = TILES) -> DataFrame:
     """Every payment's tile, 1 to 100, by amount within its currency."""
-    return cohorts.amount_tiles(read_payments(spark, data_dir).select(*AmountLayout.schema))
+    return cohorts.amount_tiles(read_payments(spark, data_dir).select(*AmountLayout.schema), tiles)
 
 
 AMOUNT_TILES_SQL = f"""
@@ -62,10 +70,12 @@ SELECT transaction_id, payment_currency, amount_paid, is_laundering,
 FROM bank_transactions"""
 
 
-def frequency_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def frequency_tiles(
+    spark: SparkSession, data_dir: str, cutoff: date = CUTOFF, tiles: int = TILES
+) -> DataFrame:
     """Every main-period account-day's tile, 1 to 100, by payment count within its date."""
-    days = fresh_summary(read_payments(spark, data_dir), CUTOFF)
-    return cohorts.frequency_tiles(days.select(*ACCOUNT_DAY, "daily_transaction_count"))
+    days = fresh_summary(read_payments(spark, data_dir), cutoff)
+    return cohorts.frequency_tiles(days.select(*ACCOUNT_DAY, "daily_transaction_count"), tiles)
 
 
 FREQUENCY_TILES_SQL = f"""
@@ -74,9 +84,9 @@ SELECT * EXCLUDE (daily_laundering_count),
 FROM {sql.account_days(sql.IS_MAIN)}"""
 
 
-def large_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+def large_payments(spark: SparkSession, data_dir: str, tiles: int = TILES) -> DataFrame:
     """Exactly the top 1% of each currency's payments by amount, with their places."""
-    return cohorts.large_payments(read_payments(spark, data_dir))
+    return cohorts.large_payments(read_payments(spark, data_dir), tiles)
 
 
 LARGE_PAYMENTS_SQL = f"""
@@ -85,9 +95,11 @@ SELECT *, row_number() OVER ({sql.BY_AMOUNT}) AS amount_rank,
 FROM bank_transactions QUALIFY ntile(100) OVER ({sql.BY_AMOUNT}) = 1"""
 
 
-def joint_cohort_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+def joint_cohort_risk(
+    spark: SparkSession, data_dir: str, cutoff: date = CUTOFF, tiles: int = TILES
+) -> DataFrame:
     """Label rates of the main period by amount cohort and frequency cohort together."""
-    return cohorts.joint_cohort_risk(read_payments(spark, data_dir))
+    return cohorts.joint_cohort_risk(read_payments(spark, data_dir), cutoff, tiles)
 
 
 JOINT_COHORT_RISK_SQL = f"""
@@ -97,9 +109,11 @@ FROM {sql.typed_amounts(sql.IS_MAIN)} p JOIN {sql.typed_days(sql.IS_MAIN)} d ON
 GROUP BY 1, 2"""
 
 
-def counterparty_fan_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+def counterparty_fan_risk(
+    spark: SparkSession, data_dir: str, cutoff: date = CUTOFF, tiles: int = TILES
+) -> DataFrame:
     """The label rate of each day's top 1% of accounts by distinct payees, and by payers."""
-    return cohorts.counterparty_fan_risk(read_payments(spark, data_dir))
+    return cohorts.counterparty_fan_risk(read_payments(spark, data_dir), cutoff, tiles)
 
 
 COUNTERPARTY_FAN_RISK_SQL = f"""
@@ -120,9 +134,9 @@ tiled AS (
 SELECT direction, if(tile = 1, 'wide', 'other') AS cohort, {sql.POOLED} FROM tiled GROUP BY 1, 2"""
 
 
-def split_large_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+def split_large_payments(spark: SparkSession, data_dir: str, tiles: int = TILES) -> DataFrame:
     """Same-day payments to one payee that are each below the top 1% but together reach it."""
-    return cohorts.split_large_payments(read_payments(spark, data_dir))
+    return cohorts.split_large_payments(read_payments(spark, data_dir), tiles)
 
 
 SPLIT_LARGE_PAYMENTS_SQL = f"""
@@ -134,9 +148,11 @@ WHERE {sql.HAS_TIME} AND {sql.IS_TRANSFER} AND amount_paid > 0 AND amount_paid <
 GROUP BY ALL HAVING sum(amount_paid) >= threshold"""
 
 
-def risk_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+def risk_lift(
+    spark: SparkSession, data_dir: str, cutoff: date = CUTOFF, tiles: int = TILES
+) -> DataFrame:
     """For each of the three analyses, the top cohort's rate as a multiple of the baseline's."""
-    return reports.risk_lift(reports.comparisons(read_payments(spark, data_dir)))
+    return reports.risk_lift(reports.comparisons(read_payments(spark, data_dir), cutoff, tiles))
 
 
 _EVERY_ANALYSIS = f"(SELECT unnest({list(reports.ANALYSES)}) AS analysis)"
@@ -149,9 +165,11 @@ SELECT *, {sql.LIFT} FROM (
     FROM {_EVERY_ANALYSIS} LEFT JOIN {sql.comparisons()} USING (analysis) GROUP BY 1)"""
 
 
-def risk_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def risk_report(
+    spark: SparkSession, data_dir: str, cutoff: date = CUTOFF, tiles: int = TILES
+) -> DataFrame:
     """All figures behind the risk dashboard, exported as CSV and read back."""
-    compared = reports.comparisons(read_payments(spark, data_dir))
+    compared = reports.comparisons(read_payments(spark, data_dir), cutoff, tiles)
     return reporting.export_risk_report(compared, Warehouse.temporary(spark))
 
 
@@ -162,15 +180,17 @@ FROM {sql.comparisons()} c JOIN ({RISK_LIFT_SQL}) USING (analysis)
 {_REPORT_ORDER}"""
 
 
-def report_from_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+def report_from_exports(
+    spark: SparkSession, data_dir: str, cutoff: date = CUTOFF, tiles: int = TILES
+) -> DataFrame:
     """The three comparisons in report order, from CSV exports of which one has Chinese headers."""
     payments, warehouse = read_payments(spark, data_dir), Warehouse.temporary(spark)
-    days = fresh_summary(payments, CUTOFF)
+    days = fresh_summary(payments, cutoff)
     chinese = {english: header for header, english in reports.CHINESE_HEADERS.items()}
     results = {
-        "large_transaction": cohorts.large_transaction_risk(payments),
-        "high_frequency": cohorts.high_frequency_risk(days).withColumnsRenamed(chinese),
-        "tail_sensitivity": cohorts.high_frequency_risk(with_tail(days, payments, CUTOFF)),
+        "large_transaction": cohorts.large_transaction_risk(payments, tiles),
+        "high_frequency": cohorts.high_frequency_risk(days, tiles).withColumnsRenamed(chinese),
+        "tail_sensitivity": cohorts.high_frequency_risk(with_tail(days, payments, cutoff), tiles),
     }
     for name, result in results.items():
         export_report(result, warehouse.export_folder(name))
@@ -189,9 +209,11 @@ FROM wanted LEFT JOIN {sql.comparisons()} USING (analysis, cohort)
 {_REPORT_ORDER}"""
 
 
-def lift_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
+def lift_confidence(
+    spark: SparkSession, data_dir: str, cutoff: date = CUTOFF, tiles: int = TILES
+) -> DataFrame:
     """Each analysis's risk ratio with its 95% interval."""
-    return reports.lift_confidence(read_payments(spark, data_dir))
+    return reports.lift_confidence(read_payments(spark, data_dir), cutoff, tiles)
 
 
 _TRIALS = """(
@@ -219,9 +241,11 @@ SELECT counts.*, risk_ratio, risk_ratio * exp(-1.96 * s) AS ratio_low,
 FROM counts LEFT JOIN ratios USING (analysis)"""
 
 
-def period_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+def period_comparison(
+    spark: SparkSession, data_dir: str, cutoff: date = CUTOFF, tiles: int = TILES
+) -> DataFrame:
     """Each frequency cohort's label rate in the main period beside its rate over all dates."""
-    return reports.period_comparison(fresh_summary(read_payments(spark, data_dir)))
+    return reports.period_comparison(fresh_summary(read_payments(spark, data_dir)), cutoff, tiles)
 
 
 PERIOD_COMPARISON_SQL = f"""
@@ -232,9 +256,9 @@ LEFT JOIN {sql.frequency_risk(sql.IS_MAIN)} m USING (frequency_type)
 ORDER BY position"""
 
 
-def risk_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+def risk_cube(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
     """The label rate by currency, payment format and period, with every subtotal."""
-    return reports.risk_cube(read_payments(spark, data_dir))
+    return reports.risk_cube(read_payments(spark, data_dir), cutoff)
 
 
 RISK_CUBE_SQL = f"""

@@ -1,17 +1,19 @@
 """How far the findings depend on the threshold, the cutoff and the tie-break."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from remitlens.defaults import CUTOFF
+from remitlens.defaults import CUTOFF, TILES
 from remitlens.plans import robustness
 from remitlens.plans.account_days import fresh_summary, summarise
 from remitlens.queries import sql_parts as sql
 from remitlens.sources.datasets import read_payments
 
 
-def amount_risk_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+def amount_risk_curve(spark: SparkSession, data_dir: str, tiles: int = TILES) -> DataFrame:
     """The label rate of all 100 amount tiles, and the share of labels caught up to each."""
-    return robustness.amount_risk_curve(read_payments(spark, data_dir))
+    return robustness.amount_risk_curve(read_payments(spark, data_dir), tiles)
 
 
 AMOUNT_RISK_CURVE_SQL = f"""
@@ -30,10 +32,12 @@ SELECT amount_group, transaction_count, laundering_count,
 FROM running"""
 
 
-def frequency_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+def frequency_threshold_sweep(
+    spark: SparkSession, data_dir: str, cutoff: date = CUTOFF
+) -> DataFrame:
     """The high-frequency comparison with the top 1, 2, 5, 10, 25 and 50 percent."""
     return robustness.frequency_threshold_sweep(
-        fresh_summary(read_payments(spark, data_dir), CUTOFF)
+        fresh_summary(read_payments(spark, data_dir), cutoff)
     )
 
 
@@ -60,9 +64,9 @@ counts AS (
 SELECT *, {sql.LIFT} FROM (SELECT *, {_BOTH_RATES} FROM counts)"""
 
 
-def cutoff_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+def cutoff_sweep(spark: SparkSession, data_dir: str, tiles: int = TILES) -> DataFrame:
     """The high-frequency comparison for every possible last date."""
-    return robustness.cutoff_sweep(fresh_summary(read_payments(spark, data_dir)))
+    return robustness.cutoff_sweep(fresh_summary(read_payments(spark, data_dir)), tiles)
 
 
 CUTOFF_SWEEP_SQL = f"""
@@ -78,9 +82,11 @@ counts AS (
 SELECT *, {sql.LIFT} FROM (SELECT last_date, transaction_count, {_BOTH_RATES} FROM counts)"""
 
 
-def tie_break_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+def tie_break_bounds(
+    spark: SparkSession, data_dir: str, cutoff: date = CUTOFF, tiles: int = TILES
+) -> DataFrame:
     """Per date, how far the split of tied account-days can move the top cohort's labels."""
-    return robustness.tie_break_bounds(summarise(read_payments(spark, data_dir), CUTOFF))
+    return robustness.tie_break_bounds(summarise(read_payments(spark, data_dir), cutoff), tiles)
 
 
 TIE_BREAK_BOUNDS_SQL = f"""
@@ -101,9 +107,11 @@ SELECT transaction_date, count(*) FILTER (low) AS top_size, edge AS edge_count,
 FROM edged GROUP BY transaction_date, edge"""
 
 
-def next_day_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+def next_day_risk(
+    spark: SparkSession, data_dir: str, cutoff: date = CUTOFF, tiles: int = TILES
+) -> DataFrame:
     """Label rates by the account's frequency cohort on the day before."""
-    return robustness.next_day_risk(fresh_summary(read_payments(spark, data_dir), CUTOFF))
+    return robustness.next_day_risk(fresh_summary(read_payments(spark, data_dir), cutoff), tiles)
 
 
 NEXT_DAY_RISK_SQL = f"""
@@ -117,9 +125,9 @@ paired AS (
 SELECT previous_type, {sql.POOLED} FROM paired GROUP BY 1"""
 
 
-def high_frequency_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+def high_frequency_streaks(spark: SparkSession, data_dir: str, tiles: int = TILES) -> DataFrame:
     """Each account's runs of consecutive high-frequency days."""
-    return robustness.high_frequency_streaks(fresh_summary(read_payments(spark, data_dir)))
+    return robustness.high_frequency_streaks(fresh_summary(read_payments(spark, data_dir)), tiles)
 
 
 HIGH_FREQUENCY_STREAKS_SQL = f"""
@@ -134,9 +142,11 @@ SELECT from_bank, from_account, min(transaction_date) AS first_date,
 FROM top GROUP BY from_bank, from_account, streak"""
 
 
-def frequency_risk_by_format(spark: SparkSession, data_dir: str) -> DataFrame:
+def frequency_risk_by_format(
+    spark: SparkSession, data_dir: str, cutoff: date = CUTOFF, tiles: int = TILES
+) -> DataFrame:
     """The high-frequency comparison within each payment format, to expose confounding."""
-    return robustness.frequency_risk_by_format(read_payments(spark, data_dir))
+    return robustness.frequency_risk_by_format(read_payments(spark, data_dir), cutoff, tiles)
 
 
 FREQUENCY_RISK_BY_FORMAT_SQL = f"""

@@ -136,3 +136,20 @@ WINNING_CHANGES = f"""(
     SELECT transaction_id, change_id, changed_at, is_deleted, {FIELD_LIST} FROM transaction_changes
     QUALIFY row_number() OVER (
         PARTITION BY transaction_id ORDER BY changed_at DESC, change_id DESC) = 1)"""
+
+
+def corrected(payments: str) -> str:
+    """Payments after the winning changes."""
+    return f"""(
+        SELECT transaction_id, {FIELD_LIST} FROM {payments}
+        ANTI JOIN transaction_changes USING (transaction_id)
+        UNION ALL BY NAME
+        SELECT * EXCLUDE (changed_at, is_deleted) FROM {WINNING_CHANGES} WHERE NOT is_deleted)"""
+
+
+LOADED = f"""(
+    FROM bank_transactions UNION ALL BY NAME
+    SELECT *, (SELECT coalesce(max(transaction_id), 0) FROM bank_transactions)
+              + row_number() OVER (ORDER BY file_name, line_no) AS transaction_id
+    FROM {VALID_LINES})"""
+UPDATED = corrected(LOADED)

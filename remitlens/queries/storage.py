@@ -1,5 +1,7 @@
 """Jobs that store the payments in some form, each returning what it then reads back."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from remitlens.defaults import CUTOFF, SAMPLE_SIZE
@@ -81,21 +83,23 @@ SELECT transaction_id, strftime(transaction_time, '%Y/%m/%d %H:%M') AS transacti
 FROM bank_transactions"""
 
 
-def daily_account_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_account_stats(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
     """Store the main period's account-day summary as a named table, and read it by that name."""
     warehouse = Warehouse.temporary(spark, database=unused_name())
     create_database(spark, warehouse.database, warehouse.path("catalog"))
     summary = warehouse.summary()
-    build_summary(read_payments(spark, data_dir), summary)
+    build_summary(read_payments(spark, data_dir), summary, cutoff)
     return spark.table(summary.name).select(*ACCOUNT_DAYS)
 
 
 DAILY_ACCOUNT_STATS_SQL = f"FROM {sql.account_days(sql.IS_MAIN)}"
 
 
-def daily_account_stats_collated(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_account_stats_collated(
+    spark: SparkSession, data_dir: str, cutoff: date = CUTOFF
+) -> DataFrame:
     """The account-day summary with banks and accounts compared regardless of case and accents."""
-    return summarise_collated(read_payments(spark, data_dir), CUTOFF)
+    return summarise_collated(read_payments(spark, data_dir), cutoff)
 
 
 DAILY_ACCOUNT_STATS_COLLATED_SQL = f"""
@@ -105,11 +109,11 @@ FROM bank_transactions p WHERE {sql.IS_MAIN}
 GROUP BY 1, lower(strip_accents(p.from_bank)), lower(strip_accents(p.from_account))"""
 
 
-def layout_by_time(spark: SparkSession, data_dir: str) -> DataFrame:
+def layout_by_time(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
     """Store the payments by day and time, and return them with their date and period."""
     layout = Warehouse.temporary(spark).by_time()
     layout.replace(read_payments(spark, data_dir))
-    return layout.read().select("*", payment_period(CUTOFF))
+    return layout.read().select("*", payment_period(cutoff))
 
 
 LAYOUT_BY_TIME_SQL = f"SELECT *, {sql.DAY}, {sql.PERIOD} AS period FROM bank_transactions"
@@ -119,7 +123,7 @@ def layout_by_sender(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the payments by payer and time, and return them numbered within their payer."""
     layout = Warehouse.temporary(spark).by_sender()
     layout.replace(read_payments(spark, data_dir))
-    return with_payment_no(layout.read())
+    return with_payment_no(layout.payments())
 
 
 LAYOUT_BY_SENDER_SQL = """
@@ -141,10 +145,12 @@ SELECT transaction_id, payment_currency, amount_paid, is_laundering,
 FROM bank_transactions QUALIFY amount_rank <= 100"""
 
 
-def layout_by_daily_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+def layout_by_daily_frequency(
+    spark: SparkSession, data_dir: str, cutoff: date = CUTOFF
+) -> DataFrame:
     """Store the summary by date and falling count, and fetch each day's 100 busiest accounts."""
     summary = Warehouse.temporary(spark).summary()
-    build_summary(read_payments(spark, data_dir), summary)
+    build_summary(read_payments(spark, data_dir), summary, cutoff)
     return summary.busiest(_ROWS_FETCHED_PER_GROUP)
 
 
@@ -153,10 +159,10 @@ SELECT *, (row_number() OVER ({sql.BY_FREQUENCY}))::INT AS frequency_rank
 FROM {sql.account_days(sql.IS_MAIN)} QUALIFY frequency_rank <= 100"""
 
 
-def build_analytics_layer(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_analytics_layer(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
     """Build the summary and all layouts, and report what each of them holds."""
     payments = read_payments(spark, data_dir)
-    return analytics_layer.build_analytics_layer(payments, Warehouse.temporary(spark))
+    return analytics_layer.build_analytics_layer(payments, Warehouse.temporary(spark), cutoff)
 
 
 BUILD_ANALYTICS_LAYER_SQL = f"""

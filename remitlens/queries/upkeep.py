@@ -1,15 +1,20 @@
 """Jobs that bring a stored copy of the payments, or its summary, up to date."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from remitlens.jobs import corrections, load
+from remitlens.jobs.compaction import compact_facts
 from remitlens.jobs.summary import SummaryTable, build_summary, refresh_summary
 from remitlens.jobs.warehouse import Warehouse
+from remitlens.operators.frames import union_all
+from remitlens.operators.joins import join_null_safe
 from remitlens.plans.cleaning import valid_lines
 from remitlens.queries import sql_parts as sql
 from remitlens.schema import PAYMENTS
+from remitlens.sources import catalog, scratch
 from remitlens.sources.datasets import read_payments, read_table
-from remitlens.sources.tables import FactTable
+from remitlens.sources.facts import FactTable
 
 
 def resume_partial_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,10 +55,7 @@ def apply_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return facts.read().select(*PAYMENTS, "change_id")
 
 
-APPLY_CHANGES_SQL = f"""
-FROM bank_transactions ANTI JOIN transaction_changes USING (transaction_id)
-UNION ALL BY NAME
-SELECT * EXCLUDE (changed_at, is_deleted) FROM {sql.WINNING_CHANGES} WHERE NOT is_deleted"""
+APPLY_CHANGES_SQL = f"FROM {sql.corrected('bank_transactions')}"
 
 
 def summary_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,6 +80,83 @@ HAVING old_transaction_count <> new_transaction_count
     OR old_laundering_count IS DISTINCT FROM new_laundering_count"""
 
 
+def fact_table_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validate the fact table in SQL under one name: as stored, after a load, and corrected."""
+    warehouse = Warehouse.temporary(spark, database=catalog.unused_name())
+    catalog.create_database(spark, warehouse.database, warehouse.path("catalog"))
+    facts = warehouse.facts()
+
+    def figures(stage: str) -> DataFrame:
+        by_label = catalog.label_figures(spark, facts.name)
+        return scratch.materialize(by_label.select(F.lit(stage).alias("stage"), "*"))
+
+    facts.append(read_payments(spark, data_dir))
+    stored = figures("stored")
+    load.load_lines(read_table(spark, data_dir, "payment_lines"), facts)
+    loaded = figures("loaded")
+    corrections.apply_changes(facts, read_table(spark, data_dir, "transaction_changes"))
+    return union_all(stored, loaded, figures("corrected"))
+
+
+_IDS = "min(transaction_id) AS first_id, max(transaction_id) AS last_id"
+_STAGES = {"stored": "bank_transactions", "loaded": sql.LOADED, "corrected": sql.UPDATED}
+
+FACT_TABLE_BY_NAME_SQL = " UNION ALL ".join(
+    f"""
+    SELECT '{stage}' AS stage, is_laundering, count(*) AS transaction_count, {_IDS},
+           min(transaction_time) AS earliest_time, max(transaction_time) AS latest_time
+    FROM {payments} GROUP BY is_laundering"""
+    for stage, payments in _STAGES.items()
+)
+
+
+def compact_fact_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compact a loaded and corrected fact table, and count each date's current and stored rows."""
+    facts = _stored_facts(spark, data_dir)
+    load.load_lines(read_table(spark, data_dir, "payment_lines"), facts)
+    corrections.apply_changes(facts, read_table(spark, data_dir, "transaction_changes"))
+    compact_facts(facts)
+    current, stored = (
+        rows.groupBy("transaction_date") for rows in (facts.read(), facts.rows_on_disk())
+    )
+    figures = current.agg(
+        F.count("*").alias("transaction_count"),
+        F.sum("is_laundering").alias("laundering_count"),
+        F.min("transaction_id").alias("first_id"),
+        F.max("transaction_id").alias("last_id"),
+    )
+    on_disk = stored.agg(F.count("*").alias("stored_row_count"))
+    return join_null_safe(figures, on_disk, ["transaction_date"])
+
+
+COMPACT_FACT_TABLE_SQL = f"""
+SELECT {sql.DAY}, {sql.COUNTS}, {_IDS}, count(*) AS stored_row_count
+FROM {sql.UPDATED} GROUP BY 1"""
+
+
+def account_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Statements of the accounts asked about, from a sender layout that follows corrections."""
+    warehouse = Warehouse.temporary(spark)
+    facts = warehouse.facts()
+    facts.append(read_payments(spark, data_dir))
+    warehouse.by_sender().follow(facts)
+    corrections.apply_changes(facts, read_table(spark, data_dir, "transaction_changes"))
+    return warehouse.statements(read_table(spark, data_dir, "account_inquiries"))
+
+
+ACCOUNT_STATEMENTS_SQL = f"""
+SELECT transaction_id, {sql.FIELD_LIST},
+       row_number() OVER (PARTITION BY from_bank, from_account
+                          ORDER BY transaction_time, transaction_id) AS statement_line,
+       (sum(amount_paid) OVER (PARTITION BY from_bank, from_account, payment_currency
+            ORDER BY transaction_time, transaction_id))::DECIMAL(30, 2) AS running_paid
+FROM {sql.corrected("bank_transactions")} p
+WHERE {sql.HAS_TIME} AND EXISTS (
+    FROM account_inquiries i WHERE i.from_bank = p.from_bank AND i.from_account = p.from_account
+    AND coalesce(period_start <= transaction_time, true)
+    AND coalesce(transaction_time < period_end, true))"""
+
+
 def _stored_facts(spark: SparkSession, data_dir: str) -> FactTable:
     facts = Warehouse.temporary(spark).facts()
     facts.append(read_payments(spark, data_dir))

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from remitlens.errors import TableStateError
 from remitlens.functions.fields import enforce_limits
 from remitlens.operators.frames import one_row_each
-from remitlens.schema import PAYMENTS, TEXT_LIMITS, ddl
-from remitlens.sources.tables import StoredTable, partition_of
+from remitlens.schema import PAYMENTS, TEXT_LIMITS, Schema, ddl
+from remitlens.sources.filesystem import literal_path
+from remitlens.sources.tables import ParquetTable, partition_of
 from remitlens.sources.versions import version_of
 
 _FOLDER_PROPERTY = "remitlens.folder"
@@ -72,21 +73,62 @@ class CatalogTable:
         return self.read().select(one_row_each(*columns))
 
 
-def claim_name(table: StoredTable, name: str) -> None:
-    """Make `name` an external table in `table`'s folder. A name in other use is refused."""
+def label_figures(spark: SparkSession, name: str) -> DataFrame:
+    """Validate a named fact table in SQL: its rows, ids and times for each label."""
+    return spark.sql(
+        """
+        SELECT is_laundering, count(*) AS transaction_count,
+               min(transaction_id) AS first_id, max(transaction_id) AS last_id,
+               min(transaction_time) AS earliest_time, max(transaction_time) AS latest_time
+        FROM IDENTIFIER(:name) GROUP BY is_laundering""",
+        {"name": _identifier(name)},
+    )
+
+
+def require_own_name(table: ParquetTable, name: str) -> None:
+    """Create the database of `name`, and refuse a name that stands for anything but `table`."""
     spark, target, root = table.spark, _identifier(name), str(table.folder.root)
     if database := name.rpartition(".")[0]:
         create_database(spark, database)
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {target} ({ddl(table.schema)}) USING parquet"
-        f" PARTITIONED BY ({table.partition_column}) LOCATION {_literal(root)}"
-        f" TBLPROPERTIES ({_literal(_FOLDER_PROPERTY)} = {_literal(root)})"
-    )
-    if _properties(spark, target).get(_FOLDER_PROPERTY) != root:
+    if spark.catalog.tableExists(target) and _properties(spark, target).get(
+        _FOLDER_PROPERTY
+    ) != root:
         raise TableStateError(f"{name} already names a table other than {root}")
 
 
-def point_name_at(table: StoredTable, name: str, **properties: str) -> None:
+def define_view(table: ParquetTable, name: str, query: str) -> None:
+    """Make `name` a view of `table`. Readers see either the earlier query or this one."""
+    require_own_name(table, name)
+    target = _identifier(name)
+    if table.spark.catalog.tableExists(target):
+        table.spark.sql(f"ALTER VIEW {target} AS {query}")
+    else:
+        table.spark.sql(f"CREATE VIEW {target} {_owned_by(table)} AS {query}")
+
+
+def files_relation(table: ParquetTable, pieces: list[str]) -> str:
+    """SQL for the files of some pieces of a table."""
+    pattern = f"{literal_path(str(table.folder.root))}/{{{','.join(pieces)}}}"
+    return f"parquet.`{pattern.replace('`', '``')}`"
+
+
+def empty_query(schema: Schema) -> str:
+    """SQL for no rows."""
+    columns = (f"cast(NULL AS {data_type}) AS {name}" for name, data_type in schema.items())
+    return f"SELECT {', '.join(columns)} WHERE false"
+
+
+def claim_name(table: ParquetTable, name: str) -> None:
+    """Make `name` an external table in `table`'s folder. A name in other use is refused."""
+    require_own_name(table, name)
+    table.spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {_identifier(name)} ({ddl(table.schema)}) USING parquet"
+        f" PARTITIONED BY ({table.partition_column}) LOCATION {_literal(table.folder.root)}"
+        f" {_owned_by(table)}"
+    )
+
+
+def point_name_at(table: ParquetTable, name: str, **properties: str) -> None:
     """Point a claimed name at the current version of a table with one folder per partition.
 
     Partitions are switched in place, so a reader never finds the table empty. The catalog records
@@ -104,7 +146,7 @@ def point_name_at(table: StoredTable, name: str, **properties: str) -> None:
         return "LOCATION " + _literal(f"{table.folder.root}/{live[value]}")
 
     live = {partition_of(folder): folder for folder in table.folder.live}
-    known = {partition_of(row[0]) for row in spark.sql(f"SHOW PARTITIONS {target}").collect()}
+    known = {row[0].partition("=")[2] for row in spark.sql(f"SHOW PARTITIONS {target}").collect()}
     moved = (value for value in known & set(live) if version_of(live[value]) > shown)
     changes = [f"{partition(value)} SET {location(value)}" for value in moved]
     if new := set(live) - known:
@@ -118,6 +160,10 @@ def point_name_at(table: StoredTable, name: str, **properties: str) -> None:
         spark.sql(f"ALTER TABLE {target} {change}")
 
 
+def _owned_by(table: ParquetTable) -> str:
+    return f"TBLPROPERTIES ({_literal(_FOLDER_PROPERTY)} = {_literal(table.folder.root)})"
+
+
 def _properties(spark: SparkSession, target: str) -> dict[str, str]:
     return dict(spark.sql(f"SHOW TBLPROPERTIES {target}").collect())
 

@@ -1,11 +1,14 @@
 """The input tables of a data folder, each a Parquet file or folder named `<table>.parquet`."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from remitlens import schema
+from remitlens.functions.times import from_date_on
 from remitlens.sources.delivery import arrival_options
+from remitlens.sources.facts import FactTable
 from remitlens.sources.filesystem import Location
-from remitlens.sources.tables import FactTable
 
 FACT_TABLE = "transactions"
 
@@ -24,11 +27,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schema.ddl(TABLES[name])).parquet(f"{data_dir}/{name}.parquet")
 
 
-def read_payments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the payments: the fact table if the folder is a warehouse, else `bank_transactions`."""
-    if Location(spark, f"{data_dir}/{FACT_TABLE}").exists():
-        return FactTable(spark, f"{data_dir}/{FACT_TABLE}").read().select(*schema.PAYMENTS)
-    return read_table(spark, data_dir, "bank_transactions")
+def is_warehouse(spark: SparkSession, data_dir: str) -> bool:
+    """Whether a folder holds a fact table."""
+    return Location(spark, f"{data_dir}/{FACT_TABLE}").exists()
+
+
+def read_payments(spark: SparkSession, data_dir: str, since: date | None = None) -> DataFrame:
+    """The payments, or those from a date on, of a warehouse or else of `bank_transactions`."""
+    if is_warehouse(spark, data_dir):
+        payments = FactTable(spark, f"{data_dir}/{FACT_TABLE}").read()
+    else:
+        payments = read_table(spark, data_dir, "bank_transactions")
+    return (from_date_on(payments, since) if since else payments).select(*schema.PAYMENTS)
 
 
 def stream_table(

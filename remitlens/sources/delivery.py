@@ -1,7 +1,8 @@
 """Read a folder of delivered files as numbered lines, in parallel splits.
 
-Each entry of the folder is one file: a plain file, or a subfolder that holds a large file in parts,
-in the order of their names. An entry must be complete when it appears, so move it in when it is.
+Every file below the folder is a file of its own, named by its path from there. Only with `in_parts`
+is a subfolder one large file, in parts that follow the order of their names. A file must be
+complete when it appears, so move it in when it is.
 
 File order decides ids and samples, but Spark doesn't number the lines of a file. A scan therefore
 notes each line's split and its place in the task, and the sizes of the splits turn those into line
@@ -10,27 +11,48 @@ numbers, without shuffling the lines.
 
 import re
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from hashlib import blake2b
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from remitlens.functions.csv_lines import is_blank
 from remitlens.operators.joins import as_lookup
-from remitlens.sources.filesystem import Location, literal_path
+from remitlens.sources.filesystem import FileStatus, Location, literal_path
 from remitlens.sources.scratch import materialize_apart
-from remitlens.sources.versions import published_path
 
 _SPLIT = ["_path", "_split_start"]
 _FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
 _SCHEME_AND_HOST = r"^[^/]*:(//[^/]*)?"
 
 
+@dataclass(frozen=True, order=True)
+class DeliveredFile:
+    """A file as its folder lists it. Spark's readers pass over one that `is_hidden` by its name."""
+
+    file_name: str
+    path: str
+    file_id: int
+    size: int
+    modified: int
+    is_hidden: bool
+
+
+def list_files(spark: SparkSession, folder: str, in_parts: bool = False) -> list[DeliveredFile]:
+    """The folder's files in file order, hidden ones included."""
+    root = Location(spark, folder)
+    return _as_files(str(root), root.files(), in_parts)
+
+
 def read_lines(
     spark: SparkSession,
     folder: str,
     names: Sequence[str] | None = None,
     per_line: Callable[[DataFrame], DataFrame] = lambda lines: lines,
     is_row: Column | None = None,
+    in_parts: bool = False,
 ) -> DataFrame:
     """The `file_name`, `line_no` and `line_text` of all the folder's files, or those in `names`.
 
@@ -40,7 +62,7 @@ def read_lines(
     The lines are written to scratch once, since their place in a task holds for only one run of the
     scan. `per_line` can add or change columns before that, but must keep every row in its place.
     """
-    root = published_path(spark, folder)
+    root = str(Location(spark, folder))
     paths = [root] if names is None else [f"{root}/{name}" for name in names]
     text = spark.read.text(list(map(literal_path, paths)), lineSep="\n", recursiveFileLookup=True)
     line = F.col("value")
@@ -59,7 +81,7 @@ def read_lines(
 
     line_no = F.col("_line_place") + F.col("_line_shift")
     row_no = F.col("_row_place") + F.col("_row_shift")
-    return placed.join(as_lookup(_shifts(placed, root)), _SPLIT).select(
+    return placed.join(as_lookup(_shifts(placed, root, in_parts)), _SPLIT).select(
         "file_name",
         line_no.alias("line_no"),
         F.when((F.col("_is_row") == 1) & (line_no > 1), row_no).alias("row_no"),
@@ -79,28 +101,41 @@ def stream_arrivals(spark: SparkSession, folder: str, files_per_batch: int) -> D
     return files.select("path")
 
 
-def arrived_names(arrivals: DataFrame, folder: str) -> list[str]:
-    """The files in one batch of arrivals. A file in parts arrives with its first part."""
+def arrived_files(arrivals: DataFrame, folder: str, in_parts: bool) -> list[DeliveredFile]:
+    """The files that one batch of arrivals belongs to, each with all the parts that it has now."""
     root = Location(arrivals.sparkSession, folder)
-    arrived: dict[str, set[str]] = {}
-    for row in arrivals.collect():
-        name, _, part = row.path.removeprefix(f"{root}/").partition("/")
-        arrived.setdefault(name, set()).add(part)
-    return [
-        name
-        for name, parts in sorted(arrived.items())
-        if parts == {""} or _first_part(root / name) in parts
+    paths = (row.path.removeprefix(f"{root}/") for row in arrivals.collect())
+    found = [
+        part._replace(name=f"{name}/{part.name}".removesuffix("/"))
+        for name in {_file_name(path, in_parts) for path in paths}
+        for part in (root / name).files()
     ]
+    return _as_files(str(root), found, in_parts)
+
+
+def _file_name(path: str, in_parts: bool) -> str:
+    return path.partition("/")[0] if in_parts else path
 
 
-def _first_part(entry: Location) -> str:
-    return next(name for name in entry.data_names() if (entry / name).size() > 0)
+def _as_files(root: str, found: list[FileStatus], in_parts: bool) -> list[DeliveredFile]:
+    files = []
+    for name, parts in groupby(found, lambda part: _file_name(part.name, in_parts)):
+        if not name:
+            raise NotADirectoryError(f"{root} is a file, not a folder of files")
+        paths, sizes, times = zip(*parts)
+        file_id = int.from_bytes(blake2b(f"{root}/{name}".encode()).digest()[:8], signed=True)
+        is_hidden = any(re.search("(^|/)[._]", path) for path in paths)
+        files.append(
+            DeliveredFile(name, f"{root}/{name}", file_id, sum(sizes), max(times), is_hidden)
+        )
+    return sorted(files)
 
 
-def _shifts(placed: DataFrame, root: str) -> DataFrame:
+def _shifts(placed: DataFrame, root: str, in_parts: bool) -> DataFrame:
     """Per split, its `file_name` and what to add to a line's places to get its numbers."""
     depth = re.sub(_SCHEME_AND_HOST, "", root).rstrip("/").count("/")
-    entry = F.split(F.regexp_replace("_path", _SCHEME_AND_HOST, ""), "/")[depth + 1]
+    steps = F.split(F.regexp_replace("_path", _SCHEME_AND_HOST, ""), "/", depth + 2 + in_parts)
+    entry = steps[depth + 1]
     # The path has URI escapes, in which '+' stands for itself and not for a space.
     file_name = F.url_decode(F.replace(entry, F.lit("+"), F.lit("%2B")))
     splits = placed.groupBy(*_SPLIT).agg(

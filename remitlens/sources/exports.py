@@ -1,10 +1,20 @@
-"""Headed UTF-8 CSV exports that read back unchanged."""
+"""Headed UTF-8 CSV exports that read back unchanged, and that any CSV reader can use.
+
+The files lie directly in their folder. A new export is written aside first, so a failure keeps the
+earlier one. That one is then kept under `_superseded/`, where readers don't look.
+"""
+
+import re
+from collections.abc import Callable
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from remitlens.sources.filesystem import literal_path
-from remitlens.sources.versions import publish, published_path
+from remitlens.errors import TableStateError
+from remitlens.sources.filesystem import Location, TemporaryFolder, literal_path
+
+SUPERSEDED = "_superseded"
 
 # Quotes are doubled rather than escaped with a backslash, and outer spaces belong to the text.
 _DIALECT = {
@@ -15,12 +25,14 @@ _DIALECT = {
 }
 # A file whose fields may hold line breaks can't be split, so exports are cut into modest ones.
 _ROWS_PER_FILE = 1_000_000
+_EXPORTED = re.compile(r"export-\d{6}\.csv")
+_COMPLETE = "_SUCCESS"
 
 
 def export_csv(rows: DataFrame, folder: str) -> str:
-    """Export rows in place of any earlier export to `folder`, and return the path of the files."""
+    """Export rows in place of any earlier export to `folder`, and return the folder's full path."""
     writer = rows.write.options(**_DIALECT, emptyValue="", maxRecordsPerFile=_ROWS_PER_FILE)
-    return publish(rows.sparkSession, folder, writer.csv)
+    return replace_files(rows.sparkSession, folder, writer.csv)
 
 
 def export_report(report: DataFrame, folder: str) -> DataFrame:
@@ -29,11 +41,35 @@ def export_report(report: DataFrame, folder: str) -> DataFrame:
     return read_export(report.sparkSession, path, report.schema)
 
 
-def read_export(spark: SparkSession, folder: str, schema: StructType | None = None) -> DataFrame:
-    """Read an export, or any headed CSV file. Without `schema`, types are inferred.
+def replace_files(spark: SparkSession, folder: str, write: Callable[[str], None]) -> str:
+    """Put the CSV files that `write` makes in place of those that this put in `folder` before.
 
-    Spark's reader drops NUL characters from a field that also holds a quote or a line break.
+    The `_SUCCESS` marker is absent while files are exchanged. Other files are left alone.
     """
+    target, incoming = Location(spark, folder), TemporaryFolder(spark, folder, "_temporary")
+    try:
+        write(f"{incoming}/files")
+        archive = target / f"{SUPERSEDED}/{uuid4().hex[:12]}"
+        for name in target.names():
+            if name == _COMPLETE or _EXPORTED.fullmatch(name):
+                (target / name).move_to(archive / f"{name}.old")
+        for number, file in enumerate((incoming / "files").files()):
+            (incoming / f"files/{file.name}").move_to(target / f"export-{number:06d}.csv")
+        (target / _COMPLETE).create_text("")
+    finally:
+        incoming.remove()
+    return str(target)
+
+
+def read_export(spark: SparkSession, folder: str, schema: StructType | None = None) -> DataFrame:
+    """Read an export, or any headed CSV file. Without `schema`, types are inferred."""
+    location = Location(spark, folder)
     reader = spark.read.options(**_DIALECT, multiLine=True, mode="FAILFAST")
+    # Left unset, this is NUL, which the parser would then drop from quoted fields.
+    reader = reader.option("charToEscapeQuoteEscaping", '"')
+    if any(map(_EXPORTED.fullmatch, names := location.names())):
+        if _COMPLETE not in names:
+            raise TableStateError(f"the export to {folder} was interrupted; run it again")
+        reader = reader.option("pathGlobFilter", "export-*.csv")
     reader = reader.schema(schema) if schema else reader.option("inferSchema", True)
-    return reader.csv(literal_path(published_path(spark, folder)))
+    return reader.csv(literal_path(str(location)))

@@ -1,10 +1,27 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
 import re
+from collections.abc import Iterator
+from typing import NamedTuple
 from uuid import uuid4
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+# What writers leave beside the data: markers, checksums, and unfinished or superseded output.
+_BOOKKEEPING = re.compile(r"_SUCCESS|_superseded|_temporary(-\w+)?|\..*\.crc")
+
+# The folders that this run has made under random names. Nothing else is ever removed.
+_own_folders: set[str] = set()
+
+
+class FileStatus(NamedTuple):
+    """A file's path below some folder, its bytes, and when it last changed in milliseconds."""
+
+    name: str
+    size: int
+    modified: int
+
 
 def literal_path(path: str) -> str:
     """A path that Spark's readers won't take for a pattern."""
@@ -39,9 +56,9 @@ class Location:
             return []
         return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._path))
 
-    def data_names(self) -> list[str]:
-        """The sorted names in this folder that Spark's readers don't skip as hidden."""
-        return [name for name in self.names() if not name.startswith(("_", "."))]
+    def files(self) -> list[FileStatus]:
+        """All data files below this folder by name, or this file itself with an empty name."""
+        return sorted(self._walk(self._system.getFileStatus(self._path), ""))
 
     def size(self) -> int:
         """The bytes in this file, or in all files below this folder."""
@@ -65,9 +82,35 @@ class Location:
         if self.exists() or not self._system.rename(draft._path, self._path):
             raise FileExistsError(str(self))
 
+    def move_to(self, target: "Location") -> None:
+        """Give this file a name that is free."""
+        self._system.mkdirs(target._path.getParent())
+        if target.exists() or not self._system.rename(self._path, target._path):
+            raise OSError(f"can't move {self} to {target}")
+
+    def claim_new_name(self, prefix: str) -> str:
+        """A random name for a subfolder that this run is about to make."""
+        name = f"{prefix}-{uuid4().hex[:12]}"
+        _own_folders.add(f"{self}/{name}")
+        return name
+
+    def remove_if_own(self) -> None:
+        """Remove this if it is, or is directly in, a subfolder that this run claimed and made."""
+        if {str(self), str(self).rpartition("/")[0]} & _own_folders:
+            self._system.delete(self._path, True)
+            _own_folders.discard(str(self))
+
+    def _walk(self, status: JavaObject, name: str) -> Iterator[FileStatus]:
+        if status.isFile():
+            yield FileStatus(name, status.getLen(), status.getModificationTime())
+            return
+        for entry in self._system.listStatus(status.getPath()):
+            if not _BOOKKEEPING.fullmatch(own_name := entry.getPath().getName()):
+                yield from self._walk(entry, f"{name}/{own_name}".removeprefix("/"))
+
 
 class TemporaryFolder(Location):
-    """A new folder with a random name. It is the only kind of location that can be removed."""
+    """A new folder with a random name, which goes when the application ends."""
 
     def __init__(self, spark: SparkSession, parent: str, prefix: str):
         super().__init__(spark, f"{parent}/{prefix}-{uuid4().hex}")

@@ -1,14 +1,14 @@
-"""Parquet tables in versioned folders, and the fact table built on them."""
+"""Parquet tables in versioned folders. A piece is the folder that one write gives one partition."""
 
-from collections import Counter
-from collections.abc import Callable, Collection
-from typing import Any, Protocol
+from collections import defaultdict
+from collections.abc import Collection, Iterable, Sequence
+from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from remitlens.operators.frames import empty_frame
-from remitlens.schema import LINE_PLACE, PAYMENTS, Schema, ddl
+from remitlens.operators.frames import conformed, empty_frame
+from remitlens.schema import Schema, ddl
 from remitlens.sources.filesystem import literal_path
 from remitlens.sources.versions import WRITE_ID, VersionedFolder
 
@@ -16,17 +16,7 @@ from remitlens.sources.versions import WRITE_ID, VersionedFolder
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
-class PaymentStore(Protocol):
-    """Anything that a batch load can write to: a FactTable, a CatalogTable or a DatabaseTable."""
-
-    def read(self) -> DataFrame: ...
-
-    def append(self, rows: DataFrame) -> None: ...
-
-    def highest_id(self) -> int: ...
-
-
-class StoredTable:
+class ParquetTable:
     """A table whose every change is all or nothing, and is committed together with its properties.
 
     A subclass states the `schema`, and may choose a partition column and the order of the rows.
@@ -60,9 +50,14 @@ class StoredTable:
     def properties(self) -> dict[str, Any]:
         return self.folder.properties
 
+    def pieces(self, partitions: Collection[str] | None = None) -> list[str]:
+        """The current pieces of all partitions or some, oldest first."""
+        live = self.folder.live
+        return [piece for piece in live if partitions is None or partition_of(piece) in partitions]
+
     def partitions(self) -> set[str]:
         """The stored partition values, as text."""
-        return {partition_of(folder) for folder in self.folder.live}
+        return set(map(partition_of, self.pieces()))
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions that `rows` belong in."""
@@ -71,122 +66,114 @@ class StoredTable:
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows, or those of some partitions; the others' files aren't even listed."""
-        paths = [
-            literal_path(f"{self.folder.root}/{folder}")
-            for folder in self.folder.live
-            if partitions is None or partition_of(folder) in partitions
-        ]
-        if not paths:
+        return self.scan(self.pieces(partitions))
+
+    def scan(self, pieces: Sequence[str]) -> DataFrame:
+        """The rows of some pieces as they were written, whether or not they are current."""
+        if not pieces:
             return empty_frame(self.spark, self.schema)
         stored = {**self.schema, WRITE_ID: "string"}
         if self.partition_column:
             stored[self.partition_column] = self.partition_type
         reader = self.spark.read.schema(ddl(stored)).option("basePath", str(self.folder.root))
-        return reader.parquet(*paths).select(*self.schema)
-
-    def append(self, rows: DataFrame, **properties: Any) -> None:
-        """Add rows."""
-        self._store(rows, self.folder.live, properties)
+        return reader.parquet(*self._paths(pieces)).select(*self.schema)
 
-    def replace(
-        self, rows: DataFrame, partitions: Collection[str] | None = None, **properties: Any
-    ) -> None:
-        """Put `rows` in place of the whole table, or of some partitions."""
-        kept = [
-            folder
-            for folder in self.folder.live
-            if partitions is not None and partition_of(folder) not in partitions
-        ]
-        self._store(rows, kept, properties)
-
-    def merge(
-        self,
-        changes: DataFrame,
-        combine: Callable[[DataFrame, DataFrame], DataFrame],
-        **properties: Any,
-    ) -> None:
-        """Rewrite only the partitions that `changes` touch, as `combine(stored rows, changes)`."""
-        touched = self.partitions_of(changes)
-        self.replace(combine(self.read(touched), changes), touched, **properties)
+    def _paths(self, pieces: Iterable[str]) -> list[str]:
+        root = str(self.folder.root)
+        return [literal_path(f"{root}/{piece}") for piece in pieces]
 
-    def compact(self) -> None:
-        """Rewrite the partitions that several appends have left in many small pieces."""
+    def _write(self, rows: DataFrame) -> list[str]:
+        rows = conformed(self.complete(rows), self.schema)
         if self.partition_column:
-            pieces = Counter(map(partition_of, self.folder.live))
-            if scattered := {partition for partition, count in pieces.items() if count > 1}:
-                self.replace(self.read(scattered), scattered)
-        elif len(self.folder.live) > 1:
-            self.replace(self.read())
+            rows = rows.withColumn(self.partition_column, self.partition_value())
+        return self._write_arranged(self.arrange(rows))
 
-    def _write(self, rows: DataFrame) -> list[str]:
+    def _write_arranged(self, rows: DataFrame) -> list[str]:
         subfolder = self.folder.new_subfolder()
         target = self.folder.root / subfolder
-        columns = (F.col(name).cast(data_type) for name, data_type in self.schema.items())
-        rows = self.complete(rows).select(*columns)
         if not self.partition_column:
-            self.arrange(rows).write.parquet(str(target))
+            rows.write.parquet(str(target))
             return [subfolder]
-        rows = rows.withColumn(self.partition_column, self.partition_value())
-        self.arrange(rows).write.partitionBy(self.partition_column).parquet(str(target))
+        rows.write.partitionBy(self.partition_column).parquet(str(target))
         return [f"{subfolder}/{name}" for name in target.names() if "=" in name]
 
-    def _store(self, rows: DataFrame, kept: list[str], properties: dict[str, Any]) -> None:
-        self.folder.commit([*kept, *self._write(rows)], **properties)
 
+class StoredTable(ParquetTable):
+    """A table that is appended to or replaced."""
+
+    def append(self, rows: DataFrame, **properties: Any) -> None:
+        """Add rows."""
+        self._commit([*self.pieces(), *self._write(rows)], properties)
+
+    def replace(
+        self, rows: DataFrame, partitions: Collection[str] | None = None, **properties: Any
+    ) -> None:
+        """Put `rows` in place of the whole table, or of some partitions."""
+        kept = [] if partitions is None else self.pieces(self.partitions() - set(partitions))
+        self._commit([*kept, *self._write(rows)], properties)
 
-def partition_of(folder: str) -> str:
-    """The partition value in a folder name such as `write_id=v1-ab/transaction_date=2022-09-01`."""
-    return folder.rpartition("=")[2]
+    def compact(self) -> None:
+        """Rewrite the partitions that are in several pieces."""
+        grouped = by_partition(self.pieces())
+        if scattered := {partition for partition, pieces in grouped.items() if len(pieces) > 1}:
+            self.replace(self.read(scattered), scattered)
 
+    def _commit(self, pieces: list[str], properties: dict[str, Any]) -> None:
+        self.folder.commit(pieces, **properties)
 
-def sorted_across_files(rows: DataFrame, *order: Column | str) -> DataFrame:
-    """Give each file one range of `order`, so that Parquet's statistics let readers skip files."""
-    return rows.repartitionByRange(*order).sortWithinPartitions(*order)
 
+class AdditiveTable(StoredTable):
+    """An aggregate that takes a change by appending it, so that the cost follows the change's size.
 
-class DailyTable(StoredTable):
-    """A table partitioned by the calendar day of its `time_column`."""
+    Reading combines a partition's pieces. When there are too many, the newest are merged, and an
+    older one only with as many bytes again, so a row is rewritten a logarithmic number of times.
+    """
 
-    time_column: str
-    partition_column = "day"
+    max_pieces = 8
 
-    def partition_value(self) -> Column:
-        return F.col(self.time_column).cast("date")
+    def combine(self, rows: DataFrame) -> DataFrame:
+        """Merge partial results. It must not matter in what order or groups that is done."""
+        raise NotImplementedError
 
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        whole, scattered = [], []
+        for pieces in by_partition(self.pieces(partitions)).values():
+            (scattered if len(pieces) > 1 else whole).extend(pieces)
+        rows = self.scan(whole)
+        return rows.union(self._combined(scattered)) if scattered else rows
 
-class IdBlockTable(StoredTable):
-    """A table partitioned by ranges of `transaction_id`, so that a change rewrites few files."""
+    def add(self, change: DataFrame, **properties: Any) -> None:
+        """Add partial results in one commit."""
+        pieces = [*self.pieces(), *self._write(self.combine(change))]
+        due = {piece for own in by_partition(pieces).values() for piece in self._due(own)}
+        merged = self._write(self._combined(sorted(due))) if due else []
+        self._commit([*(piece for piece in pieces if piece not in due), *merged], properties)
 
-    partition_column = "id_block"
-    partition_type = "int"
-    block_bits = 27
-    # Blocks wrap around, which bounds the folders however sparse the ids are.
-    max_blocks = 8192
+    def _combined(self, pieces: Sequence[str]) -> DataFrame:
+        return conformed(self.combine(self.scan(pieces)), self.schema)
 
-    def partition_value(self) -> Column:
-        return F.pmod(F.shiftright("transaction_id", self.block_bits), self.max_blocks).cast("int")
+    def _due(self, pieces: list[str]) -> list[str]:
+        """Which of one partition's pieces to merge now."""
+        if len(pieces) <= self.max_pieces:
+            return []
+        sizes = [(self.folder.root / piece).size() for piece in pieces]
+        outgrown = (place for place, size in enumerate(sizes) if size <= sum(sizes[place + 1 :]))
+        return pieces[next(outgrown, -2) :]
 
 
-class FactTable(IdBlockTable):
-    """The payments, each with the delivered line or the correction that it came from, if known."""
+def partition_of(piece: str) -> str:
+    """The value in a name such as `write_id=v1-ab/transaction_date=2022-09-01`, if any."""
+    return piece.partition("/")[2].rpartition("=")[2]
 
-    origin: Schema = {**LINE_PLACE, "change_id": "bigint"}
-    schema = {**PAYMENTS, **origin}
 
-    def highest_id(self) -> int:
-        """The highest id ever stored, or 0. It needs no scan, and a deleted id isn't reused."""
-        return self.properties.get("highest_id") or 0
+def by_partition(pieces: Iterable[str]) -> dict[str, list[str]]:
+    """The pieces of each partition, in their given order."""
+    grouped = defaultdict(list)
+    for piece in pieces:
+        grouped[partition_of(piece)].append(piece)
+    return grouped
 
-    def arrange(self, rows: DataFrame) -> DataFrame:
-        # Ids rise in load order, so rows reach the writer already grouped by block.
-        return rows
 
-    def complete(self, rows: DataFrame) -> DataFrame:
-        unknown = {name: F.lit(None) for name in self.origin if name not in rows.columns}
-        return rows.withColumns(unknown)
-
-    def _store(self, rows: DataFrame, kept: list[str], properties: dict[str, Any]) -> None:
-        seen = Observation()
-        written = self._write(rows.observe(seen, F.max("transaction_id").alias("highest_id")))
-        ids = {seen.get["highest_id"], self.properties.get("highest_id")} - {None}
-        self.folder.commit([*kept, *written], highest_id=max(ids, default=None), **properties)
+def sorted_across_files(rows: DataFrame, *order: Column | str) -> DataFrame:
+    """Give each file one range of `order`, so that Parquet's statistics let readers skip files."""
+    return rows.repartitionByRange(*order).sortWithinPartitions(*order)

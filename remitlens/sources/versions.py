@@ -2,13 +2,12 @@
 
 Spark's overwrite mode deletes the old data before the new exists. Here every write goes to a new
 subfolder, and takes effect only when a small numbered note in `_versions` names it. A failed write
-is never seen, a reader keeps its files, and nothing is ever deleted.
+is never seen, and a reader keeps its files.
 """
 
 import json
 from collections.abc import Callable, Sequence
 from typing import Any
-from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
@@ -32,31 +31,51 @@ class VersionedFolder:
 
     def new_subfolder(self) -> str:
         """A name that no other write uses."""
-        return f"{WRITE_ID}=v{self.version + 1}-{uuid4().hex[:12]}"
+        return self.root.claim_new_name(f"{WRITE_ID}=v{self.version + 1}")
 
     def commit(self, live: Sequence[str], **properties: Any) -> None:
         """Make `live` the current subfolders and update the properties, in one step."""
         version, properties = self.version + 1, {**self.properties, **properties}
         note = json.dumps({"version": version, "live": list(live), "properties": properties})
         try:
-            (self._notes / f"{version:010d}.json").create_text(note)
+            self._note(version).create_text(note)
         except FileExistsError as error:
             raise TableStateError(f"{self.root} was changed by another job meanwhile") from error
         self.version, self.live, self.properties = version, list(live), properties
 
+    def on_disk(self) -> list[str]:
+        """Every write that is there, current or not, or its partitions if it has any."""
+        return [
+            folder
+            for write in self.root.names()
+            if write.startswith(f"{WRITE_ID}=")
+            for folder in [f"{write}/{name}" for name in (self.root / write).names() if "=" in name]
+            or [write]
+        ]
+
     def unused(self) -> list[str]:
         """The paths that this version doesn't read, for a retention policy to act on."""
-        unused = []
-        used_writes = {folder.partition("/")[0] for folder in self.live}
-        for write in self.root.names():
-            if write.startswith(f"{WRITE_ID}=") and write not in used_writes:
-                unused.append(write)
-            elif write in used_writes and write not in self.live:
-                partitions = (
-                    f"{write}/{name}" for name in (self.root / write).names() if "=" in name
-                )
-                unused.extend(sorted(set(partitions) - set(self.live)))
-        return [f"{self.root}/{folder}" for folder in unused]
+        return [f"{self.root}/{folder}" for folder in self._other_than(self.live)]
+
+    def expire(self, kept_versions: int = 0) -> None:
+        """Remove what this run wrote, unless this version or `kept_versions` earlier ones read it.
+
+        Writes of earlier runs stay, and `unused` lists them.
+        """
+        if (oldest := self.version - kept_versions) < 1:
+            return
+        for folder in self._other_than(json.loads(self._note(oldest).read_text())["live"]):
+            if version_of(folder) <= oldest:
+                (self.root / folder).remove_if_own()
+
+    def _note(self, version: int) -> Location:
+        return self._notes / f"{version:010d}.json"
+
+    def _other_than(self, live: Sequence[str]) -> list[str]:
+        """The folders on disk that aren't `live`; a wholly unused write counts as one."""
+        used_writes = {folder.partition("/")[0] for folder in live}
+        others = ((folder.partition("/")[0], folder) for folder in {*self.on_disk()} - {*live})
+        return sorted({folder if write in used_writes else write for write, folder in others})
 
 
 def version_of(subfolder: str) -> int:

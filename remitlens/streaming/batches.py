@@ -15,7 +15,11 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from remitlens.errors import TableStateError
 from remitlens.sources import scratch
-from remitlens.sources.tables import StoredTable
+from remitlens.sources.tables import AdditiveTable, ParquetTable
+
+# A running stream frees its superseded writes every so many batches, but keeps as many earlier
+# versions whole for those who are reading them.
+KEPT_VERSIONS_SETTING = "spark.remitlens.keptVersions"
 
 
 @dataclass(frozen=True)
@@ -26,7 +30,7 @@ class Position:
     batch_id: int
     step: int = 0
 
-    def is_new_to(self, table: StoredTable) -> bool:
+    def is_new_to(self, table: ParquetTable) -> bool:
         """Whether the table has yet to take the rows at this position."""
         if table.properties.get("stream_id", self.stream_id) != self.stream_id:
             raise TableStateError(
@@ -47,28 +51,26 @@ def with_trigger(writer: DataStreamWriter, every: str | None) -> DataStreamWrite
 
 def for_each_batch(
     stream: DataFrame,
-    table: StoredTable,
+    table: ParquetTable,
     handle: Callable[[DataFrame, Position], object],
     every: str | None = None,
 ) -> StreamingQuery:
     """Start a stream whose checkpoint lies in `table`'s folder, so that the two stay together."""
     checkpoint = table.folder.root / "_checkpoint"
+    kept_versions = max(int(table.spark.conf.get(KEPT_VERSIONS_SETTING, "100")), 1)
 
     def run(batch: DataFrame, batch_id: int) -> None:
         stream_id = json.loads((checkpoint / "metadata").read_text())["id"]
         with scratch.scope():
             handle(batch, Position(stream_id, batch_id))
+        if (batch_id + 1) % kept_versions == 0:
+            table.folder.expire(kept_versions)
 
     writer = stream.writeStream.option("checkpointLocation", str(checkpoint)).foreachBatch(run)
     return with_trigger(writer, every).start()
 
 
-def merge_once(
-    table: StoredTable,
-    changes: DataFrame,
-    combine: Callable[[DataFrame, DataFrame], DataFrame],
-    position: Position,
-) -> None:
-    """Merge a batch's changes into the partitions they touch, unless the table already has them."""
+def add_once(table: AdditiveTable, change: DataFrame, position: Position) -> None:
+    """Add a batch's partial results, unless the table already has them."""
     if position.is_new_to(table):
-        table.merge(scratch.materialize(changes), combine, **position.properties)
+        table.add(change, **position.properties)

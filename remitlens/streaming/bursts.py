@@ -1,19 +1,19 @@
 """Bursts of rapid payments by one account, kept current from a stream."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from remitlens.errors import TableStateError
 from remitlens.functions.fields import is_labelled
 from remitlens.functions.times import floor_time, minutes
 from remitlens.operators.frames import sums
 from remitlens.schema import PAYER, TIME
-from remitlens.sources import scratch
-from remitlens.sources.tables import DailyTable
+from remitlens.sources.tables import AdditiveTable
 from remitlens.streaming.batches import Position, for_each_batch
 
 
-class BurstTable(DailyTable):
+class BurstTable(AdditiveTable):
     """Every run of payments without a long gap. Short ones stay: late payments may grow them."""
 
     schema = {
@@ -24,7 +24,18 @@ class BurstTable(DailyTable):
         "transaction_count": "bigint",
         "labelled_count": "bigint",
     }
-    time_column = "last_time"
+
+    def __init__(self, spark: SparkSession, path: str, gap_minutes: int | None = None):
+        """A gap of over `gap_minutes` ends a run: by default the table's own, or else 30."""
+        super().__init__(spark, path)
+        self.gap_minutes = self.properties.get("gap_minutes", gap_minutes or 30)
+        if gap_minutes not in (None, self.gap_minutes):
+            raise TableStateError(
+                f"{path} holds runs with gaps of up to {self.gap_minutes} minutes"
+            )
+
+    def combine(self, rows: DataFrame) -> DataFrame:
+        return _join_runs(rows, self.gap_minutes)
 
     def bursts(self, min_payments: int = 3) -> DataFrame:
         """The runs that are long enough to be bursts."""
@@ -32,23 +43,14 @@ class BurstTable(DailyTable):
 
 
 def maintain_bursts(
-    payments: DataFrame, table: BurstTable, gap_minutes: int = 30, every: str | None = None
+    payments: DataFrame, table: BurstTable, every: str | None = None
 ) -> StreamingQuery:
-    """Extend and join runs as payments arrive. A gap of over `gap_minutes` ends a run.
-
-    A run that ended more than a gap before the batch's earliest payment can't change, so the days
-    before that are left alone.
-    """
+    """Extend and join runs as payments arrive, however late they are."""
 
     def update(batch: DataFrame, position: Position) -> None:
-        if not position.is_new_to(table):
-            return
-        reach = F.min(F.col("first_time") - minutes(gap_minutes)).cast("date").cast("string")
-        new = scratch.save(_short_runs(batch, gap_minutes), reach=reach)
-        first_day = new.figures["reach"]
-        days = {day for day in table.partitions() if first_day and day >= first_day}
-        runs = _join_runs(table.read(days).unionByName(new.rows), gap_minutes)
-        table.replace(runs, days, **position.properties)
+        if position.is_new_to(table):
+            gap = table.gap_minutes
+            table.add(_short_runs(batch, gap), gap_minutes=gap, **position.properties)
 
     return for_each_batch(payments, table, update, every)
 

@@ -1,28 +1,27 @@
 """The latest correction of every payment, kept current from a stream of changes."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from remitlens.plans.changes import latest_changes
 from remitlens.schema import CHANGES
-from remitlens.sources.tables import IdBlockTable
-from remitlens.streaming.batches import Position, for_each_batch, merge_once
+from remitlens.sources.tables import AdditiveTable
+from remitlens.streaming.batches import add_once, for_each_batch
 
 
-class LatestChangeTable(IdBlockTable):
+class LatestChangeTable(AdditiveTable):
     """Each payment's winning change. A deletion stays, so that an older change can't undo it."""
 
     schema = CHANGES
 
+    def combine(self, rows: DataFrame) -> DataFrame:
+        return latest_changes(rows)
+
 
 def maintain_latest_changes(
     changes: DataFrame, table: LatestChangeTable, every: str | None = None
 ) -> StreamingQuery:
     """Upsert each batch of changes, in whatever order and however often they arrive."""
-
-    def update(batch: DataFrame, position: Position) -> None:
-        merge_once(
-            table, batch, lambda stored, new: latest_changes(stored.unionByName(new)), position
-        )
-
-    return for_each_batch(changes.select(*CHANGES), table, update, every)
+    return for_each_batch(changes.select(*CHANGES), table, partial(add_once, table), every)

@@ -8,17 +8,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from remitlens.defaults import CHUNK_SIZE
-from remitlens.functions.arithmetic import ceil_quotient, or_zero, whole_quotient
-from remitlens.jobs.load import AuditTable, Delivery, with_ids_by_part
-from remitlens.operators.running import sum_so_far, with_running
+from remitlens.functions.arithmetic import or_zero, whole_quotient
+from remitlens.jobs import ledger
+from remitlens.jobs.delivery import Delivery, judge_chunks, payments_of_chunks
+from remitlens.jobs.load import AuditTable
 from remitlens.sources import scratch
-from remitlens.sources.delivery import arrived_names, stream_arrivals
-from remitlens.sources.tables import FactTable
-from remitlens.sources.versions import published_path
+from remitlens.sources.delivery import arrived_files, list_files, stream_arrivals
+from remitlens.sources.facts import FactTable
 from remitlens.streaming.batches import Position, for_each_batch
 
-_CHUNK = ["file_name", "chunk_no"]
-
 
 def load_incremental(
     spark: SparkSession,
@@ -29,61 +27,60 @@ def load_incremental(
     chunks_per_commit: int = 1000,
     files_per_batch: int = 1000,
     every: str | None = None,
+    in_parts: bool = False,
 ) -> StreamingQuery:
     """Start loading the files in a folder. A chunk with an invalid line is refused and recorded.
 
     Each commit takes the next `chunks_per_commit` chunks of every file in the batch, and survives
-    any later failure. A restart goes on after the last commit.
+    any later failure. A restart goes on after the last commit. Files that any loader has stored are
+    left out. A file that is hidden or has changed since its load raises DataCheckError at the
+    start, and so does a part that arrives after its file was loaded.
     """
     if min(chunk_size, chunks_per_commit) < 1:
         raise ValueError("chunk_size and chunks_per_commit must be at least 1")
-    input_folder = published_path(spark, input_folder)
+    present = list_files(spark, input_folder, in_parts)
+    ledger.sort_out(present, input_folder, facts, in_parts).require_complete()
 
     def load(arrivals: DataFrame, position: Position) -> None:
-        if not (names := arrived_names(arrivals, input_folder)):
-            return
-        size, per_commit = chunk_size, chunks_per_commit
+        batch = {"size": chunk_size, "per_commit": chunks_per_commit, "begun_at": facts.version}
         if not position.is_new_to(facts):
-            # A batch that was begun is finished with the sizes that it was begun with.
-            size, per_commit = facts.properties["chunking"]
-        lines = _in_chunks(Delivery(spark, input_folder, names, number_invalid=True), size)
-        chunks = scratch.save(_judge_chunks(lines), most=or_zero(F.max("chunk_no")))
-        steps = range(math.ceil(chunks.figures["most"] / per_commit))
-        step_of_chunk = whole_quotient(F.col("chunk_no") - 1, per_commit)
-        lines = lines.withColumn("step", step_of_chunk)
-        if len(steps) > 1:
-            lines = scratch.materialize_apart(lines, "step")
-        for step in steps:
-            here = replace(position, step=step)
-            judged = chunks.rows.where(step_of_chunk == step)
-            if here.is_new_to(facts):
-                sound = judged.where(F.col("invalid_count") == 0)
-                sizes = sound.select(*_CHUNK, F.col("line_count").alias("valid_count"))
-                own_lines = lines.where(F.col("step") == step)
-                rows = with_ids_by_part(own_lines, sizes, facts.highest_id() + 1)
-                facts.append(rows, chunking=[size, per_commit], **here.properties)
-            if here.is_new_to(audit):
-                audit.append(judged, **here.properties)
+            # A batch that was begun is finished with the sizes and files that it was begun with.
+            batch = facts.properties["batch"]
+        files = arrived_files(arrivals, input_folder, in_parts)
+        intake = ledger.sort_out(files, input_folder, facts, in_parts, batch["begun_at"])
+        intake.require_complete()
+        if intake.new:
+            delivery = Delivery(spark, input_folder, intake.new, True, in_parts)
+            _store_in_steps(delivery, facts, audit, position, batch)
 
     return for_each_batch(stream_arrivals(spark, input_folder, files_per_batch), facts, load, every)
 
 
-def _in_chunks(delivery: Delivery, size: int) -> DataFrame:
-    """The data lines with their `chunk_no` and their `row_no` within that chunk, both from 1."""
-    row_no = F.col("row_no")
-    places = {"chunk_no": ceil_quotient(row_no, size), "row_no": (row_no - 1) % size + 1}
-    return delivery.data_lines.withColumns(places)
-
-
-def _judge_chunks(lines: DataFrame) -> DataFrame:
-    counted = lines.groupBy(*_CHUNK).agg(
-        F.min("line_no").alias("first_line_no"),
-        F.max("line_no").alias("last_line_no"),
-        F.count("*").alias("line_count"),
-        F.count("reason").alias("invalid_count"),
-    )
-    is_sound = F.col("invalid_count") == 0
-    status = F.when(is_sound, "committed").otherwise("refused")
-    chunks = scratch.materialize(counted.withColumn("status", status))
-    written = sum_so_far(F.when(is_sound, F.col("line_count")))
-    return with_running(chunks, ["file_name"], ["chunk_no"], rows_written=written)
+def _store_in_steps(
+    delivery: Delivery,
+    facts: FactTable,
+    audit: AuditTable,
+    position: Position,
+    batch: dict[str, int],
+) -> None:
+    lines = delivery.with_file_ids(delivery.in_chunks(batch["size"]))
+    chunks = scratch.save(judge_chunks(lines), most=or_zero(F.max("chunk_no")))
+    last_step = max(math.ceil(chunks.figures["most"] / batch["per_commit"]) - 1, 0)
+    step_of_chunk = whole_quotient(F.col("chunk_no") - 1, batch["per_commit"])
+    lines = lines.withColumn("step", step_of_chunk)
+    if last_step:
+        lines = scratch.materialize_apart(lines, "step")
+    for step in range(last_step + 1):
+        here, judged = replace(position, step=step), chunks.rows.where(step_of_chunk == step)
+        if here.is_new_to(facts):
+            records = {}
+            if step in (0, last_step):
+                status = {"status": ledger.LOADED if step == last_step else ledger.LOADING}
+                records = ledger.as_records(
+                    facts.spark, (file | status for file in delivery.verdicts)
+                )
+            own_lines = lines.where(F.col("step") == step)
+            rows = payments_of_chunks(own_lines, judged, facts.highest_id() + 1)
+            facts.append(rows, records=records, batch=batch, **here.properties)
+        if here.is_new_to(audit):
+            audit.append(judged, **here.properties)

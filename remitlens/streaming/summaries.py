@@ -1,8 +1,8 @@
-"""Aggregates kept current from a stream of payments. A batch rewrites only the dates it touches."""
+"""Aggregates kept current from a stream of payments. A batch writes only what it adds to them."""
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -14,8 +14,8 @@ from remitlens.operators.frames import sums
 from remitlens.plans import account_days
 from remitlens.plans.cohorts import DATE, high_frequency_risk
 from remitlens.schema import AMOUNT, TIME
-from remitlens.sources.tables import DailyTable, StoredTable
-from remitlens.streaming.batches import Position, for_each_batch, merge_once
+from remitlens.sources.tables import AdditiveTable, StoredTable
+from remitlens.streaming.batches import Position, add_once, for_each_batch
 
 
 class DailyRiskTable(StoredTable):
@@ -32,7 +32,7 @@ class DailyRiskTable(StoredTable):
     partition_column = "transaction_date"
 
 
-class CurrencyWindowTable(DailyTable):
+class CurrencyWindowTable(AdditiveTable):
     """Volume, amounts and labels per sliding window and currency."""
 
     schema = {
@@ -43,7 +43,16 @@ class CurrencyWindowTable(DailyTable):
         "maximum_amount": AMOUNT,
         "laundering_count": "bigint",
     }
-    time_column = "window_start"
+    partition_column = "day"
+
+    def partition_value(self) -> Column:
+        return F.col("window_start").cast("date")
+
+    def combine(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy("window_start", "payment_currency").agg(
+            *sums("transaction_count", "total_amount", "laundering_count"),
+            F.max("maximum_amount").alias("maximum_amount"),
+        )
 
 
 def maintain_summary(
@@ -87,7 +96,7 @@ def maintain_currency_windows(
         raise ValueError("slide_minutes must divide length_minutes and the minutes of a day")
 
     def update(batch: DataFrame, position: Position) -> None:
-        merge_once(windows, _windows(batch, length_minutes, slide_minutes), _add_windows, position)
+        add_once(windows, _windows(batch, length_minutes, slide_minutes), position)
 
     return for_each_batch(payments, windows, update, every)
 
@@ -97,7 +106,7 @@ def _add_batch(summary: SummaryTable, payments: DataFrame, position: Position) -
     days = account_days.fresh_summary(payments, summary.cutoff if summary.exists else None)
     if position.is_new_to(summary):
         cutoff = summary.properties.get("cutoff")
-        summary.merge(days, account_days.add, cutoff=cutoff, **position.properties)
+        summary.add(days, cutoff=cutoff, fact_version=None, **position.properties)
     return days
 
 
@@ -117,14 +126,3 @@ def _windows(payments: DataFrame, length: int, slide: int) -> DataFrame:
         .withColumn("window_start", F.col("slide_start") - minutes(F.col("minutes_in")))
         .select(*CurrencyWindowTable.schema)
     )
-
-
-def _add_windows(stored: DataFrame, new: DataFrame) -> DataFrame:
-    return (
-        stored.unionByName(new)
-        .groupBy("window_start", "payment_currency")
-        .agg(
-            *sums("transaction_count", "total_amount", "laundering_count"),
-            F.max("maximum_amount").alias("maximum_amount"),
-        )
-    )

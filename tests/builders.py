@@ -12,8 +12,8 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
-from remitlens.schema import PAYMENTS, Schema, ddl
-from remitlens.sources.tables import StoredTable
+from remitlens.schema import CHANGES, PAYMENTS, Schema, ddl
+from remitlens.sources.tables import ParquetTable
 
 HEADER = "time,bank,account,bank,account,received,currency,paid,currency,format,label"
 
@@ -55,6 +55,16 @@ def payments(spark: SparkSession, *rows: dict) -> DataFrame:
     return frame(spark, PAYMENTS, list(rows))
 
 
+def change_log(spark: SparkSession, *changes: tuple[int, dict | int]) -> DataFrame:
+    """A log from pairs of a day and either a payment's new form or the id of a deleted one."""
+    rows = [
+        {"change_id": day, "changed_at": at(day), "is_deleted": isinstance(change, int)}
+        | ({"transaction_id": change} if isinstance(change, int) else change)
+        for day, change in changes
+    ]
+    return frame(spark, CHANGES, rows)
+
+
 def line(payer: str = "A", day: int = 1, amount: str = "10.00", label: str = "0") -> str:
     """A delivered CSV line."""
     return f"2022/09/{day:02d} 12:00,01,{payer},01,B,{amount},Mark,{amount},Mark,Giro,{label}"
@@ -87,13 +97,20 @@ def plan_of(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def returned_and_scanned(result: DataFrame) -> tuple[int, int]:
+    """The rows of a result and of its first scan. Adaptive execution must be off."""
+    returned = len(result.collect())
+    scan = result._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return returned, scan.metrics().apply("numOutputRows").value()
+
+
 def failing(rows: DataFrame, transaction_id: int) -> DataFrame:
     """Payments whose computation fails when it gets to one of them."""
     return rows.where(f"assert_true(transaction_id <> {transaction_id}, 'made-up failure') IS NULL")
 
 
 @contextmanager
-def stopping(table: StoredTable, after_commits: int = 0) -> Iterator[None]:
+def stopping(table: ParquetTable, after_commits: int = 0) -> Iterator[None]:
     """Expect the block to fail, because `table` writes its files but can't commit them."""
     last_version, commit = table.folder.version + after_commits, table.folder.commit
 

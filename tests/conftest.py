@@ -1,17 +1,21 @@
 """Sessions, data folders, and query results that are computed side by side."""
 
 import os
+import threading
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from unittest.mock import patch
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from remitlens.jobs.warehouse import Warehouse
 from remitlens.operators.skew import ROWS_PER_TASK_SETTING
 from remitlens.session import build_session
 from tests import odd_tables
+from tests.builders import plan_of
 
 
 @pytest.fixture(scope="session")
@@ -40,6 +44,13 @@ def cramped(spark):
     return session
 
 
+class _DataDirs(dict):
+    """Only a test that asks for a given folder needs TEST_DATA_DIR."""
+
+    def __missing__(self, name):
+        return f"{os.environ['TEST_DATA_DIR']}/{name}"
+
+
 @pytest.fixture(scope="session")
 def data_dirs(tmp_path_factory):
     """The folders of input tables by name."""
@@ -47,8 +58,7 @@ def data_dirs(tmp_path_factory):
     for name, table in odd_tables.build().items():
         pq.write_table(table, odd / f"{name}.parquet")
         pq.write_table(table.slice(0, 0), empty / f"{name}.parquet")
-    given = {name: f"{os.environ['TEST_DATA_DIR']}/{name}" for name in ("sf0.001", "sf0.01")}
-    return {**given, "odd": str(odd), "empty": str(empty)}
+    return _DataDirs(odd=str(odd), empty=str(empty))
 
 
 @pytest.fixture
@@ -58,7 +68,7 @@ def warehouse(spark, tmp_path):
 
 @dataclass(frozen=True)
 class Outcome:
-    """A query's result and final plan on one data folder."""
+    """A query's result on one data folder, and the plans of that and of all it wrote."""
 
     table: pa.Table
     plan: str
@@ -86,14 +96,23 @@ def pending_outcomes(request):
         return
     spark, cramped, data_dirs = map(request.getfixturevalue, ("spark", "cramped", "data_dirs"))
 
+    running, make_writer = threading.local(), DataFrameWriter.__init__
+
+    def note_plan(writer, rows):
+        if hasattr(running, "plans"):
+            running.plans.append(plan_of(rows))
+        make_writer(writer, rows)
+
     def run(query, tables):
+        running.plans = []
         result = query(cramped if tables == "odd" else spark, data_dirs[tables])
-        plan = result._jdf.queryExecution().executedPlan().toString()
-        return Outcome(result.toArrow(), plan, data_dirs[tables])
+        plans = "".join([*running.plans, plan_of(result)])
+        return Outcome(result.toArrow(), plans, data_dirs[tables])
 
     pool = ThreadPoolExecutor(4)
-    yield {key: pool.submit(run, *key) for key in wanted}
-    pool.shutdown(cancel_futures=True)
+    with patch.object(DataFrameWriter, "__init__", note_plan):
+        yield {key: pool.submit(run, *key) for key in wanted}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.fixture

@@ -1,5 +1,7 @@
 """The command line from a delivered file to the report, against figures worked out by hand."""
 
+import re
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -10,7 +12,6 @@ from remitlens.plans.reports import pick_cohorts
 from remitlens.schema import CHANGES
 from remitlens.sources.database import URL_VARIABLE, Database, DatabaseTable
 from remitlens.sources.exports import read_export
-from remitlens.sources.versions import published_path
 from remitlens.streaming.launch import JOBS
 from tests.builders import arrow_table, at, deliver, payment, payments, rows_of
 
@@ -29,8 +30,7 @@ TEN_LINES = """\
 
 
 def exported_lines(warehouse, name):
-    path = published_path(warehouse.spark, warehouse.export_folder(name))
-    return [row.value for row in warehouse.spark.read.text(path).collect()]
+    return [row.value for row in warehouse.spark.read.text(warehouse.export_folder(name)).collect()]
 
 
 def test_from_a_file_to_the_risk_report(warehouse, tmp_path, capsys):
@@ -60,9 +60,13 @@ def test_from_a_file_to_the_risk_report(warehouse, tmp_path, capsys):
     capsys.readouterr()
     main(["query", "load_profile", "--data", warehouse.root])
     assert "2022-09-01 00:08:00|2022-09-17 15:28:00" in capsys.readouterr().out
+    main(["query", "period_profile", "--data", warehouse.root, "--cutoff", "2022-09-02"])
+    assert re.search(r"main +\|5 ", capsys.readouterr().out)
+    with pytest.raises(SystemExit, match="takes no --tiles"):
+        main(["query", "load_profile", "--data", warehouse.root, "--tiles", "10"])
     main(["unused", *target])
     superseded = capsys.readouterr().out.splitlines()
-    assert len(superseded) == 5 and all("write_id=v1-" in path for path in superseded)
+    assert len(superseded) == 5 and sum("/_superseded/" in path for path in superseded) == 4
 
     warehouse.facts().append(payments(warehouse.spark, payment(11)))
     assert warehouse.amounts().count() == warehouse.payments_since(None).count() == 11
@@ -77,9 +81,10 @@ def test_a_later_delivery_and_a_correction_leave_no_stale_date(warehouse, tmp_pa
     main(["load-chunks", *monday, *target, "--chunk-size", "3"])
     build_summary(warehouse.payments(), warehouse.summary())
     main(["load-files", *tuesday, *target])
-    main(["refresh", *tuesday, *target, "--name", "tuesday"])
+    main(["refresh", *target])
     main(["compact", *target])
-    main(["correct", "--changes", str(log), *target, "--name", "week 38"])
+    main(["correct", "--changes", str(log), *target])
+    assert len(exported_lines(warehouse, "changed_account_days")) == 2
 
     version = warehouse.summary().folder.version
     main(["sync", *target])
@@ -97,10 +102,31 @@ def test_data_leaves_as_a_sample_an_export_or_a_database_table(warehouse, tmp_pa
     assert read_export(spark, tmp_path / "export").count() == 3
     database = Database.embedded(spark)
     monkeypatch.setenv(URL_VARIABLE, database.url)
-    main(["send", *target, "--table", "payments"])
+    for _ in range(2):
+        main(["send", *target, "--table", "payments"])
     sent = DatabaseTable(spark, database, "payments").read()
     assert rows_of(sent) == rows_of(warehouse.payments())
 
+    output = ["--output", str(tmp_path / "listed")]
+    main(["load-database", "--source", source, "--table", "payments", *output])
+    assert DatabaseTable(spark, database, "payments").highest_id() == 10
+    main(
+        [
+            "statement",
+            *target,
+            "--bank",
+            "001",
+            "--account",
+            "8000A",
+            "--start",
+            "2022-09-01T09:00",
+            *output,
+        ]
+    )
+    assert rows_of(
+        read_export(spark, output[1]), "statement_line", "transaction_id"
+    ) == [(1, 2), (2, 3)]
+
 
 def test_a_mistyped_warehouse_is_an_error(warehouse):
     with pytest.raises(TableStateError, match="nothing has been loaded"):

@@ -7,9 +7,11 @@ import pytest
 
 from remitlens.errors import DataCheckError
 from remitlens.jobs.analytics_layer import build_analytics_layer
+from remitlens.jobs.corrections import apply_changes
 from remitlens.jobs.layouts import AmountLayout
 from remitlens.jobs.warehouse import Warehouse
-from tests.builders import at, payment, payments, rows_of
+from remitlens.plans.inquiries import one_inquiry
+from tests.builders import at, change_log, payment, payments, returned_and_scanned, rows_of
 
 ROWS = [
     payment(n, f"A{n % 50}", time=at(1 + n % 8, n % 24), amount=n, payment_currency="XY"[n % 2])
@@ -23,16 +25,11 @@ def layer(spark, tmp_path_factory):
     session.conf.set("spark.sql.adaptive.enabled", False)
     warehouse = Warehouse(session, str(tmp_path_factory.mktemp("layer")))
     warehouse.by_time().replace(payments(session, payment(-1, "left by a stopped run")))
-    build_analytics_layer(payments(session, *ROWS), warehouse)
+    warehouse.facts().append(payments(session, *ROWS))
+    build_analytics_layer(warehouse.payments(), warehouse, fact_version=1)
     return warehouse
 
 
-def returned_and_scanned(result):
-    returned = len(result.collect())
-    scan = result._jdf.queryExecution().executedPlan().collectLeaves().head()
-    return returned, scan.metrics().apply("numOutputRows").value()
-
-
 def test_a_time_range_reads_only_its_days(layer):
     two_days = layer.by_time().between(date(2022, 9, 2), date(2022, 9, 4))
     assert returned_and_scanned(two_days) == (500, 500)
@@ -42,6 +39,28 @@ def test_a_time_range_reads_only_its_days(layer):
     )
 
 
+def test_the_tail_of_the_fact_table_reads_only_its_days(layer):
+    assert returned_and_scanned(layer.payments_since(date(2022, 9, 7))) == (500, 500)
+
+
+def test_inquiries_read_a_current_sender_layout(layer):
+    near = layer.payments_near(one_inquiry(layer.spark, "01", "A7", None, None))
+    assert all("/by_sender/" in path for path in near.inputFiles())
+    assert 40 <= near.count() <= len(ROWS) / 5
+
+
+def test_statements_follow_corrections_without_rewriting_the_layout(spark, warehouse):
+    facts, inquiry = warehouse.facts(), one_inquiry(spark, "01", "A", None, at(4))
+    facts.append(payments(spark, payment(1), payment(2, time=at(2)), payment(3, "C"), payment(4)))
+    warehouse.by_sender().follow(facts)
+    first_pieces = warehouse.by_sender().pieces()
+    moves = [payment(3, time=at(1, 0), amount=None), payment(4, time=at(4)), 1]
+    apply_changes(facts, change_log(spark, *enumerate(moves, 20)))
+    columns = ("statement_line", "transaction_id", "running_paid")
+    assert rows_of(warehouse.statements(inquiry), *columns) == [(1, 3, None), (2, 2, 10)]
+    assert set(first_pieces) < set(warehouse.by_sender().pieces())
+
+
 def test_an_account_is_read_from_a_few_files_in_time_order(layer):
     history = layer.by_sender().of_account("01", "A7")
     returned, scanned = returned_and_scanned(history)

@@ -1,16 +1,22 @@
 """Batch loads of real CSV files. The lines are made up, and some are broken on purpose."""
 
 import gzip
+import os
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
 from remitlens.errors import DataCheckError
-from remitlens.jobs import load
+from remitlens.jobs import ledger, load
+from remitlens.jobs.database_load import files_to_database
+from remitlens.jobs.delivery import Delivery
 from remitlens.jobs.sample import leading_files, read_sample, write_sample
 from remitlens.schema import LINES, RAW_PAYMENTS
 from remitlens.sources.catalog import CatalogTable
+from remitlens.sources.database import Database, DatabaseTable
 from remitlens.sources.delivery import read_lines
+from remitlens.streaming.load import load_incremental
 from tests.builders import (
     HEADER,
     deliver,
@@ -42,7 +48,7 @@ def test_lines_keep_their_numbers_across_splits_parts_and_compression(spark, tmp
     (folder / "parts.csv" / "part-2").write_bytes(numbered(11, 4000))
     sizes = {"a b+c%20.csv": 20_000, "packed.csv.gz": 50, "parts.csv": 4000, "windows.csv": 3000}
     is_odd = F.col("line_text").cast("int") % 2 == 1
-    assert rows_of(read_lines(session, folder, is_row=is_odd)) == [
+    assert rows_of(read_lines(session, folder, is_row=is_odd, in_parts=True)) == [
         (name, n, n // 2 if n % 2 and n > 1 else None, str(n))
         for name, size in sizes.items()
         for n in range(1, size + 1)
@@ -70,20 +76,127 @@ def test_a_quarantining_load_finishes_after_a_stop_and_takes_only_new_files(
     spark, warehouse, tmp_path
 ):
     folder = deliver(tmp_path / "in", "b.csv", line("B"), HEADER, '"open')
-    delivery, facts = load.Delivery(spark, folder), warehouse.facts()
+    facts = warehouse.facts()
     with stopping(facts):
-        load.load_with_quarantine(delivery, facts, warehouse.quarantine())
-    load.load_with_quarantine(delivery, warehouse.facts(), warehouse.quarantine())
-    delivery = load.Delivery(spark, deliver(tmp_path / "in", "a.csv", line("A")))
-    load.load_with_quarantine(delivery, warehouse.facts(), warehouse.quarantine())
+        load.load_with_quarantine(folder, facts)
+    load.load_with_quarantine(folder, warehouse.facts())
+    load.load_with_quarantine(deliver(tmp_path / "in", "a.csv", line("A")), warehouse.facts())
 
     assert rows_of(warehouse.payments(), "transaction_id", "from_account") == [(1, "B"), (2, "A")]
-    assert rows_of(warehouse.quarantine().read()) == [
+    assert rows_of(warehouse.quarantine()) == [
         ("b.csv", 3, HEADER, "transaction_time"),
         ("b.csv", 4, '"open', "structure"),
     ]
     with pytest.raises(DataCheckError, match="b.csv: transaction_count is 1, expected 3"):
-        load.reconcile_load(delivery, warehouse.facts(), strict=True)
+        load.reconcile_load(Delivery(spark, folder), warehouse.facts(), strict=True)
+
+
+def by_file(warehouse, folder, **options):
+    load.load_batch(warehouse.spark, folder, warehouse.facts(), **options).intake.require_complete()
+
+
+def by_line(warehouse, folder, **options):
+    load.load_with_quarantine(folder, warehouse.facts(), **options).require_complete()
+
+
+def by_chunk(warehouse, folder, **options):
+    tables = warehouse.facts(), warehouse.load_audit()
+    load_incremental(warehouse.spark, str(folder), *tables, **options).awaitTermination()
+
+
+def payers(warehouse):
+    return "".join(
+        row[1] for row in rows_of(warehouse.payments(), "transaction_id", "from_account")
+    )
+
+
+def test_all_loaders_share_one_ledger_that_knows_files_by_path(warehouse, tmp_path):
+    folder = tmp_path / "in"
+    deliver(folder / "day1", "b.csv", line("B"))
+    by_chunk(warehouse, folder)
+    by_line(warehouse, deliver(folder / "day2", "b.csv", line("T")))
+    deliver(folder / "day1", "c.csv", line("C"))
+    by_file(warehouse, folder)
+    deliver(folder / "day1", "a.csv", line("B"))
+    by_chunk(warehouse, folder)
+    version = warehouse.facts().version
+    for loader in (by_file, by_line, by_chunk):
+        loader(warehouse, folder)
+    assert (payers(warehouse), warehouse.facts().version) == ("BTCB", version)
+    load.reconcile_load(Delivery(warehouse.spark, folder), warehouse.facts(), strict=True)
+
+
+def test_a_loaded_file_may_be_touched_but_not_changed(warehouse, tmp_path):
+    by_line(warehouse, deliver(tmp_path / "in", "a.csv", line("A")))
+    os.utime(tmp_path / "in" / "a.csv", (0, 1000))
+    by_file(warehouse, tmp_path / "in")
+    deliver(tmp_path / "in", "a.csv", line("Z"))
+    for loader in (by_file, by_line, by_chunk):
+        with pytest.raises(DataCheckError, match="a.csv: it was loaded before"):
+            loader(warehouse, tmp_path / "in")
+    assert payers(warehouse) == "A"
+
+
+def test_a_late_part_is_reported(warehouse, tmp_path):
+    deliver(tmp_path / "in" / "big.csv", "part-1", line("A"))
+    by_chunk(warehouse, tmp_path / "in", in_parts=True)
+    (tmp_path / "in" / "big.csv" / "part-2").write_text(line("B"))
+    with pytest.raises(DataCheckError, match="big.csv"):
+        by_chunk(warehouse, tmp_path / "in", in_parts=True)
+
+
+def test_a_hidden_file_is_reported_but_a_marker_is_not(spark, warehouse, tmp_path):
+    for name in ("a.csv", "_b.csv", "_SUCCESS"):
+        folder = deliver(tmp_path / "in", name, line())
+    for loader in (by_file, by_line, by_chunk):
+        with pytest.raises(DataCheckError, match="1 files weren't loaded, first _b.csv"):
+            loader(warehouse, folder)
+    with pytest.raises(DataCheckError, match="_b.csv"):
+        load.reconcile_load(Delivery(spark, folder), warehouse.facts(), strict=True)
+    assert payers(warehouse) == "A"
+
+
+def test_a_refusal_is_recorded_and_the_repaired_file_loads(warehouse, tmp_path):
+    by_file(warehouse, deliver(tmp_path / "in", "a.csv", line(), "cut,short"))
+    assert rows_of(ledger.entries(warehouse.facts()), "status", "first_reason") == [
+        ("refused", "structure")
+    ]
+    by_file(warehouse, deliver(tmp_path / "in", "a.csv", line(), line("B")))
+    assert payers(warehouse) == "AB"
+
+
+def test_rows_that_differ_from_their_source_are_not_committed(warehouse, tmp_path):
+    facts = warehouse.facts()
+    with patch.object(
+        facts, "arrange", lambda rows: rows.withColumn("is_laundering", F.lit(1).cast("tinyint"))
+    ):
+        with pytest.raises(DataCheckError, match="laundering_count is 1, expected 0"):
+            load.load_with_quarantine(deliver(tmp_path / "in", "a.csv", line()), facts)
+    assert not warehouse.facts().exists
+
+
+def test_a_database_load_keeps_committed_chunks_and_resumes_after_them(spark, tmp_path):
+    lines = [*map(line, "ABCD"), line("refused"), "cut,short", line("E")]
+    folder = deliver(tmp_path, "a.csv", *lines)
+    table = DatabaseTable(spark, Database.embedded(spark), "payments", max_connections=2)
+    execute, inserts = table._execute, []
+
+    def fail_once(statement):
+        if statement.startswith("INSERT"):
+            inserts.append(statement)
+            if statement.endswith("chunk = 1") and len(inserts) <= 2:
+                raise OSError("made-up failure")
+        execute(statement)
+
+    with patch.object(table, "_execute", fail_once):
+        with pytest.raises(OSError, match="made-up failure"):
+            files_to_database(folder, table, chunk_size=2)
+        assert rows_of(table.read(), "from_account") == [("A",), ("B",)]
+        for _ in range(2):
+            chunks = files_to_database(folder, table, chunk_size=2)
+    assert rows_of(table.read(), "transaction_id", "from_account") == [*enumerate("ABCDE", 1)]
+    assert rows_of(chunks.where("status = 'refused'"), "chunk_no") == [(3,)]
+    assert len(inserts) == 4
 
 
 def test_a_resumed_load_appends_only_the_missing_copies_and_only_once(spark, warehouse):
@@ -107,6 +220,7 @@ def test_a_sample_replaces_the_last_one_unless_the_input_is_too_short(spark, tmp
     write_sample(lines, folder, 2)
     write_sample(lines, folder, 1)
     assert rows_of(read_sample(spark, folder)) == [(1, ' "odd, #line ')]
+    assert spark.read.csv(str(folder), header=True).count() == 1
 
 
 @pytest.mark.parametrize(("size", "files_read"), [(2, 1), (3, 2)])

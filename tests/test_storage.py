@@ -7,13 +7,14 @@ from unittest.mock import Mock
 import pytest
 
 from remitlens.errors import TableStateError
+from remitlens.jobs.layouts import TimeLayout
 from remitlens.plans.profiles import load_profile
 from remitlens.schema import PAYMENTS
 from remitlens.sources import database, scratch
 from remitlens.sources.catalog import CatalogTable
 from remitlens.sources.database import Database, DatabaseTable
 from remitlens.sources.exports import export_csv, read_export
-from remitlens.sources.tables import FactTable
+from remitlens.sources.facts import FactTable
 from tests.builders import at, failing, frame, payment, payments, rows_of, short_texts, stopping
 
 
@@ -25,7 +26,7 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     facts = FactTable(spark, tmp_path / "odd name [1]*")
     facts.append(payments(spark, payment(1)))
     with pytest.raises(Exception, match="made-up failure"):
-        facts.replace(failing(payments(spark, payment(2), payment(3)).repartition(2), 3))
+        facts.append(failing(payments(spark, payment(2), payment(3)).repartition(2), 3))
     with stopping(facts):
         facts.append(payments(spark, payment(4)))
     reopened = FactTable(spark, tmp_path / "odd name [1]*")
@@ -41,25 +42,49 @@ def test_the_second_of_two_writers_is_refused(spark, tmp_path):
     assert FactTable(spark, tmp_path).read().count() == 1
 
 
-def test_a_merge_rewrites_only_touched_partitions_and_deletes_nothing(spark, tmp_path):
-    facts = FactTable(spark, tmp_path)
-    facts.append(payments(spark, payment(1), payment(2**30)))
-    earlier, (touched, untouched) = facts.read(), facts.folder.live
-    facts.merge(payments(spark, payment(2)), lambda _, new: new)
-    assert rows_of(facts.read(), "transaction_id") == [(2,), (2**30,)]
-    assert untouched in facts.folder.live
-    assert list(map(local, facts.folder.unused())) == [tmp_path / touched]
-    assert rows_of(earlier, "transaction_id") == [(1,), (2**30,)]
+def test_replacing_a_partition_leaves_the_others_and_deletes_nothing(spark, tmp_path):
+    table = TimeLayout(spark, tmp_path)
+    table.append(payments(spark, payment(1), payment(9, time=at(2))))
+    earlier, (touched, untouched) = table.read(), table.folder.live
+    table.replace(payments(spark, payment(2)), ["2022-09-01"])
+    assert rows_of(table.read(), "transaction_id") == [(2,), (9,)]
+    assert untouched in table.folder.live
+    assert list(map(local, table.folder.unused())) == [tmp_path / touched]
+    assert rows_of(earlier, "transaction_id") == [(1,), (9,)]
+
+
+def test_expiry_frees_only_superseded_writes_of_this_run(spark, tmp_path):
+    table, writes = TimeLayout(spark, tmp_path), [tmp_path / "write_id=v1-earlier_run"]
+    writes[0].mkdir()
+    table.folder.commit([writes[0].name])
+    for number in range(3):
+        table.replace(payments(spark, payment(number)))
+        writes.append(tmp_path / table.folder.live[0])
+    table.folder.expire(kept_versions=1)
+    assert [write.exists() for write in writes] == [True, False, True, True]
 
 
 def test_compaction_keeps_the_rows_and_the_properties(spark, tmp_path):
-    facts = FactTable(spark, tmp_path)
-    facts.append(payments(spark, payment(1), payment(2**30)))
-    facts.append(payments(spark, payment(2)), stream_position=[1, 0])
-    before = rows_of(facts.read()), facts.properties
-    facts.compact()
-    assert len(facts.folder.live) == 2
-    assert (rows_of(facts.read()), facts.properties) == before
+    table = TimeLayout(spark, tmp_path)
+    table.append(payments(spark, payment(1), payment(9, time=at(2))))
+    table.append(payments(spark, payment(2)), stream_position=[1, 0])
+    before = rows_of(table.read()), table.properties
+    table.compact()
+    assert len(table.folder.live) == 2
+    assert (rows_of(table.read()), table.properties) == before
+
+
+def test_a_plain_reader_sees_only_the_latest_export_that_succeeded(spark, tmp_path):
+    export_csv(spark.range(10, 20).toDF("transaction_id").repartition(4), tmp_path)
+    export_csv(spark.range(3).toDF("transaction_id").coalesce(1), tmp_path)
+    with pytest.raises(Exception, match="made-up failure"):
+        export_csv(failing(spark.range(9).toDF("transaction_id"), 5), tmp_path)
+    assert rows_of(spark.read.csv(str(tmp_path), header=True)) == [("0",), ("1",), ("2",)]
+    assert [path.name for path in tmp_path.rglob("*.csv")] == ["export-000000.csv"]
+
+    (tmp_path / "notes.csv").write_text("someone else's")
+    export_csv(spark.range(2), tmp_path)
+    assert (tmp_path / "notes.csv").exists() and read_export(spark, tmp_path).count() == 2
 
 
 def test_an_export_doubles_quotes_and_a_rerun_replaces_it(spark, tmp_path):
@@ -77,12 +102,7 @@ def test_every_short_text_of_special_characters_survives_an_export(spark, tmp_pa
     (part,) = local(export_csv(rows.coalesce(1), tmp_path)).glob("*.csv")
     with part.open(newline="", encoding="utf-8") as written:
         assert list(map(tuple, csv.reader(written)))[1:] == given
-
-    # The file is exact, but Spark's reader loses a NUL in a field with a quote or a line break.
-    beyond_spark = {n for n, text, _ in given if "\0" in text and set(text) & set('"\n')}
-    read_back = rows_of(read_export(spark, tmp_path, rows.schema))
-    assert len(read_back) == len(given)
-    assert {n for n, _, _ in set(given) - set(read_back)} <= beyond_spark
+    assert rows_of(read_export(spark, tmp_path, rows.schema)) == sorted(given)
 
 
 @pytest.fixture(params=["catalog", "database"])
@@ -113,9 +133,14 @@ def test_rows_that_a_task_sends_twice_are_stored_once_but_a_reused_id_fails(spar
     table.create()
     table.append(payments(spark, payment(1), payment(1)))
     with pytest.raises(Exception, match="duplicate key"):
-        table.append(payments(spark, payment(2), payment(1)))
+        table.append(payments(spark, payment(2), payment(1, "other payer")))
     assert rows_of(table.read(), "transaction_id") == [(1,)]
 
+    more = payments(spark, payment(1), *(payment(10**n, None, time=None) for n in range(1, 12)))
+    for _ in range(2):
+        table.append(more, chunk_size=1)
+    assert rows_of(table.read()) == rows_of(more)
+
 
 def test_connection_settings_come_from_the_environment_and_are_never_printed(monkeypatch):
     # The address and the password are made up for the test.

@@ -5,12 +5,13 @@ import pytest
 
 from remitlens.defaults import CUTOFF
 from remitlens.jobs.summary import SummaryTable, build_summary
+from remitlens.plans.account_days import summarise
 from remitlens.queries import storage, streams
 from remitlens.schema import ACCOUNT_DAYS, PAYMENTS
 from remitlens.sources.datasets import read_payments, stream_table
-from remitlens.streaming import alerts, bursts, changes, summaries
+from remitlens.streaming import alerts, batches, bursts, changes, summaries
 from remitlens.streaming.load import load_incremental
-from tests.builders import arrow_table, at, deliver, line, payment, rows_of, stopping
+from tests.builders import arrow_table, at, deliver, line, payment, payments, rows_of, stopping
 from tests.comparison import assert_matches_sql
 
 
@@ -110,6 +111,34 @@ def test_a_late_payment_joins_two_bursts_across_midnight(spark, tmp_path):
     assert rows_of(table.read()) == [("01", "A", at(1, 23, 40), at(2, 0, 40), 7, 0)]
 
 
+def test_late_batches_write_in_proportion_to_their_size_and_free_old_writes(spark, tmp_path):
+    session, folder = spark.newSession(), tmp_path / "bank_transactions.parquet"
+    session.conf.set(batches.KEPT_VERSIONS_SETTING, 2)
+    summary = SummaryTable(session, tmp_path / "days")
+    history = [payment(n, f"payer {n}", time=at(1 + n % 2)) for n in range(40_000)]
+    build_summary(payments(session, *history), summary)
+    folder.mkdir()
+    late = [payment(n, f"payer {n % 30}", time=at(1 + n % 2), label=1) for n in range(100)]
+    for batch in range(20):
+        pq.write_table(arrow_table(PAYMENTS, late[batch::20]), folder / f"{batch}.parquet")
+
+    written, write = [], summary._write
+
+    def counted_write(rows):
+        pieces = write(rows)
+        written.extend(pq.read_table(tmp_path / "days" / piece).num_rows for piece in pieces)
+        return pieces
+
+    summary._write = counted_write
+    stream = stream_table(session, tmp_path, "bank_transactions", files_per_batch=1)
+    summaries.maintain_summary(stream, summary).awaitTermination()
+    assert summary.folder.version == 21 and sum(written) < 3 * len(late)
+    assert len(summary.folder.on_disk()) < len(written) / 2
+    assert rows_of(summary.read()) == rows_of(
+        summarise(payments(session, *history, *late)), *summary.schema
+    )
+
+
 def test_a_stream_adds_to_a_built_summary_and_keeps_its_cutoff(spark, data_dirs, warehouse):
     summary = warehouse.summary()
     build_summary(read_payments(spark, data_dirs["empty"]), summary)
@@ -139,7 +168,8 @@ def test_committed_chunks_survive_a_stop_and_the_load_goes_on_after_them(
 
     def run(audit, chunk_size):
         sizes = {"chunk_size": chunk_size, "chunks_per_commit": 2, "files_per_batch": 1}
-        load_incremental(spark, folder, warehouse.facts(), audit, **sizes).awaitTermination()
+        facts = warehouse.facts()
+        load_incremental(spark, folder, facts, audit, **sizes, in_parts=True).awaitTermination()
 
     audit = warehouse.load_audit()
     with stopping(audit):

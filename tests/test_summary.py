@@ -70,6 +70,16 @@ def test_a_delivery_is_merged_once_however_often_the_job_stops_or_runs(spark, wa
     assert second_day in warehouse.summary().folder.live
 
 
+def test_a_rebuild_forgets_the_deliveries_that_were_merged_before(spark, warehouse):
+    summary, old, new = (
+        warehouse.summary(), payments(spark, payment(1)), payments(spark, payment(2))
+    )
+    for _ in range(2):
+        build_summary(old, summary, rebuild=True)
+        merged = refresh_summary(summary, new, "monday")
+        assert rows_of(merged, "daily_transaction_count", "merge_action") == [(2, "updated")]
+
+
 def test_corrections_reach_both_tables_after_a_stop_between_them(spark, warehouse):
     facts, summary = warehouse.facts(), warehouse.summary()
     facts.append(payments(spark, payment(1), payment(2, label=None), payment(3, "C", time=at(2))))
@@ -82,11 +92,11 @@ def test_corrections_reach_both_tables_after_a_stop_between_them(spark, warehous
         spark, CHANGES, [{"change_id": n, "changed_at": at(20), **c} for n, c in enumerate(log)]
     )
     with stopping(facts):
-        corrections.correct(facts, summary, changes, "week 38")
+        corrections.correct(facts, summary, changes)
     assert warehouse.payments().count() == 3
 
     for _ in range(2):
-        corrections.correct(warehouse.facts(), warehouse.summary(), changes, "week 38")
+        corrections.correct(warehouse.facts(), warehouse.summary(), changes)
     assert rows_of(warehouse.facts().read(), "transaction_id", "change_id") == [(2, None), (3, 1)]
     rebuilt = summarise(warehouse.payments(), summary.cutoff)
     assert rows_of(warehouse.summary().read(), *COLUMNS) == rows_of(rebuilt, *COLUMNS)
