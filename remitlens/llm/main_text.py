@@ -75,35 +75,44 @@ def _characters(page: Page, runs: Container[int]) -> _Totals:
     return _Totals(len(run.text) if place in runs else 0 for place, run in enumerate(page.runs))
 
 
+def _tagged(page: Page, *tags: str) -> set[int]:
+    return _runs_of(element for element in page.elements if element.tag in tags)
+
+
 def _furniture(page: Page) -> set[int]:
     characters = _Totals(len(run.text) for run in page.runs)
     links = _Totals(run.in_link for run in page.runs)
     linked = _Totals(len(run.text) * run.in_link for run in page.runs)
-    marked = _runs_of(element for element in page.elements if element.tag in ("article", "main"))
-    main, headline = (
-        _characters(page, _runs_of(element for element in page.elements if element.tag == tag))
-        for tag in ("main", "h1")
-    )
-
-    def is_furniture(element: Element) -> bool:
-        if links(element) >= _MENU_LINKS and linked(element) >= _MENU_LINK_SHARE * characters(
-            element
-        ):
-            return not (main(element) or headline(element))
+    marked, headlines = _tagged(page, "article", "main"), _tagged(page, "h1")
+    main, headline = _characters(page, _tagged(page, "main")), _characters(page, headlines)
+    article_headline = _characters(page, marked & headlines)
+
+    def is_menu(element: Element) -> bool:
+        return (
+            links(element) >= _MENU_LINKS
+            and linked(element) >= _MENU_LINK_SHARE * characters(element)
+            and not (headline(element) or (element.tag == "p" and element.start in marked))
+        )
+
+    def is_named_so(element: Element) -> bool:
         words = _naming_words(element.attributes) if element.attributes else set()
-        is_header = element.tag == "header" or "header" in words
-        if element.tag in _FURNITURE_TAGS or words & _FURNITURE_WORDS or "hidden" in words:
-            return not wraps_page(element)
-        return is_header and element.start not in marked and not wraps_page(element)
+        if (element.tag == "header" or "header" in words) and element.start not in marked:
+            return True
+        return element.tag in _FURNITURE_TAGS or "hidden" in words or bool(words & _FURNITURE_WORDS)
 
-    def wraps_page(element: Element) -> bool:
-        """Whether this is a layout around the article, such as <div class="with-sidebar">."""
+    def wraps_article(element: Element) -> bool:
+        """Whether this is a layout such as <div class="with-sidebar">, whatever it is called."""
         holds_most = 2 * characters(element) > characters.overall
         holds_main = 0 < main(element) == main.overall
-        return holds_main or (holds_most and headline(element) > 0)
-
-    inner = (element for element in page.elements if element.tag not in ("", "html", "body"))
-    return _runs_of(filter(is_furniture, inner))
+        return holds_main or article_headline(element) > 0 or (holds_most and headline(element) > 0)
+
+    return _runs_of(
+        element
+        for element in page.elements
+        if element.tag not in ("", "html", "body")
+        and (is_menu(element) or is_named_so(element))
+        and not wraps_article(element)
+    )
 
 
 def _naming_words(attributes: str) -> set[str]:
@@ -122,15 +131,20 @@ def _article(page: Page, content: set[int]) -> tuple[set[int], set[int]]:
     """The runs that may belong to the article, and those that surely do."""
     characters = _characters(page, content)
     filled = [element for element in page.elements if characters(element)]
-    for tag in ("article", "main"):
-        if marked := _runs_of(element for element in filled if element.tag == tag):
-            return marked, marked
+    headlines = [element for element in filled if element.tag == "h1"]
+    main = _tagged(page, "main") & content
+    if articles := [element for element in filled if element.tag == "article"]:
+        marked = _leading_article(articles, _characters(page, _runs_of(headlines)), characters)
+        marked |= main & _runs_of(headlines[:1])
+        return marked, marked
+    if main:
+        return main, main
     if not filled:
         return set(), set()
 
     # Unmarked, it is the container with the most text of its own, from its headline on.
     body = _fullest_container(filled, characters)
-    headlines = [element for element in filled if element.tag == "h1" and element.start < body.stop]
+    headlines = [headline for headline in headlines if headline.start < body.stop]
     if not headlines:
         return content, _runs_of([body])
     start = min(headlines[-1].start, body.start)
@@ -138,6 +152,18 @@ def _article(page: Page, content: set[int]) -> tuple[set[int], set[int]]:
     return _runs_of(around[-1:]), set(range(start, body.stop))
 
 
+def _leading_article(articles: list[Element], headline: _Totals, characters: _Totals) -> set[int]:
+    """The runs of the longest <article> with a headline, or of all if none has one.
+
+    Those beside it are teasers, and those nested in it are comments unless one is most of it.
+    """
+    leading = max(articles, key=lambda article: (headline(article) > 0, characters(article)))
+    if not headline(leading):
+        return _runs_of(articles)
+    minor = (other for other in articles if 2 * characters(other) < characters(leading))
+    return _runs_of([leading]) - _runs_of(minor)
+
+
 def _fullest_container(elements: list[Element], characters: _Totals) -> Element:
     root, *others = elements
     containers = [root, *(one for one in others if one.tag in BLOCK_TAGS - _PARAGRAPH_TAGS)]

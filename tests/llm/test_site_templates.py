@@ -31,6 +31,14 @@ LINKS = "<a href=1>Home</a> | <a href=2>World news</a> | <a href=3>Contact</a>"
             f"<div>{LINKS}</div><div><h1>T</h1><p>See <a>this</a>.</div><div>hi</div>",
             "T\nSee this.",
         ),
+        (
+            "<article class=has-ads><h1>T</h1>The story<article>Me too!</article></article><article>More",
+            "T\nThe story",
+        ),
+        (
+            f"<main><h1>T</h1><article><p>{LINKS}, all cited.<p>{'x' * 30}</article>",
+            f"T\nHome | World news | Contact, all cited.\n{'x' * 30}",
+        ),
         ('<p class="shadow thread">kept', "kept"),
         ("<div>" * 20_000 + "deep" + "<!--" * 20_000, "deep"),
         ("", ""),
