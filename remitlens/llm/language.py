@@ -19,7 +19,7 @@ UNDETERMINED = "und"
 # Languages times buckets. This bounds the broadcast at 128 MB.
 MAX_MODEL_CELLS = 1 << 25
 
-_PIECE_BYTES = 1 << 16
+_POINTS_AT_ONCE = 1 << 15
 # An odd multiplier near 2 ** 32 divided by the golden ratio, which spreads bits upward evenly.
 _MIXER = np.uint32(0x9E3779B1)
 
@@ -31,22 +31,33 @@ class NgramHasher:
     longest: int = 4
     bits: int = 17
 
-    def sparse_rows(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """The texts as compressed sparse rows: a bucket per n-gram, and each row's offsets.
+    def sparse_rows(self, texts: list[str]) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+        """The texts as compressed sparse rows, in blocks of bounded size that a long text may span.
 
+        A block is some rows, a bucket for each of their n-grams, and the rows' offsets among those.
         Each text is set between spaces, so no row is empty.
         """
         padded = [f" {text.lower()} " for text in texts]
-        points = np.frombuffer("".join(padded).encode("utf-32-le"), np.uint32)
+        points = np.frombuffer(
+            "".join([*padded, " " * self.longest]).encode("utf-32-le"), np.uint32
+        )
         bounds = offsets([len(text) for text in padded])
-        characters_left = np.repeat(bounds[1:], np.diff(bounds)) - np.arange(len(points))
-        buckets = np.empty((len(points), self.longest), np.intp)
-        hashes = np.ones_like(points)
+        for start in range(0, bounds[-1], _POINTS_AT_ONCE):
+            stop = min(start + _POINTS_AT_ONCE, bounds[-1])
+            first, last = np.searchsorted(bounds, [start, stop - 1], side="right") - 1
+            own_bounds = np.clip(bounds[first : last + 2], start, stop)
+            ends = np.repeat(bounds[first + 1 : last + 2], np.diff(own_bounds))
+            buckets = self._buckets(points[start:], ends - np.arange(start, stop))
+            yield slice(first, last + 1), buckets, (own_bounds - start) * self.longest
+
+    def _buckets(self, points: np.ndarray, left_in_text: np.ndarray) -> np.ndarray:
+        buckets = np.empty((len(left_in_text), self.longest), np.intp)
+        hashes = np.ones(len(left_in_text), np.uint32)
         for extra in range(self.longest):
-            hashes = (hashes * _MIXER ^ np.roll(points, -extra)) * _MIXER
-            fits = characters_left > extra
+            hashes = (hashes * _MIXER ^ points[extra : extra + len(hashes)]) * _MIXER
+            fits = left_in_text > extra
             buckets[:, extra] = np.where(fits, hashes >> (32 - self.bits), self.spare_bucket)
-        return buckets.ravel(), bounds * self.longest
+        return buckets.ravel()
 
     @property
     def spare_bucket(self) -> int:
@@ -67,11 +78,10 @@ class LanguageModel:
         """Each text's most probable language and that probability."""
         if not self.languages:
             return np.full(len(texts), UNDETERMINED), np.zeros(len(texts))
-        buckets, bounds = self.hasher.sparse_rows(texts)
-        scores = self.log_priors[:, None] + [
-            np.add.reduceat(weights.take(buckets), bounds[:-1], dtype=np.float64)
-            for weights in self.log_likelihoods
-        ]
+        scores = np.tile(self.log_priors[:, None], len(texts))
+        for rows, buckets, bounds in self.hasher.sparse_rows(texts):
+            for totals, weights in zip(scores, self.log_likelihoods):
+                totals[rows] += np.add.reduceat(weights.take(buckets), bounds[:-1], dtype=float)
         posterior = 1 / np.exp(scores - scores.max(axis=0)).sum(axis=0)
         best = np.array(self.languages, object)[scores.argmax(axis=0)]
         has_letter = [any(map(str.isalpha, text)) for text in texts]
@@ -109,7 +119,7 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     shared = broadcast(docs.sparkSession, model)
 
     def predict(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in pieces(batches, limit=_PIECE_BYTES):
+        for piece in pieces(batches):
             best, score = shared.value.predict(_decoded(piece["text"]))
             yield pa.record_batch({"doc_id": piece["doc_id"], "lang_pred": best, "score": score})
 
@@ -123,10 +133,10 @@ def _count_ngrams(labelled: DataFrame, languages: list[str], hasher: NgramHasher
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(shape, np.int64)
-        for piece in pieces(batches, limit=_PIECE_BYTES):
-            buckets, bounds = hasher.sparse_rows(_decoded(piece["text"]))
-            rows = [first_cell[language] for language in piece["lang"].to_pylist()]
-            np.add.at(counts.ravel(), buckets + np.repeat(rows, np.diff(bounds)), 1)
+        for piece in pieces(batches):
+            cells = [first_cell[language] for language in piece["lang"].to_pylist()]
+            for rows, buckets, bounds in hasher.sparse_rows(_decoded(piece["text"])):
+                np.add.at(counts.ravel(), buckets + np.repeat(cells[rows], np.diff(bounds)), 1)
         counts[:, hasher.spare_bucket] = 0
         cells = np.flatnonzero(counts)
         yield pa.record_batch({"cell": cells, "n": counts.ravel()[cells]})

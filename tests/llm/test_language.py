@@ -42,6 +42,12 @@ def test_scores_equal_plain_naive_bayes(spark):
     assert score[1] == pytest.approx(max(joint.values()) / sum(joint.values()), abs=1e-5)
 
 
+def test_a_score_does_not_depend_on_where_blocks_cut_the_text(model):
+    alone = model.predict(["an ein"])[1][0]
+    for length in range(32_758, 32_768):
+        assert model.predict(["x" * length, "an ein"])[1][1] == pytest.approx(alone, rel=1e-12)
+
+
 def test_the_whole_text_counts(model):
     assert model.predict([prose(1, 3000, "en") + prose(1, 30_000, "de")])[0][0] == "de"
 
