@@ -92,7 +92,7 @@ SENTENCES: list[tuple[str, str]] = [
         "without (?:any )?warrant(?:y|ies)|as is and any express or implied warranties",
     ),
     ("RIGHTS-RESERVED", "all rights reserved"),
-    ("COPYRIGHT", r"(?:copyright )+(?:c )?\d{4}"),
+    ("COPYRIGHT", r"(?:copyright ){1,2}(?:c )?\d{4}"),
 ]
 
 # Licences, by SPDX identifier where there is one, with the sequences of sentences that state them.
@@ -114,8 +114,8 @@ RULES: list[tuple[str, str]] = [
     ("Apache-$1", r"(?:APACHE )?APACHE-(\d\.0)(?: APACHE-COMPLIANCE)?"),
     ("Apache", "APACHE"),
     # A GNU notice names its licence again, without the version, in the sentences that follow.
-    ("$1-$2-or-later", r"([AL]?GPL)-(\S+) LATER-VERSION(?: NO-WARRANTY| \1(?!\S))*"),
-    ("$1-$2-only", r"([AL]?GPL)-(\S+)(?: NO-WARRANTY| \1(?!\S))*"),
+    ("$1-$2-or-later", r"([AL]?GPL)-(\S+) LATER-VERSION(?: NO-WARRANTY| \1(?!\S))*+"),
+    ("$1-$2-only", r"([AL]?GPL)-(\S+)(?: NO-WARRANTY| \1(?!\S))*+"),
     ("$1", r"([AL]?GPL|(?:MPL|EPL|BSL|CC)-\S+)"),
     ("CC0-1.0", "(?:PUBLIC-DOMAIN )?CC0(?: PUBLIC-DOMAIN)?"),
     ("Public-Domain", "PUBLIC-DOMAIN"),

@@ -13,7 +13,7 @@ SHORTEST_WORD, LONGEST_WORD = 3, 12
 
 # These cast a wide net. Where two overlap, the earlier kind wins.
 _KINDS = {
-    "private_key": r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----\s*([\w+/=\s]{31,}[\w+/=])",
+    "private_key": r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----\s*+([\w+/=\s]{31,}[\w+/=])",
     "url_password": r"://[^\s/:@]{1,100}:([^\s/@]{4,})@",
     "assignment": r"""[:=][ \t]*["']?(?!//)([^\s"',;]{8,})""",
     "long_token": r"(?<![\w+/-])([A-Za-z0-9_+/-]{20,}+(?:\.[A-Za-z0-9_-]{10,}+)*+={0,2})",

@@ -54,7 +54,8 @@ CASES = [
     ),
     ("Er kam mit der Apache. You need a driving licence and permission.", [], "none"),
     (f"{prose(2, 40_000)} MIT license", ["MIT"], "permissive"),
-    ("license " * 50_000, [], "none"),
+    ("license " * 10_000 + "copyright " * 30_000, [], "none"),
+    ("GPLv3 " + "GPL " * 20_000, ["GPL-3.0-only"], "copyleft"),
 ]
 
 
