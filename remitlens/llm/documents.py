@@ -9,7 +9,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from remitlens.functions.arithmetic import whole_quotient
+from remitlens.functions.arithmetic import or_zero, whole_quotient
+from remitlens.operators.ranking import with_rank
+from remitlens.operators.skew import task_limit
 from remitlens.sources import scratch
 
 IDENTITY = ("doc_id", "text_hash")
@@ -62,13 +64,31 @@ def with_decision(
     key = unused_name(docs, "row_key")
     fields = F.struct(*decisions.drop(*keys).columns)
     keyed = decisions.select(F.struct(*keys).alias(key), fields.alias(name))
-    saved = scratch.save(keyed, shared=F.count_if(F.col(name)["rows"] > 1))
-    repeat = F.lit(0)
-    if saved.figures["shared"]:
-        whole_row = F.xxhash64(F.to_json(F.struct(docs["*"])))
-        repeat = F.row_number().over(Window.partitionBy(key).orderBy(whole_row)) - 1
+    rows = F.coalesce(F.col(name)["rows"], F.lit(1))
+    saved = scratch.save(keyed, most=or_zero(F.max(rows)), total=or_zero(F.sum(rows)))
     joined = docs.withColumn(key, _row_key(keys)).join(saved.rows, key, "left")
-    return joined.withColumn(name, F.col(name).withField("repeat", repeat)).drop(key)
+
+    def numbered(part: DataFrame, repeat: Column) -> DataFrame:
+        return part.withColumn(
+            name, F.col(name).withField("repeat", repeat.cast("bigint"))
+        ).drop(key)
+
+    if saved.figures["most"] <= 1:
+        return numbered(joined, F.lit(0))
+    content = F.xxhash64(F.to_json(F.struct(docs["*"])))
+    in_one_task = F.row_number().over(Window.partitionBy(key).orderBy(content)) - 1
+    limit = task_limit(docs.sparkSession, saved.figures["total"])
+    if saved.figures["most"] <= limit:
+        return numbered(joined, in_one_task)
+
+    # Identical rows can be spread over tasks only by a serial number, which writing makes final.
+    serial = F.monotonically_increasing_id()
+    crowded = joined.where(rows > limit).select(key, content, serial, F.struct("*"))
+    crowded = scratch.materialize(crowded.toDF("key", "content", "serial", "row"))
+    ranked = with_rank(crowded, ["key"], ["content", "serial"], "rank")
+    restored = ranked.select(F.inline(F.array(F.col("row").withField(key, F.col("rank")))))
+    others = numbered(joined.where(rows <= limit), in_one_task)
+    return others.union(numbered(restored, F.col(key) - 1))
 
 
 def take_copies(docs: DataFrame, shares: DataFrame, keys: Sequence[str] = IDENTITY) -> DataFrame:

@@ -84,6 +84,14 @@ def test_odd_rows_each_get_a_slot_whatever_the_partitioning(spark):
     assert all(found[0][name] == "extra" for name in CLASHING if name != "Size")
 
 
+def test_a_row_repeated_beyond_one_task_still_gets_a_slot_per_repeat(cramped):
+    rows = [(None, None)] * 90 + [(1, "twice")] * 2 + [(n, str(n)) for n in range(2, 60)]
+    docs = with_clashing_columns(frame(cramped, rows))
+    found = records(sharding.assign_shards(docs, shard_count=2))
+    assert Counter((row["doc_id"], row["text"]) for row in found) == Counter(rows)
+    assert sorted(loads_of(found)) == [0, 1]
+
+
 @pytest.mark.parametrize("options", [{}, {"capacity": 0}, {"capacity": 5, "shard_count": 5}])
 def test_exactly_one_positive_limit_is_needed(spark, options):
     with pytest.raises(ValueError):
