@@ -19,6 +19,7 @@ from remitlens.sources.facts import FactTable, Journal
 LOADING, LOADED, REFUSED, UNDONE = "loading", "loaded", "refused", "undone"
 HIDDEN = "its name starts with _ or . and can't be read; rename it"
 CHANGED = "it was loaded before with other content; undo that load first"
+UNFINISHED = "its chunked load was stopped; run that again to finish it"
 
 FILES = Journal(
     "files",
@@ -48,6 +49,8 @@ class Intake:
     new: list[DeliveredFile] = field(default_factory=list)
     skipped: dict[str, str] = field(default_factory=dict)
     touched: list[Verdict] = field(default_factory=list)
+    # The names of the new files that were loaded and undone before.
+    repaired: list[str] = field(default_factory=list)
 
     def require_complete(self) -> None:
         """Raise DataCheckError if any file was skipped."""
@@ -93,7 +96,8 @@ def sort_out(
 ) -> Intake:
     """Decide what to do with each listed file, and warn of those that are skipped.
 
-    A refused file is tried again, and an undone one once its content has changed.
+    A refused file is tried again, and an undone one once its content has changed. The chunked load,
+    which finishes its own files, asks `as_of` the version at which it began them.
     """
     known = {}
     if facts and facts.exists:
@@ -113,10 +117,14 @@ def sort_out(
     for file in files:
         if file.is_hidden:
             intake.skipped[file.file_name] = HIDDEN
+        elif file.path not in known:
+            intake.new.append(file)
         elif file.path in unchanged:
-            continue
-        elif file.path not in known or known[file.path].status == UNDONE:
+            if known[file.path].status == LOADING and as_of is None:
+                intake.skipped[file.file_name] = UNFINISHED
+        elif known[file.path].status == UNDONE:
             intake.new.append(file)
+            intake.repaired.append(file.file_name)
         else:
             intake.skipped[file.file_name] = CHANGED
     for name, reason in intake.skipped.items():

@@ -28,7 +28,7 @@ _REGISTER_BITS = 14
 # Counters per account that could be heavy. Counts are then off by under a tenth of the share.
 _COUNTERS_PER_HEAVY_SENDER = 40
 # So many partial sketches are quick to merge, even if a cluster starts with fewer cores.
-_PARTIAL_SKETCHES = 2_000
+SKETCH_TASKS_SETTING = "spark.remitlens.sketchTasks"
 
 
 def amount_thresholds(payments: DataFrame, percentiles: Sequence[int] = PERCENTILES) -> DataFrame:
@@ -131,7 +131,8 @@ def heavy_senders(payments: DataFrame, share: float = 0.005) -> DataFrame:
 
 def _in_few_tasks(rows: DataFrame) -> DataFrame:
     """Let each task read many splits, since one task has to merge all partial sketches of a key."""
-    return rows.coalesce(max(_PARTIAL_SKETCHES, rows.sparkSession.sparkContext.defaultParallelism))
+    tasks = int(rows.sparkSession.conf.get(SKETCH_TASKS_SETTING, "2000"))
+    return rows.coalesce(max(tasks, rows.sparkSession.sparkContext.defaultParallelism))
 
 
 def _with_exact_amount(wanted: DataFrame, amounts: DataFrame) -> DataFrame:

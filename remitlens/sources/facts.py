@@ -99,9 +99,7 @@ class FactTable(ParquetTable):
 
     def records(self, journal: Journal) -> DataFrame:
         """All records of a journal."""
-        if not (pieces := self._journal_pieces().get(journal.name)):
-            return empty_frame(self.spark, journal.schema)
-        return self.spark.read.schema(ddl(journal.schema)).parquet(*self._paths(pieces))
+        return self._read_journal(journal, self._journal_pieces().get(journal.name))
 
     def changes_since(self, version: int | None) -> DataFrame | None:
         """The payments stored (`copies` 1) and retracted (-1) after a version.
@@ -135,11 +133,10 @@ class FactTable(ParquetTable):
             if check:
                 check(self.scan(written))
         if retracted is not None:
-            seen = Observation()
-            written += self._record(
-                self._retracted, retracted.observe(seen, F.count("*").alias("n"))
-            )
-            properties["retracted_rows"] = self._retracted_rows + seen.get["n"]
+            piece = self._record(self._retracted, retracted)
+            count = self._read_journal(self._retracted, piece).count()
+            properties["retracted_rows"] = self._retracted_rows + count
+            written += piece
         for journal, entries in (records or {}).items():
             written += self._record(journal, entries)
         self._commit([*self.folder.live, *written], properties)
@@ -211,6 +208,11 @@ class FactTable(ParquetTable):
     def _journal_pieces(self) -> dict[str, list[str]]:
         return by_partition(piece for piece in self.folder.live if _JOURNAL in piece)
 
+    def _read_journal(self, journal: Journal, pieces: list[str] | None) -> DataFrame:
+        if not pieces:
+            return empty_frame(self.spark, journal.schema)
+        return self.spark.read.schema(ddl(journal.schema)).parquet(*self._paths(pieces))
+
     def _record(self, journal: Journal, entries: DataFrame) -> list[str]:
         stamped = entries.withColumn("recorded_in", F.lit(self.version + 1))
         return self._write_journal(journal.name, conformed(stamped, journal.schema))

@@ -1,5 +1,6 @@
 """Load CSV files as they arrive, in chunks that are each stored or refused whole."""
 
+import logging
 import math
 from dataclasses import replace
 
@@ -17,6 +18,8 @@ from remitlens.sources.delivery import arrived_files, list_files, stream_arrival
 from remitlens.sources.facts import FactTable
 from remitlens.streaming.batches import Position, for_each_batch
 
+_log = logging.getLogger(__name__)
+
 
 def load_incremental(
     spark: SparkSession,
@@ -38,8 +41,11 @@ def load_incremental(
     """
     if min(chunk_size, chunks_per_commit) < 1:
         raise ValueError("chunk_size and chunks_per_commit must be at least 1")
-    present = list_files(spark, input_folder, in_parts)
-    ledger.sort_out(present, input_folder, facts, in_parts).require_complete()
+    listed = list_files(spark, input_folder, in_parts)
+    present = ledger.sort_out(listed, input_folder, facts, in_parts, facts.version)
+    present.require_complete()
+    for name in present.repaired:
+        _log.warning("A stream sees each path only once; use a batch load for repaired %s", name)
 
     def load(arrivals: DataFrame, position: Position) -> None:
         batch = {"size": chunk_size, "per_commit": chunks_per_commit, "begun_at": facts.version}

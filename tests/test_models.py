@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from remitlens.errors import ConvergenceWarning
 from remitlens.models.anomalies import account_day_anomalies
 from remitlens.models.scores import LaunderingModel, area_under_roc, score_later_payments
 from remitlens.models.segments import account_segments
@@ -134,3 +135,11 @@ def test_every_account_day_gets_a_finite_score(outcome):
         tuple(row.values())[:4] for row in days.to_pylist()
     )
     assert all(math.isfinite(row[4]) and row[4] >= 0 for row in outcome.rows)
+
+
+def test_a_fit_that_reaches_its_limit_says_so(spark, data_dirs, tmp_path):
+    rows = read_payments(spark, data_dirs["odd"])
+    with pytest.warns(ConvergenceWarning, match="k-means"):
+        account_segments(rows, starts=1, max_iterations=1)
+    with pytest.warns(ConvergenceWarning, match="regression"):
+        LaunderingModel.train(rows, str(tmp_path), max_steps=1)

@@ -4,6 +4,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from remitlens.defaults import CUTOFF
+from remitlens.jobs.ledger import UNFINISHED
+from remitlens.jobs.load import load_batch
 from remitlens.jobs.summary import SummaryTable, build_summary
 from remitlens.plans.account_days import summarise
 from remitlens.queries import storage, streams
@@ -175,6 +177,7 @@ def test_committed_chunks_survive_a_stop_and_the_load_goes_on_after_them(
     with stopping(audit):
         run(audit, chunk_size=2)
     assert rows_of(warehouse.payments(), "transaction_id", "from_account") == [(1, "A1"), (2, "A2")]
+    assert load_batch(spark, folder, warehouse.facts()).intake.skipped == {"a b.csv": UNFINISHED}
 
     deliver(tmp_path / "in" / "in parts.csv", "part-1", line("B1"))
     (tmp_path / "in" / "in parts.csv" / "part-2").write_text(line("B2"))

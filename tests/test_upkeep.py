@@ -43,6 +43,14 @@ def test_logs_may_come_in_any_order_and_again(spark, warehouse, tmp_path, order)
     assert_summary_is_current(warehouse)
 
 
+def test_a_deletion_holds_even_if_its_payment_comes_later(spark, warehouse):
+    facts = warehouse.facts()
+    facts.append(payments(spark, payment(1)))
+    apply_changes(facts, change_log(spark, (25, 7)))
+    apply_changes(facts, change_log(spark, (20, payment(7)), (21, payment(8))))
+    assert rows_of(facts.read(), "transaction_id") == [(1,), (8,)]
+
+
 def test_a_run_after_a_correction_adds_no_row_and_analyses_the_corrected_ones(
     spark, warehouse, tmp_path
 ):
