@@ -4,6 +4,7 @@ import re
 from collections import Counter
 from dataclasses import dataclass
 from html import unescape
+from itertools import batched
 from typing import NamedTuple
 
 from xxhash import xxh3_64_intdigest
@@ -36,6 +37,8 @@ _MARKUP = re.compile(
            | [!?/][^>]*+>? )""",
     re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
+# A reference to no character at all, with more digits than Python is willing to convert.
+_ABSURD_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
 
 class Run(NamedTuple):
@@ -75,11 +78,9 @@ class Page:
         self._open_blocks: list[str] = []
         self._open_tags: Counter[str] = Counter()
         self._push("", "")
-        parts = _MARKUP.split(html)
+        parts = _MARKUP.split(_ABSURD_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html))
         self._text(parts[0])
-        for is_end, tag, attributes, text in zip(
-            parts[2::5], parts[3::5], parts[4::5], parts[5::5]
-        ):
+        for _, is_end, tag, attributes, text in batched(parts[1:], _MARKUP.groups + 1):
             if is_end:
                 self._end(tag.lower())
             elif tag:

@@ -7,7 +7,7 @@ that other articles quote, so inside it a subtree must be on nearly all of the h
 
 import re
 from collections.abc import Container, Iterable
-from itertools import accumulate, groupby
+from itertools import accumulate, groupby, pairwise
 
 from remitlens.llm.html_tree import BLOCK_TAGS, Element, Page
 
@@ -19,14 +19,17 @@ _FURNITURE_WORDS = frozenset(
     navigation newsletter notice pagination popup promo related replies share sharing sidebar social
     sponsor sponsored subscribe widget""".split()
 )
-_PARAGRAPH_TAGS = frozenset("blockquote dd dl dt h1 h2 h3 h4 h5 h6 li ol p pre ul".split())
+_CONTAINER_TAGS = BLOCK_TAGS - {*"blockquote dd dl dt h1 h2 h3 h4 h5 h6 li ol p pre ul".split()}
 
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _NAME_WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z0-9]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
-# A menu is an element with this many links or more, which hold this share of its text.
+# A menu is an element with this many links or more, which hold this share of its text. A box that
+# holds nothing but a link goes with the menus.
 _MENU_LINKS, _MENU_LINK_SHARE = 3, 0.7
+# Text under a recurring label, as comments are, counts this much toward being the article.
+_LABELLED_WEIGHT = 0.2
 
 
 def subtrees(page: Page) -> list[Element]:
@@ -44,7 +47,7 @@ def main_text(page: Page, recurring: Container[int], site_wide: Container[int])
         # The host's pages are copies of one article.
         on_all = set()
     content -= on_all
-    scope, article = _article(page, content)
+    scope, article = _article(page, content, on_many)
     template = on_all | (on_many - article)
     kept = (page.runs[place] for place in sorted((content & scope) - template))
     blocks = ("".join(run.text for run in runs) for _, runs in groupby(kept, lambda run: run.block))
@@ -88,10 +91,13 @@ def _furniture(page: Page) -> set[int]:
     article_headline = _characters(page, marked & headlines)
 
     def is_menu(element: Element) -> bool:
-        return (
-            links(element) >= _MENU_LINKS
-            and linked(element) >= _MENU_LINK_SHARE * characters(element)
-            and not (headline(element) or (element.tag == "p" and element.start in marked))
+        if not (count := links(element)) or headline(element):
+            return False
+        link_share = linked(element) / characters(element)
+        if count < _MENU_LINKS:
+            return element.tag == "div" and link_share == 1
+        return link_share >= _MENU_LINK_SHARE and not (
+            element.tag == "p" and element.start in marked
         )
 
     def is_named_so(element: Element) -> bool:
@@ -127,7 +133,7 @@ def _naming_words(attributes: str) -> set[str]:
     return words
 
 
-def _article(page: Page, content: set[int]) -> tuple[set[int], set[int]]:
+def _article(page: Page, content: set[int], on_many: set[int]) -> tuple[set[int], set[int]]:
     """The runs that may belong to the article, and those that surely do."""
     characters = _characters(page, content)
     filled = [element for element in page.elements if characters(element)]
@@ -139,17 +145,38 @@ def _article(page: Page, content: set[int]) -> tuple[set[int], set[int]]:
         return marked, marked
     if main:
         return main, main
-    if not filled:
-        return set(), set()
+    return _unmarked_article(filled, characters, on_many) if filled else (set(), set())
+
+
+def _unmarked_article(
+    elements: list[Element], characters: _Totals, on_many: set[int]
+) -> tuple[set[int], set[int]]:
+    """Take the container with most text of its own for the article, from its headline on."""
+    root = elements[0]
+    containers = [root, *(element for element in elements if element.tag in _CONTAINER_TAGS)]
+    boxes = [element for element in containers if element.tag in ("div", "section")]
+    headlines = [element for element in elements if element.tag == "h1"]
+    top = headlines[0].start if headlines else 0
+    labelled = [box for box in boxes if box.start in on_many and box.start > top]
+    under_label = _runs_of(labelled)
+    scores = [
+        (container.stop > top, own * (_LABELLED_WEIGHT if container.start in under_label else 1))
+        for container, own in zip(containers, _own_characters(containers, characters))
+    ]
+    body, *later = containers[scores.index(max(scores)) :]
+
+    # Boxes after its last paragraph are comments or the like if they nest, or bear a site's label.
+    last_own = max(_runs_of([body]) - _runs_of(later))
+    nesting = [box for box, following in pairwise(boxes) if following.start < box.stop]
+    appended = set().union(
+        *(_runs_of(box for box in kind if box.start > last_own) for kind in (nesting, labelled))
+    )
 
-    # Unmarked, it is the container with the most text of its own, from its headline on.
-    body = _fullest_container(filled, characters)
-    headlines = [headline for headline in headlines if headline.start < body.stop]
-    if not headlines:
-        return content, _runs_of([body])
-    start = min(headlines[-1].start, body.start)
-    around = [element for element in filled if element.start <= start and element.stop >= body.stop]
-    return _runs_of(around[-1:]), set(range(start, body.stop))
+    start, scope = body.start, root
+    if headlines := [headline for headline in headlines if headline.start < body.stop]:
+        start = min(headlines[-1].start, start)
+        scope = [one for one in elements if one.start <= start and one.stop >= body.stop][-1]
+    return _runs_of([scope]) - appended, set(range(start, body.stop)) - appended
 
 
 def _leading_article(articles: list[Element], headline: _Totals, characters: _Totals) -> set[int]:
@@ -164,9 +191,8 @@ def _leading_article(articles: list[Element], headline: _Totals, characters: _To
     return _runs_of([leading]) - _runs_of(minor)
 
 
-def _fullest_container(elements: list[Element], characters: _Totals) -> Element:
-    root, *others = elements
-    containers = [root, *(one for one in others if one.tag in BLOCK_TAGS - _PARAGRAPH_TAGS)]
+def _own_characters(containers: list[Element], characters: _Totals) -> list[int]:
+    """The text of each container that isn't in another inside it."""
     own, parents = [characters(container) for container in containers], []
     for place, container in enumerate(containers):
         while parents and containers[parents[-1]].stop <= container.start:
@@ -174,4 +200,4 @@ def _fullest_container(elements: list[Element], characters: _Totals) -> Element:
         if parents:
             own[parents[-1]] -= characters(container)
         parents.append(place)
-    return containers[own.index(max(own))]
+    return own

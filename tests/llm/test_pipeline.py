@@ -8,8 +8,7 @@ import pytest
 
 import corpus_pipeline
 from remitlens.llm import queries
-from tests.llm.corpus import SCHEMA, frame, odd_rows, prose, records, with_clashing_columns
-from tests.llm.test_site_templates import PAGES
+from tests.llm.corpus import PAGES, SCHEMA, frame, odd_rows, prose, records, with_clashing_columns
 
 
 def data_folder(spark, folder, rows):

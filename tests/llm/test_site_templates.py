@@ -1,14 +1,14 @@
 from collections import Counter
 
-import pyarrow as pa
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
 from remitlens.llm.html_tree import Page
-from remitlens.llm.main_text import main_text
+from remitlens.llm.main_text import main_text, subtrees
 from remitlens.llm.site_templates import extract_text
-from tests.llm.corpus import frame, prose, records, with_clashing_columns
+from tests.llm.corpus import PAGES, frame, prose, records, with_clashing_columns
 
-PAGES = pa.schema({"page_id": pa.int64(), "url": pa.string(), "html": pa.string()})
 LINKS = "<a href=1>Home</a> | <a href=2>World news</a> | <a href=3>Contact</a>"
 
 
@@ -32,15 +32,20 @@ LINKS = "<a href=1>Home</a> | <a href=2>World news</a> | <a href=3>Contact</a>"
             "T\nSee this.",
         ),
         (
-            "<article class=has-ads><h1>T</h1>The story<article>Me too!</article></article><article>More",
+            "<article class=has-ads><h1>T</h1>The story<article>+1</article></article><article>On",
             "T\nThe story",
         ),
         (
             f"<main><h1>T</h1><article><p>{LINKS}, all cited.<p>{'x' * 30}</article>",
             f"T\nHome | World news | Contact, all cited.\n{'x' * 30}",
         ),
+        (
+            "<h1>T</h1><div>First part</div><div>More</div><div><div>Ann</div>+1",
+            "T\nFirst part\nMore",
+        ),
         ('<p class="shadow thread">kept', "kept"),
         ("<div>" * 20_000 + "deep" + "<!--" * 20_000, "deep"),
+        ("&#" + "9" * 5000 + ";", "\N{REPLACEMENT CHARACTER}"),
         ("", ""),
     ],
     ids=lambda value: repr(value[:20]),
@@ -49,6 +54,24 @@ def test_markup_of_a_single_page(html, text):
     assert main_text(Page(html), (), ()) == (text, 0)
 
 
+SOUP = "<div> </div> <p> <a> </a> <h1> <article> <main> <td> <nav> <br> </body> <!-- < x y".split()
+
+
+@given(st.lists(st.sampled_from(SOUP), max_size=40), st.integers(1, 3))
+def test_any_tag_soup_gives_trimmed_blocks(parts, step):
+    page = Page("".join(parts))
+    digests = [element.digest for element in subtrees(page)]
+    text, _ = main_text(page, digests[::step], digests[:: 2 * step])
+    assert all(line and line == line.strip() for line in text.splitlines())
+
+
+def test_a_recurring_label_gives_away_comments_that_are_longer_than_the_article():
+    comments = f"<div><h3>Have your say</h3><div>{'blah ' * 12}</div></div>"
+    page = Page(f"<div><h1>T</h1><p>A short story indeed</p>{comments}</div>")
+    label = subtrees(Page("<h3>Have your say</h3>"))[0].digest
+    assert main_text(page, {label}, ())[0] == "T\nA short story indeed"
+
+
 @pytest.mark.parametrize("max_broadcast_subtrees", [1000, 0])
 def test_only_counting_reveals_an_unmarked_template(spark, max_broadcast_subtrees):
     quote = "A line that several articles quote."
