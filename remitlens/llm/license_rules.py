@@ -7,17 +7,20 @@ normalised text: lower-case words and version numbers, one space apart, with `li
 # Text without any of these has no licence sentence.
 LEGAL_WORDS = (
     "licen[cs]|copyright|©|rights reserved|public domain|permission|redistribut|warrant"
-    "|free software|creative commons|cc[ -]by|cc0|gpl|endorse|advertising material|later version"
+    "|free software|creative commons|cc by|cc0|gpl|endorse|advertising material|later version"
 )
 
 _UNDER = (
     "(?:licensed|released|distributed|available|published|provided|covered|governed|shared)"
     " (?:to you )?(?:under|by) (?:the terms of )?(?:the |an? )?"
 )
-_GNU = "(?:gnu {0}general public license|(?:gnu )?{1})"
-_PUBLISHER = "(?: as published by the free software foundation)?(?: either)?"
 _VERSION = r" ?(?:version |v ?)?"
-_GNU_FAMILIES = {"AGPL": "affero ", "LGPL": "(?:lesser|library) ", "GPL": ""}
+_PUBLISHER = "(?: as published by the free software foundation)?(?: either)?"
+_GNU = {
+    "AGPL": "(?:gnu affero general public license|agpl)",
+    "LGPL": "(?:gnu (?:lesser|library) general public license|lgpl)",
+    "GPL": "(?:gnu general public license|gpl)",
+}
 _ATTRIBUTION = "(?:cc by|creative commons attribution)"
 _CREATIVE_COMMONS = {
     "CC-BY-NC-ND": " (?:nc|non ?commercial) (?:nd|no ?deriv(?:ative)?s)",
@@ -61,30 +64,18 @@ SENTENCES: list[tuple[str, str]] = [
     ("BSD-$1$2", "(?:bsd ([234]) clause|([234]) clause bsd)(?: license)?"),
     ("BSD", "bsd (?:style )?license"),
     ("MIT", f"mit licensed?|(?:{_UNDER}|license )mit(?: license)?"),
+    *((f"{name}-2.1", rf"{title}{_PUBLISHER}{_VERSION}2\.1") for name, title in _GNU.items()),
     *(
-        entry
-        for name, word in _GNU_FAMILIES.items()
-        for entry in (
-            (f"{name}-$1.1", _GNU.format(word, name.lower()) + f"{_PUBLISHER}{_VERSION}(2)\\.1"),
-            (
-                f"{name}-$1.0",
-                _GNU.format(word, name.lower()) + f"{_PUBLISHER}{_VERSION}([123])(?:\\.0)?",
-            ),
-        )
+        (f"{name}-$1.0", rf"{title}{_PUBLISHER}{_VERSION}([123])(?:\.0)?")
+        for name, title in _GNU.items()
     ),
-    *((name, _GNU.format(word, name.lower())) for name, word in _GNU_FAMILIES.items()),
+    *_GNU.items(),
     ("LATER-VERSION", "or (?:at your option )?(?:any later version|later)"),
     *(
-        entry
+        (f"{name}-$1", rf"{_ATTRIBUTION}{terms}(?: license)?{_VERSION}([1-4]\.[05])")
         for name, terms in _CREATIVE_COMMONS.items()
-        for entry in (
-            (
-                f"{name}-$1",
-                f"{_ATTRIBUTION}{terms}(?: license)?{_VERSION}([1-4]\\.[05])",
-            ),
-            (name, _ATTRIBUTION + terms),
-        )
     ),
+    *((name, _ATTRIBUTION + terms) for name, terms in _CREATIVE_COMMONS.items()),
     ("CC0", "cc0|creative commons zero"),
     ("PUBLIC-DOMAIN", "(?:in|into|to) the public domain"),
     (

@@ -6,6 +6,7 @@ their wording are told apart by which clauses follow which.
 """
 
 from collections.abc import Iterable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -41,7 +42,7 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
 
 
 def _sounds_legal(text: Column) -> Column:
-    return text.rlike("(?i)" + license_rules.LEGAL_WORDS.replace("[ -]", " ").replace(" ", r"\W+"))
+    return text.rlike("(?i)" + license_rules.LEGAL_WORDS.replace(" ", r"\W+"))
 
 
 def _findings(text: Column) -> Column:
@@ -51,14 +52,8 @@ def _findings(text: Column) -> Column:
 
     def of_sentences(sentence_ids: Column) -> Column:
         ruled = _matches(F.concat_ws(" ", sentence_ids), license_rules.RULES)
-        reserved = F.when(
-            F.array_contains(sentence_ids, "RIGHTS-RESERVED"), license_rules.ALL_RIGHTS_RESERVED
-        )
         licenses = let(
-            F.sort_array(F.array_union(ruled, tagged)),
-            lambda granted: F.when(F.size(granted) > 0, granted).otherwise(
-                F.array_compact(F.array(reserved))
-            ),
+            F.sort_array(F.array_union(ruled, tagged)), partial(_or_reserved, sentence_ids)
         )
         return F.struct(licenses.alias("licenses"), sentence_ids.alias("sentence_ids"))
 
@@ -66,6 +61,11 @@ def _findings(text: Column) -> Column:
     return let(F.flatten(known), of_sentences)
 
 
+def _or_reserved(sentence_ids: Column, granted: Column) -> Column:
+    only_reserves = (F.size(granted) == 0) & F.array_contains(sentence_ids, "RIGHTS-RESERVED")
+    return F.when(only_reserves, F.lit([license_rules.ALL_RIGHTS_RESERVED])).otherwise(granted)
+
+
 def _sentence_ids(sentence: Column) -> Column:
     normal = F.lower(sentence)
     for pattern, replacement in _NORMAL_FORMS.items():

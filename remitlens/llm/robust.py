@@ -111,7 +111,7 @@ def _concentrate(placed: DataFrame, floors: Sequence[float], support: float) ->
 
 
 def _inverted(matrix: Column, size: int) -> Column:
-    """A struct of the inverse `matrix` and the `log_determinant` of a positive definite one."""
+    """Gauss-Jordan in place: the inverse `matrix` and `log_determinant` of a covariance matrix."""
 
     def eliminate(state: Column, axis: Column) -> Column:
         entries = state["matrix"]
@@ -119,13 +119,10 @@ def _inverted(matrix: Column, size: int) -> Column:
 
         def reduced(entry: Column, place: Column) -> Column:
             row_start, column = place - place % size, place % size
-            in_pivot_row = F.when(column == axis, 1).otherwise(
-                entries[axis * size + column]
-            ) / pivot
-            rest = F.when(
-                column == axis, 0
-            ).otherwise(entry) - entries[row_start + axis] * in_pivot_row
-            return F.when(row_start == axis * size, in_pivot_row).otherwise(rest)
+            above = F.when(column == axis, 1).otherwise(entries[axis * size + column]) / pivot
+            own = F.when(column == axis, 0).otherwise(entry)
+            in_other_row = own - entries[row_start + axis] * above
+            return F.when(row_start == axis * size, above).otherwise(in_other_row)
 
         return _elimination(F.transform(entries, reduced), state["log_determinant"] + F.log(pivot))
 

@@ -70,10 +70,8 @@ def candidates_in(text: str) -> Iterator[Candidate]:
                 taken[start:stop] = b"\1" * (stop - start)
                 found.append((start, stop, kind))
     for start, stop, kind in sorted(found):
-        before, after = text[max(start - CONTEXT_CHARS, 0) : start], text[
-            stop : stop + CONTEXT_CHARS
-        ]
-        yield Candidate(start, kind, before, text[start:stop], after)
+        before = text[max(start - CONTEXT_CHARS, 0) : start]
+        yield Candidate(start, kind, before, text[start:stop], text[stop : stop + CONTEXT_CHARS])
 
 
 def features(before: str, value: str, after: str, path: str, words: Container[str]) -> list[float]:

@@ -2,7 +2,7 @@
 
 Spark sums and sorts the groups. Only the histogram of their sizes leaves the cluster, and distinct
 sizes that add up to B bytes number at most sqrt(2 B): 14 million for 100 TB at the very worst. The
-packing comes back as a few runs of sorted groups per shard.
+packing is broadcast as runs of sorted groups, a few for each shard.
 """
 
 from collections.abc import Callable, Iterable, Iterator

@@ -143,11 +143,10 @@ class _EqualWindows:
             texts = np.searchsorted(words.bounds, probes, side="right") - 1
             starts = probes - self._posting_offsets[postings]
 
-            # The text must be long enough on both sides of the probe, and have enough benchmark
-            # shingles at the positions that the window would cover.
-            fits = (starts >= words.bounds[texts]) & (
-                starts + self.length <= words.bounds[texts + 1]
-            )
+            # Length bound: the text has room for the whole window around the probe.
+            text_starts, text_stops = words.bounds[texts], words.bounds[texts + 1]
+            fits = (text_starts <= starts) & (starts + self.length <= text_stops)
+            # Positional bound: enough of the positions that it would cover hold any shingle at all.
             covered = np.searchsorted(positions, [starts, starts + self._members.shape[1]])
             left = np.flatnonzero(fits & (covered[1] - covered[0] >= self._needed))
             windows = self._posting_windows[postings[left]]
@@ -156,9 +155,8 @@ class _EqualWindows:
 
     def _is_contained(self, words: Words, starts: np.ndarray, windows: np.ndarray) -> np.ndarray:
         same = words.numbers[starts[:, None] + np.arange(self.length)] == self._windows[windows]
-        return sliding_window_view(
-            same, self._width, axis=1
-        ).all(axis=2).sum(axis=1) >= self._needed
+        in_place = sliding_window_view(same, self._width, axis=1).all(axis=2)
+        return in_place.sum(axis=1) >= self._needed
 
 
 def _codes(shingles: np.ndarray) -> np.ndarray:

@@ -1,6 +1,7 @@
 from collections import Counter
 
 from remitlens.llm.licenses import scan_licenses
+from tests.builders import plan_of
 from tests.llm.corpus import frame, odd_rows, prose, records, with_clashing_columns
 
 BSD = """/* Copyright (c) 2020 Someone. All rights reserved.
@@ -66,6 +67,11 @@ def test_notices_are_recognised_by_their_sequence_of_sentences(spark):
     assert found[4]["sentence_ids"] == ["GPL-2.0", "LATER-VERSION", "NO-WARRANTY", "GPL"]
 
 
+def test_the_scan_needs_neither_python_nor_a_shuffle(spark):
+    plan = plan_of(scan_licenses(spark.range(9).selectExpr("id AS doc_id", "string(id) AS text")))
+    assert not any(step in plan for step in ("Python", "Arrow", "Exchange"))
+
+
 def test_odd_rows_have_no_licence(spark):
     found = records(scan_licenses(with_clashing_columns(frame(spark, odd_rows()))))
     assert Counter(row["doc_id"] for row in found) == Counter(row[0] for row in odd_rows())
