@@ -15,6 +15,7 @@ from remitlens.jobs.delivery import Delivery, Verdict
 from remitlens.operators.frames import local_frame
 from remitlens.sources.delivery import DeliveredFile
 from remitlens.sources.facts import FactTable, Journal
+from remitlens.sources.filesystem import Location
 
 LOADING, LOADED, REFUSED, UNDONE = "loading", "loaded", "refused", "undone"
 HIDDEN = "its name starts with _ or . and can't be read; rename it"
@@ -29,6 +30,7 @@ FILES = Journal(
         "file_name": "string",
         "size": "bigint",
         "modified": "bigint",
+        "in_parts": "boolean",
         "fingerprint": "bigint",
         "status": "string",
         "valid_count": "bigint",
@@ -101,8 +103,10 @@ def sort_out(
     """
     known = {}
     if facts and facts.exists:
-        recorded = about(entries(facts, as_of), map(asdict, files)).collect()
-        known = {entry.path: entry for entry in recorded if entry.status != REFUSED}
+        recorded = entries(facts, as_of).where(F.col("status") != REFUSED)
+        known = {entry.path: entry for entry in about(recorded, map(asdict, files)).collect()}
+        if any(file.in_parts or "/" in file.file_name for file in files):
+            _require_same_reading(recorded, folder, in_parts)
     same_size = [
         file for file in files if file.path in known and known[file.path].size == file.size
     ]
@@ -130,3 +134,14 @@ def sort_out(
     for name, reason in intake.skipped.items():
         _log.warning("Skipped %s in %s: %s", name, folder, reason)
     return intake
+
+
+def _require_same_reading(recorded: DataFrame, folder: str, in_parts: bool) -> None:
+    """Subfolders that were loaded as whole files would look new as single parts, and vice versa."""
+    root, path = f"{Location(recorded.sparkSession, folder)}/", F.col("path")
+    is_in_subfolder = F.substr(path, F.lit(len(root) + 1)).contains("/")
+    other_way = is_in_subfolder if in_parts else F.col("in_parts")
+    if entry := recorded.where(
+        path.startswith(root) & other_way & (F.col("status") != UNDONE)
+    ).first():
+        raise DataCheckError(f"{entry.path} was loaded with in_parts={not in_parts}")

@@ -38,6 +38,7 @@ class DeliveredFile:
     size: int
     modified: int
     is_hidden: bool
+    in_parts: bool
 
 
 def list_files(spark: SparkSession, folder: str, in_parts: bool = False) -> list[DeliveredFile]:
@@ -126,7 +127,9 @@ def _as_files(root: str, found: list[FileStatus], in_parts: bool) -> list[Delive
         file_id = int.from_bytes(blake2b(f"{root}/{name}".encode()).digest()[:8], signed=True)
         is_hidden = any(re.search("(^|/)[._]", path) for path in paths)
         files.append(
-            DeliveredFile(name, f"{root}/{name}", file_id, sum(sizes), max(times), is_hidden)
+            DeliveredFile(
+                name, f"{root}/{name}", file_id, sum(sizes), max(times), is_hidden, paths != (name,)
+            )
         )
     return sorted(files)
 

@@ -137,9 +137,11 @@ def test_a_loaded_file_may_be_touched_but_not_changed(warehouse, tmp_path):
     assert payers(warehouse) == "A"
 
 
-def test_a_late_part_is_reported(warehouse, tmp_path):
+def test_a_late_part_and_a_forgotten_option_are_reported(warehouse, tmp_path):
     deliver(tmp_path / "in" / "big.csv", "part-1", line("A"))
     by_chunk(warehouse, tmp_path / "in", in_parts=True)
+    with pytest.raises(DataCheckError, match="in_parts=True"):
+        by_line(warehouse, tmp_path / "in")
     (tmp_path / "in" / "big.csv" / "part-2").write_text(line("B"))
     with pytest.raises(DataCheckError, match="big.csv"):
         by_chunk(warehouse, tmp_path / "in", in_parts=True)
