@@ -22,12 +22,5 @@ def new_rows(winners: DataFrame) -> DataFrame:
 
 
 def old_rows(payments: DataFrame, winners: DataFrame) -> DataFrame:
-    """The payments that winning changes replace or delete."""
+    """The rows about the payments that winning changes replace or delete."""
     return payments.join(as_lookup(winners.select("transaction_id")), "transaction_id", "left_semi")
-
-
-def corrected(payments: DataFrame, winners: DataFrame) -> DataFrame:
-    """The payments after the winning changes. An untouched row keeps any `change_id` it had."""
-    changed_ids = as_lookup(winners.select("transaction_id"))
-    untouched = payments.join(changed_ids, "transaction_id", "left_anti")
-    return untouched.unionByName(new_rows(winners), allowMissingColumns=True)

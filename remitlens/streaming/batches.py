@@ -57,19 +57,24 @@ def for_each_batch(
 ) -> StreamingQuery:
     """Start a stream whose checkpoint lies in `table`'s folder, so that the two stay together."""
     checkpoint = table.folder.root / "_checkpoint"
-    kept_versions = max(int(table.spark.conf.get(KEPT_VERSIONS_SETTING, "100")), 1)
 
     def run(batch: DataFrame, batch_id: int) -> None:
         stream_id = json.loads((checkpoint / "metadata").read_text())["id"]
         with scratch.scope():
             handle(batch, Position(stream_id, batch_id))
-        if (batch_id + 1) % kept_versions == 0:
-            table.folder.expire(kept_versions)
+        free_old_writes(table, batch_id)
 
     writer = stream.writeStream.option("checkpointLocation", str(checkpoint)).foreachBatch(run)
     return with_trigger(writer, every).start()
 
 
+def free_old_writes(table: ParquetTable, batch_id: int) -> None:
+    """Now and then, remove what this stream wrote to a table and has long since superseded."""
+    kept_versions = max(int(table.spark.conf.get(KEPT_VERSIONS_SETTING, "100")), 1)
+    if (batch_id + 1) % kept_versions == 0:
+        table.folder.expire(kept_versions)
+
+
 def add_once(table: AdditiveTable, change: DataFrame, position: Position) -> None:
     """Add a batch's partial results, unless the table already has them."""
     if position.is_new_to(table):

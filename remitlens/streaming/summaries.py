@@ -15,7 +15,7 @@ from remitlens.plans import account_days
 from remitlens.plans.cohorts import DATE, high_frequency_risk
 from remitlens.schema import AMOUNT, TIME
 from remitlens.sources.tables import AdditiveTable, StoredTable
-from remitlens.streaming.batches import Position, add_once, for_each_batch
+from remitlens.streaming.batches import Position, add_once, for_each_batch, free_old_writes
 
 
 class DailyRiskTable(StoredTable):
@@ -80,6 +80,7 @@ def maintain_daily_risk(
             dates = summary.partitions_of(days)
             compared = high_frequency_risk(summary.read(dates), tiles, per=DATE)
             risk.replace(compared, dates, **position.properties)
+            free_old_writes(risk, position.batch_id)
 
     return for_each_batch(payments, summary, update, every)
 
