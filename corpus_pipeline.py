@@ -2,6 +2,9 @@
 
 Every stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the folder of input tables. Its result
 is written as Parquet and read again by the next stage, so a lost executor costs one stage's task.
+
+Stages read long texts whole, and turn an empty table into an empty table. All but the last return
+the columns that they are given, including extra ones of any name.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,7 +31,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold a window of a `benchmark` item. Null and empty texts stay."""
+    """Drop documents that hold a window of a `benchmark` item.
+
+    Null and empty texts stay. Repeated rows share a verdict, and a null id is like any other.
+    """
     benchmark = read_table(spark, sf_dir, "benchmark")
     return decontamination.drop_contaminated(
         docs, benchmark, window_words=queries.BENCHMARK_WINDOW_WORDS
@@ -38,7 +44,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop or repeat documents until each source has its weight. Copies keep their `doc_id`.
 
-    Null is the last source. Texts without words aren't taken.
+    Null is the last source. Texts without words aren't taken. Repeated rows each count.
     """
     weights = mixing.repeating_weights(docs, queries.SOURCE_WEIGHTS)
     return mixing.mix(docs, weights, **queries.MIX)
@@ -53,7 +59,6 @@ def pack_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return queries.shard_report(docs, *passed_on)
 
 
-# All but the last return the columns they are given, extra ones too. No rows in gives no rows out.
 STAGES = [
     ("quality_rules", drop_low_quality),
     ("near_dedup", drop_near_duplicates),

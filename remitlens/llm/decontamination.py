@@ -49,6 +49,7 @@ def find_overlaps(
 
     Null and empty texts have no words and match nothing. Items that share an id count as one, and a
     null item id reads as empty text. Repeated documents and null ids are reported like any others.
+    Long texts are read whole, other columns are ignored, and an empty table gives no rows.
     """
     if window_words < 1 or not 0 < min_containment <= 1:
         raise ValueError("window_words must be positive, and min_containment in (0, 1].")

@@ -114,7 +114,7 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     Only the text is looked at. A text that is null or has no letter is `und` with a score of 0, and
     so is every text if the model was trained on nothing. A tie goes to the language that sorts
-    first.
+    first. Long texts are read whole, other columns are ignored, and an empty table gives no rows.
     """
     shared = broadcast(docs.sparkSession, model)
 

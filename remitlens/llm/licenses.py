@@ -34,6 +34,7 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     most restrictive kind among them, `unknown` if one is of no known kind, and `none` without any.
 
     A null or empty text has no licence. Repeated rows and null ids are reported like any others.
+    Long texts are read whole, other columns are ignored, and an empty table gives no rows.
     """
     text = documents.whole_text()
     legal_text = F.when(_sounds_legal(text), text).otherwise("")

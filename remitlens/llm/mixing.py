@@ -55,7 +55,8 @@ def plan_mix(
     partitioning.
 
     Null is a source like any other. A source without a positive weight and a text without words
-    aren't taken. Repeated rows and null ids each count as a document.
+    aren't taken. Repeated rows and null ids each count as a document. Long texts are read whole,
+    other columns are ignored, and an empty table gives no rows.
     """
     if budget_share < 0 or max_copies < 1 or fan_in < 2:
         raise ValueError("budget_share must be at least 0, max_copies 1 and fan_in 2.")

@@ -45,7 +45,8 @@ def assess(
     source with under `min_group_texts` texts is judged against its whole language, or if that is
     too small against the corpus. Null is a language or source like any other, and a null text is
     empty. `doc_id`, `text_hash`, `lang` and `source` identify the row; the id may be null or
-    repeated.
+    repeated. Long texts are read whole, other columns are ignored, and an empty table gives no
+    rows.
     """
     counts = text_statistics.counts(documents.whole_text())
     counted = docs.select("doc_id", documents.text_hash(), "lang", "source", counts)

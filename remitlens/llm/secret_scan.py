@@ -107,6 +107,7 @@ def scan_secrets(
     `redacted_text` is null where nothing was found.
 
     A null text or path reads as empty. Repeated rows and null ids are reported like any others.
+    Long texts are read whole, other columns are ignored, and an empty table gives no rows.
     """
     shared = broadcast(docs.sparkSession, model)
 

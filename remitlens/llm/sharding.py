@@ -39,7 +39,8 @@ def assign_shards(
 
     A null text has no bytes, and nulls in `group_by` form one group. Groups of equal size are taken
     in the order of their hashes, so reruns agree. Repeated rows and null ids get a slot each. Input
-    columns named `size`, `shard` or `slot` are replaced.
+    columns named `size`, `shard` or `slot` are replaced. All others are passed on. Long texts count
+    in full, and an empty table gives no rows.
     """
     if (capacity is None) == (shard_count is None) or (capacity or shard_count or 0) < 1:
         raise ValueError("Give either a positive capacity or a positive shard_count.")

@@ -72,7 +72,8 @@ def near_duplicates(
     `is_representative`, which marks the row that has it, and that row's repeats.
 
     Null and empty texts have fingerprint 0 and link like any others. Null ids come last, so
-    `component_id` is null only in a group without ids. The text hash breaks a tie between ids.
+    `component_id` is null only in a group without ids. The text hash breaks a tie between ids. Long
+    texts are read whole, other columns are ignored, and an empty table gives no rows.
     """
     prints = scratch.materialize(fingerprints(docs, shingle_words))
     precedence = F.struct(F.isnull("doc_id").alias("lacks_id"), *IDENTITY)

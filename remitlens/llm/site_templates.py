@@ -40,7 +40,8 @@ def extract_text(
 
     Null or empty HTML gives an empty text, and broken HTML is read as far as it goes. A page
     without a host in its URL has no template. Identical pages count once, and each row still gets
-    its text.
+    its text. Long pages are read whole, other columns are ignored, and an empty table gives no
+    rows.
     """
     site = F.xxhash64(host_of(F.col("url"))).alias("site")
     keyed = pages.select(F.col("page_id").cast("bigint"), "url", "html", site)

@@ -45,6 +45,24 @@ def test_each_stage_takes_effect(spark, tmp_path):
     assert len({(row["shard"], row["text"]) for row in found}) == len(copies)
 
 
+@pytest.mark.parametrize(
+    "name, row_count",
+    [("quality_rules", 9), ("near_dedup", 11), ("decontamination", 15), ("sharding", 15)],
+)
+def test_a_stage_alone_takes_odd_rows(spark, empty_folder, name, row_count):
+    docs = with_clashing_columns(frame(spark, odd_rows()))
+    assert len(records(dict(corpus_pipeline.STAGES)[name](spark, docs, empty_folder))) == row_count
+
+
+def test_mixing_alone_takes_each_odd_row_with_words_once_or_twice(spark, empty_folder):
+    docs = with_clashing_columns(frame(spark, odd_rows()))
+    copies = Counter(
+        row[:4] for row in corpus_pipeline.mix_sources(spark, docs, empty_folder).collect()
+    )
+    given = Counter(row for row in odd_rows() if (row[1] or "").split())
+    assert given <= copies <= given + given
+
+
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
 def test_stages_pass_an_empty_table_on(spark, empty_folder, name, stage):
     docs = spark.read.parquet(f"{empty_folder}/documents.parquet")

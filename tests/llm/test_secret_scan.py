@@ -68,6 +68,10 @@ def test_odd_rows_are_clean_and_the_end_of_a_long_text_is_scanned(spark, model):
     assert [row["doc_id"] for row in found if row["findings"] or row["redacted_text"]] == [1]
 
 
+def test_an_empty_table_has_no_findings(spark, model):
+    assert records(secret_scan.scan_secrets(frame(spark, []), model)) == []
+
+
 def test_kinds_of_candidate_do_not_overlap():
     body = "QUJD" * 16 + "\n" + "REVG" * 4
     text = f"-----BEGIN RSA PRIVATE KEY-----\n{body}\n-----END "
