@@ -69,9 +69,8 @@ def with_decision(
     joined = docs.withColumn(key, _row_key(keys)).join(saved.rows, key, "left")
 
     def numbered(part: DataFrame, repeat: Column) -> DataFrame:
-        return part.withColumn(
-            name, F.col(name).withField("repeat", repeat.cast("bigint"))
-        ).drop(key)
+        decision = F.col(name).withField("repeat", repeat.cast("bigint"))
+        return part.withColumn(name, decision).drop(key)
 
     if saved.figures["most"] <= 1:
         return numbered(joined, F.lit(0))
@@ -86,6 +85,7 @@ def with_decision(
     crowded = joined.where(rows > limit).select(key, content, serial, F.struct("*"))
     crowded = scratch.materialize(crowded.toDF("key", "content", "serial", "row"))
     ranked = with_rank(crowded, ["key"], ["content", "serial"], "rank")
+    # The rank travels in the place of the key, the one name that is known to be free.
     restored = ranked.select(F.inline(F.array(F.col("row").withField(key, F.col("rank")))))
     others = numbered(joined.where(rows <= limit), in_one_task)
     return others.union(numbered(restored, F.col(key) - 1))

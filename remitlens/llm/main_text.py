@@ -43,8 +43,8 @@ def main_text(page: Page, recurring: Container[int], site_wide: Container[int])
     on_many = _runs_of(element for element in counted if element.digest in recurring)
     on_all = _runs_of(element for element in counted if element.digest in site_wide)
     content = set(range(len(page.runs))) - _furniture(page)
-    if content <= on_all:
-        # The host's pages are copies of one article.
+    if content <= on_all or (on_all and on_all & _tagged(page, "h1") & _tagged(page, "article")):
+        # The host's pages are copies or versions of one article.
         on_all = set()
     content -= on_all
     scope, article = _article(page, content, on_many)
@@ -96,9 +96,8 @@ def _furniture(page: Page) -> set[int]:
         link_share = linked(element) / characters(element)
         if count < _MENU_LINKS:
             return element.tag == "div" and link_share == 1
-        return link_share >= _MENU_LINK_SHARE and not (
-            element.tag == "p" and element.start in marked
-        )
+        is_article_paragraph = element.tag == "p" and element.start in marked
+        return link_share >= _MENU_LINK_SHARE and not is_article_paragraph
 
     def is_named_so(element: Element) -> bool:
         words = _naming_words(element.attributes) if element.attributes else set()
@@ -128,7 +127,7 @@ def _naming_words(attributes: str) -> set[str]:
         name = name.lower()
         if name in ("class", "id", "role"):
             words.update(word.lower() for word in _NAME_WORD.findall(value) if word != "hidden")
-        elif name == "hidden" or name == "style" and _INVISIBLE.search(value):
+        elif name == "hidden" or (name == "style" and _INVISIBLE.search(value)):
             words.add("hidden")
     return words
 

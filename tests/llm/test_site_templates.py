@@ -94,6 +94,8 @@ def test_only_counting_reveals_an_unmarked_template(spark, max_broadcast_subtree
         (30 + n, "http://copies.example", f"<!--{n}--><article>Same</article>") for n in range(4)
     ]
     expected += [(30 + n, "Same") for n in range(4)]
+    rows += [(35 + n, "//edits.example", f"<article><h1>T</h1><p>Same<p>{n}") for n in range(4)]
+    expected += [(35 + n, f"T\nSame\n{n}") for n in range(4)]
     rows += [(40, "http://one.example", None), (41, "", ""), (42, "x", "<p>word " * 30_000)]
     expected += [(40, ""), (41, ""), (42, "\n".join(["word"] * 30_000))]
 
