@@ -7,7 +7,7 @@ from unittest.mock import patch
 import pytest
 from pyspark.sql import functions as F
 
-from remitlens.errors import DataCheckError
+from remitlens.errors import DataCheckError, TableStateError
 from remitlens.jobs import ledger, load
 from remitlens.jobs.database_load import files_to_database
 from remitlens.jobs.delivery import Delivery
@@ -200,6 +200,10 @@ def test_a_database_load_keeps_committed_chunks_and_resumes_after_them(spark, tm
     assert rows_of(chunks.where("status = 'refused'"), "chunk_no") == [(3,)]
     assert len(inserts) == 4
 
+    with pytest.raises(TableStateError, match="another payment as id 1"):
+        files_to_database(deliver(tmp_path, "0.csv", line("earlier")), table, chunk_size=2)
+    assert table.highest_id() == 5
+
 
 def test_a_resumed_load_appends_only_the_missing_copies_and_only_once(spark, warehouse):
     texts = [line(), line("C"), line(), line(amount="x"), line()]
