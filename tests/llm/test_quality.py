@@ -5,8 +5,9 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from remitlens.llm import quality, robust
+from remitlens.llm import quality, robust, text_statistics
 from tests.llm.corpus import frame, odd_rows, prose, records, with_clashing_columns
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
@@ -43,6 +44,12 @@ def test_counts_match_brute_force(spark):
     )
 
 
+def test_a_million_words_are_counted_in_linear_time(spark):
+    text = F.expr("concat(array_join(sequence(id, 999999), ' '), ' 0 1 2 3 4 5')")
+    counted = spark.range(1).select(text_statistics.counts(text)).first()
+    assert (counted.n_words, counted.n_repeat_words) == (1_000_006, 12)
+
+
 def test_junk_is_judged_against_its_own_source(spark):
     # Deliberately corrupted prose, made up for this test.
     junk = [
