@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from remitlens.functions.arithmetic import or_zero, whole_quotient
+from remitlens.operators.joins import as_lookup, broadcast_if_small
 from remitlens.operators.ranking import with_rank
 from remitlens.operators.skew import task_limit
 from remitlens.sources import scratch
@@ -49,24 +50,27 @@ def unused_name(docs: DataFrame, stem: str) -> str:
 def without(docs: DataFrame, rejected: DataFrame, keys: Sequence[str] = IDENTITY) -> DataFrame:
     """The rows of `docs` that no row of `rejected` matches in `keys`; null matches null."""
     key = unused_name(docs, "row_key")
-    gone = scratch.materialize(rejected.select(F.struct(*keys).alias(key)))
+    gone = as_lookup(rejected.select(F.struct(*keys).alias(key)))
     return docs.withColumn(key, _row_key(keys)).join(gone, key, "left_anti").drop(key)
 
 
 def with_decision(
-    docs: DataFrame, decisions: DataFrame, name: str, keys: Sequence[str] = IDENTITY
+    docs: DataFrame, decisions: DataFrame, name: str, keys: Sequence[str], few: bool = False
 ) -> DataFrame:
     """Add each row's decision as the struct `name`, which is null where there is none.
 
     `decisions` has one row for each value of `keys`, and in `rows` the number of documents that
-    share it. The struct's field `repeat` numbers those documents from 0.
+    share it. The struct's field `repeat` numbers those documents from 0. If decisions are `few`,
+    they are measured and broadcast if small, which spares the texts a shuffle.
     """
     key = unused_name(docs, "row_key")
     fields = F.struct(*decisions.drop(*keys).columns)
     keyed = decisions.select(F.struct(*keys).alias(key), fields.alias(name))
     rows = F.coalesce(F.col(name)["rows"], F.lit(1))
     saved = scratch.save(keyed, most=or_zero(F.max(rows)), total=or_zero(F.sum(rows)))
-    joined = docs.withColumn(key, _row_key(keys)).join(saved.rows, key, "left")
+    # With the stored type the join needs no cast, so the window below reuses its partitioning.
+    with_key = docs.withColumn(key, _row_key(keys).cast(saved.rows.schema[key].dataType))
+    joined = with_key.join(broadcast_if_small(saved) if few else saved.rows, key, "left")
 
     def numbered(part: DataFrame, repeat: Column) -> DataFrame:
         decision = F.col(name).withField("repeat", repeat.cast("bigint"))
@@ -94,7 +98,7 @@ def with_decision(
 def take_copies(docs: DataFrame, shares: DataFrame, keys: Sequence[str] = IDENTITY) -> DataFrame:
     """Drop or repeat documents, so that the `rows` of each value of `keys` become `copies`."""
     name = unused_name(docs, "decision")
-    decided = with_decision(docs, shares.where("copies != rows"), name, keys)
+    decided = with_decision(docs, shares.where("copies != rows"), name, keys, few=True)
     rows, copies, repeat = (F.col(name)[field] for field in ("rows", "copies", "repeat"))
     own_copies = F.coalesce(whole_quotient(copies + rows - 1 - repeat, rows), F.lit(1))
     each_copy = F.explode(F.array_repeat(F.lit(0), own_copies.cast("int")))
