@@ -1,11 +1,7 @@
 """Ready-made `(spark, data_dir)` versions of the corpus operators, with the standard settings."""
 
 import os
-import zlib
-from collections.abc import Iterable, Iterator
-from itertools import pairwise
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -133,8 +129,9 @@ def stored_tokens(
     folder = str(scratch.new_folder(spark))
     encoder = TokenEncoder(path, END_ID, word_level=True)
     token_files.write_tokens(read_table(spark, data_dir), folder, encoder)
-    schema = "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint"
-    return token_files.read_tokens(spark, folder).mapInArrow(_id_checksums, schema)
+    n_tokens = F.expr("length(ids) div 4 AS n_tokens")
+    stored = token_files.read_tokens(spark, folder, packed=True)
+    return stored.select("doc_id", "start", n_tokens, F.crc32("ids").alias("ids_crc32"))
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,13 +151,3 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     found = simhash.near_duplicates(read_table(spark, data_dir), **NEAR_DUPLICATES)
     fingerprint = F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint")
     return found.select("doc_id", fingerprint, "component_id")
-
-
-def _id_checksums(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        ids, bounds = batch["ids"].values.to_numpy().astype("<u4"), batch["ids"].offsets.to_pylist()
-        figures = {
-            "n_tokens": [stop - start for start, stop in pairwise(bounds)],
-            "ids_crc32": [zlib.crc32(ids[start:stop]) for start, stop in pairwise(bounds)],
-        }
-        yield pa.record_batch({"doc_id": batch["doc_id"], "start": batch["start"]} | figures)

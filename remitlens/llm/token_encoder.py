@@ -9,7 +9,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 # About 100 MB in each Python worker.
-_MAX_CACHED_WORDS = 680_000
+_MAX_CACHED_WORDS, _MAX_CACHED_WORD_BYTES = 680_000, 32
 _PROBE = "The quick, QUICK  foxes'll\tjump.\n\nÉtés 12.5%, don't e.g., naïve_x 中文 end.".encode()
 
 
@@ -70,7 +70,7 @@ class _WordIds(dict):
         else:
             # Normalizing and splitting would leave lower-case ASCII letters as they are.
             ids = _packed([token.id for token in self._model.tokenize(word.decode())], self._code)
-        if len(self) < _MAX_CACHED_WORDS:
+        if len(self) < _MAX_CACHED_WORDS and len(word) <= _MAX_CACHED_WORD_BYTES:
             self[word] = ids
         return ids
 

@@ -6,6 +6,7 @@ stream of ids. The output takes effect only when all of it is written.
 """
 
 from collections.abc import Iterable, Iterator
+from functools import partial
 from uuid import uuid4
 
 import numpy as np
@@ -40,7 +41,8 @@ def write_tokens(
     `folder` must be on a shared file system that it supports.
 
     A null or empty text is the end id alone. Null ids come first, rows that share an id are ordered
-    by the hash of their text, and repeated rows are written again.
+    by the hash of their text, and repeated rows are written again. Long texts are encoded whole,
+    other columns are ignored, and an empty table gives a manifest without files.
     """
     spark = docs.sparkSession
     texts = docs.select(F.col("doc_id").cast("bigint"), "text")
@@ -68,9 +70,10 @@ def write_tokens(
     return publish(spark, folder, write)
 
 
-def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
+def read_tokens(spark: SparkSession, folder: str, packed: bool = False) -> DataFrame:
     """One row per written document: `doc_id`, its `ids`, and as `start` the number before them.
 
+    `ids` is an array, or with `packed` their bytes as little-endian unsigned 32-bit integers.
     Raises TableStateError if a file of the manifest is missing.
     """
     path = literal_path(published_path(spark, folder))
@@ -80,8 +83,10 @@ def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
     files = reader.format("binaryFile").load(path).select(name, "content")
     if missing := manifest.select("file").subtract(files.select("file")).first():
         raise TableStateError(f"{folder} lacks the token file {missing.file}")
-    schema = "file string, doc_id bigint, offset bigint, ids array<int>"
-    stored = files.mapInArrow(_stored_documents, schema).join(manifest, "file")
+    schema = "file string, doc_id bigint, offset bigint, ids " + (
+        "binary" if packed else "array<int>"
+    )
+    stored = files.mapInArrow(partial(_stored_documents, packed), schema).join(manifest, "file")
     return stored.select("doc_id", (F.col("file_start") + F.col("offset")).alias("start"), "ids")
 
 
@@ -112,19 +117,28 @@ def _write_whole(folder_uri: str, name: str, parts: Iterable[bytes]) -> None:
     system.move(draft, f"{folder}/{name}")
 
 
-def _stored_documents(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _stored_documents(packed: bool, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for name, content in zip(batch["file"], batch["content"]):
             file = TokenFile(memoryview(content.as_buffer()))
             for start in range(0, len(file), _DOCUMENTS_AT_ONCE):
                 stop = min(start + _DOCUMENTS_AT_ONCE, len(file))
                 bounds = file.boundaries.select(start, stop + 1).astype(np.int64)
-                ids = file.ids[bounds[0] : bounds[-1]].astype(np.int32)
                 yield pa.record_batch(
                     {
                         "file": pa.repeat(name, stop - start),
                         "doc_id": pa.array(file.doc_ids(start, stop), pa.int64()),
                         "offset": bounds[:-1],
-                        "ids": pa.ListArray.from_arrays(bounds - bounds[0], ids),
+                        "ids": _id_column(file.ids, bounds, packed),
                     }
                 )
+
+
+def _id_column(all_ids: np.ndarray, bounds: np.ndarray, packed: bool) -> pa.Array:
+    ids, starts = all_ids[
+        bounds[0] : bounds[-1]
+    ].astype("<i4"), (bounds - bounds[0]).astype(np.int32)
+    if not packed:
+        return pa.ListArray.from_arrays(starts, ids)
+    buffers = [None, pa.py_buffer(starts * ids.itemsize), pa.py_buffer(ids)]
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)

@@ -1,5 +1,6 @@
 import math
 import os
+import zlib
 from collections import Counter
 from itertools import accumulate
 
@@ -10,7 +11,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from remitlens.errors import TableStateError
-from remitlens.llm import elias_fano, token_files
+from remitlens.llm import elias_fano, queries, token_files
 from remitlens.llm.token_encoder import TokenEncoder
 from remitlens.llm.token_format import TokenFile
 from tests.llm.corpus import frame, odd_rows, prose, records, with_clashing_columns
@@ -51,6 +52,17 @@ def test_remembered_words_give_the_ids_of_the_whole_text(word_level, text):
     assert ids.tolist() == [*tokenizer.encode(text, add_special_tokens=False).ids, 2]
 
 
+def test_the_query_digests_what_the_files_hold(spark, tmp_path, word_level):
+    rows = [(3, prose(3)), (1, None), (2, "É 😀")]
+    frame(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    expected, start = [], 0
+    for doc_id, text in sorted(rows):
+        ids = [*word_level[1].encode(text or "", add_special_tokens=False).ids, 2]
+        expected.append((doc_id, start, len(ids), zlib.crc32(np.array(ids, "<u4"))))
+        start += len(ids)
+    assert sorted(map(tuple, queries.stored_tokens(spark, str(tmp_path)).collect())) == expected
+
+
 def test_a_tokenizer_that_keeps_spaces_is_not_word_level():
     with pytest.raises(ValueError):
         TokenEncoder(vocabulary("byte_bpe_50k.json"), 2, word_level=True)
