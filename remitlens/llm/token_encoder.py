@@ -1,15 +1,22 @@
 """Texts to packed token ids, with a vocabulary file of the `tokenizers` library."""
 
+import re
+import string
 import struct
-from collections.abc import Callable
 from functools import cached_property
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
+from remitlens.llm.batches import offsets
+
 # About 100 MB in each Python worker.
 _MAX_CACHED_WORDS, _MAX_CACHED_WORD_BYTES = 680_000, 32
+# Latin, Greek and Cyrillic end here. Normalization never joins two of their letters.
+_ALPHABETS_END = 0x530
 _PROBE = "The quick, QUICK  foxes'll\tjump.\n\nÉtés 12.5%, don't e.g., naïve_x 中文 end.".encode()
 
 
@@ -29,17 +36,17 @@ class TokenEncoder:
         self._end = _packed([end_id], self._code)
         self.id_type = np.dtype(f"<{self._code}")
         words = _WordIds(tokenizer, self._code)
-        if word_level and words.by_word(_PROBE) != words.whole(_PROBE):
+        if word_level and words.by_word([_PROBE]) != [words.whole(_PROBE)]:
             raise ValueError(f"{path} doesn't encode each word on its own.")
 
-    def encode(self, text: bytes) -> bytes:
-        """The ids of a UTF-8 text and the end id, packed as `id_type`."""
-        return self._encode(text) + self._end
+    def encode(self, texts: list[bytes]) -> list[bytes]:
+        """The ids of each UTF-8 text and the end id, packed as `id_type`."""
+        encoded = self._words.by_word(texts) if self._word_level else map(self._words.whole, texts)
+        return [ids + self._end for ids in encoded]
 
     @cached_property
-    def _encode(self) -> Callable[[bytes], bytes]:
-        words = _WordIds(self._tokenizer(), self._code)
-        return words.by_word if self._word_level else words.whole
+    def _words(self) -> "_WordIds":
+        return _WordIds(self._tokenizer(), self._code)
 
     def _tokenizer(self) -> Tokenizer:
         tokenizer = Tokenizer.from_str(self._definition)
@@ -53,27 +60,80 @@ class _WordIds(dict):
 
     def __init__(self, tokenizer: Tokenizer, code: str):
         self._tokenizer, self._model, self._code = tokenizer, tokenizer.model, code
+        self._spellings = _letter_spellings(tokenizer)
+        self._letters = frozenset(map(chr, self._spellings))
+        added = tokenizer.get_added_tokens_decoder().values()
+        self._added = [token.content.encode().lower() for token in added]
 
     def whole(self, text: bytes) -> bytes:
         encoding = self._tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False)
         return _packed(encoding.ids, self._code)
 
-    def by_word(self, text: bytes) -> bytes:
-        return b"".join(map(self.__getitem__, text.split()))
+    def by_word(self, texts: list[bytes]) -> list[bytes]:
+        """Look up each distinct word once. A text that spells an added token is encoded whole."""
+        words, bounds = _words_and_marks(texts)
+        distinct = words.dictionary_encode()
+        known = [*map(self.__getitem__, distinct.dictionary.to_numpy(zero_copy_only=False))]
+        ids = pa.array(known, pa.large_binary()).take(distinct.indices)
+        by_text = pa.LargeListArray.from_arrays(bounds, ids)
+        joined = pc.binary_join(by_text, pa.scalar(b"", ids.type))
+        return [
+            self.whole(text) if any(map(text.lower().__contains__, self._added)) else own_ids
+            for text, own_ids in zip(texts, joined.to_pylist())
+        ]
 
     def __missing__(self, word: bytes) -> bytes:
-        stem = word.rstrip(b".,").lower()
-        if not stem.isalpha():
-            ids = self.whole(word)
-        elif stem != word:
-            ids = self[stem] + self[word[len(stem) :]]
+        if self._letters.issuperset(letters := word.decode(errors="replace")):
+            tokens = self._model.tokenize(letters.translate(self._spellings))
+            ids = _packed([token.id for token in tokens], self._code)
         else:
-            # Normalizing and splitting would leave lower-case ASCII letters as they are.
-            ids = _packed([token.id for token in self._model.tokenize(word.decode())], self._code)
+            ids = self.whole(word)
         if len(self) < _MAX_CACHED_WORDS and len(word) <= _MAX_CACHED_WORD_BYTES:
             self[word] = ids
         return ids
 
 
+def _words_and_marks(texts: list[bytes]) -> tuple[pa.Array, np.ndarray]:
+    """The words of all texts as one binary array, and the offsets of each text's words in it.
+
+    So that words repeat more often, capitals are lowered and marks after a letter start a new word.
+    """
+    joined = b" ".join([b"", *texts, b""])
+    content = np.frombuffer(joined, np.uint8).copy()
+    capitals = np.flatnonzero(_is_among(joined, string.ascii_uppercase))
+    # A following accent may combine with a small letter but not with its capital.
+    content[capitals[content[capitals + 1] < 128]] += ord("a") - ord("A")
+
+    in_word = ~_is_among(joined, string.whitespace)
+    after_letter = np.roll(_is_among(joined, string.ascii_letters), 1)
+    starts = in_word & ~np.roll(in_word, 1) | after_letter & _is_among(joined, string.punctuation)
+    edges = np.flatnonzero(np.append(starts[in_word], True))
+    buffers = [None, pa.py_buffer(edges), pa.py_buffer(content[in_word])]
+    words = pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, buffers)
+    return words, np.searchsorted(np.flatnonzero(starts), offsets([len(one) + 1 for one in texts]))
+
+
+def _is_among(content: bytes, characters: str) -> np.ndarray:
+    table = bytes(chr(byte) in characters for byte in range(256))
+    return np.frombuffer(content.translate(table), bool)
+
+
+def _letter_spellings(tokenizer: Tokenizer) -> dict[int, str]:
+    """What the model is given for each letter that doesn't split a word, by code point.
+
+    A word of such letters can skip normalizing and splitting, which cost more than the model.
+    """
+    spellings = {}
+    for letter in filter(str.isalpha, map(chr, range(_ALPHABETS_END))):
+        word = f"a{letter}a"
+        if tokenizer.normalizer is not None:
+            word = tokenizer.normalizer.normalize_str(word)
+        if tokenizer.pre_tokenizer is not None:
+            word = " ".join(part for part, _ in tokenizer.pre_tokenizer.pre_tokenize_str(word))
+        if spelled := re.fullmatch(r"a(\S+)a", word):
+            spellings[ord(letter)] = spelled[1]
+    return spellings
+
+
 def _packed(ids: list[int], code: str) -> bytes:
     return struct.pack(f"<{len(ids)}{code}", *ids)

@@ -95,10 +95,10 @@ def _file_loads(
 ) -> Iterator[tuple[list[int | None], list[bytes]]]:
     doc_ids, encoded, size = [], [], 0
     for piece in pieces(batches):
-        for doc_id, text in zip(piece["doc_id"].to_pylist(), utf8(piece["text"])):
+        for doc_id, ids in zip(piece["doc_id"].to_pylist(), encoder.encode(utf8(piece["text"]))):
             doc_ids.append(doc_id)
-            encoded.append(encoder.encode(text))
-            size += len(encoded[-1])
+            encoded.append(ids)
+            size += len(ids)
             if size >= file_bytes:
                 yield doc_ids, encoded
                 doc_ids, encoded, size = [], [], 0
@@ -135,9 +135,8 @@ def _stored_documents(packed: bool, batches: Iterable[pa.RecordBatch]) -> Iterat
 
 
 def _id_column(all_ids: np.ndarray, bounds: np.ndarray, packed: bool) -> pa.Array:
-    ids, starts = all_ids[
-        bounds[0] : bounds[-1]
-    ].astype("<i4"), (bounds - bounds[0]).astype(np.int32)
+    ids = all_ids[bounds[0] : bounds[-1]].astype("<i4")
+    starts = (bounds - bounds[0]).astype(np.int32)
     if not packed:
         return pa.ListArray.from_arrays(starts, ids)
     buffers = [None, pa.py_buffer(starts * ids.itemsize), pa.py_buffer(ids)]

@@ -1,5 +1,7 @@
 import math
 import os
+import random
+import string
 import zlib
 from collections import Counter
 from itertools import accumulate
@@ -48,10 +50,33 @@ def test_offsets_take_near_minimal_space_and_any_range_can_be_selected():
 @given(st.text("aJsTΣé1.,'̌ \n\x0b\x1c \x00") | st.text() | st.just("a <|endoftext|>b."))
 def test_remembered_words_give_the_ids_of_the_whole_text(word_level, text):
     encoder, tokenizer = word_level
-    ids = np.frombuffer(encoder.encode(text.encode()), encoder.id_type)
+    ids = np.frombuffer(encoder.encode([text.encode()])[0], encoder.id_type)
     assert ids.tolist() == [*tokenizer.encode(text, add_special_tokens=False).ids, 2]
 
 
+def test_every_letter_and_mark_gives_the_ids_of_the_whole_text(word_level):
+    encoder, tokenizer = word_level
+    dice = random.Random(0)
+    letters = [*filter(str.isalpha, map(chr, range(0x600)))]
+    words = [*letters, *("".join(dice.choices(letters, k=3)) for _ in range(20_000))]
+    text = " ".join(word + "".join(dice.choices(string.printable, k=2)) for word in words)
+    ids = np.frombuffer(encoder.encode([text.encode()])[0], encoder.id_type)
+    assert ids.tolist() == [*tokenizer.encode(text, add_special_tokens=False).ids, 2]
+
+
+TEXT_PARTS = ["<|endoftext|>", "<|StartOfText|>", "'S", "J\u030c", "ll", "é", *"a'.<1 \n"]
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.lists(st.lists(st.sampled_from(TEXT_PARTS)).map("".join)))
+def test_texts_of_one_batch_do_not_affect_each_other(word_level, texts):
+    encoder, tokenizer = word_level
+    found = encoder.encode([text.encode() for text in texts])
+    assert [np.frombuffer(ids, encoder.id_type).tolist() for ids in found] == [
+        [*tokenizer.encode(text, add_special_tokens=False).ids, 2] for text in texts
+    ]
+
+
 def test_the_query_digests_what_the_files_hold(spark, tmp_path, word_level):
     rows = [(3, prose(3)), (1, None), (2, "É 😀")]
     frame(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
