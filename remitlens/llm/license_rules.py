@@ -8,6 +8,7 @@ normalised text: lower-case words and version numbers, one space apart, with `li
 LEGAL_WORDS = (
     "licen[cs]|copyright|©|rights reserved|public domain|permission|redistribut|warrant"
     "|free software|creative commons|cc by|cc0|gpl|endorse|advertising material|later version"
+    "|(?:under|by) (?:the terms of )?(?:the |an? )?(?:mit|apache|[me]pl)|bsd"
 )
 
 _UNDER = (
@@ -63,7 +64,7 @@ SENTENCES: list[tuple[str, str]] = [
     ("BSL-1.0", f"boost software license(?:{_VERSION}1\\.0)?"),
     ("BSD-$1$2", "(?:bsd ([234]) clause|([234]) clause bsd)(?: license)?"),
     ("BSD", "bsd (?:style )?license"),
-    ("MIT", f"mit licensed?|(?:{_UNDER}|license )mit(?: license)?"),
+    ("MIT", f"mit licensed?|(?:{_UNDER}|license )(?<!by |by the )mit(?: license)?"),
     *((f"{name}-2.1", rf"{title}{_PUBLISHER}{_VERSION}2\.1") for name, title in _GNU.items()),
     *(
         (f"{name}-$1.0", rf"{title}{_PUBLISHER}{_VERSION}([123])(?:\.0)?")

@@ -53,6 +53,13 @@ CASES = [
         ["Public-Domain"],
         "public_domain",
     ),
+    ("Released under MIT.", ["MIT"], "permissive"),
+    ("Distributed under the terms of Apache-2.0.", ["Apache-2.0"], "permissive"),
+    ("Covered by the MPL 2.0.", ["MPL-2.0"], "copyleft"),
+    ("Available under BSD 3-Clause terms.", ["BSD-3-Clause"], "permissive"),
+    ("Install Apache 2 on the server.", [], "none"),
+    ("The book was published by MIT Press.", [], "none"),
+    ("Copyright 2020, published by the MIT Press.", [], "none"),
     ("Er kam mit der Apache. You need a driving licence and permission.", [], "none"),
     (f"{prose(2, 40_000)} MIT license", ["MIT"], "permissive"),
     ("license " * 10_000 + "copyright " * 30_000, [], "none"),
