@@ -7,11 +7,16 @@ Stages read long texts whole, and turn an empty table into an empty table. All b
 the columns that they are given, including extra ones of any name.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from remitlens.llm import decontamination, mixing, quality, queries, simhash
+from remitlens.llm import decontamination, mixing, quality, queries, sharding, simhash
 from remitlens.llm.documents import read_table
+from remitlens.session import build_session
 from remitlens.sources import scratch
+from remitlens.sources.filesystem import Location
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -79,3 +84,19 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             previous.remove()
         docs, previous = spark.read.parquet(f"{folder}/{name}"), folder
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Filter, deduplicate, decontaminate and mix a corpus, and write it as training shards."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--data", required=True, help="folder of documents and benchmark.parquet")
+    parser.add_argument("--output", required=True, help="new folder for the shard=N subfolders")
+    arguments = parser.parse_args(argv)
+    spark = SparkSession.getActiveSession() or build_session()
+    if Location(spark, arguments.output).exists():
+        parser.error(f"{arguments.output} already exists")
+    sharding.write_shards(run(spark, arguments.data), arguments.output)
+
+
+if __name__ == "__main__":
+    main()

@@ -45,6 +45,17 @@ def test_each_stage_takes_effect(spark, tmp_path):
     assert len({(row["shard"], row["text"]) for row in found}) == len(copies)
 
 
+def test_the_command_writes_shards_and_refuses_an_existing_folder(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[-1:])
+    rows, output = [(n, prose(n)) for n in range(30)], tmp_path / "shards"
+    arguments = ["--data", data_folder(spark, tmp_path, rows), "--output", str(output)]
+    corpus_pipeline.main(arguments)
+    with pytest.raises(SystemExit):
+        corpus_pipeline.main(arguments)
+    assert (output / "shard=0").is_dir()
+    assert sorted(spark.read.parquet(str(output)).select("doc_id", "text").collect()) == rows
+
+
 @pytest.mark.parametrize(
     "name, row_count",
     [("quality_rules", 9), ("near_dedup", 11), ("decontamination", 15), ("sharding", 15)],
