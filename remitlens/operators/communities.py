@@ -7,8 +7,9 @@ most of a graph into a single community.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from remitlens.operators.frames import sums, union_all
-from remitlens.operators.graphs import Adjacency, at_both_ends, reversed_edges
+from remitlens.operators.edge_blocks import EdgeBlocks
+from remitlens.operators.frames import sums
+from remitlens.operators.graphs import reversed_edges
 from remitlens.operators.joins import as_lookup
 from remitlens.sources import scratch
 
@@ -23,75 +24,63 @@ def communities(edges: DataFrame, tolerance: float = 1e-3) -> DataFrame:
 
     In each level, vertices move to their neighbours' communities, and the communities then become
     the vertices of the next level. Sweeps and levels go on while modularity rises by `tolerance`.
+    The edges are read more than once, so they should be materialized.
     """
-    graph = _merge_parallel(edges.unionByName(reversed_edges(edges)))
-    moved, gain = _move_vertices(graph, tolerance)
-    membership = moved
-    while gain > tolerance:
-        new_ends = {end: F.col(f"{end}_community") for end in ("src", "dst")}
-        graph = _merge_parallel(at_both_ends(graph, moved, ["community"]).withColumns(new_ends))
-        moved, gain = _move_vertices(graph, tolerance)
+    membership, coarser = _level(edges.unionByName(reversed_edges(edges)), tolerance)
+    while coarser is not None:
+        moved, coarser = _level(coarser, tolerance)
         regrouped = membership.toDF("vertex", "part").join(moved.toDF("part", "community"), "part")
         membership = scratch.materialize(regrouped.select("vertex", "community"))
     return membership
 
 
-def _merge_parallel(edges: DataFrame) -> DataFrame:
-    return scratch.materialize(edges.groupBy("src", "dst").agg(*sums("weight")))
+def _level(edges: DataFrame, tolerance: float) -> tuple[DataFrame, DataFrame | None]:
+    """Each vertex with its community, and the edges between those if they earn another level."""
+    with EdgeBlocks(edges) as graph:
+        moved, gain = _move_vertices(graph, tolerance)
+        if gain <= tolerance:
+            return moved, None
+        news = graph.announce(moved.withColumn("volume", F.lit(0.0)))
+        return moved, scratch.materialize(graph.between_communities(news))
 
 
-def _move_vertices(graph: DataFrame, tolerance: float) -> tuple[DataFrame, float]:
+def _move_vertices(graph: EdgeBlocks, tolerance: float) -> tuple[DataFrame, float]:
     """Start every vertex alone and let them move; return the best split and the modularity won."""
-    strengths = scratch.save(
-        graph.groupBy(F.col("src").alias("vertex")).agg(F.sum("weight").alias("strength")),
-        total=F.sum("strength"),
-    )
-    # An edge carries the strength of the vertex that it leads to, which weighs the offer it brings.
-    proper = graph.where(F.col("src") != F.col("dst"))
-    edges = proper.join(strengths.rows.toDF("dst", "strength"), "dst")
-    total = strengths.figures["total"] or 1
-    state = scratch.save(strengths.rows.withColumn("community", F.col("vertex")))
-    best, scores = state, []
-    with Adjacency(scratch.materialize(edges)) as adjacency:
-        while _is_rising(scores, tolerance):
-            # Choosing where to move also measures the split that the vertices move from.
-            chosen = _choose_communities(adjacency, state.rows, total, len(scores))
-            moved = scratch.save(
-                chosen, score=F.sum("own_gain"), restless=F.count_if("is_restless")
-            )
-            scores.append((moved.figures["score"] or 0) / total)
-            better, worse = (state, best) if scores[-1] == max(scores) else (best, state)
-            if worse is not better:
-                worse.folder.remove()
-            best, state = better, moved
-            if not moved.figures["restless"]:
-                break
-    return best.rows.select("vertex", "community"), max(scores) - scores[0]
+    # Communities go by small numbers in the order of their founders' ids, which pack far better.
+    numbered = graph.strengths.orderBy("vertex")
+    alone = scratch.save(numbered.withColumn("community", F.monotonically_increasing_id()))
+    best, state, scores = alone, alone, []
+    while _is_rising(scores, tolerance):
+        # Choosing where to move also measures the split that the vertices move from.
+        chosen = _choose_communities(graph, state.rows, len(scores))
+        moved = scratch.save(chosen, score=F.sum("own_gain"), restless=F.count_if("is_restless"))
+        scores.append((moved.figures["score"] or 0) / graph.total)
+        better, worse = (state, best) if scores[-1] == max(scores) else (best, state)
+        if worse is not alone:
+            worse.folder.remove()
+        best, state = better, moved
+        if not moved.figures["restless"]:
+            break
+    founders = alone.rows.select("community", F.col("vertex").alias("founder"))
+    split = best.rows.join(founders, "community").select("vertex", "founder")
+    return scratch.materialize(split.toDF("vertex", "community")), max(scores) - scores[0]
 
 
 def _is_rising(scores: list[float], tolerance: float) -> bool:
     return len(scores) <= _PATIENCE or max(scores) > max(scores[:-_PATIENCE]) + tolerance
 
 
-def _choose_communities(
-    adjacency: Adjacency, state: DataFrame, total: int, sweep: int
-) -> DataFrame:
+def _choose_communities(graph: EdgeBlocks, state: DataFrame, sweep: int) -> DataFrame:
     """Give each vertex the community, its own or a neighbour's, where it adds most modularity."""
-    volumes = state.groupBy("community").agg(F.sum("strength").alias("volume"))
-    members = state.select("vertex", "community", "strength").join(as_lookup(volumes), "community")
-    strength, volume, is_own = F.col("strength"), F.col("volume"), F.col("is_own")
-    offers = union_all(
-        adjacency.send(members.drop("strength")).withColumn("is_own", F.lit(False)),
-        members.withColumns({"weight": F.lit(0), "is_own": F.lit(True)}),
-    )
-    gain = F.col("weight") - strength / total * F.when(is_own, volume - strength).otherwise(volume)
-    option = F.struct(gain.alias("gain"), "is_own", "volume", "community")
-    weighed = (
-        offers.groupBy("vertex", "strength", "community", "volume")
-        .agg(*sums("weight"), F.bool_or(is_own).alias("is_own"))
-        .groupBy("vertex", "strength")
-        .agg(F.max(option).alias("best"), F.max(F.when(is_own, option)).alias("own"))
-    )
+    if sweep == 0:
+        members = state.withColumn("volume", F.col("strength"))
+    else:
+        volumes = state.groupBy("community").agg(F.sum("strength").alias("volume"))
+        members = state.join(as_lookup(volumes), "community")
+    news = graph.announce(members)
+    weighed = graph.best_offers(news)
+    if graph.hubs:
+        weighed = weighed.unionByName(_weigh(graph.hub_offers(news), graph.total))
     if sweep == 0:
         # While everyone is alone, only the lesser of two vertices may join the other.
         may_move = F.array("own.volume", "own.community") < F.array("best.volume", "best.community")
@@ -104,3 +93,16 @@ def _choose_communities(
         (~F.col("best.is_own")).alias("is_restless"),
         F.col("own.gain").alias("own_gain"),
     )
+
+
+def _weigh(offers: DataFrame, total: float) -> DataFrame:
+    """What `EdgeBlocks.best_offers` gives, for vertices whose offers come from many blocks."""
+    strength, volume, is_own = F.col("strength"), F.col("volume"), F.col("is_own")
+    gain = F.col("weight") - strength / total * F.when(is_own, volume - strength).otherwise(volume)
+    option = F.struct(gain.alias("gain"), "is_own", "volume", "community")
+    return (
+        offers.groupBy("vertex", "strength", "community", "volume", "is_own")
+        .agg(*sums("weight"))
+        .groupBy("vertex", "strength")
+        .agg(F.max(option).alias("best"), F.max(F.when(is_own, option)).alias("own"))
+    )

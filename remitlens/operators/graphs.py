@@ -5,7 +5,7 @@ A vertex is a bigint `vertex` that isn't negative, and an edge runs from `src` t
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from remitlens.operators.skew import hot_keys, task_limit
@@ -16,10 +16,14 @@ _COLLISION_BITS = 10
 
 def with_vertex_ids(keys: DataFrame) -> DataFrame:
     """Add `vertex` to distinct keys: unique, the same in every run, and in pseudo-random order."""
-    hashed = keys.withColumn("_hash", F.shiftrightunsigned(F.xxhash64("*"), _COLLISION_BITS + 1))
+    hashed = keys.withColumn("_hash", hashed_id(*keys.columns))
     collision_no = F.row_number().over(Window.partitionBy("_hash").orderBy(*keys.columns)) - 1
-    vertex = F.shiftleft("_hash", _COLLISION_BITS) + collision_no
-    return hashed.select(*keys.columns, vertex.alias("vertex"))
+    return hashed.select(*keys.columns, (F.col("_hash") + collision_no).alias("vertex"))
+
+
+def hashed_id(*key: str) -> Column:
+    """The `vertex` of a key, unless a lower key has the same hash."""
+    return F.shiftleft(F.shiftrightunsigned(F.xxhash64(*key), _COLLISION_BITS + 1), _COLLISION_BITS)
 
 
 def at_both_ends(edges: DataFrame, values: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -11,11 +11,11 @@ from remitlens.operators import reachability
 from remitlens.operators.centrality import page_rank
 from remitlens.operators.communities import communities
 from remitlens.operators.frames import one_row_each, sums
-from remitlens.operators.graphs import at_both_ends, with_vertex_ids
+from remitlens.operators.graphs import at_both_ends, hashed_id, with_vertex_ids
 from remitlens.operators.joins import as_lookup
 from remitlens.operators.triangles import directed_triangles
 from remitlens.schema import ACCOUNT, PAYEE, PAYER
-from remitlens.sources.scratch import materialize
+from remitlens.sources.scratch import materialize, save
 
 
 class PaymentGraph:
@@ -26,21 +26,25 @@ class PaymentGraph:
     """
 
     def __init__(self, payments: DataFrame, by: Sequence[str] = ()):
-        named = materialize(
-            payments.dropna(subset=[*PAYER, *PAYEE, *by])
-            .groupBy(*PAYER, *PAYEE, *by)
-            .agg(
+        known = payments.dropna(subset=[*PAYER, *PAYEE, *by])
+        ends = one_row_each(dict(zip(ACCOUNT, PAYER)), dict(zip(ACCOUNT, PAYEE)))
+        collides = F.col("vertex") != hashed_id(*ACCOUNT)
+        accounts = save(with_vertex_ids(known.select(ends).distinct()), odd=F.count_if(collides))
+        self.accounts = accounts.rows
+        # An id is computed where the payment lies; only those of colliding hashes are looked up.
+        for end, account in (("src", PAYER), ("dst", PAYEE)):
+            vertex = hashed_id(*account)
+            if accounts.figures["odd"]:
+                odd_ids = as_lookup(self.accounts.where(collides).toDF(*account, f"_{end}"))
+                known = known.join(odd_ids, list(account), "left")
+                vertex = F.coalesce(f"_{end}", vertex)
+            known = known.withColumn(end, vertex)
+        self.links = materialize(
+            known.groupBy("src", "dst", *by).agg(
                 F.count("*").alias("transaction_count"),
                 F.count_if(is_labelled()).alias("labelled_count"),
             )
         )
-        ends = one_row_each(dict(zip(ACCOUNT, PAYER)), dict(zip(ACCOUNT, PAYEE)))
-        self.accounts = materialize(with_vertex_ids(named.select(ends).distinct()))
-        self.links = materialize(
-            named.join(self.accounts.toDF(*PAYER, "src"), list(PAYER))
-            .join(self.accounts.toDF(*PAYEE, "dst"), list(PAYEE))
-            .drop(*PAYER, *PAYEE)
-        )
 
     def weighted_links(self) -> DataFrame:
         """The links, each with its number of payments as `weight`."""
