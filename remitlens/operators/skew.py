@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from remitlens.functions.arithmetic import ceil_quotient
+from remitlens.operators.frames import sums, union_all
 from remitlens.operators.joins import broadcast_if_small
 from remitlens.sources import scratch
 
 ROWS_PER_TASK_SETTING = "spark.remitlens.rowsPerTask"
 _ROWS_PER_TASK_DEFAULT = "1000000"
+_SAMPLES_PER_TASK = 200
 
 
 def task_limit(spark: SparkSession, total_rows: int) -> int:
@@ -32,3 +34,26 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], total_rows: int) -> DataFrame
     sizes = rows.groupBy(*keys).agg(ceil_quotient(F.count("*"), limit).alias("shards"))
     hot = scratch.save(sizes.where(F.col("shards") > 1))
     return broadcast_if_small(hot) if hot.row_count else None
+
+
+def sum_per_key(
+    rows: DataFrame, keys: Sequence[str], figures: Sequence[str], total_rows: int
+) -> DataFrame:
+    """Sum `figures` per key, where keys are nearly as many as rows, in tasks of bounded size.
+
+    A plain aggregate would hold all keys of a file split or a shuffle partition in memory. Here the
+    number of tasks follows `total_rows`, and only keys that would crowd a task are summed before
+    the shuffle. A sample finds those; the sums are exact whichever it finds. `rows` are read up to
+    three times.
+    """
+    limit = task_limit(rows.sparkSession, total_rows)
+    parts = [rows]
+    if total_rows > limit:
+        key_hash, share = F.xxhash64(*keys), min(1.0, _SAMPLES_PER_TASK / limit)
+        sampled = rows.sample(share, seed=0).groupBy(key_hash.alias("hash")).count()
+        # There are at most about two of these per task.
+        hot = [row.hash for row in sampled.where(F.col("count") > share * limit / 2).collect()]
+        parts = [rows.where(~key_hash.isin(hot)).repartition(total_rows // limit + 1, *keys)]
+        if hot:
+            parts.append(rows.where(key_hash.isin(hot)))
+    return union_all(*(part.groupBy(*keys).agg(*sums(*figures)) for part in parts))

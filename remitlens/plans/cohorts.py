@@ -17,14 +17,15 @@ from remitlens.defaults import CUTOFF, SAMPLE_SIZE, TILES
 from remitlens.functions.fields import is_labelled, is_self_payment
 from remitlens.functions.times import in_main_period, payment_date
 from remitlens.operators import selection
-from remitlens.operators.frames import in_report_order, one_row_each, sums
+from remitlens.operators.frames import in_report_order, named, one_row_each, sums
 from remitlens.operators.joins import as_lookup
 from remitlens.operators.ranking import GROUP_SIZE, RANK, top_tile_size, with_tile
 from remitlens.operators.selection import Ranking, sum_by_band
+from remitlens.operators.skew import sum_per_key
 from remitlens.plans import tallies
 from remitlens.plans.tallies import TALLIES
 from remitlens.schema import PAYEE, PAYER
-from remitlens.sources.scratch import materialize
+from remitlens.sources.scratch import materialize, save
 
 LARGE = "large"
 HIGH_FREQUENCY = "high_frequency"
@@ -181,21 +182,20 @@ def counterparty_fan_risk(
     payments: DataFrame, cutoff: date = CUTOFF, tiles: int = TILES
 ) -> DataFrame:
     """The label rate of each day's accounts with most payees, or payers, and of the rest."""
-    links = (
+    daily = dict(zip(tallies.DAILY_TALLIES, tallies.of_payment().values()))
+    known = (
         payments.where(in_main_period(cutoff))
         .dropna(subset=[*PAYER, *PAYEE])
-        .groupBy(payment_date(), *PAYER, *PAYEE)
-        .agg(*tallies.count_payments("daily_"))
+        .select(payment_date(), *PAYER, *PAYEE, *named(daily))
     )
+    links = save(sum_per_key(known, [*DATE, *PAYER, *PAYEE], [*daily], payments.count()))
     ends = one_row_each(
         {"direction": F.lit("fan_out"), "bank": "from_bank", "account": "from_account"},
         {"direction": F.lit("fan_in"), "bank": "to_bank", "account": "to_account"},
     )
-    fans = (
-        links.select(*DATE, *tallies.DAILY_TALLIES, ends)
-        .groupBy("direction", *DATE, "bank", "account")
-        .agg(F.count("*").alias("width"), *sums(*tallies.DAILY_TALLIES))
-    )
+    sides = links.rows.select(*DATE, *daily, F.lit(1).alias("width"), ends)
+    fan = ["direction", *DATE, "bank", "account"]
+    fans = sum_per_key(sides, fan, ["width", *daily], 2 * links.row_count)
     by_width = Ranking(["direction", *DATE], "width", ["bank", "account"])
     band = cohort_band("wide", tiles)
     return (
