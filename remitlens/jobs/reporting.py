@@ -68,15 +68,15 @@ def export_analyses(
     A summary that is behind the fact table is brought up to date first. With `max_id`, large
     payments are compared within that development sample.
     """
-    amounts, summary = warehouse.amounts(), warehouse.summary()
+    amounts, summary = warehouse.amounts(reused=True), warehouse.summary()
     update_summary(summary, warehouse.facts())
-    tail = warehouse.payments_since(summary.cutoff)
+    days, tail = summary.read(reused=True), warehouse.payments_since(summary.cutoff)
     export_report(currency_summary(amounts), warehouse.export_folder("currency_summary"))
     ranked = amounts if max_id is None else cohorts.development_sample(amounts, max_id)
     results = {
         "large_transaction": cohorts.large_transaction_risk(ranked, tiles),
-        "high_frequency": cohorts.high_frequency_risk(summary.read(), tiles),
-        "tail_sensitivity": tail_sensitivity(summary, tail, tiles),
+        "high_frequency": cohorts.high_frequency_risk(days, tiles),
+        "tail_sensitivity": tail_sensitivity(summary, tail, tiles, days),
     }
     return reports.stack(
         {name: export_report(rows, warehouse.export_folder(name)) for name, rows in results.items()}

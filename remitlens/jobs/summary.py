@@ -157,9 +157,14 @@ def sync_summary(summary: SummaryTable, payments: DataFrame) -> DataFrame:
     return drift
 
 
-def tail_sensitivity(summary: SummaryTable, payments: DataFrame, tiles: int = TILES) -> DataFrame:
-    """The high-frequency comparison over the stored days and those from their cutoff on."""
-    days = summary.read()
+def tail_sensitivity(
+    summary: SummaryTable, payments: DataFrame, tiles: int = TILES, days: DataFrame | None = None
+) -> DataFrame:
+    """The high-frequency comparison over the stored days and those from their cutoff on.
+
+    `days` are the summary's rows, if the caller has already read them.
+    """
+    days = summary.read(reused=True) if days is None else days
     if summary.cutoff:
         days = account_days.with_tail(days, payments, summary.cutoff)
     return cohorts.high_frequency_risk(days, tiles)

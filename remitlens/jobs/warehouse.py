@@ -16,7 +16,7 @@ from remitlens.sources.datasets import FACT_TABLE
 from remitlens.sources.exports import SUPERSEDED
 from remitlens.sources.facts import FactTable
 from remitlens.sources.filesystem import Location
-from remitlens.sources.scratch import new_folder
+from remitlens.sources.scratch import materialize, new_folder
 from remitlens.sources.tables import StoredTable
 from remitlens.sources.versions import VersionedFolder
 
@@ -74,10 +74,16 @@ class Warehouse:
     def by_currency_amount(self) -> AmountLayout:
         return AmountLayout(self.spark, self.path("by_currency_amount"))
 
-    def amounts(self) -> DataFrame:
-        """The columns that amount analyses need, from the amount layout if it is current."""
+    def amounts(self, reused: bool = False) -> DataFrame:
+        """The columns that amount analyses need, from the amount layout if it is current.
+
+        If they are to be `reused` and reading them takes a shuffle, it is done once, into scratch.
+        """
         layout = self.by_currency_amount()
-        return layout.read() if self._is_current(layout) else self.payments().select(*layout.schema)
+        if self._is_current(layout):
+            return layout.read()
+        rows = self.payments().select(*layout.schema)
+        return materialize(rows) if reused and self.facts().is_shuffled_on_read else rows
 
     def payments_since(self, start: date | None) -> DataFrame:
         """The payments from a date on. The files of earlier dates aren't read."""

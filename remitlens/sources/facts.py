@@ -77,6 +77,11 @@ class FactTable(ParquetTable):
     def version(self) -> int:
         return self.folder.version
 
+    @property
+    def is_shuffled_on_read(self) -> bool:
+        """Whether the retractions are too many to broadcast, so that each read shuffles."""
+        return self._retracted_rows > BROADCAST_MAX_ROWS
+
     def highest_id(self) -> int:
         """The highest id ever stored, or 0. It needs no scan, and a deleted id isn't reused."""
         return self.properties.get("highest_id") or 0
@@ -202,7 +207,7 @@ class FactTable(ParquetTable):
         if not self._retracted_rows:
             return rows
         gone = self.records(self._retracted).select(*_ROW)
-        gone = F.broadcast(gone) if self._retracted_rows <= BROADCAST_MAX_ROWS else gone
+        gone = gone if self.is_shuffled_on_read else F.broadcast(gone)
         return rows.join(gone, _ROW, "left_anti").select(*self.schema)
 
     def _journal_pieces(self) -> dict[str, list[str]]:

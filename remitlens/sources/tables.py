@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from remitlens.operators.frames import conformed, empty_frame
 from remitlens.schema import Schema, ddl
 from remitlens.sources.filesystem import literal_path
+from remitlens.sources.scratch import materialize
 from remitlens.sources.versions import WRITE_ID, VersionedFolder
 
 # The folder name that Spark gives to a null partition value.
@@ -135,12 +136,16 @@ class AdditiveTable(StoredTable):
         """Merge partial results. It must not matter in what order or groups that is done."""
         raise NotImplementedError
 
-    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+    def read(self, partitions: Collection[str] | None = None, reused: bool = False) -> DataFrame:
+        """The combined rows. If they are to be `reused`, they are combined once, into scratch."""
         whole, scattered = [], []
         for pieces in by_partition(self.pieces(partitions)).values():
             (scattered if len(pieces) > 1 else whole).extend(pieces)
         rows = self.scan(whole)
-        return rows.union(self._combined(scattered)) if scattered else rows
+        if not scattered:
+            return rows
+        combined = self._combined(scattered)
+        return rows.union(materialize(combined) if reused else combined)
 
     def add(self, change: DataFrame, **properties: Any) -> None:
         """Add partial results in one commit."""

@@ -4,6 +4,7 @@ The payments and lines are made up, and some are broken on purpose.
 """
 
 from datetime import date
+from threading import current_thread, main_thread
 
 import pytest
 
@@ -16,9 +17,20 @@ from remitlens.jobs.reporting import export_analyses, files_to_report, update_wa
 from remitlens.jobs.summary import SummaryTable, update_summary
 from remitlens.jobs.undo import undo_files
 from remitlens.jobs.warehouse import Warehouse
+from remitlens.plans import cohorts
 from remitlens.plans.account_days import summarise
 from remitlens.sources.facts import FactTable
-from tests.builders import at, change_log, deliver, line, payment, payments, rows_of, stopping
+from tests.builders import (
+    at,
+    change_log,
+    deliver,
+    line,
+    payment,
+    payments,
+    plan_of,
+    rows_of,
+    stopping,
+)
 
 WHO = ("transaction_id", "from_account")
 
@@ -158,3 +170,26 @@ def test_compaction_that_would_alter_a_payment_commits_nothing(spark, warehouse,
     with pytest.raises(DataCheckError, match="would have changed"):
         compact_facts(facts)
     assert rows_of(warehouse.payments(), "payment_currency") == [("Mark",)] * 2
+
+
+def test_a_report_merges_changes_once_and_not_in_every_scan(spark, warehouse, monkeypatch):
+    warehouse.facts().append(payments(spark, payment(1), payment(2), payment(3, "C")))
+    update_summary(warehouse.summary(), warehouse.facts())
+    apply_changes(warehouse.facts(), change_log(spark, (5, payment(2, "C", amount="99", label=1))))
+    plans, sum_by_band = [], cohorts.sum_by_band
+
+    def note_plan(rows, *arguments):
+        if current_thread() is main_thread():
+            plans.append(plan_of(rows))
+        return sum_by_band(rows, *arguments)
+
+    monkeypatch.setattr(cohorts, "sum_by_band", note_plan)
+    monkeypatch.setattr("remitlens.sources.facts.BROADCAST_MAX_ROWS", 0)
+    compared = export_analyses(warehouse).where("cohort <> 'other'")
+    assert rows_of(compared, "analysis", "transaction_count", "laundering_count") == [
+        ("high_frequency", 2, 1),
+        ("large_transaction", 1, 1),
+        ("tail_sensitivity", 2, 1),
+    ]
+    assert len(plans) == 3
+    assert not any("Aggregate" in plan or "Join" in plan for plan in plans)
